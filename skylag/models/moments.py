@@ -1,0 +1,173 @@
+"""Means and co-moments of numeric columns, from one aggregation.
+
+They hold everything that a linear model needs from its rows: correlations, F-tests, fits
+with or without a penalty, and the squared error of any fit. The moments of disjoint sets of
+rows add up, so one scan grouped by side, fold or month serves every model of a comparison.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from skylag.functions.values import quoted
+
+# Groups are sides, folds or months; this is more than the months of the years 1 to 9999.
+MAX_GROUPS = 120_000
+# A column whose variance is below this share of its mean square is summed again around its mean.
+_CANCELLATION_RATIO = 1e-6
+
+
+@dataclass(frozen=True)
+class Moments:
+    """``n`` rows' column means and their ``scatter``, the sums of products of deviations.
+
+    A constant column has a scatter of exactly zero. A column with a null or NaN in any of the
+    rows has a NaN mean and never counts as varying.
+    """
+
+    columns: tuple[str, ...]
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def empty(cls, columns: Sequence[str]) -> "Moments":
+        return cls(tuple(columns), 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
+
+    @classmethod
+    def merged(cls, columns: Sequence[str], parts: Iterable["Moments"]) -> "Moments":
+        """The moments of these columns over all rows of the parts."""
+        return sum((part.select(columns) for part in parts), cls.empty(columns))
+
+    def __add__(self, other: "Moments") -> "Moments":
+        if not (self.n and other.n):
+            return self if self.n else other
+        n = self.n + other.n
+        step = other.mean - self.mean
+        between = np.outer(step, step) * (self.n * other.n / n)
+        return Moments(self.columns, n, self.mean + step * (other.n / n), self.scatter + other.scatter + between)
+
+    def select(self, columns: Sequence[str]) -> "Moments":
+        at = [self.columns.index(column) for column in columns]
+        return Moments(tuple(columns), self.n, self.mean[at], self.scatter[np.ix_(at, at)])
+
+    def mean_of(self, column: str) -> float | None:
+        return float(self.mean[self.columns.index(column)]) if self.n else None
+
+    def squares_of(self, column: str) -> float:
+        """The column's sum of squared deviations from its mean."""
+        at = self.columns.index(column)
+        return float(self.scatter[at, at])
+
+    def is_complete(self, column: str) -> bool:
+        return bool(np.isfinite(self.mean[self.columns.index(column)]))
+
+    def varies(self, column: str) -> bool:
+        return self.squares_of(column) > 0
+
+    def sample_deviation(self, column: str) -> float:
+        return math.sqrt(self.squares_of(column) / (self.n - 1)) if self.varies(column) else 0.0
+
+    def correlation(self, first: str, second: str) -> float | None:
+        """Pearson's r, or ``None`` if either column is constant."""
+        if not (self.varies(first) and self.varies(second)):
+            return None
+        return float(np.clip(self.select([first, second]).correlations()[0, 1], -1, 1))
+
+    def correlations(self) -> np.ndarray:
+        """The correlation matrix; every column must vary."""
+        spread = np.sqrt(np.diag(self.scatter))
+        return self.scatter / np.outer(spread, spread)
+
+    def to_json(self) -> dict:
+        return {"columns": self.columns, "n": self.n, "mean": self.mean.tolist(), "scatter": self.scatter.tolist()}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "Moments":
+        return cls(tuple(saved["columns"]), saved["n"], np.array(saved["mean"]), np.array(saved["scatter"]))
+
+
+def moments_of(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Moments:
+    """The moments of all rows."""
+    return moments_by(df, columns, F.lit(0), weight=weight)[0]
+
+
+def moments_by(
+    df: DataFrame,
+    columns: Sequence[str],
+    key: Column,
+    centre: Mapping[str, float] | None = None,
+    weight: str | None = None,
+) -> dict[object, Moments]:
+    """The moments for each value of ``key``; a value that does not occur gives empty moments.
+
+    ``weight`` names a column of whole numbers that says how many rows each row stands for.
+    Sums of products lose their digits when a column lies far from zero compared with its spread,
+    as epoch seconds do. That is detected and costs a second pass, unless ``centre`` already
+    gives such columns' approximate means.
+    """
+    shift = np.array([(centre or {}).get(column) or 0.0 for column in columns])
+    sums = _sum_products(df, columns, key, shift, weight)
+    correction = _needed_shift(sums, len(columns))
+    if correction.any():
+        shift = shift + correction
+        sums = _sum_products(df, columns, key, shift, weight)
+    rows_by_key = defaultdict(list)
+    for row in sums:
+        rows_by_key[row.key].append(row)
+    found = {value: _centred(tuple(columns), rows, shift) for value, rows in rows_by_key.items()}
+    return defaultdict(lambda: Moments.empty(columns), found)
+
+
+def _sum_products(
+    df: DataFrame, columns: Sequence[str], key: Column, shift: np.ndarray, weight: str | None
+) -> list[Row]:
+    """One result row per key and column, holding that column's row of the matrix.
+
+    A flat list of all pairs would be too wide for whole-stage code generation from about a
+    dozen columns on; exploding by column keeps the aggregate narrow and compiled.
+    """
+    shifted = [f"x{at}" for at in range(len(columns))]
+    values = df.withColumn("_key", key).selectExpr(
+        "_key AS key",
+        f"{quoted(weight) if weight else 1} AS w",
+        *(f"double({quoted(c)}) - {float(by)!r}D AS {x}" for c, by, x in zip(columns, shift, shifted)),
+    )
+    # Nulls become NaN, which spoils their own column's sums and keeps null checks out of the loop.
+    filled = values.selectExpr("key", "w", *(f"coalesce({x}, double('NaN')) AS {x}" for x in shifted))
+    by_column = filled.selectExpr("*", f"posexplode(array({', '.join(shifted)})) AS (at, x)").groupBy("key", "at")
+    products = ", ".join(f"sum(w * x * {other})" for other in shifted)
+    aggregates = ("sum(w) AS n", "sum(w * x) AS total", "min(x) AS low", "max(x) AS high", f"array({products}) AS products")
+    most = MAX_GROUPS * len(columns)
+    sums = by_column.agg(*map(F.expr, aggregates)).limit(most + 1).collect()
+    if len(sums) > most:
+        raise ValueError(f"More than {MAX_GROUPS} groups; use per-group models, which stay distributed")
+    return sums
+
+
+def _needed_shift(sums: list[Row], width: int) -> np.ndarray:
+    pooled = np.zeros((width, 3))
+    low, high = np.full(width, np.inf), np.full(width, -np.inf)
+    for row in sums:
+        if math.isfinite(row.total):
+            pooled[row.at] += (row.n, row.total, row.products[row.at])
+            low[row.at], high[row.at] = min(low[row.at], row.low), max(high[row.at], row.high)
+    mean, mean_square = pooled[:, 1:].T / np.maximum(pooled[:, 0], 1)
+    return np.where((low < high) & (mean_square - mean**2 < _CANCELLATION_RATIO * mean_square), mean, 0.0)
+
+
+def _centred(columns: tuple[str, ...], rows: list[Row], shift: np.ndarray) -> Moments:
+    rows = sorted(rows, key=lambda row: row.at)
+    n = rows[0].n
+    totals = np.array([row.total for row in rows])
+    totals[~np.isfinite(totals)] = np.nan
+    lows, highs = np.array([(row.low, row.high) for row in rows]).T
+    varying = np.isfinite(totals) & (lows < highs)
+    scatter = np.array([row.products for row in rows]) - np.outer(totals, totals) / n
+    mean = np.where(lows == highs, lows, totals / n) + shift
+    return Moments(columns, n, mean, np.where(np.outer(varying, varying), scatter, 0.0))
