@@ -66,7 +66,11 @@ def with_code_lists(flights: DataFrame, airports: DataFrame, carriers: DataFrame
     """
     places = _by_canonical_code(airports, "iata", F.struct("state_code", "latitude", "longitude"))
     names = _by_canonical_code(carriers, "carrier_code", F.col("carrier_name"))
-    for column, entries, name in (("unique_carrier", names, "carrier_name"), ("origin", places, "_from"), ("dest", places, "_to")):
+    for column, entries, name in (
+        ("unique_carrier", names, "carrier_name"),
+        ("origin", places, "_from"),
+        ("dest", places, "_to"),
+    ):
         coded = flights.withColumn("_code", canonical_code(F.col(column)))
         flights = coded.join(entries.withColumnRenamed("_entry", name), "_code", "left").drop("_code")
     ends = map(F.col, ("_from.latitude", "_from.longitude", "_to.latitude", "_to.longitude"))
@@ -91,7 +95,8 @@ def with_registration(flights: DataFrame, planes: DataFrame) -> DataFrame:
         F.unix_date("registered_on").alias("_day"),
         F.struct("build_year", "manufacturer", "engine_type", "registered_on").alias("_plane"),
     )
-    matched = as_of_join(flights.withColumn("_day", F.unix_date(flight_date())), registrations, ["tail_num"], "_day", "_plane")
+    dated = flights.withColumn("_day", F.unix_date(flight_date()))
+    matched = as_of_join(dated, registrations, ["tail_num"], "_day", "_plane")
     plane, year = F.col("_plane"), F.col("flight_year")
     built = F.when(plane["build_year"].rlike(r"^[0-9]{4}\z"), plane["build_year"]).cast("int")
     return matched.withColumns(

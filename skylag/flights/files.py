@@ -22,9 +22,9 @@ _EXPECTED_NAMES = "array(" + ", ".join(f"'{name.upper()}'" for name in HEADER_NA
 def header_report(lines: DataFrame) -> DataFrame:
     """Per data file: ``n_records``, the header's ``n_missing`` and ``n_unknown`` names, and a ``verdict``."""
     content_id = F.when(has_content(F.col("line_text")), F.col("line_id"))
-    files = _of_data_files(lines).groupBy("file_path").agg(
-        F.greatest(F.count(content_id) - 1, F.lit(0)).alias("n_records"), F.min_by("line_text", content_id).alias("header")
-    )
+    n_records = F.greatest(F.count(content_id) - 1, F.lit(0)).alias("n_records")
+    header = F.min_by("line_text", content_id).alias("header")
+    files = _of_data_files(lines).groupBy("file_path").agg(n_records, header)
     return _with_header_verdict(files).select("file_path", "n_records", "n_missing", "n_unknown", "verdict")
 
 
@@ -53,7 +53,8 @@ def bind_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
     Empty and ``NA`` cells are null, as are the columns that a header lacks.
     """
     places = F.expr(f"transform({_EXPECTED_NAMES}, name -> int(array_position(names, name)) - 1)")
-    layouts = _with_header_verdict(headers).where(F.col("n_missing") < N_CELLS).select("file_path", places.alias("places"))
+    recognised = _with_header_verdict(headers).where(F.col("n_missing") < N_CELLS)
+    layouts = recognised.select("file_path", places.alias("places"))
     located = lookup(records, layouts, ["file_path"], "inner").withColumn("cells", split_cells(F.col("line_text")))
     return located.selectExpr("file_path", *_typed_columns_sql("get(cells, places[{}])"))
 

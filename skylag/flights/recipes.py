@@ -11,7 +11,16 @@ from skylag.schema import CATEGORIES, CLOCKS, CORE_FEATURES, LABEL, MISSING_TOKE
 
 TIMESTAMPS = tuple(map(timestamp_name, CLOCKS))
 # The 13 candidate features, in slot order.
-CANDIDATES = ("day_of_week", *TIMESTAMPS, "flight_num", "crs_elapsed_time", "dep_delay", "distance", *CATEGORIES, "taxi_out")
+CANDIDATES = (
+    "day_of_week",
+    *TIMESTAMPS,
+    "flight_num",
+    "crs_elapsed_time",
+    "dep_delay",
+    "distance",
+    *CATEGORIES,
+    "taxi_out",
+)
 
 # The customary job, for rows from `prepare`. It fills missing labels too and learns from
 # every row before splitting, so its test error is somewhat flattering.

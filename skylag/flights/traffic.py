@@ -47,7 +47,8 @@ def with_trailing_delay(
     origin_days = route_days.groupBy("origin", "_day").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
     flights = flights.withColumn("_day", day)
     for name, keys, daily in (("origin", ["origin"], origin_days), ("route", ["origin", "dest"], route_days)):
-        sums = sliding_sums(daily.dropna(subset=[*keys, "_day"]), keys, "_day", {"_n": "n", "_delay": "delay"}, -days, -1)
+        known = daily.dropna(subset=[*keys, "_day"])
+        sums = sliding_sums(known, keys, "_day", {"_n": "n", "_delay": "delay"}, -days, -1)
         trailing = sums.where("_n > 0").selectExpr(*keys, "_day", f"_n AS {name}_n", f"_delay / _n AS {name}_mean")
         flights = lookup(flights, trailing, [*keys, "_day"]).fillna(0, f"{name}_n")
     return flights.drop("_day")
@@ -96,7 +97,10 @@ def inherited_delays(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> Da
         along_timeline(legs, _AIRCRAFT_DAY, "_minute", "flight_id", trace)
         .where("_inherits")
         .selectExpr(
-            "flight_id", "_root.flight_id AS root_flight_id", f"_root.{LABEL} AS root_arr_delay", "_step - _root._step AS depth"
+            "flight_id",
+            "_root.flight_id AS root_flight_id",
+            f"_root.{LABEL} AS root_arr_delay",
+            "_step - _root._step AS depth",
         )
     )
 
@@ -105,7 +109,10 @@ def _on_aircraft_days(flights: DataFrame) -> DataFrame:
     """Add the scheduled ``_minute`` and ``_day``, and a ``_tail`` that is null where a flight cannot be followed."""
     minute, tail = F.col("_minute"), F.col("tail_num")
     return flights.withColumn("_minute", scheduled_minute()).withColumns(
-        {"_day": F.floor(minute / MINUTES_PER_DAY), "_tail": F.when(tail.rlike(REGISTERED_TAIL) & minute.isNotNull(), tail)}
+        {
+            "_day": F.floor(minute / MINUTES_PER_DAY),
+            "_tail": F.when(tail.rlike(REGISTERED_TAIL) & minute.isNotNull(), tail),
+        }
     )
 
 

@@ -32,7 +32,9 @@ def train_from_folder(
         return recipe.fit(prepared, F.col("is_test")).checked(needs_test_rows=leak_free)
 
 
-def train_from_table(spark: SparkSession, table: str, leak_free: bool = False, split_key: str = "flight_id") -> Training:
+def train_from_table(
+    spark: SparkSession, table: str, leak_free: bool = False, split_key: str = "flight_id"
+) -> Training:
     """Train on a Parquet or catalog table, holding out the rows whose key is divisible by five."""
     recipe, prepared = _recipe_and_rows(open_table(spark, table), leak_free)
     return recipe.fit(prepared, is_held_out(split_key)).checked()

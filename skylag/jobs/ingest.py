@@ -41,7 +41,8 @@ def loaded_flights(spark: SparkSession, output: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """The rejected records: ``file_path``, ``line_text`` and ``reason``."""
-    return VersionedTable(spark, output).read().where("outcome = 'quarantined'").select("file_path", "line_text", "reason")
+    stored = VersionedTable(spark, output).read()
+    return stored.where("outcome = 'quarantined'").select("file_path", "line_text", "reason")
 
 
 def monthly_totals(loaded: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
     checked = revisions.withColumn("reason", _fault())
     table = VersionedTable(spark, child(output, "flights"))
     valid = checked.where(F.col("reason").isNull()).select(*_STORED_COLUMNS)
-    stored = table.read(if_missing=initial).unionByName(valid.limit(0), allowMissingColumns=True).select(*_STORED_COLUMNS)
+    stored = valid.limit(0).unionByName(table.read(if_missing=initial), allowMissingColumns=True)
+    stored = stored.select(*_STORED_COLUMNS)
 
     # Only revised records compete, so the rest of the table is copied without being aggregated.
     never_revised = F.col("revision_id").isNull()

@@ -21,7 +21,8 @@ def save_file_model(history: DataFrame, model_folder: str) -> None:
 
 def save_live_model(history: DataFrame, model_folder: str) -> None:
     """Fit the model for live messages on the history's complete flights and save it."""
-    LIVE.fit(takeoff_view(history).where(none_null(LABEL, *LIVE.features))).model.save(history.sparkSession, model_folder)
+    complete = takeoff_view(history).where(none_null(LABEL, *LIVE.features))
+    LIVE.fit(complete).model.save(history.sparkSession, model_folder)
 
 
 def score_folder(spark: SparkSession, model_folder: str, folder: str, output: str) -> DataFrame:
@@ -31,6 +32,7 @@ def score_folder(spark: SparkSession, model_folder: str, folder: str, output: st
     and are returned as stored.
     """
     flights = takeoff_view(read_flights(spark, folder)).drop(LABEL)
+    scored = RegressionModel.load(spark, model_folder).predict(flights)
     predictions = VersionedTable(spark, output)
-    predictions.replace(RegressionModel.load(spark, model_folder).predict(flights).select(*FLIGHT_DESCRIPTION, "prediction"))
+    predictions.replace(scored.select(*FLIGHT_DESCRIPTION, "prediction"))
     return predictions.read()

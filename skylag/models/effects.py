@@ -69,7 +69,8 @@ def fit_effects(
     vocabulary = Vocabulary.fit(train, categories)
     n_free = 1 + len(features)
     bounds = np.cumsum([n_free, *map(vocabulary.size, categories)]).tolist()
-    design = _reduced_design(vocabulary.encode(train, invalid="null"), label, features, categories, open_ended, bounds, penalty)
+    encoded = vocabulary.encode(train, invalid="null")
+    design = _reduced_design(encoded, label, features, categories, open_ended, bounds, penalty)
 
     penalties = np.where(np.arange(bounds[-1]) < n_free, 0.0, penalty)
     solve = _solve_directly if len(penalties) <= max_dense_unknowns else _solve_iteratively

@@ -142,7 +142,13 @@ def _sum_products(
     filled = values.selectExpr("key", "w", *(f"coalesce({x}, double('NaN')) AS {x}" for x in shifted))
     by_column = filled.selectExpr("*", f"posexplode(array({', '.join(shifted)})) AS (at, x)").groupBy("key", "at")
     products = ", ".join(f"sum(w * x * {other})" for other in shifted)
-    aggregates = ("sum(w) AS n", "sum(w * x) AS total", "min(x) AS low", "max(x) AS high", f"array({products}) AS products")
+    aggregates = (
+        "sum(w) AS n",
+        "sum(w * x) AS total",
+        "min(x) AS low",
+        "max(x) AS high",
+        f"array({products}) AS products",
+    )
     most = MAX_GROUPS * len(columns)
     sums = by_column.agg(*map(F.expr, aggregates)).limit(most + 1).collect()
     if len(sums) > most:

@@ -40,7 +40,8 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a row of no weight for each column, so that a summary lists even the columns without values."""
-    placeholders = small_table(counts.sparkSession, [(column, 0) for column in columns], "column_name string, n_rows bigint")
+    rows = [(column, 0) for column in columns]
+    placeholders = small_table(counts.sparkSession, rows, "column_name string, n_rows bigint")
     return counts.unionByName(placeholders, allowMissingColumns=True)
 
 

@@ -39,7 +39,9 @@ def target_encode(df: DataFrame, label: str, columns: Sequence[str], fold: str,
     for own in folds:
         n = sum(other.n for other in folds if other is not own)
         priors.append((own[fold], sum(other.label_sum for other in folds if other is not own) / n if n else None))
-    prior_table = small_table(df.sparkSession, priors, f"{fold} {df.schema[fold].dataType.simpleString()}, _prior double")
+    prior_table = small_table(
+        df.sparkSession, priors, f"{fold} {df.schema[fold].dataType.simpleString()}, _prior double"
+    )
 
     all_folds = Window.partitionBy("column_name", "value")
     elsewhere = {name: F.sum(name).over(all_folds) - F.col(name) for name in ("n", "label_sum")}
@@ -49,7 +51,9 @@ def target_encode(df: DataFrame, label: str, columns: Sequence[str], fold: str,
     smoothed = (F.col("_label_sum") + smoothing * F.col("_prior")) / (F.col("_n") + smoothing)
     parts = measure_parts(statistics, "column_name", columns)
     for column, part in sorted(parts.items(), key=lambda item: item[1].n_bytes):
-        table = part.rows.select(F.col("value").alias(column), fold, F.col("n").alias("_n"), F.col("label_sum").alias("_label_sum"))
+        table = part.rows.select(
+            F.col("value").alias(column), fold, F.col("n").alias("_n"), F.col("label_sum").alias("_label_sum")
+        )
         encoded = lookup(encoded, replace(part, rows=table), [column, fold])
         encoded = encoded.withColumn(f"{column}_enc", F.coalesce(smoothed, "_prior")).drop("_n", "_label_sum")
     return encoded.select(*df.columns, *(f"{column}_enc" for column in columns))

@@ -53,7 +53,8 @@ def measure_parts(table: DataFrame, column: str, values: Sequence[str]) -> dict[
 
 
 def _checkpoint_with_sizes(table: DataFrame, parts: Sequence[Column]) -> tuple[DataFrame, list[tuple[int, int]]]:
-    row_bytes = F.expr(" + ".join([f"{_BYTES_PER_ROW}L", *(_bytes_sql(quoted(f.name), f.dataType) for f in table.schema)]))
+    field_bytes = (_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+    row_bytes = F.expr(" + ".join([f"{_BYTES_PER_ROW}L", *field_bytes]))
     metrics = []
     for number, part in enumerate(parts):
         metrics += [F.count_if(part).alias(f"rows_{number}"), F.sum(F.when(part, row_bytes)).alias(f"bytes_{number}")]

@@ -75,7 +75,8 @@ def missing_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], m
         is_text = isinstance(df.schema[column].dataType, StringType)
         return f"count_if({name} IS NULL OR {name} = '{missing_token}')" if is_text else f"count_if({name} IS NULL)"
 
-    wide = df.groupBy(*keys).agg(F.count("*").alias("n_rows"), *(F.expr(f"{missing(c)} AS {quoted(c)}") for c in columns))
+    counts = (F.expr(f"{missing(column)} AS {quoted(column)}") for column in columns)
+    wide = df.groupBy(*keys).agg(F.count("*").alias("n_rows"), *counts)
     long = wide.unpivot([*keys, "n_rows"], None, "column_name", "n_missing")
     share = F.col("n_missing") / F.col("n_rows")
     return long.select(*keys, "column_name", "n_rows", "n_missing", share.alias("missing_share"))
@@ -101,26 +102,35 @@ def outside_fences(df: DataFrame, key: str, column: str, spread: float, min_rows
         .where(F.col("n_total") >= min_rows)
         .groupBy(key)
         .agg(interpolated_quantile(0.25).alias("q1"), interpolated_quantile(0.75).alias("q3"))
-        .selectExpr(quoted(key), f"q1 - {spread} * (q3 - q1) AS lower_fence", f"q3 + {spread} * (q3 - q1) AS upper_fence")
+        .selectExpr(
+            quoted(key), f"q1 - {spread} * (q3 - q1) AS lower_fence", f"q3 + {spread} * (q3 - q1) AS upper_fence"
+        )
     )
-    return lookup(rows, fences, [key], "inner").where(~F.col(column).between(F.col("lower_fence"), F.col("upper_fence")))
+    is_inside = F.col(column).between(F.col("lower_fence"), F.col("upper_fence"))
+    return lookup(rows, fences, [key], "inner").where(~is_inside)
 
 
-def population_stability(history: DataFrame, live: DataFrame, columns: Sequence[str], n_quantiles: int = 10) -> DataFrame:
+def population_stability(
+    history: DataFrame, live: DataFrame, columns: Sequence[str], n_quantiles: int = 10
+) -> DataFrame:
     """Per column, the population stability index ``psi`` of the live rows against the history.
 
     Bins are cut at the history's distinct exact quantiles, nulls have a bin of their own, and
     every bin starts with half a row so that none is empty.
     """
     sides = history.select(*columns, F.lit(1).alias("_old")).union(live.select(*columns, F.lit(0)))
-    counts = measure(aggregate_values(sides, columns, F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new")))
+    counts = measure(
+        aggregate_values(sides, columns, F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
+    )
 
     ranked = with_running_totals(counts, ["column_name"], ["value"], F.when(F.col("value").isNotNull(), F.col("old")))
     reached = (
         f"min(value) FILTER (WHERE old > 0 AND (n_before + old) * {n_quantiles} >= {k} * n_total)"
         for k in range(1, n_quantiles)
     )
-    cuts = ranked.groupBy("column_name").agg(F.expr(f"array_distinct(array_compact(array({', '.join(reached)}))) AS cuts"))
+    cuts = ranked.groupBy("column_name").agg(
+        F.expr(f"array_distinct(array_compact(array({', '.join(reached)}))) AS cuts")
+    )
 
     binned = with_every_column(counts.rows.join(F.broadcast(cuts), "column_name"), columns).selectExpr(
         "*", "CASE WHEN value IS NULL THEN 0 ELSE 1 + size(filter(cuts, cut -> cut < value)) END AS bin"
@@ -137,7 +147,8 @@ def population_stability(history: DataFrame, live: DataFrame, columns: Sequence[
         F.expr(per_bin("old")),
         F.expr(per_bin("new")),
     )
-    old_share, new_share = "(old[bin] + 0.5D) / (n_history + 0.5D * n_bins)", "(new[bin] + 0.5D) / (n_live + 0.5D * n_bins)"
+    old_share = "(old[bin] + 0.5D) / (n_history + 0.5D * n_bins)"
+    new_share = "(new[bin] + 0.5D) / (n_live + 0.5D * n_bins)"
     term = f"({new_share} - {old_share}) * ln(({new_share}) / ({old_share}))"
     psi = f"aggregate(sequence(0, n_bins - 1), 0D, (so_far, bin) -> so_far + {term}) AS psi"
     return totals.selectExpr("column_name", "n_bins", "n_history", "n_live", psi)
@@ -165,14 +176,17 @@ def sketched_distinct_counts(df: DataFrame, period: str, columns: Mapping[str, S
     periods = df.groupBy(F.col(period).cast("string").alias("period")).agg(*sketches)
     unions = (
         F.struct(
-            F.coalesce(F.sum(F.col(name)["n"]), F.lit(0)).alias("n"), F.hll_union_agg(F.col(name)["sketch"]).alias("sketch")
+            F.coalesce(F.sum(F.col(name)["n"]), F.lit(0)).alias("n"),
+            F.hll_union_agg(F.col(name)["sketch"]).alias("sketch"),
         ).alias(name)
         for name in columns
     )
     periods = measure(periods).rows
     overall = periods.agg(F.lit("all").alias("period"), *unions)
     long = periods.dropna(subset="period").union(overall).unpivot("period", None, "column_name", "seen")
-    return long.selectExpr("period", "column_name", "seen.n AS n_values", "hll_sketch_estimate(seen.sketch) AS distinct_estimate")
+    return long.selectExpr(
+        "period", "column_name", "seen.n AS n_values", "hll_sketch_estimate(seen.sketch) AS distinct_estimate"
+    )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

@@ -59,9 +59,10 @@ class Vocabulary:
         # Small vocabularies first, so that the search for a large one's hot keys follows no shuffle.
         for column, part in sorted(self.parts.items(), key=lambda item: item[1].n_bytes):
             index = index_name(column)
-            table = replace(part, rows=part.rows.select(F.col("category").alias("_key"), F.col("category_index").alias(index)))
+            entries = part.rows.select(F.col("category").alias("_key"), F.col("category_index").alias(index))
             keyed = df.withColumn("_key", F.col(column).cast("string"))
-            df = lookup(keyed, table, ["_key"], "inner" if invalid == "skip" else "left").drop("_key")
+            how = "inner" if invalid == "skip" else "left"
+            df = lookup(keyed, replace(part, rows=entries), ["_key"], how).drop("_key")
             if invalid == "keep":
                 df = df.withColumn(index, F.coalesce(index, F.lit(part.n_rows)))
         return df

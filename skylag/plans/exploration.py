@@ -9,7 +9,15 @@ from skylag.functions.values import none_null
 from skylag.operators import profiling
 from skylag.operators.association import one_way_anova, pairwise_correlations, rank_correlations
 from skylag.plans.inputs import flown_flights
-from skylag.schema import CATEGORIES, INTEGER_COLUMNS, LABEL, LATE_MINUTES, MISSING_TOKEN, NUMERIC_FEATURES, TEXT_COLUMNS
+from skylag.schema import (
+    CATEGORIES,
+    INTEGER_COLUMNS,
+    LABEL,
+    LATE_MINUTES,
+    MISSING_TOKEN,
+    NUMERIC_FEATURES,
+    TEXT_COLUMNS,
+)
 from skylag.sources.tables import read_table
 
 
@@ -25,7 +33,8 @@ def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_histogram(spark: SparkSession, data_dir: str, bin_minutes: int = 15) -> DataFrame:
     """The distribution of arrival delay."""
-    return profiling.histogram(flown_flights(spark, data_dir), LABEL, bin_minutes).withColumnRenamed("n_rows", "n_flights")
+    bins = profiling.histogram(flown_flights(spark, data_dir), LABEL, bin_minutes)
+    return bins.withColumnRenamed("n_rows", "n_flights")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +44,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_correlation_with_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rho of each numeric predictor with arrival delay, which resists its heavy tail."""
-    return rank_correlations(flown_flights(spark, data_dir), LABEL, NUMERIC_FEATURES).withColumnRenamed("column_name", "feature")
+    correlations = rank_correlations(flown_flights(spark, data_dir), LABEL, NUMERIC_FEATURES)
+    return correlations.withColumnRenamed("column_name", "feature")
 
 
 def category_anova(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +85,8 @@ def punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     detail = (len(levels) - F.bit_count(F.grouping_id())).alias("detail")
     subtotals = months.groupingSets([levels[:1], levels[:2], levels], *levels).agg(detail, *totals)
     grand_total = months.agg(F.lit(0).alias("detail"), *totals)
-    return subtotals.unionByName(grand_total, allowMissingColumns=True).select("detail", *levels, *counts, "mean_arr_delay")
+    rollup = subtotals.unionByName(grand_total, allowMissingColumns=True)
+    return rollup.select("detail", *levels, *counts, "mean_arr_delay")
 
 
 def worst_routes_by_carrier(spark: SparkSession, data_dir: str, places: int = 5, min_flights: int = 10) -> DataFrame:

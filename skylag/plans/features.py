@@ -19,7 +19,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's scheduled departure and arrival as true UTC instants."""
-    scheduled = features.with_utc_schedule(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports"))
+    flights, airports = read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airports")
+    scheduled = features.with_utc_schedule(flights, airports)
     return scheduled.select("flight_id", "dep_utc", "arr_utc", "block_minutes", "is_overnight")
 
 
@@ -47,7 +48,8 @@ def weather_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_leg_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each flown flight's aircraft arrived on its previous leg that day."""
     flights = flown_flights(spark, data_dir).select(*_DEPARTURE, "tail_num", "dest", LABEL)
-    return traffic.with_previous_leg(flights).select("flight_id", "prev_flight_id", "prev_arr_delay", "gap_minutes", "connects")
+    legs = traffic.with_previous_leg(flights)
+    return legs.select("flight_id", "prev_flight_id", "prev_arr_delay", "gap_minutes", "connects")
 
 
 def origin_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def origin_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean arrival delay of each flown flight's route and origin over the four weeks before."""
     flights = flown_flights(spark, data_dir).select("flight_id", *DATE_PARTS, "origin", "dest", LABEL)
-    return traffic.with_trailing_delay(flights, flights).select("flight_id", "route_n", "route_mean", "origin_n", "origin_mean")
+    trailing = traffic.with_trailing_delay(flights, history=flights)
+    return trailing.select("flight_id", "route_n", "route_mean", "origin_n", "origin_mean")
 
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:

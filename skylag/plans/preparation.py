@@ -54,7 +54,9 @@ def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine means that fill gaps before training, and the value each column is filled with."""
     imputer = MeanImputer.fit(prepare_flights(spark, data_dir), CLASSIC.filled, keep_types=True)
     rows = [(column, seen.n_values, seen.n_missing, seen.mean, seen.fill) for column, seen in imputer.means.items()]
-    return small_table(spark, rows, "column_name string, n_values bigint, n_missing bigint, mean_value double, fill_value double")
+    return small_table(
+        spark, rows, "column_name string, n_values bigint, n_missing bigint, mean_value double, fill_value double"
+    )
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:

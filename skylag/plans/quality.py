@@ -24,7 +24,10 @@ def unlabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For flights and landings, whether each side has rows and whether all its labels are there."""
-    checks = {name: label_check(rows, LABEL, is_held_out("row_id")) for name, rows in _labelled_sources(spark, data_dir).items()}
+    checks = {
+        name: label_check(rows, LABEL, is_held_out("row_id"))
+        for name, rows in _labelled_sources(spark, data_dir).items()
+    }
     return union_sources(checks, "source_table")
 
 
@@ -82,7 +85,8 @@ def delay_outliers(spark: SparkSession, data_dir: str, spread: float = 3, min_fl
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each core feature, how far live take-offs have drifted from the history."""
     live = read_table(spark, data_dir, "takeoffs").select("takeoff_id", *CORE_FEATURES).dropDuplicates(["takeoff_id"])
-    return population_stability(flown_flights(spark, data_dir), live, CORE_FEATURES).withColumnRenamed("column_name", "feature")
+    drift = population_stability(flown_flights(spark, data_dir), live, CORE_FEATURES)
+    return drift.withColumnRenamed("column_name", "feature")
 
 
 def _labelled_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -35,7 +35,11 @@ def predict_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of three baselines that any model must beat: on time, as late as at the gate, and the mean."""
     train, test = train_and_test(complete_flights(spark, data_dir, ["dep_delay"]))
-    baselines = {"on_time": F.lit(0), "dep_delay": F.col("dep_delay"), "train_mean": F.lit(train.agg(F.avg(LABEL)).first()[0])}
+    baselines = {
+        "on_time": F.lit(0),
+        "dep_delay": F.col("dep_delay"),
+        "train_mean": F.lit(train.agg(F.avg(LABEL)).first()[0]),
+    }
     metrics = ("n", "rmse", "mse", "mae", "r2", "explained_variance")
     predicted = test.select(LABEL, *(guess.cast("double").alias(name) for name, guess in baselines.items()))
     scores = (F.struct(F.lit(name).alias("predictor"), *error_metrics(LABEL, name, *metrics)) for name in baselines)
@@ -53,18 +57,21 @@ def elastic_net_model(spark: SparkSession, data_dir: str, l1: float = 0.25, l2:
         weights = [weight * train.sample_deviation(feature) for feature, weight in model.weights.items()]
         objective = model.mse(train) / 2 + sum(l1 * abs(weight) + l2 * weight**2 for weight in weights)
         values = [train.mean_of(LABEL), *weights, objective, model.rmse(folds.test)]
-    return small_table(spark, [(train.n, *values)], ", ".join(["n_train bigint", *(f"{name} double" for name in names)]))
+    ddl = ", ".join(["n_train bigint", *(f"{name} double" for name in names)])
+    return small_table(spark, [(train.n, *values)], ddl)
 
 
 def one_hot_ridge_model(spark: SparkSession, data_dir: str, penalty: float = 20.0) -> DataFrame:
     """The errors of a linear model with a shrunken effect for every carrier, aircraft, origin and destination."""
-    flights = complete_flights(spark, data_dir).select(is_test_flight().alias("is_test"), "flight_id", *CORE_COLUMNS, *CATEGORIES)
-    is_test = F.col("is_test")
-    model = fit_effects(flights.where(~is_test), LABEL, CORE_FEATURES, ("unique_carrier", "origin", "dest"), "tail_num", penalty)
+    flights = complete_flights(spark, data_dir).select("flight_id", *CORE_COLUMNS, *CATEGORIES)
+    is_test = is_test_flight()
+    code_lists = ("unique_carrier", "origin", "dest")
+    model = fit_effects(flights.where(~is_test), LABEL, CORE_FEATURES, code_lists, "tail_num", penalty)
     scored = model.predict(flights).withColumns(
         {"on_train": F.when(~is_test, F.col("prediction")), "on_test": F.when(is_test, F.col("prediction"))}
     )
-    (train_rmse,), (test_rmse, test_mae) = error_metrics(LABEL, "on_train", "rmse"), error_metrics(LABEL, "on_test", "rmse", "mae")
+    (train_rmse,) = error_metrics(LABEL, "on_train", "rmse")
+    test_rmse, test_mae = error_metrics(LABEL, "on_test", "rmse", "mae")
     return scored.agg(
         F.count_if(~is_test).alias("n_train"),
         F.count_if(is_test).alias("n_test"),
@@ -93,7 +100,8 @@ def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_classifier(spark: SparkSession, data_dir: str, penalty: float = 0.0005) -> DataFrame:
     """For every held-out flight, the chance at take-off that it arrives late."""
     train, test = train_and_test(complete_flights(spark, data_dir).withColumn("is_late", F.col(LABEL) >= LATE_MINUTES))
-    return test.select("flight_id", "is_late", fit_probability(train, "is_late", CORE_FEATURES, penalty).alias("p_late"))
+    chance = fit_probability(train, "is_late", CORE_FEATURES, penalty)
+    return test.select("flight_id", "is_late", chance.alias("p_late"))
 
 
 def per_carrier_models(spark: SparkSession, data_dir: str, min_training_rows: int = 30) -> DataFrame:

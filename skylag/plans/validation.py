@@ -25,7 +25,8 @@ def cross_validate_linear_model(spark: SparkSession, data_dir: str) -> DataFrame
     scored = predict_by_group(flights, "fold", {fold: core_fit(train) for fold, train in trains.items()})
     errors = scored.groupBy("fold").agg(*error_metrics(LABEL, "prediction", "rmse", "mae", "r2"))
     sizes = [(fold, train.n, folds.parts[fold].n) for fold, train in trains.items()]
-    return small_table(spark, sizes, "fold int, n_train bigint, n_test bigint").join(F.broadcast(errors), "fold", "left")
+    every_fold = small_table(spark, sizes, "fold int, n_train bigint, n_test bigint")
+    return every_fold.join(F.broadcast(errors), "fold", "left")
 
 
 def tune_ridge_penalty(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = RIDGE_PENALTIES) -> DataFrame:
@@ -78,6 +79,5 @@ def prediction_intervals(spark: SparkSession, data_dir: str, coverage_percent: i
     k = (coverage_percent * (n + 1) + 99) // 100
     errors = scored.where(F.col("fold") == CALIBRATION_FOLD).select(F.abs(prediction - F.col(LABEL)).alias("error"))
     margin = F.lit(kth_smallest(errors, "error", k, n) if model.is_fitted and k <= n else None)
-    return scored.where(F.col("fold") == TEST_FOLD).select(
-        "flight_id", LABEL, prediction, (prediction - margin).alias("lower_bound"), (prediction + margin).alias("upper_bound")
-    )
+    test = scored.where(F.col("fold") == TEST_FOLD).select("flight_id", LABEL, "prediction")
+    return test.withColumns({"lower_bound": prediction - margin, "upper_bound": prediction + margin})

@@ -15,7 +15,8 @@ SLIDE = "30 minutes"
 STALE_AFTER = "6 HOURS"
 
 _WINDOWS_DDL = (
-    "origin string, window_start timestamp_ntz, n_takeoffs bigint, mean_dep_delay double, max_dep_delay int, mean_taxi_out double"
+    "origin string, window_start timestamp_ntz, n_takeoffs bigint, "
+    "mean_dep_delay double, max_dep_delay int, mean_taxi_out double"
 )
 
 

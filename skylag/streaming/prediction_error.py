@@ -59,11 +59,14 @@ def daily_errors(messages: DataFrame) -> DataFrame:
     flight = ("takeoff_id", "off_at", "unique_carrier", "prediction")
     takeoffs = measure(messages.dropna(subset="off_at").select(*flight).dropDuplicates(["takeoff_id"]))
     reports = messages.dropna(subset="on_at").select("takeoff_id", "on_at", "sent_at", "landing_id", LABEL)
-    matches = lookup(reports, takeoffs, ["takeoff_id"], "inner").where("on_at BETWEEN off_at AND off_at + INTERVAL 24 HOURS")
+    in_time = "on_at BETWEEN off_at AND off_at + INTERVAL 24 HOURS"
+    matches = lookup(reports, takeoffs, ["takeoff_id"], "inner").where(in_time)
     latest = F.max_by(LABEL, F.struct("sent_at", "landing_id")).alias(LABEL)
     outcomes = matches.unionByName(takeoffs.rows, allowMissingColumns=True).groupBy(*flight).agg(latest)
     return outcomes.groupBy(F.col("off_at").cast("date").alias("off_date"), "unique_carrier").agg(
-        F.count("*").alias("n_scored"), F.count(LABEL).alias("n_matched"), *error_metrics(LABEL, "prediction", "rmse", "bias")
+        F.count("*").alias("n_scored"),
+        F.count(LABEL).alias("n_matched"),
+        *error_metrics(LABEL, "prediction", "rmse", "bias"),
     )
 
 

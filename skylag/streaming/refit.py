@@ -28,7 +28,8 @@ def refit_continuously(spark: SparkSession, takeoffs: str, landings: str, output
     """Pair every landing report with its take-off, whichever comes first, and publish the refitted model."""
     departures = read_messages(spark, takeoffs, "takeoffs", pace).where(none_null(*CORE_FEATURES))
     departures = each_once(departures.select("takeoff_id", *CORE_FEATURES), "takeoff_id")
-    reports = read_messages(spark, landings, "landings", pace).where(none_null("takeoff_id") & finite(F.col(LABEL)).isNotNull())
+    is_usable = none_null("takeoff_id") & finite(F.col(LABEL)).isNotNull()
+    reports = read_messages(spark, landings, "landings", pace).where(is_usable)
     reports = each_once(reports.select("landing_id", "takeoff_id", LABEL), "landing_id")
     examples = departures.join(_combined(reports), "takeoff_id")
     run(spark, examples.writeStream.foreachBatch(partial(_publish, output)), output, pace)
@@ -70,4 +71,5 @@ def _publish(output: str, examples: DataFrame, batch_id: int) -> None:
 
 def _coefficients(spark: SparkSession, moments: Moments) -> DataFrame:
     terms = least_squares(moments, LABEL, CORE_FEATURES).coefficients()
-    return small_table(spark, [(*term, moments.n) for term in terms], "term string, coefficient double, n_examples bigint")
+    rows = [(*term, moments.n) for term in terms]
+    return small_table(spark, rows, "term string, coefficient double, n_examples bigint")

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from skylag.sources.filesystem import child
 
 # State without a watermark keeps growing, so it belongs on disk rather than on the heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # By default Spark ignores a file that is a week older than the newest one it has seen.

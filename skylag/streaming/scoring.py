@@ -23,7 +23,8 @@ def score_takeoffs(spark: SparkSession, takeoffs: str, model_folder: str, output
     model = load_live_model(spark, model_folder)
     filled = model.encoder.imputer.transform(read_messages(spark, takeoffs, "takeoffs", pace), count_as="n_filled")
     scored = filled.select("takeoff_id", "off_at", "n_filled", model.linear.prediction().alias("prediction"))
-    run(spark, each_once(scored, "takeoff_id").writeStream.format("parquet").option("path", table_folder(output)), output, pace)
+    writer = each_once(scored, "takeoff_id").writeStream.format("parquet").option("path", table_folder(output))
+    run(spark, writer, output, pace)
 
 
 def takeoff_predictions(spark: SparkSession, output: str) -> DataFrame:
