@@ -4,19 +4,25 @@ The audits work on a *line table* of ``file_path``, ``line_id`` and ``line_text`
 :func:`skylag.sources.csv_folder.read_lines` makes from a folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.flights.preparation import flight_date
-from skylag.functions.cells import has_content, present_text_sql, split_cells, whole_number_sql
+from skylag.functions.cells import has_content, is_bad_number, present_text_sql, split_cells, whole_number_sql
 from skylag.functions.values import ascii_upper
 from skylag.operators.joins import lookup
-from skylag.schema import FLIGHT_COLUMNS, HEADER_NAMES, INTEGER_COLUMNS
+from skylag.schema import FLIGHT_COLUMNS, FLIGHT_FIELDS, HEADER_NAMES, INTEGER_COLUMNS, MISSING_TOKEN, TEXT_COLUMNS
 from skylag.sources.csv_folder import is_data_file
 
 N_CELLS = len(FLIGHT_COLUMNS)
 
 _EXPECTED_NAMES = "array(" + ", ".join(f"'{name.upper()}'" for name in HEADER_NAMES) + ")"
+_IS_INTEGER = "array(" + ", ".join(str(column in INTEGER_COLUMNS) for column in FLIGHT_COLUMNS) + ")"
+# Nearly every record has this form, which proves it clean without splitting it into cells.
+_PLAIN_NUMBER, _PLAIN_TEXT = f"(?:[+-]?[0-9]{{1,9}}+|{MISSING_TOKEN}|)", '(?:"[^"]*+"|[^,"]*+)'
+_PLAIN_RECORD = ",".join(_PLAIN_NUMBER if column in INTEGER_COLUMNS else _PLAIN_TEXT for column in FLIGHT_COLUMNS)
 
 
 def header_report(lines: DataFrame) -> DataFrame:
@@ -33,11 +39,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     lines = _of_data_files(lines).withColumn("has_content", has_content(F.col("line_text")))
     headers = lines.where("has_content").groupBy("file_path").agg(F.min("line_id").alias("header_id"))
     is_record = F.col("has_content") & (F.col("line_id") > F.col("header_id"))
-    classified = (
-        lookup(lines, headers, ["file_path"])
-        .withColumn("cells", split_cells(F.col("line_text")))
-        .select("file_path", "line_id", F.when(is_record, F.coalesce(_shape_fault(), F.lit("clean"))).alias("kind"))
-    )
+    outcome = F.when(is_record, F.coalesce(_shape_fault(F.col("line_text")), F.lit("clean")))
+    classified = lookup(lines, headers, ["file_path"]).withColumn("kind", outcome)
     kind = F.col("kind")
     return classified.groupBy("file_path").agg(
         F.count(kind).alias("n_records"),
@@ -52,26 +55,39 @@ def bind_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
     Of repeated names the first counts, and a file without any known name is skipped whole.
     Empty and ``NA`` cells are null, as are the columns that a header lacks.
     """
-    places = F.expr(f"transform({_EXPECTED_NAMES}, name -> int(array_position(names, name)) - 1)")
     recognised = _with_header_verdict(headers).where(F.col("n_missing") < N_CELLS)
-    layouts = recognised.select("file_path", places.alias("places"))
+    layouts = recognised.selectExpr(
+        "file_path", f"{_places_sql(INTEGER_COLUMNS)} AS number_places", f"{_places_sql(TEXT_COLUMNS)} AS text_places"
+    )
     located = lookup(records, layouts, ["file_path"], "inner").withColumn("cells", split_cells(F.col("line_text")))
-    return located.selectExpr("file_path", *_typed_columns_sql("get(cells, places[{}])"))
+    # Converting in two loops keeps the generated code small enough for the JVM to compile.
+    converted = located.selectExpr(
+        "file_path",
+        f"transform(number_places, at -> {whole_number_sql('get(cells, at)')}) AS numbers",
+        f"transform(text_places, at -> {present_text_sql('get(cells, at)')}) AS texts",
+    )
+    picks = {column: f"numbers[{at}]" for at, column in enumerate(INTEGER_COLUMNS)}
+    picks |= {column: f"texts[{at}]" for at, column in enumerate(TEXT_COLUMNS)}
+    return converted.selectExpr("file_path", *(f"{picks[column]} AS {column}" for column in FLIGHT_COLUMNS))
 
 
 def validate_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Every record with its text, its 29 columns by position, and the ``reason`` if it is not to be trusted.
 
     The reasons, of which the first applies, are ``header``, ``short``, ``long``, ``bad_integer``
-    and ``bad_date``. Empty and ``NA`` cells are null.
+    and ``bad_date``; only the last leaves the columns filled. Empty and ``NA`` cells are null.
     """
     verdicts = _with_header_verdict(headers).select("file_path", (F.col("verdict") == "ok").alias("header_ok"))
-    header_fault = F.when(~F.col("header_ok").eqNullSafe(True), "header")
+    line = F.col("line_text")
+    typed = (
+        f"cast({present_text_sql(f'get(cells, {at})')} AS {kind}) AS {column}"
+        for at, (column, _, kind) in enumerate(FLIGHT_FIELDS)
+    )
     return (
         lookup(records, verdicts, ["file_path"])
-        .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumn("reason", F.coalesce(header_fault, _shape_fault()))
-        .selectExpr("file_path", "line_text", "reason", *_typed_columns_sql("get(cells, {})"))
+        .withColumn("reason", F.when(F.col("header_ok"), _shape_fault(line)).otherwise("header"))
+        .withColumn("cells", F.when(F.col("reason").isNull(), split_cells(line)))
+        .selectExpr("file_path", "line_text", "reason", *typed)
         .withColumn("reason", F.coalesce("reason", F.when(flight_date().isNull(), "bad_date")))
     )
 
@@ -99,18 +115,19 @@ def _with_header_verdict(headers: DataFrame) -> DataFrame:
     return headers.withColumn("names", cells).withColumns(counts).withColumn("verdict", verdict)
 
 
-def _shape_fault() -> Column:
-    """What is wrong with a record's ``cells``, or null."""
-    integer_cells = (f"get(cells, {at})" for at, column in enumerate(FLIGHT_COLUMNS) if column in INTEGER_COLUMNS)
-    unreadable = " OR ".join(
-        f"({present_text_sql(cell)} IS NOT NULL AND {whole_number_sql(cell)} IS NULL)" for cell in integer_cells
-    )
-    n_cells = F.size("cells")
-    return F.when(n_cells < N_CELLS, "short").when(n_cells > N_CELLS, "long").when(F.expr(unreadable), "bad_integer")
+def _places_sql(columns: Sequence[str]) -> str:
+    """Where a header's ``names`` have each of the columns, from 0; -1 for one that they lack."""
+    wanted = (HEADER_NAMES[FLIGHT_COLUMNS.index(column)].upper() for column in columns)
+    return "array(" + ", ".join(f"int(array_position(names, '{name}')) - 1" for name in wanted) + ")"
 
 
-def _typed_columns_sql(cell_template: str) -> list[str]:
-    return [
-        f"{(whole_number_sql if column in INTEGER_COLUMNS else present_text_sql)(cell_template.format(at))} AS {column}"
-        for at, column in enumerate(FLIGHT_COLUMNS)
-    ]
+def _shape_fault(line: Column) -> Column:
+    """What is wrong with a record's cells, or null."""
+    cells = split_cells(line)
+    unreadable = F.zip_with(cells, F.expr(_IS_INTEGER), lambda cell, is_integer: is_integer & is_bad_number(cell))
+    fault = (
+        F.when(F.size(cells) < N_CELLS, "short")
+        .when(F.size(cells) > N_CELLS, "long")
+        .when(F.array_contains(unreadable, True), "bad_integer")
+    )
+    return F.when(~line.rlike(rf"^{_PLAIN_RECORD}\z"), fault)

@@ -15,7 +15,7 @@ TRAILING_DAYS = 28
 # Placeholders such as NA and 000000 stand for many aircraft, so only registrations like these are followed.
 REGISTERED_TAIL = "^N[0-9]"
 
-_AIRCRAFT_DAY = ("_tail", "_day")
+_AIRCRAFT_DAY = ("tail_num", "_day")
 
 
 def with_congestion(flights: DataFrame, schedule: DataFrame, minutes: int = NEARBY_MINUTES) -> DataFrame:
@@ -68,7 +68,7 @@ def with_previous_leg(flights: DataFrame) -> DataFrame:
             "gap_minutes": (F.col("_minute") - previous["_minute"]).cast("int"),
             "connects": F.when(previous.isNotNull(), _connects()),
         }
-    ).drop(*_AIRCRAFT_DAY, "_minute", "_previous")
+    ).drop("_day", "_minute", "_previous")
 
 
 def inherited_delays(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
@@ -91,7 +91,7 @@ def inherited_delays(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> Da
         start = F.when(F.col("_leads") & ~F.col("_inherits"), F.struct("_step", "flight_id", LABEL))
         return legs.withColumn("_root", F.max(start).over(_earlier(timeline)))
 
-    legs = _on_aircraft_days(flights).dropna(subset="_tail")
+    legs = _on_aircraft_days(flights.where(F.col("tail_num").rlike(REGISTERED_TAIL)))
     legs = legs.select("flight_id", *_AIRCRAFT_DAY, "_minute", "origin", "dest", "dep_delay", LABEL)
     return (
         along_timeline(legs, _AIRCRAFT_DAY, "_minute", "flight_id", trace)
@@ -106,18 +106,14 @@ def inherited_delays(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> Da
 
 
 def _on_aircraft_days(flights: DataFrame) -> DataFrame:
-    """Add the scheduled ``_minute`` and ``_day``, and a ``_tail`` that is null where a flight cannot be followed."""
-    minute, tail = F.col("_minute"), F.col("tail_num")
-    return flights.withColumn("_minute", scheduled_minute()).withColumns(
-        {
-            "_day": F.floor(minute / MINUTES_PER_DAY),
-            "_tail": F.when(tail.rlike(REGISTERED_TAIL) & minute.isNotNull(), tail),
-        }
-    )
+    """Add the scheduled ``_minute`` and ``_day``."""
+    timed = flights.withColumn("_minute", scheduled_minute())
+    return timed.withColumn("_day", F.floor(F.col("_minute") / MINUTES_PER_DAY))
 
 
 def _find_previous(legs: DataFrame, timeline: WindowSpec) -> DataFrame:
-    leg = F.when(F.col("_tail").isNotNull(), F.struct("_minute", "flight_id", LABEL, "dest"))
+    can_be_followed = F.col("_minute").isNotNull() & F.col("tail_num").rlike(REGISTERED_TAIL)
+    leg = F.when(can_be_followed, F.struct("_minute", "flight_id", LABEL, "dest"))
     return legs.withColumn("_previous", F.max(leg).over(_earlier(timeline)))
 
 

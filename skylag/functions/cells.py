@@ -1,6 +1,6 @@
 """Cells of comma-separated lines.
 
-The per-cell rules are SQL fragments rather than columns: they are applied to 29 cells at a
+The conversions are SQL fragments rather than columns: they are applied to 29 cells at a
 time, and one parsed string is far cheaper to hand to Spark than a tree of Python calls.
 """
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skylag.schema import MISSING_TOKEN
 
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # Possessive quantifiers keep the matcher from recursing on very long cells.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CELL = rf',("{_QUOTED_TEXT}(?:"[^,]*+)?|[^,]*+)'
@@ -30,13 +31,19 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw_cells, _unquoted)).otherwise(F.split(line, ","))
 
 
+def is_bad_number(cell: Column) -> Column:
+    """Whether a cell holds something, other than the missing-value token, that is no 32-bit whole number."""
+    return ~cell.isin("", MISSING_TOKEN) & F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast("int")).isNull()
+
+
 def whole_number_sql(cell: str) -> str:
     """The cell as an integer if it is an optionally signed whole number of 32 bits, else null.
 
-    The pattern is tested first because a cast alone would trim blanks, and because a failing
-    cast throws internally, which is slow for the many cells that say NA.
+    A cast alone would trim blanks, and it throws internally when it fails, which is slow. So the
+    cell is checked first; words such as NA and single digits, half of all cells, skip the pattern.
     """
-    return rf"CASE WHEN {cell} RLIKE r'^[+-]?[0-9]+\z' THEN try_cast({cell} AS int) END"
+    is_number = f"{cell} < ':' AND (octet_length({cell}) = 1 OR {cell} RLIKE r'{_WHOLE_NUMBER}')"
+    return f"CASE WHEN {is_number} THEN try_cast({cell} AS int) END"
 
 
 def present_text_sql(cell: str) -> str:

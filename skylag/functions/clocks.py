@@ -23,29 +23,31 @@ def padded_clock(clock: Column) -> Column:
 
 def clock_hour(clock: Column) -> Column:
     """The first two digits of the padded clock, modulo 24."""
-    return _hour(padded_clock(clock))
+    return _hundreds(_as_hhmm(clock)) % 24
 
 
 def clock_minute(clock: Column) -> Column:
     """All digits after the first two of the padded clock, modulo 60."""
-    return _minute(padded_clock(clock))
+    return _as_hhmm(clock) % 100 % 60
 
 
 def wrapped_minutes(clock: Column) -> Column:
     """Minutes since midnight, from 0 to 1439, with nothing carried."""
-    padded = padded_clock(clock)
-    return _hour(padded) * 60 + _minute(padded)
+    hhmm = _as_hhmm(clock)
+    return _hundreds(hhmm) % 24 * 60 + hhmm % 100 % 60
 
 
 def carried_minutes(clock: Column) -> Column:
     """Minutes since midnight of a clock of at most four digits; ``2400`` gives 1440."""
-    value = F.when(is_readable(clock, max_digits=4), clock).cast("int")
-    return (value / 100).cast("int") * 60 + value % 100
+    hhmm = F.when(is_readable(clock, max_digits=4), clock.cast("int"))
+    return _hundreds(hhmm) * 60 + hhmm % 100
 
 
-def _hour(padded: Column) -> Column:
-    return F.substring(padded, 1, 2).cast("int") % 24
+def _as_hhmm(clock: Column) -> Column:
+    """The clock as a number of up to four digits. Only the rare overlong clock is cut up as text."""
+    shortened = F.substring(clock, 1, 2).cast("int") * 100 + F.substring(clock, 3, MAX_CLOCK_DIGITS).cast("int") % 60
+    return F.when(is_readable(clock, max_digits=4), clock.cast("int")).when(is_readable(clock), shortened)
 
 
-def _minute(padded: Column) -> Column:
-    return F.substring(padded, 3, MAX_CLOCK_DIGITS).cast("int") % 60
+def _hundreds(number: Column) -> Column:
+    return (number / 100).cast("int")

@@ -29,7 +29,7 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> None:
         "file_path",
         "reason",
         "if(reason IS NULL, NULL, line_text) AS line_text",
-        *(f"if(reason IS NULL, {column}, NULL) AS {column}" for column in FLIGHT_COLUMNS),
+        *(f"if(reason IS NULL, {c}, NULL) AS {c}" if c in _PARTITIONS else c for c in FLIGHT_COLUMNS),
     )
     VersionedTable(spark, output).replace(routed.hint("rebalance", *_PARTITIONS), partition_by=_PARTITIONS)
 

@@ -26,13 +26,13 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: counts, range, mean, sample deviation and exact quartiles, from one scan."""
     is_value = F.col("value").isNotNull()
     weight = F.when(is_value, F.col("n_rows")).otherwise(0)
-    counts = with_running_totals(value_counts(df, columns), ["column_name"], [F.asc_nulls_last("value")], weight)
-    # Deviations are taken from the median, which is near enough to the mean to keep their digits.
-    summary = counts.groupBy("column_name").agg(interpolated_quantile(0.5).alias("_centre"))
-    offset = F.col("value") - F.col("_centre")
-    n, offsets, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
+    n = F.sum(weight)
+    counts = measure(value_counts(df, columns))
+    mean = F.try_divide(F.sum(weight * F.col("value").cast("double")), n)
+    means = counts.rows.groupBy("column_name").agg(mean.alias("mean"))
+    ranked = with_running_totals(counts, ["column_name"], [F.asc_nulls_last("value")], weight)
     return (
-        with_every_column(counts.join(F.broadcast(summary), "column_name"), columns)
+        with_every_column(ranked.join(F.broadcast(means), "column_name"), columns)
         .groupBy("column_name")
         .agg(
             n.alias("n_values"),
@@ -40,8 +40,8 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count("value").alias("n_distinct"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.try_divide(F.sum(weight * F.col("value").cast("double")), n).alias("mean_value"),
-            F.sqrt(F.try_divide(squares - F.try_divide(offsets * offsets, n), n - 1)).alias("sd"),
+            F.max("mean").alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum(weight * (F.col("value") - F.col("mean")) ** 2), n - 1)).alias("sd"),
             *(interpolated_quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)),
         )
     )

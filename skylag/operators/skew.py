@@ -65,7 +65,7 @@ class HotGroups:
 
     def members(self, df: DataFrame) -> DataFrame:
         """The rows that belong to a hot group."""
-        return self._with_slice_count(df, "left_semi") if self else df.limit(0)
+        return self._with_slice_count(df, "inner").drop("_n_slices") if self else df.limit(0)
 
     def _with_slice_count(self, df: DataFrame, how: str) -> DataFrame:
         group = F.xxhash64(*(F.col(key).cast(kind) for key, kind in self.key_types.items()))

@@ -47,7 +47,7 @@ def along_timeline(
     rows = hot.scatter(df).withColumn("_is_copy", F.lit(False))
     if hot:
         leader = F.max_by(F.struct(*df.columns), tiebreak).alias("_leader")
-        leaders = hot.members(df).dropna(subset=[*keys, time]).groupBy(*keys, time).agg(leader).select("_leader.*")
+        leaders = hot.members(df).groupBy(*keys, time).agg(leader).select("_leader.*")
         rows = rows.unionByName(hot.replicate(leaders).withColumn("_is_copy", F.lit(True)))
     computed = compute(rows, Window.partitionBy(*keys, SLICE).orderBy(time))
     return computed.where(~F.col("_is_copy")).drop("_is_copy", SLICE)

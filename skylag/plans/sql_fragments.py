@@ -80,8 +80,8 @@ def least_squares_weights(rows: str, features: tuple[str, ...] = CORE_FEATURES)
     steps = [f"step0 AS MATERIALIZED (SELECT {means}, {covariances} FROM {rows})"]
     for p in range(size):
         swept = ", ".join(
-            f"a{p}{j} / a{p}{p} AS a{i}{j}" if i == p else f"a{i}{j} - a{i}{p} * a{p}{j} / a{p}{p} AS a{i}{j}" for i,
-            j in matrix
+            f"a{p}{j} / a{p}{p} AS a{i}{j}" if i == p else f"a{i}{j} - a{i}{p} * a{p}{j} / a{p}{p} AS a{i}{j}"
+            for i, j in matrix
         )
         steps.append(f"step{p + 1} AS MATERIALIZED (SELECT * REPLACE ({swept}) FROM step{p})")
     explained = " - ".join(f"a{i}{size} * mean_{feature}" for i, feature in enumerate(features))

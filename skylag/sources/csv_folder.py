@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from skylag.functions.cells import has_content, whole_number_sql
 from skylag.operators.joins import lookup
 from skylag.schema import FLIGHT_COLUMNS, INTEGER_COLUMNS
-from skylag.sources.filesystem import FileSystem, without_wildcards
+from skylag.sources.filesystem import FileSystem, child, without_wildcards
 from skylag.sources.tables import small_table
 
 # A doubled quote is a quote, and a junk line may have far more cells than Spark allows by default.
@@ -98,9 +98,12 @@ def _load_data_files(spark: SparkSession, reader: DataFrameReader | DataStreamRe
     """
     files = FileSystem(spark, path)
     rows = reader.option("recursiveFileLookup", "true").load(without_wildcards(path))
-    if not files.is_file(path):
-        data_file = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{files.depth(path)}}}/[^/_.][^/]*+\z"
-        rows = rows.where(F.col("_metadata.file_path").rlike(data_file))
     name = F.col("_metadata.file_name")
+    if not files.is_file(path):
+        # Spark also tests every row, so the depth is found by counting slashes and not by a pattern.
+        n_slashes = child(files.qualified(path), "file").count("/")
+        address = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+        lies_in_folder = F.substring_index(address, "/", n_slashes + 1) == address
+        rows = rows.where(lies_in_folder & ~name.startswith("_") & ~name.startswith("."))
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return rows.withColumn("file_path", F.when(name.contains("%"), unescaped).otherwise(name))

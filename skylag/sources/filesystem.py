@@ -36,9 +36,9 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def depth(self, path: str) -> int:
-        """Number of names in the absolute form of the path."""
-        return self._fs.makeQualified(self._path(path)).depth()
+    def qualified(self, path: str) -> str:
+        """The path in its absolute form, with the scheme and the server, if there is one."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def files(self, folder: str) -> Iterator[FileEntry]:
         """The files lying directly in a folder, hidden and empty ones included."""
