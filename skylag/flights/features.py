@@ -7,7 +7,8 @@ from skylag.flights.preparation import flight_date, scheduled_minute
 from skylag.functions.clocks import carried_minutes, clock_hour
 from skylag.functions.dates import MINUTES_PER_DAY, epoch_minutes, exact_seconds, month_first_date, timestamp_at
 from skylag.functions.values import canonical_code, great_circle_miles
-from skylag.operators.joins import as_of_join
+from skylag.operators.joins import as_of_join, lookup
+from skylag.operators.measured import Measured, measure
 from skylag.schema import WEATHER_READINGS
 
 MAX_WEATHER_AGE_MINUTES = 180
@@ -36,8 +37,9 @@ def with_utc_schedule(flights: DataFrame, airports: DataFrame) -> DataFrame:
     which the destination's clock shows the scheduled time.
     """
     usable = airports.where(F.col("utc_offset").between(-MINUTES_PER_DAY, MINUTES_PER_DAY))
+    offsets = measure(usable.select("iata", "utc_offset"))
     for end in ("origin", "dest"):
-        flights = flights.join(usable.selectExpr(f"iata AS {end}", f"utc_offset AS _{end}_offset"), end, "left")
+        flights = lookup(flights, offsets.select(f"iata AS {end}", f"utc_offset AS _{end}_offset"), [end])
     # The departure, in minutes after midnight UTC of the flight date.
     leaves = F.when(F.col("_date").isNotNull(), carried_minutes(F.col("crs_dep_time")) - F.col("_origin_offset"))
     leaves_by_dest_clock = F.col("_leaves") + F.col("_dest_offset")
@@ -61,8 +63,7 @@ def with_utc_schedule(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def with_code_lists(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add ``carrier_name``, ``origin_state``, ``dest_state``, ``great_circle_miles`` and ``eastward_degrees``.
 
-    Codes match regardless of ASCII case and surrounding spaces. The lists are stored tables of
-    known size, so Spark broadcasts them while they are small and splits skewed partitions if not.
+    Codes match regardless of ASCII case and surrounding spaces.
     """
     places = _by_canonical_code(airports, "iata", F.struct("state_code", "latitude", "longitude"))
     names = _by_canonical_code(carriers, "carrier_code", F.col("carrier_name"))
@@ -72,7 +73,7 @@ def with_code_lists(flights: DataFrame, airports: DataFrame, carriers: DataFrame
         ("dest", places, "_to"),
     ):
         coded = flights.withColumn("_code", canonical_code(F.col(column)))
-        flights = coded.join(entries.withColumnRenamed("_entry", name), "_code", "left").drop("_code")
+        flights = lookup(coded, entries.select("_code", f"_entry AS {name}"), ["_code"]).drop("_code")
     ends = map(F.col, ("_from.latitude", "_from.longitude", "_to.latitude", "_to.longitude"))
     return flights.withColumns(
         {
@@ -136,6 +137,7 @@ def with_weather(flights: DataFrame, reports: DataFrame, max_age_minutes: int =
     )
 
 
-def _by_canonical_code(code_list: DataFrame, code: str, entry: Column) -> DataFrame:
+def _by_canonical_code(code_list: DataFrame, code: str, entry: Column) -> Measured:
     """One ``_entry`` per canonical ``_code``: that of the smallest code as stored."""
-    return code_list.groupBy(canonical_code(F.col(code)).alias("_code")).agg(F.min_by(entry, code).alias("_entry"))
+    alike = code_list.groupBy(canonical_code(F.col(code)).alias("_code"))
+    return measure(alike.agg(F.min_by(entry, code).alias("_entry")))

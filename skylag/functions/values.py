@@ -1,6 +1,7 @@
 """Small helpers for numbers, codes and column names."""
 
 from functools import reduce
+from operator import add
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -26,7 +27,7 @@ def none_null(*columns: str) -> Column:
 
 def total(*terms: Column) -> Column:
     """The sum of the terms; null if any of them is."""
-    return reduce(lambda left, right: left + right, terms)
+    return reduce(add, terms) if terms else F.lit(0)
 
 
 def ascii_upper(text: Column) -> Column:

@@ -29,6 +29,8 @@ def train_from_folder(
     flights = random_split(read_flights(spark, folder_uri(kind, folder, server)), TEST_SHARE, seed)
     recipe, prepared = _recipe_and_rows(flights, leak_free)
     with cached(prepared):
+        # Filled first, because the recipe's concurrent passes would otherwise each parse the files.
+        prepared.count()
         return recipe.fit(prepared, F.col("is_test")).checked(needs_test_rows=leak_free)
 
 

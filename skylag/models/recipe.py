@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.concurrency import concurrently
 from skylag.functions.values import none_null
 from skylag.models.linear import LinearModel, least_squares
 from skylag.models.moments import Moments, moments_by
@@ -63,8 +64,12 @@ class Recipe:
 
     def fit_encoder(self, df: DataFrame) -> "Encoder":
         """Learn the means and vocabularies from all given rows."""
-        imputer = MeanImputer.fit(df, self.filled, self.keep_types)
-        return Encoder(imputer, Vocabulary.fit(df, self.categorical), self.invalid_categories, self.required)
+        imputer, vocabulary = concurrently(
+            df.sparkSession,
+            lambda: MeanImputer.fit(df, self.filled, self.keep_types),
+            lambda: Vocabulary.fit(df, self.categorical),
+        )
+        return Encoder(imputer, vocabulary, self.invalid_categories, self.required)
 
     def fit(self, df: DataFrame, is_test: Column | None = None) -> "Training":
         """Fit on the rows where ``is_test`` is false, or on all rows without it."""

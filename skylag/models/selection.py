@@ -21,6 +21,12 @@ class FeatureScore(NamedTuple):
     p_value: float | None
 
 
+class CoefficientTest(NamedTuple):
+    std_error: float | None
+    t_value: float | None
+    p_value: float | None
+
+
 class Component(NamedTuple):
     eigenvalue: float
     loadings: list[float]
@@ -98,3 +104,26 @@ def principal_components(rows: Moments) -> list[Component]:
         vector = np.where(np.abs(vector) < _TIE, 0.0, vector)
         components.append(Component(max(float(eigenvalue), 0.0), (vector * np.sign(vector[vector != 0][0])).tolist()))
     return components
+
+
+def coefficient_tests(train: Moments, model: LinearModel) -> dict[str, CoefficientTest]:
+    """The t-test of the intercept and of each weight of a least-squares fit on these rows.
+
+    Unlike :func:`f_test` it asks whether a feature matters given the others. There is no test
+    if the fit is not unique or leaves no error to judge it by.
+    """
+    features = list(model.weights)
+    degrees = train.n - len(features) - 1
+    rows = train.select(features)
+    is_unique = all(variance_inflation(train, name, [f for f in features if f != name]) for name in features)
+    if degrees < 1 or not is_unique or not model.mse(train):
+        return {term: CoefficientTest(None, None, None) for term, _ in model.coefficients()}
+    spread = np.sqrt(np.diag(rows.scatter))
+    inverse = np.linalg.inv(rows.correlations()) / np.outer(spread, spread)
+    variances = np.append(1 / train.n + rows.mean @ inverse @ rows.mean, np.diag(inverse))
+    errors = np.sqrt(variances * model.mse(train) * train.n / degrees).tolist()
+    tests = {}
+    for (term, coefficient), error in zip(model.coefficients(), errors):
+        t = coefficient / error
+        tests[term] = CoefficientTest(error, t, correlation_p_value(t / math.sqrt(t * t + degrees), degrees))
+    return tests

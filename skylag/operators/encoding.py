@@ -1,17 +1,18 @@
 """Encodings of categories that, unlike a plain index, do not pretend the values are ordered."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.functions.values import quoted
 from skylag.operators.counting import aggregate_values
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure_parts
 from skylag.operators.vocabulary import Vocabulary, index_name
-from skylag.sources.tables import small_table
+
+_OVERALL = "_overall"
 
 
 def one_hot(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -28,32 +29,22 @@ def one_hot(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def target_encode(df: DataFrame, label: str, columns: Sequence[str], fold: str, smoothing: float) -> DataFrame:
-    """Add a ``<column>_enc`` each: the value's mean label in the other folds, drawn toward their overall mean.
+    """Add a ``<column>_enc`` per text column: its value's mean label in the other folds, drawn toward their mean.
 
     ``smoothing`` is the weight of that prior, in rows. A null value, or one that the other folds
     lack, gets the prior. Rows with a null label are encoded but contribute nothing.
     """
     totals = (F.count(label).alias("n"), F.coalesce(F.sum(label), F.lit(0)).alias("label_sum"))
-    folds = df.groupBy(fold).agg(*totals).collect()
-    priors = []
-    for own in folds:
-        n = sum(other.n for other in folds if other is not own)
-        priors.append((own[fold], sum(other.label_sum for other in folds if other is not own) / n if n else None))
-    prior_table = small_table(
-        df.sparkSession, priors, f"{fold} {df.schema[fold].dataType.simpleString()}, _prior double"
-    )
-
+    # A constant column rides along in the same pass; its one value gives the folds' overall totals.
+    counted = aggregate_values(df.withColumn(_OVERALL, F.lit("0")), [*columns, _OVERALL], *totals, by=[fold])
     all_folds = Window.partitionBy("column_name", "value")
     elsewhere = {name: F.sum(name).over(all_folds) - F.col(name) for name in ("n", "label_sum")}
-    statistics = aggregate_values(df, columns, *totals, by=[fold]).dropna(subset="value").withColumns(elsewhere)
+    parts = measure_parts(counted.dropna(subset="value").withColumns(elsewhere), "column_name", [*columns, _OVERALL])
 
-    encoded = df.join(F.broadcast(prior_table), fold, "left")
+    encoded = lookup(df, parts.pop(_OVERALL).select(quoted(fold), "try_divide(label_sum, n) AS _prior"), [fold])
     smoothed = (F.col("_label_sum") + smoothing * F.col("_prior")) / (F.col("_n") + smoothing)
-    parts = measure_parts(statistics, "column_name", columns)
     for column, part in sorted(parts.items(), key=lambda item: item[1].n_bytes):
-        table = part.rows.select(
-            F.col("value").alias(column), fold, F.col("n").alias("_n"), F.col("label_sum").alias("_label_sum")
-        )
-        encoded = lookup(encoded, replace(part, rows=table), [column, fold])
+        table = part.select(f"value AS {quoted(column)}", quoted(fold), "n AS _n", "label_sum AS _label_sum")
+        encoded = lookup(encoded, table, [column, fold])
         encoded = encoded.withColumn(f"{column}_enc", F.coalesce(smoothed, "_prior")).drop("_n", "_label_sum")
     return encoded.select(*df.columns, *(f"{column}_enc" for column in columns))

@@ -6,7 +6,7 @@ their plan on facts.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ class Measured:
     n_rows: int
     n_bytes: int
 
+    def select(self, *expressions: str) -> "Measured":
+        """The same rows under these SQL expressions, which must not make them much larger."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= settings.broadcast_bytes(self.rows.sparkSession)

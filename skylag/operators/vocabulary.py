@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.functions.values import quoted
 from skylag.operators.counting import value_counts, with_running_totals
 from skylag.operators.joins import lookup
 from skylag.operators.measured import Measured, measure_parts
@@ -59,10 +60,10 @@ class Vocabulary:
         # Small vocabularies first, so that the search for a large one's hot keys follows no shuffle.
         for column, part in sorted(self.parts.items(), key=lambda item: item[1].n_bytes):
             index = index_name(column)
-            entries = part.rows.select(F.col("category").alias("_key"), F.col("category_index").alias(index))
+            entries = part.select("category AS _key", f"category_index AS {quoted(index)}")
             keyed = df.withColumn("_key", F.col(column).cast("string"))
             how = "inner" if invalid == "skip" else "left"
-            df = lookup(keyed, replace(part, rows=entries), ["_key"], how).drop("_key")
+            df = lookup(keyed, entries, ["_key"], how).drop("_key")
             if invalid == "keep":
                 df = df.withColumn(index, F.coalesce(index, F.lit(part.n_rows)))
         return df

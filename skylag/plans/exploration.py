@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skylag.flights.preparation import is_flown
 from skylag.functions.clocks import clock_hour
-from skylag.functions.values import none_null
+from skylag.functions.values import none_null, total
 from skylag.operators import profiling
 from skylag.operators.association import one_way_anova, pairwise_correlations, rank_correlations
 from skylag.plans.inputs import flown_flights
 from skylag.schema import (
     CATEGORIES,
+    DELAY_CAUSES,
     INTEGER_COLUMNS,
     LABEL,
     LATE_MINUTES,
@@ -89,6 +90,20 @@ def punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.select("detail", *levels, *counts, "mean_arr_delay")
 
 
+def delay_causes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What made each carrier's late flights late: the flights, minutes and share of minutes of every cause."""
+    late = flown_flights(spark, data_dir).where((F.col(LABEL) >= LATE_MINUTES) & none_null(*DELAY_CAUSES))
+    per_cause = (
+        f"named_struct('cause', '{cause}', 'n_flights', count_if({cause} > 0), 'minutes', sum({cause}))"
+        for cause in DELAY_CAUSES
+    )
+    carriers = late.groupBy("unique_carrier").agg(
+        F.expr(f"array({', '.join(per_cause)}) AS causes"), total(*map(F.sum, DELAY_CAUSES)).alias("all_minutes")
+    )
+    causes = carriers.select("unique_carrier", F.inline("causes"), "all_minutes")
+    return causes.withColumn("share", F.try_divide("minutes", "all_minutes")).drop("all_minutes")
+
+
 def worst_routes_by_carrier(spark: SparkSession, data_dir: str, places: int = 5, min_flights: int = 10) -> DataFrame:
     """Each carrier's routes with the highest mean arrival delay."""
     route = ("unique_carrier", "origin", "dest")

@@ -2,8 +2,8 @@
 
 from itertools import combinations
 
-from skylag.plans.sql_fragments import FLOWN, hour, union_of
-from skylag.schema import CATEGORIES, INTEGER_COLUMNS, NUMERIC_FEATURES, TEXT_COLUMNS
+from skylag.plans.sql_fragments import FLOWN, each, hour, union_of
+from skylag.schema import CATEGORIES, DELAY_CAUSES, INTEGER_COLUMNS, NUMERIC_FEATURES, TEXT_COLUMNS
 
 _LABELLED = f"(SELECT * FROM {FLOWN} WHERE arr_delay IS NOT NULL)"
 _CORRELATION = "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END"
@@ -84,6 +84,14 @@ FROM flights
 GROUP BY ROLLUP (unique_carrier, flight_year, flight_month)
 """
 
+DELAY_CAUSES_BY_CARRIER = f"""
+WITH late AS (SELECT * FROM {FLOWN} WHERE arr_delay >= 15 AND {each(DELAY_CAUSES, "{} IS NOT NULL", " AND ")}),
+causes AS ({union_of(DELAY_CAUSES, "SELECT unique_carrier, '{0}' AS cause, {0} AS delay FROM late")})
+SELECT *, minutes / nullif(sum(minutes) OVER (PARTITION BY unique_carrier), 0) AS share
+FROM (SELECT unique_carrier, cause, count(*) FILTER (delay > 0) AS n_flights, CAST(sum(delay) AS BIGINT) AS minutes
+      FROM causes GROUP BY ALL)
+"""
+
 WORST_ROUTES_BY_CARRIER = f"""
 WITH routes AS (
     SELECT unique_carrier, origin, dest, count(*) AS n_flights, avg(arr_delay) AS mean_arr_delay

@@ -73,6 +73,15 @@ def feature_importance_by_removal(spark: SparkSession, data_dir: str) -> DataFra
     return small_table(spark, rows, "feature string, rmse_full double, rmse_without double, importance_rank int")
 
 
+def coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model's coefficients with standard errors: which predictors matter given the others."""
+    train = _numeric_folds(spark, data_dir).train
+    model = least_squares(train, LABEL, NUMERIC_FEATURES)
+    tests = selection.coefficient_tests(train, model)
+    rows = [(term, coefficient, *tests[term]) for term, coefficient in model.coefficients()]
+    return small_table(spark, rows, "term string, coefficient double, std_error double, t_value double, p_value double")
+
+
 def _numeric_folds(spark: SparkSession, data_dir: str) -> Folds:
     return Folds.of(complete_flights(spark, data_dir, NUMERIC_FEATURES), [*NUMERIC_FEATURES, LABEL], "flight_id")
 

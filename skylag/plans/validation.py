@@ -1,4 +1,4 @@
-"""Queries that measure how far the linear model can be trusted."""
+"""Queries that measure how far the models can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from skylag.models.metrics import error_metrics
 from skylag.models.moments import Moments, moments_by
 from skylag.models.validation import N_FOLDS, TEST_FOLD, Folds, best_candidate, predict_by_group
 from skylag.operators.counting import aggregate_values, kth_smallest
-from skylag.operators.sampling import fold_of
-from skylag.plans.inputs import CORE_COLUMNS, complete_flights, core_fit, core_moments, train_and_test
+from skylag.operators.sampling import fold_of, uniform_draw
+from skylag.plans.inputs import CORE_COLUMNS, complete_flights, core_fit, core_moments, is_test_flight, train_and_test
+from skylag.plans.regression import late_arrival_classifier
 from skylag.schema import CORE_FEATURES, LABEL
 from skylag.sources.tables import small_table
 
@@ -81,3 +82,31 @@ def prediction_intervals(spark: SparkSession, data_dir: str, coverage_percent: i
     margin = F.lit(kth_smallest(errors, "error", k, n) if model.is_fitted and k <= n else None)
     test = scored.where(F.col("fold") == TEST_FOLD).select("flight_id", LABEL, "prediction")
     return test.withColumns({"lower_bound": prediction - margin, "upper_bound": prediction + margin})
+
+
+def learning_curve(spark: SparkSession, data_dir: str, n_halvings: int = 10, seed: int = 42) -> DataFrame:
+    """The linear model's errors when fitted on a half, a quarter and so on of the training side.
+
+    It shows whether more history would help. The subsets are nested, so one pass serves them all.
+    """
+    survived = F.least(F.floor(-F.log2(uniform_draw(["flight_id"], seed))), F.lit(n_halvings))
+    parts = moments_by(complete_flights(spark, data_dir), CORE_COLUMNS, F.when(~is_test_flight(), survived))
+    test, train, rows = parts[None], Moments.empty(CORE_COLUMNS), []
+    for halvings in range(n_halvings, -1, -1):
+        train += parts[halvings]
+        model = core_fit(train)
+        rows.append((halvings, 0.5**halvings, train.n, model.rmse(train), model.rmse(test)))
+    return small_table(spark, rows, "halvings int, share double, n_train bigint, train_rmse double, test_rmse double")
+
+
+def late_arrival_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
+    """For bands of the predicted chance of arriving late, how often held-out flights really did."""
+    scored = late_arrival_classifier(spark, data_dir).dropna(subset="p_late")
+    chance, outcome = F.col("p_late"), F.col("is_late").cast("double")
+    band = F.least(F.floor(chance * n_bands), F.lit(n_bands - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_flights"),
+        F.avg(chance).alias("mean_p_late"),
+        F.avg(outcome).alias("late_share"),
+        F.avg((chance - outcome) ** 2).alias("brier_score"),
+    )

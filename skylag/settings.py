@@ -17,4 +17,4 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def rows_per_task(spark: SparkSession) -> int:
     """Number of rows above which a group is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))

@@ -1,7 +1,9 @@
 """Predicting the arrival delay of every live departure at take-off."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skylag.functions.values import total
 from skylag.models.recipe import RegressionModel
 from skylag.sources.filesystem import without_wildcards
 from skylag.streaming.messages import each_once, read_messages
@@ -21,7 +23,9 @@ def load_live_model(spark: SparkSession, model_folder: str) -> RegressionModel:
 def score_takeoffs(spark: SparkSession, takeoffs: str, model_folder: str, output: str, pace: Pace = CATCH_UP) -> None:
     """Append one prediction per take-off, filling missing features with the model's means."""
     model = load_live_model(spark, model_folder)
-    filled = model.encoder.imputer.transform(read_messages(spark, takeoffs, "takeoffs", pace), count_as="n_filled")
+    n_missing = total(*(F.col(feature).isNull().cast("int") for feature in model.linear.weights))
+    messages = read_messages(spark, takeoffs, "takeoffs", pace).withColumn("n_filled", n_missing)
+    filled = model.encoder.imputer.transform(messages)
     scored = filled.select("takeoff_id", "off_at", "n_filled", model.linear.prediction().alias("prediction"))
     writer = each_once(scored, "takeoff_id").writeStream.format("parquet").option("path", table_folder(output))
     run(spark, writer, output, pace)

@@ -16,12 +16,14 @@ from skylag.models.linear import least_squares
 from skylag.models.moments import Moments, moments_by, moments_of
 from skylag.models.per_group import fit_per_group
 from skylag.models.selection import (
+    coefficient_tests,
     correlation_p_value,
     f_test,
     forward_selection,
     significant_features,
     variance_inflation,
 )
+from skylag.operators.sampling import uniform_draw
 from skylag.plans import regression, selection, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CATEGORIES, CORE_FEATURES, NUMERIC_FEATURES
@@ -280,3 +282,29 @@ def test_without_rows_the_reports_keep_their_shape(spark, empty_dir):
         validation.walk_forward_backtest,
     ):
         assert query(spark, empty_dir).collect() == []
+
+
+def test_coefficient_significance_agrees_with_mllib(spark, filled_dir):
+    train = complete_flights(spark, filled_dir, NUMERIC_FEATURES).where("flight_id % 5 != 0")
+    vectors = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features").transform(train)
+    fitted = LinearRegression(labelCol="arr_delay").fit(vectors)
+    summary, coefficients = fitted.summary, [*fitted.coefficients.tolist(), fitted.intercept]
+    columns = (coefficients, summary.coefficientStandardErrors, summary.tValues, summary.pValues)
+    expected = zip([*NUMERIC_FEATURES, "intercept"], *columns)
+    assert_same_rows(selection.coefficient_significance(spark, filled_dir).collect(), expected, tolerance=1e-6)
+
+
+def test_coefficients_of_a_singular_fit_are_not_tested(awkward):
+    moments = moments_of(awkward[1], ["x", "twice", "y"])
+    assert set(coefficient_tests(moments, least_squares(moments, "y", ["x", "twice"])).values()) == {(None,) * 3}
+
+
+def test_learning_curve_fits_on_nested_random_subsets(spark, filled_dir):
+    draws = dict(complete_flights(spark, filled_dir).select("flight_id", uniform_draw(["flight_id"], 42)).collect())
+    train, test = sides(filled_dir)
+    for row in validation.learning_curve(spark, filled_dir, n_halvings=5).collect():
+        subset = train[train.flight_id.map(draws) <= row.share]
+        fit = brute_force_fit(subset)
+        assert row[2:] == pytest.approx(
+            (len(subset), rmse(fit(subset), subset.arr_delay), rmse(fit(test), test.arr_delay))
+        )

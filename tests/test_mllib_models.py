@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from skylag.jobs.model_search import load_selected_model, select_model
-from skylag.plans import regression, runs
+from skylag.plans import regression, runs, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CORE_FEATURES
 from tests.support import brute_force_fit, complete_rows, flight, records, rmse, run_sql, write_tables
@@ -73,6 +73,15 @@ def test_classifier_with_one_class_is_certain(spark, tmp_path, delay, chance):
     assert regression.late_arrival_classifier(spark, write_tables(tmp_path, flights=flights)).first().p_late == chance
 
 
+def test_predicted_chances_of_arriving_late_come_true(spark, sample_dir):
+    test = complete_rows(sample_dir).query("fold == 0")
+    bands = validation.late_arrival_calibration(spark, sample_dir).toArrow().to_pandas()
+    assert bands.n_flights.sum() == len(test)
+    assert bands.n_flights @ bands.late_share == pytest.approx((test.arr_delay >= 15).sum())
+    assert list(np.floor(10 * bands.mean_p_late)) == list(bands.band)
+    assert np.average(abs(bands.mean_p_late - bands.late_share), weights=bands.n_flights) < 0.03
+
+
 def test_search_keeps_the_linear_model_for_a_linear_delay(spark, sample_dir, tmp_path):
     rows = complete_rows(sample_dir).sort_values("flight_id")
     train, test = rows[rows.fold != 0], rows[rows.fold == 0]
