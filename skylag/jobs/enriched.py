@@ -6,11 +6,14 @@ carrier, airport, route and service. Those averages and the other features go in
 regression whose penalty is tuned by cross-validation. Test labels are hidden from every step.
 """
 
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylag.concurrency import concurrently
 from skylag.flights import features, traffic
 from skylag.flights.preparation import takeoff_view
 from skylag.flights.recipes import LEAK_FREE, LIVE, prepare_leak_free
@@ -19,7 +22,7 @@ from skylag.models.recipe import Recipe, RegressionModel
 from skylag.models.validation import N_FOLDS, TEST_FOLD, Folds, best_candidate
 from skylag.operators.encoding import target_encode
 from skylag.operators.sampling import fold_of, is_held_out
-from skylag.schema import CORE_FEATURES, LABEL, WEATHER_READINGS
+from skylag.schema import CORE_FEATURES, DATE_PARTS, LABEL, WEATHER_READINGS
 from skylag.sources.filesystem import child
 from skylag.sources.tables import small_table
 from skylag.sources.versions import VersionedTable
@@ -27,6 +30,7 @@ from skylag.sources.versions import VersionedTable
 PENALTIES = (0.0, 0.0001, 0.001, 0.01, 0.1)
 SMOOTHING_ROWS = 10
 
+_KEY = ("flight_id", "fold")
 _GROUPINGS = ("unique_carrier", "origin", "dest", "route", "service")
 # Each feature of the final model and the expression that gives it.
 _FEATURES = {
@@ -62,8 +66,11 @@ def train_enriched(flights: DataFrame, context: Context, output: str) -> DataFra
     """
     spark = flights.sparkSession
     is_test = is_held_out("flight_id", N_FOLDS)
-    basic = LEAK_FREE.fit(prepare_leak_free(flights), is_test).checked()
-    baseline = LIVE.fit(takeoff_view(flights).dropna(subset=LABEL), is_test).model
+    basic, baseline = concurrently(
+        spark,
+        lambda: LEAK_FREE.fit(prepare_leak_free(flights), is_test).checked(),
+        lambda: LIVE.fit(takeoff_view(flights).dropna(subset=LABEL), is_test).model,
+    )
 
     table = VersionedTable(spark, child(output, "features"))
     folded = flights.withColumn("fold", fold_of("flight_id", N_FOLDS))
@@ -95,7 +102,7 @@ def predict_enriched(flights: DataFrame, history: DataFrame, context: Context, o
 
     The new flights take the place of the test fold, so their own labels, if any, are never used.
     """
-    spark: SparkSession = flights.sparkSession
+    spark = flights.sparkSession
     known = history.withColumn("fold", F.lit(TEST_FOLD + 1))
     together = known.unionByName(flights.withColumn("fold", F.lit(TEST_FOLD)), allowMissingColumns=True)
     rows = feature_table(together, context, RegressionModel.load(spark, child(output, "baseline")))
@@ -104,16 +111,34 @@ def predict_enriched(flights: DataFrame, history: DataFrame, context: Context, o
 
 
 def feature_table(flights: DataFrame, context: Context, baseline: RegressionModel) -> DataFrame:
-    """``flight_id``, ``fold``, the label and every feature of each flown flight. Fold 0 lends no label."""
+    """``flight_id``, ``fold``, the label and every feature of each flown flight. Fold 0 lends no label.
+
+    Each family of features is derived on its own from the few columns that it needs, so its
+    shuffles stay narrow, and the families are then joined on the unique record number.
+    """
     unexplained = F.when(F.col("fold") != TEST_FOLD, F.col(LABEL) - baseline.linear.prediction())
     flown = features.with_calendar(takeoff_view(flights)).withColumns(
         {"unexplained": unexplained, "service": F.concat("unique_carrier", F.lit(" "), "flight_num")}
     )
-    rows = target_encode(flown, "unexplained", _GROUPINGS, "fold", SMOOTHING_ROWS)
-    rows = features.with_code_lists(rows, context.airports, context.carriers)
-    rows = features.with_utc_schedule(rows, context.airports)
-    rows = traffic.with_congestion(rows, schedule=flights)
-    rows = traffic.with_trailing_delay(rows, history=flown, delay="unexplained")
-    rows = features.with_registration(rows, context.planes)
-    rows = features.with_weather(rows, context.weather_reports)
-    return rows.selectExpr("flight_id", "fold", LABEL, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+
+    def derive(step: Callable[[DataFrame], DataFrame], *inputs: str) -> Callable[[], DataFrame]:
+        return lambda: step(flown.select(*_KEY, *inputs)).drop(*inputs)
+
+    departure = (*DATE_PARTS, "crs_dep_time", "origin")
+    families = concurrently(
+        flights.sparkSession,
+        lambda: features.with_utc_schedule(
+            features.with_code_lists(flown, context.airports, context.carriers), context.airports
+        ),
+        derive(_out_of_fold_means, "unexplained", *_GROUPINGS),
+        derive(lambda rows: traffic.with_congestion(rows, schedule=flights), *departure),
+        derive(lambda rows: traffic.with_trailing_delay(rows, flown, "unexplained"), *DATE_PARTS, "origin", "dest"),
+        derive(lambda rows: features.with_registration(rows, context.planes), *DATE_PARTS, "tail_num"),
+        derive(lambda rows: features.with_weather(rows, context.weather_reports), *departure),
+    )
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), list(_KEY)), families)
+    return joined.selectExpr(*_KEY, LABEL, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+
+
+def _out_of_fold_means(flights: DataFrame) -> DataFrame:
+    return target_encode(flights, "unexplained", _GROUPINGS, "fold", SMOOTHING_ROWS)

@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.values import quoted, total
 from skylag.models.linear import LinearModel
 from skylag.operators.joins import lookup
-from skylag.operators.measured import Measured, measure
+from skylag.operators.measured import Measured, measure, measure_parts
 from skylag.operators.vocabulary import Vocabulary, index_name
 from skylag.sources.scratch import checkpointed
 from skylag.sources.tables import small_table
@@ -27,15 +27,13 @@ MAX_DENSE_UNKNOWNS = 3000
 # Keeps the system solvable when a numeric feature is constant or collinear.
 _JITTER = 1e-13
 _RESIDUAL_TOLERANCE = 1e-11
-_BYTES_PER_EFFECT = 48
 
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A linear model plus tables of effects, keyed by the column that selects them."""
+    """A linear model plus, for each categorical column, a table of ``category`` and ``effect``."""
 
     linear: LinearModel
-    vocabulary: Vocabulary
     effects: dict[str, Measured]
 
     @property
@@ -44,10 +42,10 @@ class EffectsModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """The rows with a ``prediction``. Null and unseen values add nothing to it."""
-        rows = self.vocabulary.encode(df, invalid="null")
-        for key, table in self.effects.items():
-            rows = lookup(rows, table, [key])
-        effects = (F.coalesce(_effect_name(key), F.lit(0.0)) for key in self.effects)
+        rows = df
+        for at, (column, table) in enumerate(self.effects.items()):
+            rows = lookup(rows, table.select(f"category AS {quoted(column)}", f"effect AS _effect_{at}"), [column])
+        effects = (F.coalesce(f"_effect_{at}", F.lit(0.0)) for at in range(len(self.effects)))
         return rows.select(*df.columns, total(self.linear.prediction(), *effects).alias("prediction"))
 
 
@@ -62,10 +60,9 @@ def fit_effects(
 ) -> EffectsModel:
     """Minimise the sum of squared errors plus ``penalty`` times the sum of squared effects.
 
-    ``categories`` are the short code lists and ``open_ended`` is the column without a bound on its
-    values. The intercept and the weights of ``features`` are not penalised.
+    The effects belong to text columns: ``categories`` are the short code lists and ``open_ended``
+    is the one without a bound on its values. The intercept and the weights are not penalised.
     """
-    spark = train.sparkSession
     vocabulary = Vocabulary.fit(train, categories)
     n_free = 1 + len(features)
     bounds = np.cumsum([n_free, *map(vocabulary.size, categories)]).tolist()
@@ -76,26 +73,22 @@ def fit_effects(
     solve = _solve_directly if len(penalties) <= max_dense_unknowns else _solve_iteratively
     solution = solve(design, penalties)
     if solution is None:
-        return EffectsModel(LinearModel(label, None, dict.fromkeys(features, 0.0)), vocabulary, {})
+        return EffectsModel(LinearModel(label, None, dict.fromkeys(features, 0.0)), {})
 
     linear = LinearModel(label, float(solution[0]), dict(zip(features, solution[1:n_free].tolist())))
-    effects = {
-        index_name(column): _effect_table(spark, index_name(column), solution[start:end])
+    solved = [
+        (column, index, effect)
         for column, start, end in zip(categories, bounds, bounds[1:])
-    }
-    residuals = EffectsModel(linear, vocabulary, effects).predict(train.dropna(subset=open_ended))
-    shrunk_mean = F.sum(F.col(label) - F.col("prediction")) / (F.count("*") + penalty)
-    remaining = measure(residuals.groupBy(open_ended).agg(shrunk_mean.alias(_effect_name(open_ended))))
-    return EffectsModel(linear, vocabulary, {**effects, open_ended: remaining})
-
-
-def _effect_name(key: str) -> str:
-    return f"_{key}_effect"
+        for index, effect in enumerate(solution[start:end].tolist())
+    ]
+    by_index = small_table(train.sparkSession, solved, "column_name string, category_index bigint, effect double")
+    by_value = vocabulary.to_table().join(by_index, ["column_name", "category_index"])
+    effects = measure_parts(by_value, "column_name", categories)
 
-
-def _effect_table(spark: SparkSession, key: str, effects: np.ndarray) -> Measured:
-    rows = small_table(spark, enumerate(effects.tolist()), f"{quoted(key)} bigint, {quoted(_effect_name(key))} double")
-    return Measured(rows, len(effects), _BYTES_PER_EFFECT * len(effects))
+    residuals = EffectsModel(linear, effects).predict(train.dropna(subset=open_ended))
+    shrunk_mean = F.sum(F.col(label) - F.col("prediction")) / (F.count("*") + penalty)
+    remaining = residuals.groupBy(F.col(open_ended).alias("category")).agg(shrunk_mean.alias("effect"))
+    return EffectsModel(linear, {**effects, open_ended: measure(remaining)})
 
 
 def _reduced_design(

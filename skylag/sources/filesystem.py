@@ -55,6 +55,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a file or folder that the caller has just made."""
+        self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,20 +1,23 @@
 """Where a folder of input files lives."""
 
 import os
+import re
 
 LOCAL = "local"
 HDFS = "hdfs"
 
+_HAS_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
+
 
 def folder_uri(kind: str, folder: str, server: str | None = None) -> str:
     """The full address of a folder on the local disk or on an HDFS server.
 
-    A local folder gets the ``file:`` scheme, because on a cluster a bare path means HDFS.
-    ``server`` is ``host:port``, with or without a scheme.
+    A local folder gets the ``file:`` scheme, because on a cluster a bare path means HDFS; one that
+    has a scheme already, such as ``s3a://``, keeps it. ``server`` is ``host:port``, with or without one.
     """
     match kind.lower():
         case "local":
-            return folder if folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+            return folder if _HAS_SCHEME.match(folder) else f"file://{os.path.abspath(folder)}"
         case "hdfs":
             if not server:
                 raise ValueError("An HDFS source needs the address of its server")

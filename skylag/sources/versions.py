@@ -2,8 +2,9 @@
 
 Every write goes to a new subfolder and becomes current only when its marker file appears.
 Readers never see half a result, a job may read the table that it is replacing, and a run that
-dies leaves the previous version in place. Nothing is ever deleted, so superseded versions
-stay until the storage's retention rules remove them. A folder has one writer at a time.
+dies leaves the previous version in place. A writer that publishes again and again, as a stream
+does, removes its own older versions; those of other runs are left to the storage's retention
+rules. A folder has one writer at a time.
 """
 
 import json
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
 
 _MARKERS = "_published"
+# A few superseded versions stay for the readers that may still have them open.
+_OWN_VERSIONS_KEPT = 5
 
 
 class Version(NamedTuple):
@@ -30,6 +33,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._fs = FileSystem(spark, folder)
+        self._own_versions: list[str] = []
 
     def latest(self) -> Version | None:
         name = self._latest_name()
@@ -54,6 +58,11 @@ class VersionedFolder:
         draft = child(self.folder, _MARKERS, f"draft-{name}")
         self._fs.write_text(draft, json.dumps(details))
         self._fs.rename(draft, child(self.folder, _MARKERS, name))
+        self._own_versions.append(name)
+        if len(self._own_versions) > _OWN_VERSIONS_KEPT:
+            oldest = self._own_versions.pop(0)
+            self._fs.remove(child(self.folder, _MARKERS, oldest))
+            self._fs.remove(child(self.folder, oldest))
 
     def _latest_name(self) -> str | None:
         markers = child(self.folder, _MARKERS)

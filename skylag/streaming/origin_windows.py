@@ -38,10 +38,11 @@ def track_origin_windows(spark: SparkSession, takeoffs: str, output: str, pace:
         )
         .selectExpr("origin", "window.start AS window_start", "* EXCEPT (origin, window)")
     )
+    table = VersionedTable(spark, table_folder(output))
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
-            VersionedTable(changed.sparkSession, table_folder(output)).upsert(changed, ["origin", "window_start"])
+            table.upsert(changed, ["origin", "window_start"])
 
     run(spark, windows.writeStream.outputMode("update").foreachBatch(store), output, pace)
 

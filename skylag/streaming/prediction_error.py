@@ -46,7 +46,8 @@ def track_prediction_error(
     )
     day = F.unix_date(F.coalesce("off_at", "on_at").cast("date"))
     messages = scored.unionByName(reports, allowMissingColumns=True).withColumn("day", day)
-    run(spark, messages.writeStream.foreachBatch(partial(_update_days, output)), output, pace)
+    update = partial(_update_days, VersionedTable(spark, table_folder(output)), child(output, "messages"))
+    run(spark, messages.writeStream.foreachBatch(update), output, pace)
 
 
 def prediction_errors(spark: SparkSession, output: str) -> DataFrame:
@@ -70,17 +71,17 @@ def daily_errors(messages: DataFrame) -> DataFrame:
     )
 
 
-def _update_days(output: str, batch: DataFrame, _batch_id: int) -> None:
-    spark, log = batch.sparkSession, child(output, "messages")
+def _update_days(table: VersionedTable, log: str, batch: DataFrame, _batch_id: int) -> None:
     with cached(batch):
         batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log)
         # A landing can belong to a take-off of its own day or of the day before.
         affected = batch.selectExpr("explode(if(off_at IS NULL, array(day - 1, day), array(day)))").distinct()
         days = [day for (day,) in affected.collect()]
     if days:
-        logged = _read_days(spark, log, batch.drop("day").schema, sorted({*days, *(day + 1 for day in days)}))
+        with_next_days = sorted({*days, *(day + 1 for day in days)})
+        logged = _read_days(batch.sparkSession, log, batch.drop("day").schema, with_next_days)
         wanted = logged.where(F.col("off_at").isNull() | F.unix_date(F.col("off_at").cast("date")).isin(days))
-        VersionedTable(spark, table_folder(output)).upsert(daily_errors(wanted), ["off_date"])
+        table.upsert(daily_errors(wanted), ["off_date"])
 
 
 def _read_days(spark: SparkSession, log: str, schema: StructType, days: Sequence[int]) -> DataFrame:

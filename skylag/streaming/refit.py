@@ -32,7 +32,8 @@ def refit_continuously(spark: SparkSession, takeoffs: str, landings: str, output
     reports = read_messages(spark, landings, "landings", pace).where(is_usable)
     reports = each_once(reports.select("landing_id", "takeoff_id", LABEL), "landing_id")
     examples = departures.join(_combined(reports), "takeoff_id")
-    run(spark, examples.writeStream.foreachBatch(partial(_publish, output)), output, pace)
+    publish = partial(_publish, VersionedTable(spark, table_folder(output)))
+    run(spark, examples.writeStream.foreachBatch(publish), output, pace)
 
 
 def current_coefficients(spark: SparkSession, output: str) -> DataFrame:
@@ -57,16 +58,15 @@ def _combined(reports: DataFrame) -> DataFrame:
     return merged.toDF("takeoff_id", label, "n_reports")
 
 
-def _publish(output: str, examples: DataFrame, batch_id: int) -> None:
-    spark = examples.sparkSession
+def _publish(table: VersionedTable, examples: DataFrame, batch_id: int) -> None:
     # The batch is consumed even when it is a repeat, since that is what advances the join's state.
     with cached(examples):
         new = moments_of(examples, _COLUMNS, weight="n_reports")
-    table = VersionedTable(spark, table_folder(output))
     notes = table.notes()
     if notes.get("batch_id") != batch_id:
         moments = Moments.from_json(notes["moments"]) + new if notes else new
-        table.replace(_coefficients(spark, moments), notes={"batch_id": batch_id, "moments": moments.to_json()})
+        coefficients = _coefficients(examples.sparkSession, moments)
+        table.replace(coefficients, notes={"batch_id": batch_id, "moments": moments.to_json()})
 
 
 def _coefficients(spark: SparkSession, moments: Moments) -> DataFrame:

@@ -16,7 +16,7 @@ from skylag.sources.csv_folder import list_files, read_flights, read_lines
 from skylag.sources.location import folder_uri
 from skylag.sources.scratch import scratch_folder
 from skylag.sources.tables import open_table, union_sources
-from skylag.sources.versions import VersionedTable
+from skylag.sources.versions import VersionedFolder, VersionedTable
 from tests.messy_data import csv_files
 from tests.support import (
     HEADER,
@@ -138,6 +138,7 @@ def test_preparing_files_is_one_scan_without_python_or_shuffle(spark, tmp_path):
 
 def test_source_addresses():
     assert folder_uri("LOCAL", "/data/in") == "file:///data/in"
+    assert folder_uri("local", "s3a://bucket/in") == "s3a://bucket/in"
     assert folder_uri("hdfs", "/data/in", "node:8020") == "hdfs://node:8020/data/in"
     assert folder_uri("HDFS", "data/in", "hdfs://node:8020/") == "hdfs://node:8020/data/in"
     with pytest.raises(ValueError, match="Unknown source kind"):
@@ -164,6 +165,16 @@ def test_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    VersionedFolder(spark, str(tmp_path)).publish({}, os.makedirs)
+    (from_earlier_run,) = tmp_path.glob("version-*")
+    writer = VersionedFolder(spark, str(tmp_path))
+    for number in range(20):
+        writer.publish({"number": number}, os.makedirs)
+    assert writer.current().details == {"number": 19}
+    assert from_earlier_run.exists() and len(list(tmp_path.glob("version-*"))) < 10
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,6 +54,7 @@ def forget_commit(output):
 def test_scoring(spark, messy_dir, model, in_lots):
     output = in_lots(lambda takeoffs, _, output: scoring.score_takeoffs(spark, takeoffs, model, output))
     assert_matches_sql(scoring.takeoff_predictions(spark, output), messy_dir, runs_sql.STREAM_SCORE_TAKEOFFS)
+    assert any(Path(output).rglob("*.changelog")), "the seen ids should be kept in RocksDB"
 
 
 def test_origin_windows(spark, messy_dir, in_lots):
