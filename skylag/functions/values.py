@@ -17,7 +17,7 @@ def quoted(name: str) -> str:
 
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number.cast("double")) < float("inf"), number)
 
 
 def none_null(*columns: str) -> Column:

@@ -32,14 +32,18 @@ SMOOTHING_ROWS = 10
 
 _KEY = ("flight_id", "fold")
 _GROUPINGS = ("unique_carrier", "origin", "dest", "route", "service")
+_PLAIN_FEATURES = (
+    *CORE_FEATURES,
+    *WEATHER_READINGS,
+    *(f"{grouping}_enc" for grouping in _GROUPINGS),
+    *("route_mean", "origin_mean", "n_nearby", "dep_hour", "block_minutes"),
+    *("great_circle_miles", "eastward_degrees", "plane_age"),
+)
 # Each feature of the final model and the expression that gives it.
 _FEATURES = {
-    **{name: name for name in (*CORE_FEATURES, *WEATHER_READINGS, *(f"{grouping}_enc" for grouping in _GROUPINGS))},
-    **{name: name for name in ("dep_hour", "great_circle_miles", "plane_age", "n_nearby", "route_mean", "origin_mean")},
+    **{name: name for name in _PLAIN_FEATURES},
     "weekend": "int(is_weekend)",
     "known_carrier": "int(carrier_name IS NOT NULL)",
-    "eastward_degrees": "eastward_degrees",
-    "clock_block_minutes": "block_minutes",
     "no_planned_time": "int(crs_elapsed_time IS NULL OR crs_elapsed_time <= 0)",
     "recoverable_delay": "least(greatest(dep_delay, 0), 45)",
 }

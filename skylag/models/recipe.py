@@ -72,8 +72,8 @@ class Recipe:
         return Encoder(imputer, vocabulary, self.invalid_categories, self.required)
 
     def fit(self, df: DataFrame, is_test: Column | None = None) -> "Training":
-        """Fit on the rows where ``is_test`` is false, or on all rows without it."""
-        sided = df.withColumn("_is_test", F.lit(False) if is_test is None else is_test)
+        """Fit on the rows where ``is_test`` is not true, or on all rows without it."""
+        sided = df.withColumn("_is_test", F.lit(False) if is_test is None else is_test.eqNullSafe(True))
         encoder = self.fit_encoder(sided if self.learn_from_test_rows else sided.where(~F.col("_is_test")))
         sides = moments_by(encoder.transform(sided), [*self.slots, self.label], F.col("_is_test"), encoder.centre)
         train, test = sides[False], sides[True]

@@ -1,34 +1,24 @@
-"""Profiles of single columns: exact ones from value counts, and cheap ones from sketches."""
+"""Exact profiles of single columns, from their value counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from skylag.functions.values import none_null, quoted
-from skylag.operators.counting import (
-    aggregate_values,
-    interpolated_quantile,
-    value_counts,
-    with_every_column,
-    with_running_totals,
-)
+from skylag.operators.counting import interpolated_quantile, value_counts, with_every_column, with_running_totals
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
 
-# 2**14 registers give a standard error of 0.8% in about 12 KB per sketch.
-_HLL_PRECISION = 14
-_QUANTILE_ACCURACY = 10_000
-
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: counts, range, mean, sample deviation and exact quartiles, from one scan."""
-    is_value = F.col("value").isNotNull()
-    weight = F.when(is_value, F.col("n_rows")).otherwise(0)
+    weight = F.when(F.col("value").isNotNull(), F.col("n_rows")).otherwise(0)
     n = F.sum(weight)
     counts = measure(value_counts(df, columns))
     mean = F.try_divide(F.sum(weight * F.col("value").cast("double")), n)
+    # One row per column, so it is safe to broadcast.
     means = counts.rows.groupBy("column_name").agg(mean.alias("mean"))
     ranked = with_running_totals(counts, ["column_name"], [F.asc_nulls_last("value")], weight)
     return (
@@ -108,100 +98,3 @@ def outside_fences(df: DataFrame, key: str, column: str, spread: float, min_rows
     )
     is_inside = F.col(column).between(F.col("lower_fence"), F.col("upper_fence"))
     return lookup(rows, fences, [key], "inner").where(~is_inside)
-
-
-def population_stability(
-    history: DataFrame, live: DataFrame, columns: Sequence[str], n_quantiles: int = 10
-) -> DataFrame:
-    """Per column, the population stability index ``psi`` of the live rows against the history.
-
-    Bins are cut at the history's distinct exact quantiles, nulls have a bin of their own, and
-    every bin starts with half a row so that none is empty.
-    """
-    sides = history.select(*columns, F.lit(1).alias("_old")).union(live.select(*columns, F.lit(0)))
-    counts = measure(
-        aggregate_values(sides, columns, F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
-    )
-
-    ranked = with_running_totals(counts, ["column_name"], ["value"], F.when(F.col("value").isNotNull(), F.col("old")))
-    reached = (
-        f"min(value) FILTER (WHERE old > 0 AND (n_before + old) * {n_quantiles} >= {k} * n_total)"
-        for k in range(1, n_quantiles)
-    )
-    cuts = ranked.groupBy("column_name").agg(
-        F.expr(f"array_distinct(array_compact(array({', '.join(reached)}))) AS cuts")
-    )
-
-    binned = with_every_column(counts.rows.join(F.broadcast(cuts), "column_name"), columns).selectExpr(
-        "*", "CASE WHEN value IS NULL THEN 0 ELSE 1 + size(filter(cuts, cut -> cut < value)) END AS bin"
-    )
-
-    def per_bin(side: str) -> str:
-        sums = (f"coalesce(sum({side}) FILTER (WHERE bin = {number}), 0)" for number in range(n_quantiles + 1))
-        return f"array({', '.join(sums)}) AS {side}"
-
-    totals = binned.groupBy("column_name").agg(
-        F.expr("coalesce(max(array_size(cuts)), 0) + 2 AS n_bins"),
-        F.expr("coalesce(sum(old), 0) AS n_history"),
-        F.expr("coalesce(sum(new), 0) AS n_live"),
-        F.expr(per_bin("old")),
-        F.expr(per_bin("new")),
-    )
-    old_share = "(old[bin] + 0.5D) / (n_history + 0.5D * n_bins)"
-    new_share = "(new[bin] + 0.5D) / (n_live + 0.5D * n_bins)"
-    term = f"({new_share} - {old_share}) * ln(({new_share}) / ({old_share}))"
-    psi = f"aggregate(sequence(0, n_bins - 1), 0D, (so_far, bin) -> so_far + {term}) AS psi"
-    return totals.selectExpr("column_name", "n_bins", "n_history", "n_live", psi)
-
-
-def sketched_quantiles(df: DataFrame, key: str, column: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and ``pct``: the group's size ``n`` and a ``value`` within ``n / 10000`` ranks of that percentile."""
-    estimates = F.percentile_approx(column, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    groups = df.where(none_null(key, column)).groupBy(key).agg(F.count("*").alias("n"), estimates.alias("values"))
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "value")
-    return groups.select(key, by_percent, "n")
-
-
-def sketched_distinct_counts(df: DataFrame, period: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per non-null ``period`` and for ``all``: the exact ``n_values`` and a ``distinct_estimate``.
-
-    ``columns`` maps a name to the columns that together make one value. The overall figures are
-    unions of the periods' HyperLogLog sketches, so the rows are read once.
-    """
-    hashes = {name: F.when(none_null(*parts), F.xxhash64(*parts)) for name, parts in columns.items()}
-    sketches = (
-        F.struct(F.count(value).alias("n"), F.hll_sketch_agg(value, _HLL_PRECISION).alias("sketch")).alias(name)
-        for name, value in hashes.items()
-    )
-    periods = df.groupBy(F.col(period).cast("string").alias("period")).agg(*sketches)
-    unions = (
-        F.struct(
-            F.coalesce(F.sum(F.col(name)["n"]), F.lit(0)).alias("n"),
-            F.hll_union_agg(F.col(name)["sketch"]).alias("sketch"),
-        ).alias(name)
-        for name in columns
-    )
-    periods = measure(periods).rows
-    overall = periods.agg(F.lit("all").alias("period"), *unions)
-    long = periods.dropna(subset="period").union(overall).unpivot("period", None, "column_name", "seen")
-    return long.selectExpr(
-        "period", "column_name", "seen.n AS n_values", "hll_sketch_estimate(seen.sketch) AS distinct_estimate"
-    )
-
-
-def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The non-null values in more than ``min_share`` of the rows, from one fixed-size sketch per column.
-
-    Values in fewer than half that share are never listed, and each ``count_estimate`` is off by
-    less than a tenth of that share of the rows.
-    """
-    listed_share = 0.75 * min_share
-    k = int(1 / listed_share) + 2
-    sketches = (f"approx_top_k({quoted(c)}, {k}, {int(50 / min_share)}) AS {quoted(c)}" for c in columns)
-    return (
-        df.selectExpr("count(*) AS n_rows", *sketches)
-        .unpivot("n_rows", None, "column_name", "top")
-        .select("column_name", F.inline("top"), "n_rows")
-        .where(F.col("item").isNotNull() & (F.col("count") > listed_share * F.col("n_rows")))
-        .selectExpr("column_name", "item AS category", "count AS count_estimate", "n_rows")
-    )

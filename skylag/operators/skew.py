@@ -50,10 +50,14 @@ class HotGroups:
         return self.slices is not None
 
     def scatter(self, df: DataFrame) -> DataFrame:
-        """Add the slice of every row. It follows from the row's content, so a retried task agrees."""
+        """Add the slice of every row.
+
+        It follows from the row's content and, to part exact copies too, from its partition. Neither
+        depends on the order of the rows, so a retried task sends every row where it went before.
+        """
         if not self:
             return df.withColumn(SLICE, F.lit(0))
-        chosen = F.pmod(F.hash(*df.columns), F.col("_n_slices"))
+        chosen = F.pmod(F.hash(*df.columns, F.spark_partition_id()), F.col("_n_slices"))
         return self._with_slice_count(df, "left").withColumn(SLICE, F.coalesce(chosen, F.lit(0))).drop("_n_slices")
 
     def replicate(self, df: DataFrame) -> DataFrame:

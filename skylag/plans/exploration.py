@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skylag.flights.preparation import is_flown
 from skylag.functions.clocks import clock_hour
 from skylag.functions.values import none_null, total
-from skylag.operators import profiling
+from skylag.operators import profiling, sketches
 from skylag.operators.association import one_way_anova, pairwise_correlations, rank_correlations
 from skylag.plans.inputs import flown_flights
 from skylag.schema import (
@@ -120,7 +120,7 @@ def worst_routes_by_carrier(spark: SparkSession, data_dir: str, places: int = 5,
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of arrival delay at every origin, from mergeable sketches."""
-    quantiles = profiling.sketched_quantiles(flown_flights(spark, data_dir), "origin", LABEL, (50, 90, 99))
+    quantiles = sketches.sketched_quantiles(flown_flights(spark, data_dir), "origin", LABEL, (50, 90, 99))
     return quantiles.select("origin", "pct", "n", F.col("value").alias("delay_value"))
 
 
@@ -131,9 +131,9 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         "route": ["origin", "dest"],
         "service": ["unique_carrier", "flight_num"],
     }
-    return profiling.sketched_distinct_counts(flown_flights(spark, data_dir), "flight_year", columns)
+    return sketches.sketched_distinct_counts(flown_flights(spark, data_dir), "flight_year", columns)
 
 
 def frequent_categories(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The category values common enough to deserve a model term of their own."""
-    return profiling.frequent_values(flown_flights(spark, data_dir), CATEGORIES, min_share)
+    return sketches.frequent_values(flown_flights(spark, data_dir), CATEGORIES, min_share)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skylag.flights.checks import broken_rules, duplicate_records, unknown_codes, unreadable_clocks
 from skylag.flights.files import header_report, malformed_lines
+from skylag.operators.drift import population_stability
 from skylag.operators.labels import label_check, unlabelled
-from skylag.operators.profiling import missing_values, outside_fences, population_stability
+from skylag.operators.profiling import missing_values, outside_fences
 from skylag.operators.sampling import is_held_out
 from skylag.plans.inputs import flown_flights
 from skylag.schema import CORE_FEATURES, FLIGHT_COLUMNS, LABEL, MISSING_TOKEN

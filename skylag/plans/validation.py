@@ -53,10 +53,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, min_training_rows:
             models[month] = core_fit(earlier)
             sizes.append((month, earlier.n))
         earlier += rows
-    n_train = small_table(spark, sizes, "month bigint, n_train bigint")
-    scored = predict_by_group(flights, "month", models).join(F.broadcast(n_train), "month")
-    errors = scored.groupBy("flight_year", "flight_month", "n_train")
-    return errors.agg(F.count("*").alias("n_test"), *error_metrics(LABEL, "prediction", "rmse", "mae", "bias"))
+    scored = predict_by_group(flights, "month", models)
+    errors = scored.groupBy("flight_year", "flight_month", "month").agg(
+        F.count("*").alias("n_test"), *error_metrics(LABEL, "prediction", "rmse", "mae", "bias")
+    )
+    months = errors.join(small_table(spark, sizes, "month bigint, n_train bigint"), "month")
+    return months.select("flight_year", "flight_month", "n_train", "n_test", "rmse", "mae", "bias")
 
 
 def residuals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

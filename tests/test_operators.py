@@ -42,6 +42,13 @@ def test_hot_and_null_keys_are_cut_into_bounded_slices(spark):
     assert sizes[0] < 2500 and sizes[1] == 90_000
 
 
+def test_exact_copies_are_spread_too(spark):
+    copies = spark.range(0, 40_000, numPartitions=40).select(F.lit("same").alias("key"))
+    with session_settings(spark, {settings.ROWS_PER_TASK: "2000"}):
+        slices = HotGroups.find(copies, ["key"]).scatter(copies).groupBy(SLICE).count()
+    assert slices.agg(F.max("count")).first()[0] <= 40_000 / 5
+
+
 def test_lookup_broadcasts_only_a_table_measured_as_small(spark):
     facts, table = spark.range(100).toDF("key"), spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS text")
     with session_settings(spark, {settings.BROADCAST_BYTES: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

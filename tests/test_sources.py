@@ -147,6 +147,14 @@ def test_source_addresses():
         folder_uri("hdfs", "/data/in")
 
 
+def test_folder_on_a_server(spark, tmp_path):
+    write_files(tmp_path / "in", FILES)
+    # A mount table gives Hadoop a file system with a server name without any server running.
+    with session_settings(spark, {"fs.viewfs.mounttable.cluster.link./data": tmp_path.as_uri()}):
+        remote = read_flights(spark, folder_uri("hdfs", "/data/in", "viewfs://cluster")).collect()
+    assert_same_rows(remote, read_flights(spark, str(tmp_path / "in")).collect())
+
+
 def test_union_lines_up_by_position_and_keeps_repeats(spark):
     spark.range(2).createOrReplaceTempView("two_numbers")
     rows = union_sources({"a": open_table(spark, "two_numbers"), "b": spark.range(1).toDF("other")}, "source")
