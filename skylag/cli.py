@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylag.flights.files import header_report, malformed_lines
 from skylag.jobs import arrival_delay, ingest, revisions, scoring
-from skylag.models.recipe import TrainingDataError
+from skylag.jobs.history import open_history
 from skylag.plans.catalog import named_queries
 from skylag.session import build_session
-from skylag.sources.csv_folder import list_files, read_lines
+from skylag.sources.csv_folder import list_files, read_flights, read_lines
 from skylag.sources.location import HDFS, LOCAL, folder_uri
 from skylag.sources.tables import open_table
 from skylag.sources.versions import VersionedTable
@@ -23,7 +23,7 @@ Arguments = argparse.Namespace
 
 _PATHS = {
     "folder": "folder of flight CSV files",
-    "table": "flight table: a Parquet path or a catalog name",
+    "table": "flight table: a catalog name, a Parquet path, or the output of ingest, merge or watch",
     "revisions": "table of filings: a Parquet path or a catalog name",
     "takeoffs": "folder of take-off messages",
     "landings": "folder of landing messages",
@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = arguments.run(build_session(), arguments)
-    except (TrainingDataError, FileNotFoundError, argparse.ArgumentTypeError) as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"skylag: {error}\n")
     if result is not None:
         result.show(arguments.rows, truncate=False)
@@ -53,7 +53,7 @@ def _train(spark: SparkSession, given: Arguments) -> DataFrame:
     if given.table:
         training = arrival_delay.train_from_table(spark, given.table, given.leak_free)
     else:
-        training = arrival_delay.train_from_folder(spark, *_source(given), given.leak_free)
+        training = arrival_delay.train_from_folder(spark, given.source, given.folder, given.server, given.leak_free)
     if given.strict_clocks:
         arrival_delay.require_readable_clocks(training)
     return arrival_delay.write_report(spark, training, given.output) if given.output else training.report(spark)
@@ -62,7 +62,7 @@ def _train(spark: SparkSession, given: Arguments) -> DataFrame:
 def _fit(spark: SparkSession, given: Arguments) -> None:
     """Fit a model on the whole history and save it."""
     save = scoring.save_live_model if given.live else scoring.save_file_model
-    save(open_table(spark, given.table), given.model)
+    save(open_history(spark, given.table) if given.table else read_flights(spark, _folder(given)), given.model)
 
 
 def _score(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -89,7 +89,7 @@ def _ingest(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _merge(spark: SparkSession, given: Arguments) -> DataFrame:
     """Merge later filings into the flight table."""
-    initial = open_table(spark, given.table) if given.table else None
+    initial = open_history(spark, given.table) if given.table else None
     revisions.merge_revisions(open_table(spark, given.revisions), given.output, initial)
     return revisions.rejected_revisions(spark, given.output).groupBy("reason").count()
 
@@ -135,50 +135,47 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     return table.read()
 
 
-def _source(given: Arguments) -> tuple[str, str, str | None]:
-    if given.source == HDFS and not given.server:
-        raise argparse.ArgumentTypeError("--source hdfs needs --server")
-    return given.source, given.folder, given.server
-
-
 def _folder(given: Arguments) -> str:
-    return folder_uri(*_source(given))
+    return folder_uri(given.source, given.folder, given.server)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skylag", description="Predict the arrival delay of flights.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, required: Sequence[str], optional: Sequence[str] = ()):
+    def command(name: str, run: Callable, *paths: str, optional: Sequence[str] = (), is_stream: bool = False):
+        """Add a subcommand; the path ``history`` stands for either a folder or a table."""
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        for path in (*required, *optional):
-            sub.add_argument(f"--{path}", required=path in required, help=_PATHS[path])
-        if "folder" in required or name == "train":
+        for path in (*paths, *optional):
+            if path == "history":
+                either = sub.add_mutually_exclusive_group(required=True)
+                either.add_argument("--folder", help=_PATHS["folder"])
+                either.add_argument("--table", help=_PATHS["table"])
+            else:
+                sub.add_argument(f"--{path}", required=path in paths, help=_PATHS[path])
+        if {"folder", "history"} & set(paths):
             sub.add_argument("--source", type=str.lower, choices=(LOCAL, HDFS), default=LOCAL, help="kind of folder")
             sub.add_argument("--server", help="host:port of the HDFS server")
-        if name == "watch" or name.startswith("live-"):
+        if is_stream:
             sub.add_argument("--every", help="keep running, at an interval such as '1 minute'")
         sub.add_argument("--rows", type=int, default=40, help="how many rows of the result to print")
         return sub
 
-    train = command("train", _train, [], ["output"])
-    rows = train.add_mutually_exclusive_group(required=True)
-    rows.add_argument("--folder", help=_PATHS["folder"])
-    rows.add_argument("--table", help=_PATHS["table"])
+    train = command("train", _train, "history", optional=["output"])
     train.add_argument("--leak-free", action="store_true", help="fill no label and learn from the training side only")
     train.add_argument("--strict-clocks", action="store_true", help="fail on unreadable dates and clocks")
-    command("fit", _fit, ["table", "model"]).add_argument("--live", action="store_true", help="fit for live messages")
-    command("score", _score, ["model", "folder", "output"])
-    command("list", _list, ["folder"])
-    command("audit", _audit, ["folder"])
-    command("ingest", _ingest, ["folder", "output"])
-    command("merge", _merge, ["revisions", "output"], ["table"])
-    command("watch", _watch, ["folder", "output"])
-    command("live-score", _live_score, ["takeoffs", "model", "output"])
-    command("live-windows", _live_windows, ["takeoffs", "output"])
-    command("live-errors", _live_errors, ["takeoffs", "landings", "model", "output"])
-    command("live-refit", _live_refit, ["takeoffs", "landings", "output"])
-    command("query", _query, ["data"], ["output"]).add_argument("name", choices=named_queries(), metavar="name")
+    command("fit", _fit, "history", "model").add_argument("--live", action="store_true", help="fit for live messages")
+    command("score", _score, "model", "folder", "output")
+    command("list", _list, "folder")
+    command("audit", _audit, "folder")
+    command("ingest", _ingest, "folder", "output")
+    command("merge", _merge, "revisions", "output", optional=["table"])
+    command("watch", _watch, "folder", "output", is_stream=True)
+    command("live-score", _live_score, "takeoffs", "model", "output", is_stream=True)
+    command("live-windows", _live_windows, "takeoffs", "output", is_stream=True)
+    command("live-errors", _live_errors, "takeoffs", "landings", "model", "output", is_stream=True)
+    command("live-refit", _live_refit, "takeoffs", "landings", "output", is_stream=True)
+    command("query", _query, "data", optional=["output"]).add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
     return parser

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from skylag.flights.preparation import prepare
 from skylag.flights.recipes import CLASSIC, LEAK_FREE, TIMESTAMPS, prepare_leak_free
+from skylag.jobs.history import open_history
 from skylag.models.recipe import Recipe, Training, TrainingDataError
 from skylag.operators.sampling import is_held_out, random_split
 from skylag.sources.csv_folder import read_flights
 from skylag.sources.filesystem import child
 from skylag.sources.location import folder_uri
 from skylag.sources.scratch import cached
-from skylag.sources.tables import open_table
 from skylag.sources.versions import VersionedTable
 
 TEST_SHARE = 0.2
@@ -37,9 +37,17 @@ def train_from_folder(
 def train_from_table(
     spark: SparkSession, table: str, leak_free: bool = False, split_key: str = "flight_id"
 ) -> Training:
-    """Train on a Parquet or catalog table, holding out the rows whose key is divisible by five."""
-    recipe, prepared = _recipe_and_rows(open_table(spark, table), leak_free)
-    return recipe.fit(prepared, is_held_out(split_key)).checked()
+    """Train on a stored flight table, holding out the rows whose key is divisible by five.
+
+    A table without that key, such as one loaded from files, is split at random instead.
+    """
+    flights = open_history(spark, table)
+    if split_key in flights.columns:
+        flights = flights.withColumn("is_test", is_held_out(split_key))
+    else:
+        flights = random_split(flights, TEST_SHARE, SEED)
+    recipe, prepared = _recipe_and_rows(flights, leak_free)
+    return recipe.fit(prepared, F.col("is_test")).checked()
 
 
 def require_readable_clocks(training: Training) -> Training:

@@ -21,9 +21,11 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
     Per flight the valid filing with the latest ``filed_at`` wins, ties to the greatest
     ``revision_id``. Invalid filings are added to the table of rejects with their reason.
     """
+    if initial is not None and "flight_id" not in initial.columns:
+        raise ValueError("Filings can only be merged into a table that has a flight_id")
     spark = revisions.sparkSession
     checked = revisions.withColumn("reason", _fault())
-    table = VersionedTable(spark, child(output, "flights"))
+    table = flight_table(spark, output)
     valid = checked.where(F.col("reason").isNull()).select(*_STORED_COLUMNS)
     stored = valid.limit(0).unionByName(table.read(if_missing=initial), allowMissingColumns=True)
     stored = stored.select(*_STORED_COLUMNS)
@@ -39,9 +41,14 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
     table.replace(untouched.unionByName(winners))
 
 
+def flight_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The stored table, tombstones included."""
+    return VersionedTable(spark, child(output, "flights"))
+
+
 def current_flights(spark: SparkSession, output: str) -> DataFrame:
     """The merged flights, each with the ``revision_id`` it came from, or null if it was never revised."""
-    stored = VersionedTable(spark, child(output, "flights")).read()
+    stored = flight_table(spark, output).read()
     return stored.where(~F.col("change_type").eqNullSafe("delete")).drop("filed_at", "change_type")
 
 

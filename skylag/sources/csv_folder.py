@@ -97,6 +97,8 @@ def _load_data_files(spark: SparkSession, reader: DataFrameReader | DataStreamRe
     planning time, so nothing in a subfolder is opened.
     """
     files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise FileNotFoundError(f"There is no folder or file at {path}")
     rows = reader.option("recursiveFileLookup", "true").load(without_wildcards(path))
     name = F.col("_metadata.file_name")
     if not files.is_file(path):

@@ -23,9 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(without_wildcards(table_path(data_dir, name)))
 
 
+def is_path(name_or_path: str) -> bool:
+    """A path has a slash in it, which no catalog name has."""
+    return "/" in name_or_path
+
+
 def open_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A Parquet table if the argument has a slash in it, else a table of the session's catalog."""
-    if "/" in name_or_path:
+    """A Parquet table or a table of the session's catalog."""
+    if is_path(name_or_path):
         return spark.read.parquet(without_wildcards(name_or_path))
     return spark.read.table(name_or_path)
 

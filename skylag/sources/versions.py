@@ -78,6 +78,9 @@ class VersionedTable:
         self._spark = spark
         self._versions = VersionedFolder(spark, folder)
 
+    def exists(self) -> bool:
+        return self._versions.latest() is not None
+
     def read(self, if_missing: DataFrame | None = None) -> DataFrame:
         """The current rows. Before the first write that is ``if_missing``, or else an error."""
         version = self._versions.current() if if_missing is None else self._versions.latest()

@@ -1,6 +1,7 @@
 """The batch jobs from end to end."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from skylag.cli import main
-from skylag.jobs import arrival_delay, enriched, revisions, scoring
+from skylag.jobs import arrival_delay, enriched, ingest, revisions, scoring
+from skylag.jobs.history import open_history
 from skylag.models.recipe import RegressionModel, TrainingDataError
 from skylag.models.selection import correlation_p_value
 from skylag.plans import preparation_sql, regression, runs, runs_sql, selection
@@ -17,6 +19,7 @@ from skylag.plans.sql_fragments import FLIGHT_DATE
 from skylag.schema import CATEGORIES, CLOCKS, FLIGHT_COLUMNS, NUMERIC_FEATURES, UNKNOWN_AT_TAKEOFF
 from skylag.sources.tables import read_table, table_path
 from skylag.sources.versions import VersionedTable
+from skylag.streaming.file_ingest import ingest_new_files
 from tests.support import (
     HEADER,
     assert_matches_sql,
@@ -196,6 +199,22 @@ def test_test_labels_do_not_reach_the_enriched_model(spark, messy_dir, tmp_path)
     assert weights[0] == pytest.approx(weights[1], abs=1e-7)
 
 
+def test_what_a_job_stores_can_be_trained_on(spark, tmp_path):
+    flights = varied_flights()
+    lines = [csv_line(**{column: row[column] for column in FLIGHT_COLUMNS}) for row in flights]
+    folder = write_files(tmp_path / "in", {"a.csv": [HEADER, *lines, csv_line(flight_month=13)]})
+    withdrawal = {"revision_id": 1, "flight_id": 1, "filed_at": datetime(2009, 1, 1), "change_type": "delete"}
+    data_dir = write_tables(tmp_path / "tables", flights=flights, flight_revisions=[withdrawal])
+    loaded, watched, merged = (str(tmp_path / name) for name in ("loaded", "watched", "merged"))
+    ingest.ingest_folder(spark, folder, loaded)
+    ingest_new_files(spark, folder, watched)
+    runs.merge_flight_revisions(spark, data_dir, merged)
+
+    assert [open_history(spark, output).count() for output in (loaded, watched, merged)] == [200, 201, 199]
+    training = arrival_delay.train_from_table(spark, loaded)
+    assert training.selected == ["dep_delay"] and 20 < training.test.n < 60
+
+
 def test_command_line(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("skylag.cli.build_session", lambda: spark)
     data_dir = write_tables(tmp_path / "tables", flights=varied_flights())
@@ -206,3 +225,6 @@ def test_command_line(spark, tmp_path, capsys, monkeypatch):
     with pytest.raises(SystemExit, match="1"):
         main(["train", "--folder", write_files(tmp_path / "nothing", {})])
     assert "no rows to train on" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="1"):
+        main(["fit", "--folder", str(tmp_path / "absent"), "--model", str(tmp_path / "model")])
+    assert "no folder or file" in capsys.readouterr().err
