@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skylag.functions.values import quoted
-from skylag.models.moments import Moments
+from skylag.operators.moments import Moments
 
 # Directions with less than this share of the features' variance count as collinear.
 COLLINEARITY_TOLERANCE = 1e-12

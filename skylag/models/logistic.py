@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.models.linear import LinearModel
-from skylag.models.moments import moments_of
+from skylag.operators.moments import moments_of
 from skylag.operators.scaling import z_score
 from skylag.sources.scratch import checkpointed
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from skylag.concurrency import concurrently
 from skylag.functions.values import none_null
 from skylag.models.linear import LinearModel, least_squares
-from skylag.models.moments import Moments, moments_by
 from skylag.models.selection import significant_features
 from skylag.operators.imputation import MeanImputer
+from skylag.operators.moments import Moments, moments_by
 from skylag.operators.vocabulary import InvalidPolicy, Vocabulary, index_name
 from skylag.sources.filesystem import child
 from skylag.sources.tables import small_table

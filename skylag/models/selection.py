@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from skylag.models.linear import LinearModel, least_squares
-from skylag.models.moments import Moments
+from skylag.operators.moments import Moments
 
 _PERFECT_FIT = 1e-14
 _TIE = 1e-12

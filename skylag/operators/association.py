@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions.values import quoted
-from skylag.models.moments import Moments, moments_by
 from skylag.operators.counting import aggregate_values, value_counts, with_every_column, with_running_totals
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
+from skylag.operators.moments import Moments, moments_by
 from skylag.sources.tables import small_table
 
 

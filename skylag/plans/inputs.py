@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from skylag.flights.preparation import keep_flown
 from skylag.functions.values import none_null
 from skylag.models.linear import LinearModel, least_squares
-from skylag.models.moments import Moments, moments_of
+from skylag.operators.moments import Moments, moments_of
 from skylag.operators.sampling import is_held_out
 from skylag.schema import CORE_FEATURES, LABEL
 from skylag.sources.tables import read_table

@@ -7,8 +7,8 @@ from skylag.flights.recipes import CLASSIC
 from skylag.functions.values import none_null
 from skylag.models import selection
 from skylag.models.linear import least_squares
-from skylag.models.moments import moments_of
 from skylag.models.validation import Folds
+from skylag.operators.moments import moments_of
 from skylag.plans.inputs import complete_flights, flown_flights
 from skylag.schema import CORE_FEATURES, LABEL, NUMERIC_FEATURES
 from skylag.sources.tables import read_table, small_table

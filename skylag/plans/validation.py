@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skylag.models.linear import least_squares
 from skylag.models.metrics import error_metrics
-from skylag.models.moments import Moments, moments_by
 from skylag.models.validation import N_FOLDS, TEST_FOLD, Folds, best_candidate, predict_by_group
 from skylag.operators.counting import aggregate_values, kth_smallest
+from skylag.operators.moments import Moments, moments_by
 from skylag.operators.sampling import fold_of, uniform_draw
 from skylag.plans.inputs import CORE_COLUMNS, complete_flights, core_fit, core_moments, is_test_flight, train_and_test
 from skylag.plans.regression import late_arrival_classifier

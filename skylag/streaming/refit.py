@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.values import finite, none_null
 from skylag.models.linear import least_squares
-from skylag.models.moments import Moments, moments_of
+from skylag.operators.moments import Moments, moments_of
 from skylag.schema import CORE_FEATURES, LABEL
 from skylag.sources.scratch import cached
 from skylag.sources.tables import small_table

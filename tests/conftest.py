@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from skylag import settings
 from skylag.session import build_session
 from tests import messy_data
-from tests.support import session_settings, write_tables
+from tests.support import LARGE_TABLE_PLANS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the plans meant for large ones: no broadcasts, and split groups."""
-    limits = {settings.BROADCAST_BYTES: "0", settings.ROWS_PER_TASK: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

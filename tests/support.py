@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from skylag import settings
 from skylag.schema import CORE_FEATURES, FLIGHT_COLUMNS, HEADER_NAMES, TABLE_SCHEMAS
 
 HEADER = ",".join(HEADER_NAMES)
@@ -19,6 +20,12 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# Makes small tables take the plans meant for large ones: no broadcasts, and split groups.
+LARGE_TABLE_PLANS = {
+    settings.BROADCAST_BYTES: "0",
+    settings.ROWS_PER_TASK: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 # An unremarkable, self-consistent flight that tests vary.
 PLAIN_FLIGHT = dict(
     zip(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from skylag.models.effects import fit_effects
 from skylag.models.linear import least_squares
-from skylag.models.moments import Moments, moments_by, moments_of
 from skylag.models.per_group import fit_per_group
 from skylag.models.selection import (
     coefficient_tests,
@@ -23,6 +22,7 @@ from skylag.models.selection import (
     significant_features,
     variance_inflation,
 )
+from skylag.operators.moments import Moments, moments_by, moments_of
 from skylag.operators.sampling import uniform_draw
 from skylag.plans import regression, selection, validation
 from skylag.plans.inputs import complete_flights
