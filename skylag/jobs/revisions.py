@@ -27,7 +27,9 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
     checked = revisions.withColumn("reason", _fault())
     table = flight_table(spark, output)
     valid = checked.where(F.col("reason").isNull()).select(*_STORED_COLUMNS)
-    stored = valid.limit(0).unionByName(table.read(if_missing=initial), allowMissingColumns=True)
+    stored = table.read(if_missing=initial)
+    lacking = (field for field in valid.schema if field.name not in stored.columns)
+    stored = stored.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
     stored = stored.select(*_STORED_COLUMNS)
 
     # Only revised records compete, so the rest of the table is copied without being aggregated.

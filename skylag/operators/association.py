@@ -38,13 +38,13 @@ def rank_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> Dat
     pairs = measure(value_counts(df.dropna(subset=target), columns, by=[target]).dropna(subset="value")).rows
     both_axes = pairs.select("column_name", "n_rows", F.posexplode(F.array("value", target)).alias("axis", "point"))
     margins = measure(both_axes.groupBy("column_name", "axis", "point").agg(F.sum("n_rows").alias("n_rows")))
-    ranks = with_running_totals(margins, ["column_name", "axis"], ["point"])
+    ranks = replace(margins, rows=with_running_totals(margins, ["column_name", "axis"], ["point"]))
 
     for axis, (column, rank) in enumerate((("value", "x"), (target, "y"))):
-        centred = ranks.where(F.col("axis") == axis).selectExpr(
+        centred = ranks.where(F.col("axis") == axis).select(
             "column_name", f"point AS {quoted(column)}", f"n_before + (n_rows - n_total) / 2 AS {rank}"
         )
-        pairs = lookup(pairs, replace(margins, rows=centred), ["column_name", column])
+        pairs = lookup(pairs, centred, ["column_name", column])
     rho = "try_divide(sum(n_rows * x * y), sqrt(sum(n_rows * x * x) * sum(n_rows * y * y))) AS rho"
     return with_every_column(pairs, columns).groupBy("column_name").agg(F.sum("n_rows").alias("n"), F.expr(rho))
 

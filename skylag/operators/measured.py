@@ -22,12 +22,16 @@ _BYTES_PER_FIELD = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows together with their exact number and their approximate size in memory."""
+    """Rows together with their number and their approximate size in memory."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
 
+    def where(self, condition: Column) -> "Measured":
+        """Some of the rows; the sizes stay as they are, as upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
+
     def select(self, *expressions: str) -> "Measured":
         """The same rows under these SQL expressions, which must not make them much larger."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
