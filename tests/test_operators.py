@@ -49,6 +49,13 @@ def test_exact_copies_are_spread_too(spark):
     assert slices.agg(F.max("count")).first()[0] <= 40_000 / 5
 
 
+def test_a_retried_task_slices_its_rows_the_same_way(spark, as_if_large):
+    rows = spark.range(0, 600, numPartitions=3).withColumn("key", F.lit("hot"))
+    hot = HotGroups.find(rows, ["key"])
+    in_another_order = rows.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(hot.scatter(in_another_order).collect(), hot.scatter(rows).collect())
+
+
 def test_lookup_broadcasts_only_a_table_measured_as_small(spark):
     facts, table = spark.range(100).toDF("key"), spark.range(10).selectExpr("id AS key", "repeat('x', 1000) AS text")
     with session_settings(spark, {settings.BROADCAST_BYTES: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

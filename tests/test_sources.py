@@ -4,6 +4,7 @@ import bz2
 import csv
 import os
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -187,3 +188,9 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(root.rstrip("/"))
+
+
+def test_a_cluster_must_name_its_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
