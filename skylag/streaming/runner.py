@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from skylag.sources.filesystem import child
+from skylag.sources.scratch import is_local
 
 # State without a watermark keeps growing, so it belongs on disk rather than on the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +50,11 @@ def table_folder(output: str) -> str:
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream until it has caught up or is stopped, keeping its progress in ``output``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition gets state stores of its own; Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.option("checkpointLocation", child(output, "checkpoint")).trigger(**trigger).start()
     try:
         query.awaitTermination()
