@@ -32,7 +32,8 @@ class TrainingDataError(ValueError):
 class Recipe:
     """What to learn from a table, and how.
 
-    :param features: candidate columns, in slot order.
+    :param features: candidate columns, in slot order. One that is neither filled, categorical nor
+        required gets no weight if it has gaps.
     :param filled: columns whose gaps get the mean; the label may be one of them.
     :param categorical: features that are replaced by their frequency index.
     :param required: rows that still have a null in one of these columns are dropped.

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.functions.values import quoted
+from skylag.functions.values import finite, quoted, total
 from skylag.operators.counting import aggregate_values, value_counts, with_every_column, with_running_totals
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
@@ -16,11 +16,11 @@ from skylag.sources.tables import small_table
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` of every pair of columns over the ``n`` rows where both have a value.
+    """Pearson's ``r`` of every pair of columns over the ``n`` rows where both are finite.
 
     One pass groups the rows by which columns they have; a pair then adds up the groups with both.
     """
-    pattern = F.expr(" + ".join(f"if({quoted(c)} IS NULL, 0L, {1 << at}L)" for at, c in enumerate(columns)))
+    pattern = total(*(F.when(finite(F.col(c)).isNull(), 0).otherwise(1 << at) for at, c in enumerate(columns)))
     groups = moments_by(df, columns, pattern).values()
     rows = []
     for pair in combinations(sorted(columns), 2):
@@ -30,7 +30,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """Spearman's ``rho`` of each column with ``target``, over the ``n`` rows where both have a value.
+    """Spearman's ``rho`` of each integer column with ``target``, over the ``n`` rows where both have a value.
 
     The rows are reduced to counts of (value, target) pairs, and only distinct values are ranked.
     Ties share their average rank. Ranks are centred, so their plain products give the correlation.

@@ -10,6 +10,7 @@ from pyspark.ml.feature import Imputer, StringIndexer
 from pyspark.sql import functions as F
 
 from skylag import settings
+from skylag.operators.association import pairwise_correlations
 from skylag.operators.counting import kth_smallest, with_running_totals
 from skylag.operators.imputation import MeanImputer
 from skylag.operators.joins import as_of_join, lookup
@@ -112,6 +113,12 @@ def test_kth_smallest_is_exact_among_ties(spark):
         assert kth_smallest(df, "x", k, len(values)) == np.sort(values)[k - 1]
 
 
+def test_nan_costs_a_correlation_only_its_own_row(spark):
+    rows = [(1.0, 2.0), (2.0, 4.0), (3.0, 6.0), (NAN, 0.0), (4.0, INFINITY), (None, 1.0)]
+    pairs = pairwise_correlations(small_table(spark, rows, "a double, b double"), ["a", "b"])
+    assert_same_rows(pairs.collect(), [("a", "b", 3, 1.0)])
+
+
 def test_imputer_fills_like_mllib_and_keeps_types(spark):
     rows = [(1, -1, 1.0, 1199390592.0), (2, -2, 2.0, 1199352576.0), (None, None, NAN, None)]
     df = small_table(spark, rows, "up int, down int, real double, epoch float")
