@@ -1,15 +1,19 @@
 """Folder and small-file access through Hadoop, so that every path Spark can read works here too."""
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# The schemes that PyArrow reaches by itself, without Hadoop's native client.
+ARROW_SCHEMES = ("file", "s3", "s3a", "gs")
+
 
 class FileEntry(NamedTuple):
     name: str
     n_bytes: int
+    modified: int
 
 
 def child(folder: str, *names: str) -> str:
@@ -22,6 +26,14 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def open_with_arrow(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system and path for a qualified location, which Hadoop does not percent-encode."""
+    scheme, _, rest = location.partition(":")
+    server, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+    system, root = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{server}/")
+    return system, child(root, path)
+
+
 class FileSystem:
     """The file system that holds ``location``: local disk, HDFS or an object store."""
 
@@ -40,13 +52,47 @@ class FileSystem:
         """The path in its absolute form, with the scheme and the server, if there is one."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def files(self, folder: str) -> Iterator[FileEntry]:
+    def files(self, folder: str) -> list[FileEntry]:
         """The files lying directly in a folder, hidden and empty ones included."""
-        statuses = self._fs.listStatusIterator(self._path(folder))
-        while statuses.hasNext():
-            status = statuses.next()
-            if status.isFile():
-                yield FileEntry(status.getPath().getName(), status.getLen())
+        listing = self._list(folder, "isFile", "getLen", "getModificationTime")
+        return [FileEntry(name, int(size), int(time)) for name, is_file, size, time in listing if is_file == "true"]
+
+    def subfolders(self, folder: str) -> list[str]:
+        return [name for name, is_file in self._list(folder, "isFile") if is_file == "false"]
+
+    def _list(self, folder: str, *getters: str) -> list[tuple[str, ...]]:
+        """Every entry's name and these properties. Each crosses from the JVM as one text for the whole folder."""
+        statuses, commons = self._fs.listStatus(self._path(folder)), self._jvm.org.apache.commons
+        iterators, transformers = commons.collections4.IteratorUtils, commons.collections4.TransformerUtils
+
+        def column(getter: str) -> list[str]:
+            values = iterators.transformedIterator(
+                iterators.arrayIterator(statuses), transformers.invokerTransformer(getter)
+            )
+            return commons.lang3.StringUtils.join(values, "\0").split("\0")
+
+        names = (path.rpartition("/")[2] for path in column("getPath"))
+        return list(zip(names, *map(column, getters))) if len(statuses) else []
+
+    def first_bytes(self, path: str, n_bytes: int) -> bytes:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
+    def copy(self, source: str, target: str) -> str:
+        """Copy a file to a new path on any file system, and return that path."""
+        settings, copy = self._fs.getConf(), self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(
+            self._fs,
+            self._path(source),
+            self._path(target).getFileSystem(settings),
+            self._path(target),
+            False,
+            settings,
+        )
+        return target
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
