@@ -1,12 +1,13 @@
 """A quality classifier that compresses each text with a dictionary of good and one of bad text.
 
 Text compresses better with the Zstandard dictionary of its own kind. The difference between the two
-compressed sizes, per byte of text, is mapped to a probability by a logistic curve.
+compressed sizes, per byte of text, is mapped to a probability by a logistic curve. The curve also sees
+the good dictionary's size itself, since text that only repeats itself shrinks to nothing with either.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,12 @@ from skylag.llm.labelled import labelled_sample, prior_log_odds, sigmoid, with_p
 
 # A text is compressed in pieces, because a long one soon becomes its own dictionary and drowns the difference.
 _PIECE_BYTES = 256
+_FRAME_BYTES = 9
 _LEVEL = 3
-_N_FOLDS = 2
-# Added to a text's length, so that a byte more or less in a tiny text is not taken for evidence.
-_SHRINK_BYTES = 64
+_N_FOLDS = 4
+# Every text gets this many imagined bytes that shrink by half with both dictionaries, so that a byte
+# more or less in a tiny text is not taken for evidence.
+_NEUTRAL_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -31,23 +34,31 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """How many bytes the good dictionary saves over the bad one, per byte of each whole text."""
-        good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
-        saved = [sum(len(bad(piece)) - len(good(piece)) for piece in _pieces(text)) for text in texts]
-        return np.array(saved, float) / (np.array([len(text) for text in texts]) + _SHRINK_BYTES)
+    @classmethod
+    def train(cls, excerpts: Sequence[tuple[int, bytes]], n_bytes: int) -> "Dictionaries":
+        """From pairs of a label and a text."""
+        return cls(*(_dictionary([text for label, text in excerpts if label == kind], n_bytes) for kind in (1, 0)))
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Per byte of each whole text: what the good dictionary saves over the bad one, and what it leaves."""
+        contents = texts.to_pylist()
+        good, bad = (_compressed_sizes(dictionary, contents) for dictionary in (self.good, self.bad))
+        n_bytes = np.array([len(text) for text in contents]) + _NEUTRAL_BYTES
+        return np.column_stack([bad - good, good + _NEUTRAL_BYTES / 2]) / n_bytes[:, None]
+
+    def evidence_lists(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self.evidence(texts).tolist(), pa.list_(pa.float64()))
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One pair of dictionaries per fold of the training sample, and the curve from their margin to a score."""
+    """The dictionaries, and the weights of their evidence followed by an intercept."""
 
-    folds: tuple[Dictionaries, ...]
-    slope: float
-    intercept: float
+    dictionaries: Dictionaries
+    curve: np.ndarray
 
     def probability(self, spark: SparkSession, text: str = "text") -> Column:
-        """The probability that a text is good. A null text is an empty one, whose margin is 0."""
+        """The probability that a text is good. A null text is an empty one, which favours neither dictionary."""
         return map_texts(spark, text_bytes(text), self._probabilities, "double")
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -55,17 +66,15 @@ class QualityModel:
         return with_prediction(docs, self.probability(docs.sparkSession), threshold)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        contents = texts.to_pylist()
-        margins = np.mean([fold.margins(contents) for fold in self.folds], axis=0)
-        return pa.array(sigmoid(self.slope * margins + self.intercept))
+        return pa.array(sigmoid(self.dictionaries.evidence(texts) @ self.curve[:-1] + self.curve[-1]))
 
 
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    per_class: int = 4000,
-    excerpt_bytes: int = 2048,
+    per_class: int = 3000,
+    excerpt_bytes: int = 4096,
     dictionary_bytes: int = 110_000,
 ) -> QualityModel:
     """Learn from at most ``per_class`` good (1) and bad (0) documents; see :func:`labelled_sample`.
@@ -74,18 +83,23 @@ def fit_quality_model(
     collected. The curve is fitted on whole texts, each measured with dictionaries that have not seen it.
     Without labels of both classes, the model gives every text the smoothed share of good ones.
     """
-    fold = F.pmod(F.xxhash64("content"), F.lit(_N_FOLDS))
-    sample = labelled_sample(docs, labels, label, per_class).withColumn("fold", fold)
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("content") - excerpt_bytes + 1, F.lit(1))) + 1
-    excerpt = F.col("content").substr(start.cast("int"), F.lit(excerpt_bytes)).alias("excerpt")
-    excerpts = sorted({(fold, kind, bytes(text)) for fold, kind, text in sample.select("fold", "label", excerpt).collect()})
-    folds = tuple(
-        Dictionaries(*(_dictionary([text for *part, text in excerpts if part == [fold, kind]], dictionary_bytes) for kind in (1, 0)))
-        for fold in range(_N_FOLDS)
-    )
-    unseen = [_margins(sample.where(F.col("fold") != fold), dictionaries) for fold, dictionaries in enumerate(folds)]
-    measured = np.array(sorted(row for part in unseen for row in part), float).reshape(-1, 3)
-    return QualityModel(folds, *_logistic_curve(*measured.T))
+    content = F.col("content")
+    sample = labelled_sample(docs, labels, label, per_class)
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64(content), F.lit(_N_FOLDS)))
+    start = F.pmod(F.xxhash64(content), F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))).cast("int") + 1
+    drawn = sample.select(F.xxhash64(content), "fold", "label", content.substr(start, F.lit(excerpt_bytes)))
+    excerpts = sorted({(order, fold, kind, bytes(text)) for order, fold, kind, text in drawn.collect()})
+
+    def trained_without(left_out: int | None) -> Dictionaries:
+        return Dictionaries.train([row[2:] for row in excerpts if row[1] != left_out], dictionary_bytes)
+
+    def measured(fold: int) -> DataFrame:
+        evidence = map_texts(docs.sparkSession, content, trained_without(fold).evidence_lists, "array<double>")
+        return sample.where(F.col("fold") == fold).select(F.concat(evidence, F.array("label", "weight")))
+
+    rows = sorted(row[0] for row in reduce(DataFrame.union, map(measured, range(_N_FOLDS))).collect())
+    table = np.array(rows).reshape(-1, 4)
+    return QualityModel(trained_without(None), _logistic_curve(table[:, :2], table[:, 2], table[:, 3]))
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -101,33 +115,25 @@ def _dictionary(excerpts: Sequence[bytes], n_bytes: int) -> bytes:
         return b"".join(pieces)[:n_bytes]
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
-
-
-def _margin_array(dictionaries: Dictionaries, texts: pa.Array) -> pa.Array:
-    return pa.array(dictionaries.margins(texts.to_pylist()))
-
-
-def _margins(sample: DataFrame, dictionaries: Dictionaries) -> list:
-    margin = map_texts(sample.sparkSession, F.col("content"), partial(_margin_array, dictionaries), "double")
-    return sample.select(margin, "label", "weight").collect()
+def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
+    compress = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+    return np.array([sum(len(compress(piece)) - _FRAME_BYTES for piece in _pieces(text)) for text in texts], float)
 
 
-def _logistic_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: slope and intercept by Newton's method, on targets that keep both finite."""
-    if len(np.unique(labels)) < 2 or not np.ptp(margins):
-        return 0.0, prior_log_odds(labels, weights)
+def _logistic_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Platt scaling by Newton's method, on targets just short of 0 and 1 that keep the curve finite."""
+    curve = np.append(np.zeros(evidence.shape[1]), prior_log_odds(labels, weights))
+    if len(np.unique(labels)) < 2:
+        return curve
     targets = np.where(labels == 1, 1 - 1 / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
-    design = np.column_stack([margins, np.ones(len(margins))])
+    design = np.column_stack([evidence, np.ones(len(labels))])
 
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, design @ curve) - targets * (design @ curve))
+    def loss(candidate: np.ndarray) -> float:
+        return weights @ (np.logaddexp(0, design @ candidate) - targets * (design @ candidate))
 
-    curve = np.array([0.0, prior_log_odds(labels, weights)])
     for _ in range(50):
         fitted = sigmoid(design @ curve)
         curvature = design.T @ (design * (weights * fitted * (1 - fitted))[:, None])
         step = np.linalg.lstsq(curvature, design.T @ (weights * (targets - fitted)))[0]
         curve = min((curve + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0]), float(curve[1])
+    return curve
