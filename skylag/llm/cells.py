@@ -27,7 +27,11 @@ def compare_in_cells(rows: DataFrame, compare: Callable, schema: str) -> DataFra
     left, right = F.pmod(spread, F.col("left_slices")), F.pmod(spread, F.col("right_slices"))
     as_left = F.transform(F.sequence(F.lit(0), F.col("right_slices") - 1), lambda other: _place(left, other))
     as_right = F.transform(F.sequence(F.lit(0), F.col("left_slices") - 1), lambda other: _place(other, right))
-    places = F.when(~F.col("is_right"), as_left).when(~F.col("is_left"), as_right).otherwise(F.array_union(as_left, as_right))
+    places = (
+        F.when(~F.col("is_right"), as_left)
+        .when(~F.col("is_left"), as_right)
+        .otherwise(F.array_union(as_left, as_right))
+    )
     dealt = rows.select("*", F.inline(places)).withColumns(
         {
             "cell": F.xxhash64("bucket", "left_slice", "right_slice"),

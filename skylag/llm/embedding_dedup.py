@@ -38,7 +38,9 @@ def find_similar_embeddings(
     rows = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
-    classes = checkpointed(usable.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies")))
+    classes = checkpointed(
+        usable.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies"))
+    )
 
     found = checkpointed(_compare(classes, min_cosine, recall, slice_rows, seed))
     components = connected_components(found.where("parent IS NOT NULL")).withColumnRenamed("node", "id")
@@ -66,9 +68,20 @@ def _compare(classes: DataFrame, min_cosine: float, recall: float, slice_rows: i
     """
     lengths = classes.groupBy(F.size("embedding")).count().collect()
     designs = {length: CapFilters.design(length, count, min_cosine, recall, seed) for length, count in lengths}
-    passed = checkpointed(map_batches(classes.select("id", "embedding"), partial(_passed, designs), "id bigint, bucket bigint"))
-    crowded = passed.groupBy("bucket").count().where("count > 1").select("bucket", slice_count(F.col("count"), slice_rows).alias("slices"))
-    shared = lookup(passed, crowded, ["bucket"], "inner").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("bucket", "slices"))).alias("filters"))
+    passed = checkpointed(
+        map_batches(classes.select("id", "embedding"), partial(_passed, designs), "id bigint, bucket bigint")
+    )
+    crowded = (
+        passed.groupBy("bucket")
+        .count()
+        .where("count > 1")
+        .select("bucket", slice_count(F.col("count"), slice_rows).alias("slices"))
+    )
+    shared = (
+        lookup(passed, crowded, ["bucket"], "inner")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "slices"))).alias("filters"))
+    )
     members = classes.join(shared, "id").select("*", F.posexplode("filters").alias("n_earlier", "filter")).select(
         "id",
         "copies",
@@ -130,4 +143,6 @@ def _verified_cells(batch: pa.RecordBatch, min_cosine: float) -> Iterator[pa.Rec
     node, parent = spanning_stars(np.concatenate(nodes), np.concatenate(parents))
     counted = np.flatnonzero(n_links)
     yield pa.record_batch({"node": node, "parent": parent, "n_links": np.zeros_like(node)})
-    yield pa.record_batch({"node": ids[counted], "parent": pa.nulls(len(counted), pa.int64()), "n_links": n_links[counted]})
+    yield pa.record_batch(
+        {"node": ids[counted], "parent": pa.nulls(len(counted), pa.int64()), "n_links": n_links[counted]}
+    )

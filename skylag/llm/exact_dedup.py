@@ -72,7 +72,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block; an empty text is one empty block."""
     content = F.col("content")
     n_parts = F.greatest(F.ceil(F.length(content) / block_bytes), F.lit(1)).cast("int")
-    texts = docs.select("doc_id", F.length(whole_text()).alias("n_chars"), normalised_text().cast("binary").alias("content"))
+    texts = docs.select(
+        "doc_id", F.length(whole_text()).alias("n_chars"), normalised_text().cast("binary").alias("content")
+    )
     return texts.select("*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("position")).select(
         "doc_id",
         "n_chars",
@@ -98,12 +100,16 @@ def _named(parts: DataFrame, level: int) -> DataFrame:
     is_common = F.col("common_rank").isNotNull()
     spread = parts.join(F.broadcast(_common_values(parts)), "value", "left").withColumns(
         {
-            "bucket": F.pmod(F.when(is_common, F.xxhash64("doc_id", "position")).otherwise(F.xxhash64("value")), F.lit(_N_BUCKETS)),
+            "bucket": F.pmod(
+                F.when(is_common, F.xxhash64("doc_id", "position")).otherwise(F.xxhash64("value")), F.lit(_N_BUCKETS)
+            ),
             "value": F.when(~is_common, F.col("value")),
         }
     )
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
-    within_level = F.coalesce(F.col("common_rank") + (_N_BUCKETS << _RANK_BITS), F.shiftleft("bucket", _RANK_BITS) + rank)
+    within_level = F.coalesce(
+        F.col("common_rank") + (_N_BUCKETS << _RANK_BITS), F.shiftleft("bucket", _RANK_BITS) + rank
+    )
     name = within_level + (level << (_BUCKET_BITS + _RANK_BITS))
     return checkpointed(spread.select("doc_id", "n_chars", "n_parts", "position", name.alias("name")))
 

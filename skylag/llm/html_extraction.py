@@ -18,7 +18,9 @@ from skylag.llm.html_tree import HEADINGS, Block, Element, Page, parse_page
 
 # Tags, ARIA roles and words in class names and ids that mark the furniture of a page, and its content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
@@ -31,7 +33,9 @@ _STATE_WORDS = frozenset(("has", "no", "with", "without"))
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that hold text rather than group it, and so only hand their points on.
-_PARAGRAPH_TAGS = frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre tbody th tr ul".split()) | HEADINGS
+_PARAGRAPH_TAGS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre tbody th tr ul".split()
+)
 _ANCESTOR_SHARES = (1.0, 0.5, 0.25)
 _CONTENT_BONUS = 2.0
 _SIBLING_SHARE = 0.2
@@ -65,8 +69,10 @@ def main_text(html: str) -> str:
 
     kept = set()
     for element in page.elements:
-        is_link_list = element.tag not in HEADINGS and element.tag != "p" and density.get(element, 0) > _MAX_LINK_DENSITY
-        if (element in tops or element.parent in kept) and not is_link_list:
+        is_link_list = (
+            element.tag not in HEADINGS and element.tag != "p" and density.get(element, 0) > _MAX_LINK_DENSITY
+        )
+        if element in tops or (element.parent in kept and not is_link_list):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.holder in kept)
 
@@ -85,7 +91,10 @@ def _name_words(element: Element) -> list[list[str]]:
 def _is_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
         return True
-    return element.tag not in ("body", "main") and any(not _FURNITURE_WORDS.isdisjoint(name) for name in _name_words(element))
+    return (
+        element.tag not in ("body", "main")
+        and any(not _FURNITURE_WORDS.isdisjoint(name) for name in _name_words(element))
+    )
 
 
 def _is_content(element: Element) -> bool:
@@ -117,7 +126,8 @@ def _furniture(page: Page, chars: Counter) -> set[Element]:
     for element in page.elements[1:]:
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        is_excused = element in wrappers and (chars[element] * 2 > total and element.tag != "header" or element in in_article)
+        holds_most = chars[element] * 2 > total and element.tag != "header"
+        is_excused = element in wrappers and (holds_most or element in in_article)
         if element.parent in found or (not is_excused and _is_furniture(element)):
             found.add(element)
     return found

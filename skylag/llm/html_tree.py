@@ -1,6 +1,7 @@
 """A forgiving HTML tree: the visible elements of a page and its blocks of text, in page order."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -57,7 +58,7 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def parse_page(html: str, is_unwanted=lambda element: False) -> Page:
+def parse_page(html: str, is_unwanted: Callable[[Element], bool]) -> Page:
     """Parse any text as HTML. Unclosed and stray tags are tolerated, and nesting may be of any depth.
 
     The text of inline elements that are ``is_unwanted`` is left out, as that of hidden ones is.
@@ -70,7 +71,7 @@ def parse_page(html: str, is_unwanted=lambda element: False) -> Page:
 
 
 class _Builder(HTMLParser):
-    def __init__(self, is_unwanted):
+    def __init__(self, is_unwanted: Callable[[Element], bool]):
         super().__init__(convert_charrefs=True)
         root = Element("html", {}, None)
         root.block = root
@@ -94,7 +95,9 @@ class _Builder(HTMLParser):
         parent = self._open[-1]
         element = Element(tag, dict(attrs), parent.block)
         element.is_link = parent.is_link or (tag == "a" and "href" in element.attributes)
-        element.is_unseen = parent.is_unseen or _is_hidden(element) or (tag not in _BLOCKS and self._is_unwanted(element))
+        element.is_unseen = (
+            parent.is_unseen or _is_hidden(element) or (tag not in _BLOCKS and self._is_unwanted(element))
+        )
         element.block = element if tag in _BLOCKS else parent.block
         if tag in _BLOCKS:
             self.page.elements.append(element)

@@ -90,7 +90,9 @@ def plan_mix(
     rules = measure(rules.withColumn("budget", F.col("gap")))
     fitting = lookup(sizes, rules, ["key"]).where(_fits_gap()).select("key", "size", "hash")
     nearer_with_boundary = (F.col("budget") * 2 > F.col("boundary_size")).cast("long")
-    second = _thresholds(fitting, rules).select("key", (F.col("threshold") + nearer_with_boundary).alias("gap_threshold"))
+    second = _thresholds(fitting, rules).select(
+        "key", (F.col("threshold") + nearer_with_boundary).alias("gap_threshold")
+    )
     rules = lookup(rules.rows, second, ["key"]).fillna({"gap_threshold": 1 << _HASH_BITS})
     return Mix(measure(rules), sizes, size, seed)
 

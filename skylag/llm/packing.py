@@ -36,11 +36,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     """
     ids = F.concat(token_ids(docs.sparkSession, tokenizer_path), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     n_tokens = F.col("doc_tokens")
-    encoded = docs.select("doc_id", ids.alias("ids")).withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("long"))
+    encoded = docs.select("doc_id", ids.alias("ids")).withColumn(
+        "doc_tokens", (F.length("ids") / ID_BYTES).cast("long")
+    )
     grain = max(capacity // _TAIL_GRAINS, 1)
     tail_cut = F.when(n_tokens > capacity, n_tokens - n_tokens % capacity % grain).otherwise(n_tokens)
     cuts = F.array_union(F.sequence(F.lit(0).cast("long"), n_tokens - 1, F.lit(capacity)), F.array(tail_cut, n_tokens))
-    cut = encoded.withColumn("cuts", cuts).select("*", F.posexplode_outer(F.slice("cuts", 2, F.size("cuts"))).alias("piece", "end"))
+    cut = encoded.withColumn("cuts", cuts).select(
+        "*", F.posexplode_outer(F.slice("cuts", 2, F.size("cuts"))).alias("piece", "end")
+    )
     start = F.col("cuts")[F.col("piece")]
     length = F.col("end") - start
     piece_ids = F.col("ids").substr((start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))

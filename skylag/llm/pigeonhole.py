@@ -7,7 +7,7 @@ candidates, probes the values within them, and verifies whatever it finds.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import combinations
@@ -127,14 +127,16 @@ def _run_value(values: np.ndarray, run: int) -> np.ndarray:
     return (values >> (run * _HISTOGRAM_BITS)) & ((1 << _HISTOGRAM_BITS) - 1)
 
 
-def _summed(rows: DataFrame, counts_of, size: int) -> np.ndarray:
+def _summed(rows: DataFrame, counts_of: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum over all fingerprints of a vector of ``size`` counts."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((counts_of(batch["fingerprint"].to_numpy()) for batch in batches), np.zeros(size, np.int64))
         yield pa.record_batch({"place": np.flatnonzero(total), "n": total[total != 0]})
 
-    sums = map_batches(rows.select("fingerprint"), per_task, "place bigint, n bigint").groupBy("place").sum("n").toArrow()
+    sums = (
+        map_batches(rows.select("fingerprint"), per_task, "place bigint, n bigint").groupBy("place").sum("n").toArrow()
+    )
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
@@ -155,7 +157,9 @@ def _with_histograms(rows: DataFrame, groups: list[tuple[int, ...]], distance: i
 
     def histograms(fingerprints: np.ndarray) -> np.ndarray:
         values = [Part(bits, ()).values(fingerprints) for bits in groups]
-        return np.concatenate([np.bincount(_run_value(own, run), minlength=n_values) for own in values for run in range(n_runs)])
+        return np.concatenate(
+            [np.bincount(_run_value(own, run), minlength=n_values) for own in values for run in range(n_runs)]
+        )
 
     counts = _summed(rows, histograms, len(groups) * n_runs * n_values).reshape(len(groups), n_runs, n_values)
     shares = counts / np.maximum(counts.sum(axis=2, keepdims=True), 1)
@@ -172,7 +176,9 @@ def _flips(width: int, n_flipped: int) -> np.ndarray:
     return np.array(masks, np.uint64).view(np.int64)
 
 
-def _entries(parts: list[Part], n_rows: int, distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(
+    parts: list[Part], n_rows: int, distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each fingerprint is filed under its value in every part (right) and probes within its thresholds (left)."""
     for whole in batches:
         for start in range(0, whole.num_rows, _ROWS_PER_STEP):

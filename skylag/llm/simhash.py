@@ -40,10 +40,14 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     unique = one_row_per_id(docs.select("doc_id", "text"))
     prints = checkpointed(unique.select("doc_id", fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")))
-    classes = measure(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id"), F.count("*").alias("n")))
+    classes = measure(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id"), F.count("*").alias("n"))
+    )
     components = connected_components(close_links(classes, max_distance))
     placed = lookup(classes.rows, components.withColumnRenamed("node", "id"), ["id"])
-    shared = placed.where("n > 1 OR component IS NOT NULL").select("fingerprint", F.coalesce("component", "id").alias("first"))
+    shared = placed.where("n > 1 OR component IS NOT NULL").select(
+        "fingerprint", F.coalesce("component", "id").alias("first")
+    )
     return lookup(prints, shared, ["fingerprint"]).select(
         "doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id")
     )
@@ -52,7 +56,9 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The document with the smallest id of each component, once and with all its columns."""
     docs = one_row_per_id(docs)
-    return without_documents(docs, find_near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id"))
+    return without_documents(
+        docs, find_near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id")
+    )
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skylag.llm.batches import map_batches
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
-from skylag.sources.filesystem import without_wildcards
+from skylag.sources.filesystem import open_with_arrow, without_wildcards
 from skylag.sources.scratch import checkpointed
 
 _BLOCKS_PER_STRETCH = 1024
@@ -36,7 +35,9 @@ def count_tokens(
     Executors read byte ranges through PyArrow's file systems: local and shared mounts, HDFS, S3 and GCS.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(without_wildcards(folder))
-    files = listing.select(F.col("path").alias("file"), F.floor(F.col("length") / np.dtype(id_type).itemsize).alias("file_tokens"))
+    files = listing.select(
+        F.col("path").alias("file"), F.floor(F.col("length") / np.dtype(id_type).itemsize).alias("file_tokens")
+    )
     first_tokens = F.sequence(F.lit(0).cast("long"), F.col("file_tokens") - 1, F.lit(block_tokens).cast("long"))
     blocks = measure(files.where("file_tokens > 0").select("*", F.explode(first_tokens).alias("first_token")))
     spread = blocks.rows.repartition(max(1, -(-blocks.n_rows // 4)), "file", "first_token")
@@ -63,9 +64,15 @@ def _carries(scanned: DataFrame, block_tokens: int) -> DataFrame:
     """
     stretch = F.floor(F.col("first_token") / (block_tokens * _BLOCKS_PER_STRETCH))
     summaries = scanned.select(
-        "file", "first_token", stretch.alias("stretch"), F.size("ends").alias("n_ends"), F.array_max("ends").alias("last_end")
+        "file",
+        "first_token",
+        stretch.alias("stretch"),
+        F.size("ends").alias("n_ends"),
+        F.array_max("ends").alias("last_end"),
+    )
+    stretches = summaries.groupBy("file", "stretch").agg(
+        F.sum("n_ends").alias("n_ends"), F.max("last_end").alias("last_end")
     )
-    stretches = summaries.groupBy("file", "stretch").agg(F.sum("n_ends").alias("n_ends"), F.max("last_end").alias("last_end"))
     n_earlier, earlier_end = _scan(Window.partitionBy("file").orderBy("stretch"))
     outer = stretches.select("file", "stretch", n_earlier.alias("n_earlier"), earlier_end.alias("earlier_end"))
     n_within, end_within = _scan(Window.partitionBy("file", "stretch").orderBy("first_token"))
@@ -77,18 +84,23 @@ def _carries(scanned: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
-def _scan(order) -> tuple[Column, Column]:
+def _scan(order: WindowSpec) -> tuple[Column, Column]:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)), F.coalesce(F.max("last_end").over(earlier), F.lit(-1))
 
 
-def _scan_blocks(end_id: int, id_type: str, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_blocks(
+    end_id: int, id_type: str, block_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The positions of a block's end ids and, if it ends a file in mid-document, the file's end."""
     width = np.dtype(id_type).itemsize
     for batch in batches:
-        for file, file_tokens, first in zip(*(batch[name].to_pylist() for name in ("file", "file_tokens", "first_token"))):
+        for file, file_tokens, first in zip(
+            *(batch[name].to_pylist() for name in ("file", "file_tokens", "first_token"))
+        ):
             n_tokens = min(block_tokens, file_tokens - first)
-            with _open(file) as source:
+            system, path = open_with_arrow(file)
+            with system.open_input_file(path) as source:
                 tokens = np.frombuffer(source.read_at(n_tokens * width, first * width), id_type, n_tokens)
             is_open = first + n_tokens == file_tokens and tokens[-1] != end_id
             yield pa.record_batch(
@@ -99,11 +111,3 @@ def _scan_blocks(end_id: int, id_type: str, block_tokens: int, batches: Iterator
                     "open_end": pa.array([file_tokens if is_open else None], pa.int64()),
                 }
             )
-
-
-def _open(file: str) -> pa.NativeFile:
-    """Open a path as Hadoop writes it: not percent-encoded, and with its own name for S3."""
-    scheme, _, rest = file.partition(":")
-    server, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
-    system, root = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{server}/")
-    return system.open_input_file(f"{root.rstrip('/')}/{path}")

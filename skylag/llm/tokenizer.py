@@ -31,7 +31,9 @@ def token_ids(spark: SparkSession, tokenizer_path: str, text: str = "text", spec
     Every executor must be able to open ``tokenizer_path``. With ``specials_as_text``, the name of a
     special token inside a text is encoded like any other characters.
     """
-    return map_texts(spark, text_bytes(text), partial(encode_texts, tokenizer_path, specials_as_text), "binary", _SLICE_BYTES)
+    return map_texts(
+        spark, text_bytes(text), partial(encode_texts, tokenizer_path, specials_as_text), "binary", _SLICE_BYTES
+    )
 
 
 class WordEncoder:
@@ -80,9 +82,15 @@ def encode_texts(path: str, specials_as_text: bool, texts: pa.Array) -> pa.Array
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether no token can reach from a word into the white space after it, as in byte-level BPE."""
     splitter = tokenizer.pre_tokenizer
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    is_byte_level = (
+        isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    )
     added = tokenizer.get_added_tokens_decoder().values()
-    return is_byte_level and tokenizer.normalizer is None and not any(set(token.content) & set(" .,") or token.rstrip for token in added)
+    return (
+        is_byte_level
+        and tokenizer.normalizer is None
+        and not any(set(token.content) & set(" .,") or token.rstrip for token in added)
+    )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -72,7 +72,9 @@ def fit_toxicity_model(
     cells = (pc.list_parent_indices(slots), slots.flatten(), values.flatten())
     rows = SparseRows(len(table), *(column.to_numpy() for column in cells))
     targets, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-    return ToxicityModel(terms, fit_machine(rows, targets, weights, len(terms), n_factors, penalty / max(len(table), 1)))
+    return ToxicityModel(
+        terms, fit_machine(rows, targets, weights, len(terms), n_factors, penalty / max(len(table), 1))
+    )
 
 
 def _features(terms: np.ndarray, texts: pa.Array) -> SparseRows:
@@ -116,9 +118,10 @@ def _informative_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     counts = map_batches(sample.select("content", "label"), _term_counts, "term bigint, toxic bigint, clean bigint")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = 2 * (_entropy(F.lit(n_toxic), F.lit(n_clean)) - _entropy(toxic, clean) - _entropy(n_toxic - toxic, n_clean - clean))
-    telling = counts.where(toxic + clean > 1).select("term", evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return np.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()], np.int64)
+    given_term = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
+    evidence = 2 * (_entropy(F.lit(n_toxic), F.lit(n_clean)) - given_term)
+    telling = counts.where((toxic + clean > 1) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
+    return np.array([row.term for row in telling.limit(max_terms).collect()], np.int64)
 
 
 def _entropy(first: Column, second: Column) -> Column:
