@@ -3,6 +3,7 @@
 import math
 import os
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -82,9 +83,8 @@ def session_settings(spark, settings):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = os.path.join(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
