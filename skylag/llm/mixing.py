@@ -20,6 +20,7 @@ from skylag.sources.scratch import checkpointed
 
 _HASH_BITS = 60
 _BITS_PER_HISTOGRAM = 12
+_BEYOND = 1 << _HASH_BITS
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def plan_mix(
     The budget is ``share`` times the size of all documents, in words unless ``size`` says otherwise. A
     source's target stops at ``max_repeats`` times its size, and the excess goes to the others by weight.
     Documents are taken whole. With ``top_up``, the gap that the document at the threshold leaves is
-    filled with smaller ones; without, the mix of a smaller share is always part of that of a larger.
+    closed as nearly as possible; without, the mix of a smaller share is always part of that of a larger.
 
     A null source is a source of its own, and one without a weight is not taken. A null or empty text has
     size 0 and adds nothing. Every row counts; rows with equal or null ids tie on the hash and go together.
@@ -85,16 +86,32 @@ def plan_mix(
     budget = F.round(F.col("target") - repeats * F.col("source_size")).cast("long")
     rules = measure(targets.withColumns({"repeats": repeats, "budget": budget}))
 
-    first = _thresholds(sizes, rules).selectExpr("key", "threshold", f"budget * {int(top_up)} AS gap")
-    rules = lookup(rules.rows, first, ["key"]).fillna({"threshold": 1 << _HASH_BITS, "gap": 0})
+    first = _thresholds(sizes, rules).selectExpr("key", "threshold", "budget AS gap", "boundary_size")
+    rules = lookup(rules.rows, first, ["key"]).fillna({"threshold": _BEYOND, "gap": 0})
+    rules = _topped_up(sizes, rules) if top_up else rules.withColumn("gap_threshold", F.lit(0))
+    return Mix(measure(rules), sizes, size, seed)
+
+
+def _topped_up(sizes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add a second threshold, among the documents that fit the gap, or move the first if that comes nearer."""
     rules = measure(rules.withColumn("budget", F.col("gap")))
     fitting = lookup(sizes, rules, ["key"]).where(_fits_gap()).select("key", "size", "hash")
-    nearer_with_boundary = (F.col("budget") * 2 > F.col("boundary_size")).cast("long")
+    left, size = F.col("budget"), F.col("boundary_size")
     second = _thresholds(fitting, rules).select(
-        "key", (F.col("threshold") + nearer_with_boundary).alias("gap_threshold")
+        "key",
+        (F.col("threshold") + (left * 2 > size).cast("long")).alias("gap_threshold"),
+        F.least(left, size - left).alias("miss"),
+    )
+    offered = fitting.groupBy("key").agg(F.sum("size").alias("offered"))
+    rules = rules.rows.join(second, "key", "left").join(offered, "key", "left")
+    miss = F.coalesce("miss", F.col("gap") - F.col("offered"), "gap")
+    overshoots_less = F.coalesce(size - F.col("gap") < miss, F.lit(False))
+    return rules.withColumns(
+        {
+            "threshold": F.col("threshold") + overshoots_less.cast("long"),
+            "gap_threshold": F.when(overshoots_less, 0).otherwise(F.coalesce("gap_threshold", F.lit(_BEYOND))),
+        }
     )
-    rules = lookup(rules.rows, second, ["key"]).fillna({"gap_threshold": 1 << _HASH_BITS})
-    return Mix(measure(rules), sizes, size, seed)
 
 
 def _source_key() -> Column:
