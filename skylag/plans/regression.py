@@ -137,4 +137,5 @@ def regression_on_other_table(
 
 def _tree_predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     train, test = train_and_test(complete_flights(spark, data_dir).select("flight_id", *CORE_COLUMNS))
-    return predict_with_trees(family, train, test, LABEL, CORE_FEATURES).select("flight_id", LABEL, "prediction")
+    scored = predict_with_trees(family, train, test, LABEL, CORE_FEATURES, "flight_id")
+    return scored.select("flight_id", LABEL, "prediction")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from skylag.jobs.model_search import load_selected_model, select_model
+from skylag.jobs.model_search import load_selected_model, select_model, tune_depths
 from skylag.plans import regression, runs, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CORE_FEATURES
@@ -112,3 +112,27 @@ def test_search_prefers_trees_for_a_step_and_saves_what_it_tested(spark, tmp_pat
     scored = load_selected_model(spark, str(tmp_path)).transform(rows.where("id % 5 = 0"))
     assert best.family != "linear"
     assert scored.selectExpr("sqrt(avg(pow(prediction - y, 2)))").first()[0] == pytest.approx(best.test_rmse)
+
+
+@pytest.mark.parametrize("delays", [[0, 30, 60, 120], range(1030, 1101)], ids=["four_values", "far_from_zero"])
+def test_trees_learn_their_split_points_from_the_rows(spark, tmp_path, delays):
+    draw = np.random.default_rng(0)
+    drawn = zip(draw.choice(delays, 8000).tolist(), draw.integers(-3, 4, 8000).tolist())
+    flights = [flight(number, dep_delay=delay, arr_delay=delay + noise) for number, (delay, noise) in enumerate(drawn)]
+    data_dir = write_tables(tmp_path, flights=flights)
+    constant = np.std([row["arr_delay"] for row in flights])
+    for query in TREE_QUERIES:
+        scored = query(spark, data_dir).toArrow().to_pandas()
+        assert rmse(scored.prediction, scored.arr_delay) < 0.2 * constant
+    assert all(row.cv_rmse < 0.2 * constant for row in runs.select_best_model(spark, data_dir).collect())
+
+
+def test_depth_is_tuned_per_family_and_only_winners_are_tested(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 16 AS x", "10 * (id % 16) + id % 3 AS y")
+    grid = {"tree": (1, 4, 6), "boosted": (2,)}
+    report = {row[:2]: row for row in tune_depths(rows, "y", ["x"], "id", grid).collect()}
+    assert {name for name, row in report.items() if row.is_best} == {("tree", 4), ("boosted", 2)}
+    assert report["tree", 1].cv_rmse > 20 and report["tree", 1].test_rmse is None
+    assert report["tree", 4].n_train == 1600 and report["tree", 4].test_rmse == pytest.approx((2 / 3) ** 0.5, rel=0.05)
+    without_a_fold = tune_depths(rows.where("id % 5 != 3"), "y", ["x"], "id", grid).collect()
+    assert [row[3:] for row in without_a_fold] == [(None, False, None)] * 4
