@@ -3,14 +3,13 @@
 One column, such as the aircraft, may have any number of values. Each row has only one of
 them, so their effects can be eliminated from the normal equations value by value and never
 leave the cluster. What remains is a system in the numeric weights and the effects of the short
-code lists. It is solved directly, or by conjugate gradients if it is too wide to hold as a matrix.
+code lists. Spark sums its non-zero cells in one job, and it is then solved directly.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +18,10 @@ from skylag.models.linear import LinearModel
 from skylag.operators.joins import lookup
 from skylag.operators.measured import Measured, measure, measure_parts
 from skylag.operators.vocabulary import Vocabulary, index_name
-from skylag.sources.scratch import checkpointed
 from skylag.sources.tables import small_table
 
-MAX_DENSE_UNKNOWNS = 3000
-
 # Keeps the system solvable when a numeric feature is constant or collinear.
 _JITTER = 1e-13
-_RESIDUAL_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -56,7 +51,6 @@ def fit_effects(
     categories: Sequence[str],
     open_ended: str,
     penalty: float,
-    max_dense_unknowns: int = MAX_DENSE_UNKNOWNS,
 ) -> EffectsModel:
     """Minimise the sum of squared errors plus ``penalty`` times the sum of squared effects.
 
@@ -70,8 +64,7 @@ def fit_effects(
     design = _reduced_design(encoded, label, features, categories, open_ended, bounds, penalty)
 
     penalties = np.where(np.arange(bounds[-1]) < n_free, 0.0, penalty)
-    solve = _solve_directly if len(penalties) <= max_dense_unknowns else _solve_iteratively
-    solution = solve(design, penalties)
+    solution = _solve(design, penalties)
     if solution is None:
         return EffectsModel(LinearModel(label, None, dict.fromkeys(features, 0.0)), {})
 
@@ -121,75 +114,21 @@ def _reduced_design(
         .groupBy("value")
         .agg(F.collect_list(F.struct("at", "x")).alias("entries"), F.min_by("x", "at").alias("n"))
     )
-    as_arrays = ("entries.at AS at", "entries.x AS x")
-    return rows.selectExpr(*as_arrays, "1D AS weight").union(sums.selectExpr(*as_arrays, f"-1D / (n + {penalty!r}D)"))
+    return rows.selectExpr("entries", "1D AS weight").union(sums.selectExpr("entries", f"-1D / (n + {penalty!r}D)"))
 
 
-def _solve_directly(design: DataFrame, penalties: np.ndarray) -> np.ndarray | None:
+def _solve(design: DataFrame, penalties: np.ndarray) -> np.ndarray | None:
+    """Sum the upper triangle of the outer products, of which each task holds only the cells that it meets."""
     side = len(penalties) + 1
-
-    def add_outer_products(sums: np.ndarray, at: np.ndarray, x: np.ndarray, weight: np.ndarray) -> None:
-        for column in range(at.shape[1]):
-            np.add.at(sums, (at[:, [column]] * side + at).ravel(), (x[:, [column]] * weight[:, None] * x).ravel())
-
-    gram = _accumulate(design, side * side, add_outer_products).reshape(side, side)
+    pairs = design.selectExpr("*", "explode(entries) AS row").selectExpr("weight", "row", "explode(entries) AS column")
+    products = pairs.where("row.at <= column.at").selectExpr(
+        f"row.at * {side}L + column.at AS cell", "weight * row.x * column.x AS product"
+    )
+    cells = products.groupBy("cell").sum("product").toArrow()
+    upper = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), side * side).reshape(side, side)
+    gram = upper + np.triu(upper, 1).T
     if not gram[0, 0]:
         return None
     diagonal = np.diag(gram)[:-1]
     extra = penalties + np.where(diagonal > 0, _JITTER * diagonal, penalties == 0)
     return np.linalg.solve(gram[:-1, :-1] + np.diag(extra), gram[:-1, -1])
-
-
-def _solve_iteratively(design: DataFrame, penalties: np.ndarray) -> np.ndarray | None:
-    """Conjugate gradients with a diagonal preconditioner; each step is one pass over the design."""
-    design, size = checkpointed(design), len(penalties)
-
-    def times(vector: np.ndarray) -> np.ndarray:
-        def add_products(sums: np.ndarray, at: np.ndarray, x: np.ndarray, weight: np.ndarray) -> None:
-            np.add.at(sums, at.ravel(), (x * (weight * (x * vector[at]).sum(axis=1))[:, None]).ravel())
-
-        return _accumulate(design, size + 1, add_products)[:size]
-
-    def add_squares(sums: np.ndarray, at: np.ndarray, x: np.ndarray, weight: np.ndarray) -> None:
-        np.add.at(sums, at.ravel(), (x * x * weight[:, None]).ravel())
-
-    diagonal = _accumulate(design, size + 1, add_squares)[:size] + penalties
-    if not diagonal[0]:
-        return None
-    diagonal[diagonal <= 0] = 1.0
-    solution, residual = np.zeros(size), times(np.append(np.zeros(size), 1.0))
-    direction = residual / diagonal
-    remaining = initial = residual @ direction
-    for _ in range(10 * size):
-        if remaining <= _RESIDUAL_TOLERANCE**2 * initial:
-            return solution
-        image = times(np.append(direction, 0.0)) + penalties * direction
-        step = remaining / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous, remaining = remaining, residual @ (residual / diagonal)
-        direction = residual / diagonal + remaining / previous * direction
-    raise ArithmeticError("Conjugate gradients did not converge; raise the penalty")
-
-
-def _accumulate(design: DataFrame, size: int, add: Callable[..., None]) -> np.ndarray:
-    """Let ``add`` sum the design into an array in every task, then add the tasks' arrays in Spark.
-
-    ``add`` gets vectors of equal length together, as matrices of their positions and values.
-    """
-
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            lengths = np.diff(batch["at"].offsets.to_numpy())
-            for length in np.unique(lengths):
-                alike = batch.filter(pa.array(lengths == length))
-                at, x = (alike[name].flatten().to_numpy().reshape(-1, length) for name in ("at", "x"))
-                add(sums, at.astype(np.int64), x, alike["weight"].to_numpy())
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch([cells, sums[cells]], names=["cell", "part"])
-
-    parts = design.mapInArrow(in_task, "cell bigint, part double")
-    summed = parts.groupBy("cell").agg(F.sum("part").alias("sum")).toArrow()
-    sums = np.zeros(size)
-    sums[summed["cell"].to_numpy()] = summed["sum"].to_numpy()
-    return sums

@@ -26,7 +26,7 @@ def fit_per_group(
     slots, last = range(len(features)), len(features)
     groups = df.withColumn("_is_test", is_test).groupBy(*keys).agg(*map(F.expr, _moments_sql(variables)))
 
-    solved = _eliminate(groups, len(features))
+    solved = solve_normal_equations(groups, len(features))
     weights = [f"a_{slot}_{last}" for slot in slots]
     intercept = " - ".join([f"train_mean_{last}", *(f"{weights[slot]} * train_mean_{slot}" for slot in slots)])
     signed = [*weights, "(-1)"]
@@ -60,12 +60,16 @@ def _moments_sql(variables: Sequence[str]) -> list[str]:
     return aggregates
 
 
-def _eliminate(groups: DataFrame, size: int) -> DataFrame:
-    """Gauss-Jordan elimination, which leaves the weight of slot ``i`` in column ``a_<i>_<size>``."""
+def solve_normal_equations(groups: DataFrame, size: int, drop_dependent: bool = False) -> DataFrame:
+    """Gauss-Jordan elimination on ``train_cov_<i>_<j>``, which leaves the weight of slot ``i`` in ``a_<i>_<size>``.
+
+    A slot that depends on earlier ones makes all weights null, or gets weight zero with ``drop_dependent``.
+    """
     cells = [(i, j) for i in range(size) for j in range(size + 1)]
     groups = groups.withColumns({f"a_{i}_{j}": F.col(f"train_cov_{min(i, j)}_{max(i, j)}") for i, j in cells})
+    otherwise = "double('inf')" if drop_dependent else "NULL"
     for p in range(size):
-        pivot = f"CASE WHEN a_{p}_{p} > {COLLINEARITY_TOLERANCE}D * train_cov_{p}_{p} THEN a_{p}_{p} END"
+        pivot = f"if(a_{p}_{p} > {COLLINEARITY_TOLERANCE}D * abs(train_cov_{p}_{p}), a_{p}_{p}, {otherwise})"
         step = {
             f"a_{i}_{j}": f"a_{p}_{j} / {pivot}" if i == p else f"a_{i}_{j} - a_{i}_{p} * a_{p}_{j} / {pivot}"
             for i, j in cells

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from skylag.functions.values import quoted
 
-# Groups are sides, folds or months; this is more than the months of the years 1 to 9999.
-MAX_GROUPS = 120_000
 # A column whose variance is below this share of its mean square is summed again around its mean.
 _CANCELLATION_RATIO = 1e-6
 
@@ -106,6 +104,9 @@ def moments_by(
 ) -> dict[object, Moments]:
     """The moments for each value of ``key``; a value that does not occur gives empty moments.
 
+    They are collected, so ``key`` is for a fixed few groups such as sides or folds. Groups that come
+    from the data belong in :mod:`skylag.models.per_group`, where they stay distributed.
+
     ``weight`` names a column of whole numbers that says how many rows each row stands for.
     Sums of products lose their digits when a column lies far from zero compared with its spread,
     as epoch seconds do. That is detected and costs a second pass, unless ``centre`` already
@@ -149,11 +150,7 @@ def _sum_products(
         "max(x) AS high",
         f"array({products}) AS products",
     )
-    most = MAX_GROUPS * len(columns)
-    sums = by_column.agg(*map(F.expr, aggregates)).limit(most + 1).collect()
-    if len(sums) > most:
-        raise ValueError(f"More than {MAX_GROUPS} groups; use per-group models, which stay distributed")
-    return sums
+    return by_column.agg(*map(F.expr, aggregates)).collect()
 
 
 def _needed_shift(sums: list[Row], width: int) -> np.ndarray:

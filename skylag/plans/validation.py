@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.functions.values import total
+from skylag.models.backtest import fit_on_earlier_periods
 from skylag.models.linear import least_squares
 from skylag.models.metrics import error_metrics
 from skylag.models.validation import N_FOLDS, TEST_FOLD, Folds, best_candidate, predict_by_group
 from skylag.operators.counting import aggregate_values, kth_smallest
+from skylag.operators.joins import lookup
 from skylag.operators.moments import Moments, moments_by
 from skylag.operators.sampling import fold_of, uniform_draw
 from skylag.plans.inputs import CORE_COLUMNS, complete_flights, core_fit, core_moments, is_test_flight, train_and_test
@@ -47,18 +50,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, min_training_rows:
     """Each month's errors when predicted from all earlier months, as the model would be used."""
     dated = complete_flights(spark, data_dir).where("flight_year IS NOT NULL AND flight_month BETWEEN 1 AND 12")
     flights = dated.withColumn("month", F.expr("12L * flight_year + flight_month"))
-    earlier, models, sizes = Moments.empty(CORE_COLUMNS), {}, []
-    for month, rows in sorted(moments_by(flights, CORE_COLUMNS, F.col("month")).items()):
-        if earlier.n >= min_training_rows:
-            models[month] = core_fit(earlier)
-            sizes.append((month, earlier.n))
-        earlier += rows
-    scored = predict_by_group(flights, "month", models)
-    errors = scored.groupBy("flight_year", "flight_month", "month").agg(
+    models = fit_on_earlier_periods(flights, "month", LABEL, CORE_FEATURES).where(F.col("n_train") >= min_training_rows)
+    prediction = total(F.col("intercept"), *(F.col(f"w_{feature}") * F.col(feature) for feature in CORE_FEATURES))
+    scored = lookup(flights, models, ["month"], "inner").withColumn("prediction", prediction)
+    return scored.groupBy("flight_year", "flight_month", "n_train").agg(
         F.count("*").alias("n_test"), *error_metrics(LABEL, "prediction", "rmse", "mae", "bias")
     )
-    months = errors.join(small_table(spark, sizes, "month bigint, n_train bigint"), "month")
-    return months.select("flight_year", "flight_month", "n_train", "n_test", "rmse", "mae", "bias")
 
 
 def residuals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

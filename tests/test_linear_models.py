@@ -263,9 +263,9 @@ def test_one_hot_ridge_equals_the_dense_solution(spark, data_dir):
     assert_same_rows(regression.one_hot_ridge_model(spark, data_dir).collect(), [expected])
 
 
-def test_effects_too_many_for_a_matrix_are_solved_iteratively(spark, messy_dir):
+def test_every_prediction_with_effects_equals_the_dense_one(spark, messy_dir):
     rows, flights = complete_rows(messy_dir).sort_values("flight_id"), complete_flights(spark, messy_dir)
-    model = fit_effects(flights, "arr_delay", CORE_FEATURES, ["dest"], "tail_num", 20.0, max_dense_unknowns=0)
+    model = fit_effects(flights, "arr_delay", CORE_FEATURES, ["dest"], "tail_num", 20.0)
     predictions = [row["prediction"] for row in records(model.predict(flights).orderBy("flight_id"))]
     assert predictions == pytest.approx(dense_ridge(rows, ["dest", "tail_num"])[0](rows), abs=1e-5)
 
@@ -308,3 +308,27 @@ def test_learning_curve_fits_on_nested_random_subsets(spark, filled_dir):
         assert row[2:] == pytest.approx(
             (len(subset), rmse(fit(subset), subset.arr_delay), rmse(fit(test), test.arr_delay))
         )
+
+
+def test_backtest_over_any_years_with_a_constant_and_a_collinear_feature(spark, tmp_path):
+    years = [-(2**31), 1, 2008, 2**31 - 1]
+    flights = [
+        flight(number, flight_year=years[number % 4], dep_delay=number, taxi_out=2 * number, arr_delay=3 * number + 1)
+        for number in range(400)
+    ]
+    months = validation.walk_forward_backtest(spark, write_tables(tmp_path, flights=flights)).collect()
+    assert_same_rows(months, [(year, 1, 100 * at, 100, 0.0, 0.0, 0.0) for at, year in enumerate(years) if at], 1e-6)
+
+
+def test_three_nearly_equal_timestamps_over_twenty_years_fit_like_a_qr_solution(spark):
+    draw = np.random.default_rng(5)
+    scheduled = draw.uniform(5.4e8, 5.4e8 + 20 * 365 * 86_400, 5000)
+    left, lands = scheduled + 60 * draw.exponential(10, 5000), scheduled + 60 * draw.uniform(40, 300, 5000)
+    rows = pd.DataFrame({"left": left, "scheduled": scheduled, "lands": lands})
+    rows["arr_delay"] = (left - scheduled) / 60 + draw.normal(0, 3, 5000)
+    features = ["left", "scheduled", "lands"]
+    moments = moments_of(spark.createDataFrame(rows), list(rows))
+    exact = rmse(brute_force_fit(rows, features)(rows), rows.arr_delay)
+    model = least_squares(moments, "arr_delay", features)
+    predictions = model.intercept + rows[features].to_numpy() @ list(model.weights.values())
+    assert rmse(predictions, rows.arr_delay) == pytest.approx(exact, rel=1e-3)
