@@ -17,8 +17,8 @@ _QUOTED_CELL = rf'^"({_QUOTED_TEXT})"?\z'
 
 
 def has_content(line: Column) -> Column:
-    """Whether a line is more than blanks, by the same rule as Spark's CSV reader."""
-    return line.rlike(r"[^\x00-\x20]")
+    """Whether a line is more than spaces; a tab is content."""
+    return F.ltrim(line) != ""
 
 
 def split_cells(line: Column) -> Column:

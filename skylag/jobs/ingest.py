@@ -1,11 +1,13 @@
 """Loading a folder of flight CSV files into a validated, partitioned table."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.flights.files import bind_by_header, validate_records
 from skylag.schema import FLIGHT_COLUMNS, LABEL
-from skylag.sources.csv_folder import read_headers, read_record_lines
+from skylag.sources.csv_folder import data_files, read_headers, read_record_lines
 from skylag.sources.versions import VersionedTable
 
 _PARTITIONS = ("outcome", "flight_year", "flight_month")
@@ -22,16 +24,27 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> None:
     Both go out in one write, under ``outcome=loaded`` and ``outcome=quarantined``, so the records are
     parsed once and the table and its quarantine always belong to the same run. Rebalancing
     gives each month a few well-sized files and splits a month that is too large for one task.
+
+    A rerun on unchanged files writes nothing. After any other, the earlier output lies in ``_superseded``,
+    so that ``output`` can always be read as one plain Parquet table.
     """
+    table = VersionedTable(spark, output)
+    location, files = data_files(spark, folder)
+    notes = {"input": hashlib.sha256(repr((location, sorted(files))).encode()).hexdigest()}
+    if table.notes() != notes:
+        table.replace(_routed(spark, folder).hint("rebalance", *_PARTITIONS), partition_by=_PARTITIONS, notes=notes)
+    table.set_aside_superseded()
+
+
+def _routed(spark: SparkSession, folder: str) -> DataFrame:
     records = validate_records(read_record_lines(spark, folder), read_headers(spark, folder))
-    routed = records.selectExpr(
+    return records.selectExpr(
         "if(reason IS NULL, 'loaded', 'quarantined') AS outcome",
         "file_path",
         "reason",
         "if(reason IS NULL, NULL, line_text) AS line_text",
         *(f"if(reason IS NULL, {c}, NULL) AS {c}" if c in _PARTITIONS else c for c in FLIGHT_COLUMNS),
     )
-    VersionedTable(spark, output).replace(routed.hint("rebalance", *_PARTITIONS), partition_by=_PARTITIONS)
 
 
 def loaded_flights(spark: SparkSession, output: str) -> DataFrame:

@@ -1,31 +1,41 @@
 """Folders of flight CSV files.
 
 A folder's *data files* are those lying directly in it whose names start with neither ``_``
-nor a dot, whatever their extension. Blank lines are ignored. A file's first other line is
-its *header* and the later ones are its *records*. Large files are split over many tasks,
-compressed files are read transparently, and all files of a folder form a single scan.
+nor a dot, whatever their extension. Lines of nothing but spaces are ignored. A file's first other
+line is its *header* and the later ones are its *records*. Large files are split over many tasks,
+files that really are compressed are read transparently, and subfolders are not even listed.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Collection, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from skylag.functions.cells import has_content, whole_number_sql
+from skylag.functions.cells import split_cells, whole_number_sql
 from skylag.operators.joins import lookup
 from skylag.schema import FLIGHT_COLUMNS, INTEGER_COLUMNS
-from skylag.sources.filesystem import FileSystem, child, without_wildcards
+from skylag.shipping import ship_library
+from skylag.sources.filesystem import FileEntry, FileSystem, is_mounted, list_mounted
+from skylag.sources.lines import TextFiles
 from skylag.sources.tables import small_table
 
-# A doubled quote is a quote, and a junk line may have far more cells than Spark allows by default.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "maxColumns": "1000000"}
-# No quoting and a separator that text does not contain make every line a single cell.
-_WHOLE_LINE_OPTIONS = {"header": "true", "quote": "", "sep": "\x1f\x1e\x1d\x1c"}
+_LISTING_DDL = "file_path string, n_bytes bigint"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files lying directly in a folder: ``file_path``, ``n_bytes`` and ``is_hidden``."""
-    files = small_table(spark, FileSystem(spark, folder).files(folder), "file_path string, n_bytes bigint")
-    return files.withColumn("is_hidden", ~is_data_file(F.col("file_path")))
+    """The files lying directly in a folder: ``file_path``, ``n_bytes`` and ``is_hidden``.
+
+    An executor lists the folder. Only one that takes Hadoop's own client to reach is listed by the driver.
+    """
+    files = _existing(spark, folder)
+    location = files.qualified(folder)
+    if is_mounted(location):
+        ship_library(spark)
+        listing = small_table(spark, [(location,)], "folder string").mapInArrow(_listed, _LISTING_DDL)
+    else:
+        listing = small_table(spark, (entry[:2] for entry in files.files(folder)), _LISTING_DDL)
+    return listing.withColumn("is_hidden", ~is_data_file(F.col("file_path")))
 
 
 def is_data_file(relative_path: Column) -> Column:
@@ -33,6 +43,13 @@ def is_data_file(relative_path: Column) -> Column:
     return relative_path.rlike(r"^[^/_.][^/]*\z")
 
 
+def data_files(spark: SparkSession, path: str) -> tuple[str, list[FileEntry]]:
+    """A folder and its data files; for the path of one file, its folder and that file."""
+    files = _existing(spark, path)
+    folder = files.qualified(path).rpartition("/")[0] if files.is_file(path) else path
+    return folder, [entry for entry in files.files(path) if entry.name[0] not in "_."]
+
+
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """The records of a folder, or of one file, as the 29 flight columns.
 
@@ -40,26 +57,28 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
     surplus cells are dropped, a cell that is no whole number is null in an integer column,
     and ``NA`` stays text in text columns. No record is ever lost.
     """
-    return typed_records(spark, spark.read, path).drop("file_path")
+    return typed_records(spark, path).drop("file_path")
 
 
-def typed_records(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """:func:`read_flights` through a batch or stream reader, with each record's ``file_path``."""
-    cells = reader.format("csv").options(**_CSV_OPTIONS).schema(", ".join(f"{c} string" for c in FLIGHT_COLUMNS))
-    typed = (f"{whole_number_sql(c)} AS {c}" if c in INTEGER_COLUMNS else c for c in FLIGHT_COLUMNS)
-    return _load_data_files(spark, cells, path).selectExpr("file_path", *typed)
+def typed_records(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
+    """:func:`read_flights` with each record's ``file_path``, for all data files or those with these names."""
+    lines = read_record_lines(spark, path, names)
+    # A generator keeps later filters from being pushed below it, where each would split the line again.
+    cells = lines.select("file_path", F.explode(F.array(split_cells(F.col("line_text")))).alias("cells"))
+    texts = cells.selectExpr("file_path", *(f"get(cells, {at}) AS {c}" for at, c in enumerate(FLIGHT_COLUMNS)))
+    typed = (whole_number_sql(c) if c in INTEGER_COLUMNS else f"nullif({c}, '')" for c in FLIGHT_COLUMNS)
+    return texts.selectExpr("file_path", *(f"{sql} AS {column}" for sql, column in zip(typed, FLIGHT_COLUMNS)))
 
 
-def read_record_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_record_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
     """Every record as unparsed text: ``file_path`` and ``line_text``."""
-    reader = spark.read.format("csv").options(**_WHOLE_LINE_OPTIONS).schema("line_text string")
-    return _load_data_files(spark, reader, folder).select("file_path", "line_text")
+    lines = _text_files(spark, folder, names).content_lines()
+    return lines.where("block > 0 OR position > 0").select("file_path", "line_text")
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``header`` of every data file that has a header."""
-    lines = _text_lines(spark, folder).where((F.col("block") == 0) & has_content(F.col("line_text")))
-    return lines.groupBy("file_path").agg(F.min_by("line_text", "position").alias("header"))
+    return _text_files(spark, folder).headers()
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,44 +87,31 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     An empty file gives one row with null text. Lines are numbered without a shuffle: a first
     pass counts the lines of each block, which gives the number that every block starts from.
     """
-    lines = _text_lines(spark, folder)
-    blocks = lines.groupBy("file_path", "block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
-    lines_before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
-    shifts = blocks.select("file_path", "block", (lines_before + 1 - F.col("first")).alias("shift"))
+    lines = _text_files(spark, folder).lines()
+    blocks = lines.groupBy("file_path", "block").count()
+    lines_before = F.sum("count").over(Window.partitionBy("file_path").orderBy("block")) - F.col("count")
+    shifts = blocks.select("file_path", "block", (lines_before + 1).alias("shift"))
     numbered = lookup(lines, shifts, ["file_path", "block"]).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "file_path", "line_text"
     )
-    empty_files = list_files(spark, folder).where("n_bytes = 0 AND NOT is_hidden")
-    return numbered.union(empty_files.selectExpr("0L", "file_path", "string(null)"))
-
-
-def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with the offset of their block in the file and a position that rises within the block."""
-    return _load_data_files(spark, spark.read.format("text"), folder).select(
-        "file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-
+    empty_files = [(0, entry.name, None) for entry in data_files(spark, folder)[1] if not entry.n_bytes]
+    return numbered.union(small_table(spark, empty_files, "line_id bigint, file_path string, line_text string"))
 
-def _load_data_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Load only the data files and add ``file_path``.
 
-    A recursive lookup stops Spark from taking a ``key=value`` subfolder for a partition and
-    reading it instead of the folder. The filter on the path then prunes whole files at
-    planning time, so nothing in a subfolder is opened.
-    """
+def _existing(spark: SparkSession, path: str) -> FileSystem:
     files = FileSystem(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"There is no folder or file at {path}")
-    rows = reader.option("recursiveFileLookup", "true").load(without_wildcards(path))
-    name = F.col("_metadata.file_name")
-    if not files.is_file(path):
-        # Spark also tests every row, so the depth is found by counting slashes and not by a pattern.
-        n_slashes = child(files.qualified(path), "file").count("/")
-        address = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
-        lies_in_folder = F.substring_index(address, "/", n_slashes + 1) == address
-        rows = rows.where(lies_in_folder & ~name.startswith("_") & ~name.startswith("."))
-    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return rows.withColumn("file_path", F.when(name.contains("%"), unescaped).otherwise(name))
+    return files
+
+
+def _text_files(spark: SparkSession, path: str, names: Collection[str] | None = None) -> TextFiles:
+    folder, entries = data_files(spark, path)
+    return TextFiles.of(spark, folder, [entry for entry in entries if names is None or entry.name in names])
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for location in (location for batch in batches for location in batch["folder"].to_pylist()):
+        files = [entry for entry in list_mounted(location) if entry.is_file]
+        names, sizes = [file.name for file in files], [file.n_bytes for file in files]
+        yield pa.record_batch({"file_path": pa.array(names, pa.string()), "n_bytes": pa.array(sizes, pa.int64())})

@@ -6,14 +6,15 @@ from typing import NamedTuple
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
-# The schemes that PyArrow reaches by itself, without Hadoop's native client.
-ARROW_SCHEMES = ("file", "s3", "s3a", "gs")
+# How Hadoop describes a file or folder as text; a folder has no length.
+_STATUS = re.compile(r"Status\{path=.*?/([^/]*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.S)
 
 
 class FileEntry(NamedTuple):
     name: str
     n_bytes: int
     modified: int
+    is_file: bool
 
 
 def child(folder: str, *names: str) -> str:
@@ -34,6 +35,20 @@ def open_with_arrow(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return system, child(root, path)
 
 
+def is_mounted(location: str) -> bool:
+    """Whether a qualified location is on a disk or a mount, which needs no client to reach."""
+    return location.startswith("file:")
+
+
+def list_mounted(location: str) -> list[FileEntry]:
+    """What lies in a folder, or the file itself. Hadoop's checksum files are left out, as in its own listings."""
+    system, path = open_with_arrow(location)
+    itself = system.get_file_info(path)
+    found = [itself] if itself.is_file else system.get_file_info(pyarrow.fs.FileSelector(path))
+    listed = (item for item in found if not (item.base_name.startswith(".") and item.extension == "crc"))
+    return [FileEntry(item.base_name, item.size or 0, item.mtime_ns, item.is_file) for item in listed]
+
+
 class FileSystem:
     """The file system that holds ``location``: local disk, HDFS or an object store."""
 
@@ -54,25 +69,20 @@ class FileSystem:
 
     def files(self, folder: str) -> list[FileEntry]:
         """The files lying directly in a folder, hidden and empty ones included."""
-        listing = self._list(folder, "isFile", "getLen", "getModificationTime")
-        return [FileEntry(name, int(size), int(time)) for name, is_file, size, time in listing if is_file == "true"]
+        return [entry for entry in self._list(folder) if entry.is_file]
 
     def subfolders(self, folder: str) -> list[str]:
-        return [name for name, is_file in self._list(folder, "isFile") if is_file == "false"]
-
-    def _list(self, folder: str, *getters: str) -> list[tuple[str, ...]]:
-        """Every entry's name and these properties. Each crosses from the JVM as one text for the whole folder."""
-        statuses, commons = self._fs.listStatus(self._path(folder)), self._jvm.org.apache.commons
-        iterators, transformers = commons.collections4.IteratorUtils, commons.collections4.TransformerUtils
-
-        def column(getter: str) -> list[str]:
-            values = iterators.transformedIterator(
-                iterators.arrayIterator(statuses), transformers.invokerTransformer(getter)
-            )
-            return commons.lang3.StringUtils.join(values, "\0").split("\0")
-
-        names = (path.rpartition("/")[2] for path in column("getPath"))
-        return list(zip(names, *map(column, getters))) if len(statuses) else []
+        return [entry.name for entry in self._list(folder) if not entry.is_file]
+
+    def _list(self, folder: str) -> list[FileEntry]:
+        """Hadoop's listing crosses from the JVM as one text, unless its entries do not describe themselves."""
+        if is_mounted(location := self.qualified(folder)):
+            return list_mounted(location)
+        statuses = self._fs.listStatus(self._path(folder))
+        found = _STATUS.findall(self._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
+        if len(found) == len(statuses):
+            return [FileEntry(name, int(size or 0), int(time), kind == "false") for name, kind, size, time in found]
+        return [FileEntry(s.getPath().getName(), s.getLen(), s.getModificationTime(), s.isFile()) for s in statuses]
 
     def first_bytes(self, path: str, n_bytes: int) -> bytes:
         stream = self._fs.open(self._path(path))

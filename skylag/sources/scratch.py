@@ -1,6 +1,5 @@
 """Shared scratch space, in the folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,13 +17,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any one of them."""
+    """The folder that every executor can reach and that outlives any one of them.
+
+    A local session that names none uses a folder in its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="skylag-")
+        root = child(spark.conf.get("spark.sql.warehouse.dir"), "_scratch")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

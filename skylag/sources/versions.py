@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
 
 _MARKERS = "_published"
+_SUPERSEDED = "_superseded"
 # A few superseded versions stay for the readers that may still have them open.
-_OWN_VERSIONS_KEPT = 5
+OWN_VERSIONS_KEPT = 5
 
 
 class Version(NamedTuple):
@@ -59,11 +60,19 @@ class VersionedFolder:
         self._fs.write_text(draft, json.dumps(details))
         self._fs.rename(draft, child(self.folder, _MARKERS, name))
         self._own_versions.append(name)
-        if len(self._own_versions) > _OWN_VERSIONS_KEPT:
+        if len(self._own_versions) > OWN_VERSIONS_KEPT:
             oldest = self._own_versions.pop(0)
             self._fs.remove(child(self.folder, _MARKERS, oldest))
             self._fs.remove(child(self.folder, oldest))
 
+    def set_aside_superseded(self) -> None:
+        """Move all versions but the current one to ``_superseded``, where plain readers of the folder do not look."""
+        current = self._latest_name()
+        for name in self._fs.subfolders(self.folder):
+            if name.startswith("version-") and name != current:
+                self._fs.make_folder(child(self.folder, _SUPERSEDED))
+                self._fs.rename(child(self.folder, name), child(self.folder, _SUPERSEDED, name))
+
     def _latest_name(self) -> str | None:
         markers = child(self.folder, _MARKERS)
         if not self._fs.exists(markers):
@@ -96,6 +105,9 @@ class VersionedTable:
         details = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
         self._versions.publish(details, lambda path: rows.write.parquet(path, partitionBy=list(partition_by)))
 
+    def set_aside_superseded(self) -> None:
+        self._versions.set_aside_superseded()
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same non-null keys. Repeating it is harmless."""
         version = self._versions.latest()

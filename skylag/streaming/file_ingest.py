@@ -5,24 +5,48 @@ from pyspark.sql import functions as F
 
 from skylag.flights.preparation import is_flown
 from skylag.schema import FLIGHT_DDL, LABEL
-from skylag.sources.csv_folder import typed_records
-from skylag.sources.filesystem import without_wildcards
+from skylag.sources.csv_folder import data_files, typed_records
+from skylag.sources.filesystem import FileSystem, child, without_wildcards
+from skylag.sources.lines import IGNORED_ENDING
+from skylag.sources.partitions import append_batch, read_batches
 from skylag.streaming.runner import CATCH_UP, Pace, file_stream, run, table_folder
 
+_FILES_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingest_new_files(spark: SparkSession, folder: str, output: str, pace: Pace = CATCH_UP) -> None:
     """Append the records of the data files that no earlier run has taken in.
 
-    The checkpoint lists the files read and the sink's log lists the files written, so a batch
-    that is cut short is repeated without its first attempt ever becoming visible.
+    The stream carries the files' names, and each batch reads its files as a batch job would. The checkpoint
+    lists the files taken, and a batch that is cut short is repeated without its first attempt ever being seen.
+    Files that Spark's watcher ignores for their name are announced to it whenever the job starts.
     """
-    records = typed_records(spark, file_stream(spark, pace), folder)
-    run(spark, records.writeStream.format("parquet").option("path", table_folder(output)), output, pace)
+    files, announced = FileSystem(spark, output), child(output, "announced")
+    files.make_folder(announced)
+    for name, *_ in data_files(spark, folder)[1]:
+        if name.endswith(IGNORED_ENDING) and not files.exists(note := child(announced, f"{name}.txt")):
+            files.write_text(note, name)
+
+    def watched(path: str) -> DataFrame:
+        reader = file_stream(spark, pace).format("binaryFile").schema(_FILES_DDL).option("recursiveFileLookup", "true")
+        return reader.load(without_wildcards(path))
+
+    depth = child(FileSystem(spark, folder).qualified(folder), "file").count("/")
+    address = F.replace("path", F.lit(":///"), F.lit(":/"))
+    lying_in_folder = watched(folder).where(F.substring_index(address, "/", depth + 1) == address)
+    arrivals = lying_in_folder.select(F.substring_index("path", "/", -1).alias("name"))
+    arrivals = arrivals.union(watched(announced).select(F.col("content").cast("string")))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        names = {name for (name,) in batch.collect()}
+        append_batch(typed_records(spark, folder, names), table_folder(output), batch_id)
+
+    run(spark, arrivals.writeStream.foreachBatch(take_in), output, pace)
 
 
 def ingested_flights(spark: SparkSession, output: str) -> DataFrame:
     """The records taken in so far: ``file_path`` and the 29 columns."""
-    return spark.read.schema(f"file_path string, {FLIGHT_DDL}").parquet(without_wildcards(table_folder(output)))
+    return read_batches(spark, table_folder(output), f"file_path string, {FLIGHT_DDL}")
 
 
 def file_totals(ingested: DataFrame) -> DataFrame:

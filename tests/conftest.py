@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/Los_Angeles",

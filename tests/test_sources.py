@@ -2,22 +2,27 @@
 
 import bz2
 import csv
+import gzip
 import os
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.flights.files import header_report, malformed_lines
 from skylag.flights.preparation import prepare
 from skylag.jobs import ingest
 from skylag.plans import quality_sql
 from skylag.schema import FLIGHT_COLUMNS, HEADER_NAMES, INTEGER_COLUMNS
-from skylag.sources.csv_folder import list_files, read_flights, read_lines
+from skylag.sources.csv_folder import data_files, list_files, read_flights, read_headers, read_lines
 from skylag.sources.location import folder_uri
+from skylag.sources.partitions import PartitionedTable
 from skylag.sources.scratch import scratch_folder
 from skylag.sources.tables import open_table, union_sources
 from skylag.sources.versions import VersionedFolder, VersionedTable
+from skylag.streaming.file_ingest import ingest_new_files, ingested_flights
 from tests.messy_data import csv_files
 from tests.support import (
     HEADER,
@@ -194,3 +199,60 @@ def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_no_record_and_no_file_is_lost_to_blanks_or_names(spark, tmp_path):
+    files = {
+        "tab.csv": [HEADER, "2001", "\t", "2002"],
+        "tab_header.csv": ["\t", "2003"],
+        "late.csv": [*[""] * 3000, HEADER, "2004"],
+        "a._COPYING_": [HEADER, "2005"],
+        "plain.gz": [HEADER, "2006"],
+    }
+    folder, watched = write_files(tmp_path / "in", files), str(tmp_path / "watched")
+    (tmp_path / "in" / "real.gz").write_bytes(gzip.compress(f"{HEADER}\n2007\n".encode()))
+    n_records = dict.fromkeys([*files, "real.gz"], 1) | {"tab.csv": 3}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert Counter(row.flight_year for row in read_flights(spark, folder).collect()) == Counter(
+            [None, *range(2001, 2008)]
+        )
+        assert dict(
+            read_headers(spark, folder).collect()
+        ) == dict.fromkeys(n_records, HEADER) | {"tab_header.csv": "\t"}
+        assert dict(header_report(read_lines(spark, folder)).select("file_path", "n_records").collect()) == n_records
+        ingest_new_files(spark, folder, watched)
+    assert dict(ingested_flights(spark, watched).groupBy("file_path").count().collect()) == n_records
+
+
+def test_a_line_may_have_any_number_of_surplus_cells(spark, tmp_path):
+    folder = write_files(tmp_path, {"wide.csv": [HEADER, "2008" + "," * 1_100_000]})
+    assert [row.flight_year for row in read_flights(spark, folder).collect()] == [2008]
+
+
+def test_thousands_of_files_are_listed_without_a_call_for_each(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"{number}.csv": [HEADER] for number in range(3000)} | {"old/a.csv": [HEADER]})
+    client, calls = type(spark._jvm._gateway_client), []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *given, **more: calls.append(1) or send(*given, **more))
+    assert len(data_files(spark, folder)[1]) == list_files(spark, folder).count() == 3000
+    assert len(calls) < 1000
+
+
+def test_reruns_of_ingest_leave_one_table_that_plain_spark_reads(spark, tmp_path):
+    folder, output = write_files(tmp_path / "in", {"a.csv": [HEADER, csv_line()]}), tmp_path / "out"
+    for _ in range(2):
+        ingest.ingest_folder(spark, folder, str(output))
+    assert len(list(output.rglob("*.parquet"))) == 1
+    write_files(tmp_path / "in", {"b.csv": [HEADER, csv_line(), "2008"]})
+    ingest.ingest_folder(spark, folder, str(output))
+    assert dict(spark.read.parquet(str(output)).groupBy("outcome").count().collect()) == {"loaded": 2, "quarantined": 1}
+
+
+def test_a_partitioned_table_keeps_its_other_parts_and_few_of_its_own_old_ones(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path))
+    assert table.read(schema="id bigint").collect() == []
+    table.replace_parts(spark.range(4), F.col("id") % 2)
+    for number in range(8):
+        table.replace_parts(spark.range(2 * number, 2 * number + 1), F.col("id") % 2)
+    assert sorted(row.id for row in table.read().collect()) == [1, 3, 14] and table.read([1]).count() == 2
+    assert len(list(tmp_path.rglob("part=0"))) < 8
