@@ -2,17 +2,23 @@
 
 The stored table remembers which filing each record came from, and keeps withdrawn records as
 tombstones. So filings may be merged twice, out of order or in several lots with the same result.
+It is stored in ranges of record numbers, and a lot of filings rewrites only the ranges that it touches.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag import settings
 from skylag.operators.joins import lookup
 from skylag.schema import FLIGHT_COLUMNS
 from skylag.sources.filesystem import child
+from skylag.sources.partitions import PartitionedTable
 from skylag.sources.versions import VersionedTable
 
 _STORED_COLUMNS = ("flight_id", *FLIGHT_COLUMNS, "revision_id", "filed_at", "change_type")
+_TASKS_PER_RANGE = 50
 
 
 def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None = None) -> None:
@@ -27,12 +33,18 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
     checked = revisions.withColumn("reason", _fault())
     table = flight_table(spark, output)
     valid = checked.where(F.col("reason").isNull()).select(*_STORED_COLUMNS)
-    stored = table.read(if_missing=initial)
+    if initial is None or table.exists():
+        ranges = table.notes()
+        if not ranges:
+            raise FileNotFoundError(f"There is no flight table in {output} yet, so one to start from is needed")
+        stored = table.read({number for (number,) in valid.select(_range_of(**ranges)).distinct().collect()})
+    else:
+        ranges, stored = _id_ranges(initial), initial
     lacking = (field for field in valid.schema if field.name not in stored.columns)
     stored = stored.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
     stored = stored.select(*_STORED_COLUMNS)
 
-    # Only revised records compete, so the rest of the table is copied without being aggregated.
+    # Only revised records compete, so the rest of their ranges is copied without being aggregated.
     never_revised = F.col("revision_id").isNull()
     latest = F.max_by(F.struct(*_STORED_COLUMNS), F.struct("filed_at", "revision_id")).alias("latest")
     winners = stored.where(~never_revised).union(valid).groupBy("flight_id").agg(latest).select("latest.*")
@@ -40,12 +52,12 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
 
     rejects = checked.dropna(subset="reason").dropDuplicates(["revision_id"])
     VersionedTable(spark, child(output, "rejected")).upsert(rejects, ["revision_id"])
-    table.replace(untouched.unionByName(winners))
+    table.replace_parts(untouched.unionByName(winners), _range_of(**ranges), notes=ranges)
 
 
-def flight_table(spark: SparkSession, output: str) -> VersionedTable:
+def flight_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The stored table, tombstones included."""
-    return VersionedTable(spark, child(output, "flights"))
+    return PartitionedTable(spark, child(output, "flights"))
 
 
 def current_flights(spark: SparkSession, output: str) -> DataFrame:
@@ -59,6 +71,18 @@ def rejected_revisions(spark: SparkSession, output: str) -> DataFrame:
     return VersionedTable(spark, child(output, "rejected")).read()
 
 
+def _id_ranges(flights: DataFrame) -> dict:
+    """Equal ranges over the ids of the first load, and as many again for the flights that are filed later."""
+    n_rows, low, high = flights.agg(F.count("*"), F.min("flight_id"), F.max("flight_id")).first()
+    n_ranges = max(1, math.ceil(n_rows / (_TASKS_PER_RANGE * settings.rows_per_task(flights.sparkSession))))
+    return {"low": low or 0, "width": ((high or 0) - (low or 0) + 1) / n_ranges, "last": 2 * n_ranges}
+
+
+def _range_of(low: int, width: float, last: int) -> Column:
+    position = (F.col("flight_id").cast("double") - low) / width
+    return F.floor(F.least(F.greatest(position, F.lit(0.0)), F.lit(float(last))))
+
+
 def _fault() -> Column:
     is_known_change = F.coalesce(F.col("change_type").isin("upsert", "delete"), F.lit(False))
     return (

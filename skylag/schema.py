@@ -56,6 +56,11 @@ NUMERIC_FEATURES = ("day_of_week", "flight_num", "crs_elapsed_time", "dep_delay"
 # The numeric predictors that carry nearly all of the signal.
 CORE_FEATURES = ("dep_delay", "taxi_out", "distance", "crs_elapsed_time")
 
+_TAKEOFF_DDL = (
+    "takeoff_id bigint, off_at timestamp_ntz, sent_at timestamp_ntz, day_of_week int, "
+    "unique_carrier string, flight_num int, tail_num string, origin string, dest string, "
+    "crs_elapsed_time int, dep_delay int, distance int, taxi_out int"
+)
 TABLE_SCHEMAS = {
     "flights": f"flight_id bigint, {FLIGHT_DDL}",
     "flight_lines": "line_id bigint, file_path string, line_text string",
@@ -63,11 +68,8 @@ TABLE_SCHEMAS = {
         "revision_id bigint, flight_id bigint, filed_at timestamp_ntz, change_type string, "
         f"{FLIGHT_DDL}, filing_note string"
     ),
-    "takeoffs": (
-        "takeoff_id bigint, off_at timestamp_ntz, sent_at timestamp_ntz, day_of_week int, "
-        "unique_carrier string, flight_num int, tail_num string, origin string, dest string, "
-        "crs_elapsed_time int, dep_delay int, distance int, taxi_out int"
-    ),
+    "takeoffs": _TAKEOFF_DDL,
+    "takeoff_deliveries": f"delivery_id bigint, received_at timestamp_ntz, {_TAKEOFF_DDL}",
     "landings": (
         "landing_id bigint, takeoff_id bigint, on_at timestamp_ntz, sent_at timestamp_ntz, "
         "arr_delay double, diverted int"

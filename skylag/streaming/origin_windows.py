@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.sources.partitions import PartitionedTable
 from skylag.sources.scratch import cached
-from skylag.sources.tables import small_table
-from skylag.sources.versions import VersionedTable
 from skylag.streaming.messages import each_once, read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 
@@ -21,7 +20,7 @@ _WINDOWS_DDL = (
 
 
 def track_origin_windows(spark: SparkSession, takeoffs: str, output: str, pace: Pace = CATCH_UP) -> None:
-    """Keep one current row per airport and window; each batch replaces the windows it changed."""
+    """Keep one current row per airport and window; each batch rewrites only the days that it changed."""
     messages = (
         read_messages(spark, takeoffs, "takeoffs", pace)
         .where(f"origin IS NOT NULL AND sent_at <= off_at + INTERVAL {STALE_AFTER}")
@@ -38,15 +37,16 @@ def track_origin_windows(spark: SparkSession, takeoffs: str, output: str, pace:
         )
         .selectExpr("origin", "window.start AS window_start", "* EXCEPT (origin, window)")
     )
-    table = VersionedTable(spark, table_folder(output))
+    table, day = PartitionedTable(spark, table_folder(output)), F.unix_date(F.col("window_start").cast("date"))
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
-            table.upsert(changed, ["origin", "window_start"])
+            stored = table.read({number for (number,) in changed.select(day).distinct().collect()}, _WINDOWS_DDL)
+            table.replace_parts(stored.join(changed, ["origin", "window_start"], "left_anti").unionByName(changed), day)
 
     run(spark, windows.writeStream.outputMode("update").foreachBatch(store), output, pace)
 
 
 def origin_windows(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of every non-empty window."""
-    return VersionedTable(spark, table_folder(output)).read(if_missing=small_table(spark, [], _WINDOWS_DDL))
+    return PartitionedTable(spark, table_folder(output)).read(schema=_WINDOWS_DDL)

@@ -1,27 +1,24 @@
 """Monitoring the deployed model: its daily error per carrier, as landings come in.
 
 A later landing report replaces an earlier one and either message may come first, however late.
-Rather than hold every message in operator state for ever, the job appends them to a log that is
-partitioned by day, and recomputes only the days that a batch can have changed. Repeats in the
-log change nothing, which makes a repeated batch harmless.
+Rather than hold every message in operator state for ever, the job keeps each once in a log that is
+partitioned by day, and recomputes and rewrites only the days that a batch can have changed.
+A repeated batch changes nothing.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skylag.functions.values import finite, none_null
 from skylag.models.metrics import error_metrics
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
 from skylag.schema import LABEL
-from skylag.sources.filesystem import FileSystem, child, without_wildcards
+from skylag.sources.filesystem import child
+from skylag.sources.partitions import PartitionedTable
 from skylag.sources.scratch import cached
-from skylag.sources.tables import small_table
-from skylag.sources.versions import VersionedTable
 from skylag.streaming.messages import read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 from skylag.streaming.scoring import load_live_model
@@ -46,13 +43,14 @@ def track_prediction_error(
     )
     day = F.unix_date(F.coalesce("off_at", "on_at").cast("date"))
     messages = scored.unionByName(reports, allowMissingColumns=True).withColumn("day", day)
-    update = partial(_update_days, VersionedTable(spark, table_folder(output)), child(output, "messages"))
+    table, log = PartitionedTable(spark, table_folder(output)), PartitionedTable(spark, child(output, "messages"))
+    update = partial(_update_days, table, log)
     run(spark, messages.writeStream.foreachBatch(update), output, pace)
 
 
 def prediction_errors(spark: SparkSession, output: str) -> DataFrame:
     """Per day and carrier: the take-offs scored, those matched with a landing, and their RMSE and bias."""
-    return VersionedTable(spark, table_folder(output)).read(if_missing=small_table(spark, [], _ERRORS_DDL))
+    return PartitionedTable(spark, table_folder(output)).read(schema=_ERRORS_DDL)
 
 
 def daily_errors(messages: DataFrame) -> DataFrame:
@@ -71,21 +69,14 @@ def daily_errors(messages: DataFrame) -> DataFrame:
     )
 
 
-def _update_days(table: VersionedTable, log: str, batch: DataFrame, _batch_id: int) -> None:
+def _update_days(table: PartitionedTable, log: PartitionedTable, batch: DataFrame, _batch_id: int) -> None:
     with cached(batch):
-        batch.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log)
-        # A landing can belong to a take-off of its own day or of the day before.
-        affected = batch.selectExpr("explode(if(off_at IS NULL, array(day - 1, day), array(day)))").distinct()
-        days = [day for (day,) in affected.collect()]
-    if days:
-        with_next_days = sorted({*days, *(day + 1 for day in days)})
-        logged = _read_days(batch.sparkSession, log, batch.drop("day").schema, with_next_days)
-        wanted = logged.where(F.col("off_at").isNull() | F.unix_date(F.col("off_at").cast("date")).isin(days))
-        table.upsert(daily_errors(wanted), ["off_date"])
-
-
-def _read_days(spark: SparkSession, log: str, schema: StructType, days: Sequence[int]) -> DataFrame:
-    """Open the days' folders directly, so that the rest of the log is not even listed."""
-    files = FileSystem(spark, log)
-    folders = filter(files.exists, (child(log, f"day={day}") for day in days))
-    return spark.read.schema(schema).parquet(*map(without_wildcards, folders))
+        kinds = batch.select("day", F.col("off_at").isNull()).distinct().collect()
+        if not kinds:
+            return
+        log.replace_parts(log.read({day for day, _ in kinds}, batch.schema).union(batch).distinct(), F.col("day"))
+    # A landing can belong to a take-off of its own day or of the day before.
+    days = {day for day, _ in kinds} | {day - 1 for day, is_landing in kinds if is_landing}
+    next_days = {day + 1 for day in days} - days
+    messages = log.read(days).union(log.read(next_days).where("off_at IS NULL"))
+    table.replace_parts(daily_errors(messages), F.unix_date("off_date"))

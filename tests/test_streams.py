@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ from skylag.jobs.scoring import save_file_model, save_live_model
 from skylag.plans import runs_sql
 from skylag.sources.csv_folder import read_flights
 from skylag.sources.tables import read_table
-from skylag.streaming import file_ingest, origin_windows, prediction_error, refit, scoring
+from skylag.streaming import file_ingest, origin_windows, prediction_error, recent_scoring, refit, scoring
 from tests.messy_data import csv_files
-from tests.support import assert_matches_sql, assert_same_rows, write_files
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, write_files
 
 N_LOTS = 2
 
@@ -97,3 +98,57 @@ def test_a_model_that_needs_lookups_is_refused_for_live_scoring(spark, messy_dir
     save_file_model(read_table(spark, messy_dir, "flights"), str(tmp_path))
     with pytest.raises(ValueError, match="categorical"):
         scoring.load_live_model(spark, str(tmp_path))
+
+
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def takeoff(number, day, **changes):
+    at = datetime(2010, 1, day, 12)
+    known = {"origin": "AAA", "dep_delay": 5, "taxi_out": 9, "distance": 700, "crs_elapsed_time": 100}
+    return {"takeoff_id": number, "off_at": at, "sent_at": at, **known, **changes}
+
+
+def test_a_batch_rewrites_only_its_own_days_also_after_a_restart(spark, model, tmp_path):
+    takeoffs, landings, windows, errors = (tmp_path / name for name in ("takeoffs", "landings", "windows", "errors"))
+    takeoffs.mkdir()
+    landings.mkdir()
+    stored = {}
+    for lot, days in enumerate([(1, 5, 9), (5,)]):
+        pq.write_table(
+            arrow_table("takeoffs", [takeoff(10 * lot + day, day) for day in days]), takeoffs / f"{lot}.parquet"
+        )
+        origin_windows.track_origin_windows(spark, str(takeoffs), str(windows))
+        prediction_error.track_prediction_error(spark, str(takeoffs), str(landings), model, str(errors))
+        stored[lot] = data_files(windows) | data_files(errors)
+    assert stored[0].items() <= stored[1].items()
+    assert {path.parent.name for path in stored[1].keys() - stored[0].keys()} == {"part=14614"}
+    assert sorted(
+        row.n_takeoffs for row in origin_windows.origin_windows(spark, str(windows)).collect()
+    ) == [1] * 4 + [2] * 2
+    assert sorted(row.n_scored for row in prediction_error.prediction_errors(spark, str(errors)).collect()) == [1, 1, 2]
+
+
+def test_copies_within_the_limit_are_suppressed_and_then_forgotten(spark, model, tmp_path):
+    def delivery(number, message, day, hours_later, **changes):
+        sent = takeoff(message, day, **changes)
+        return {"delivery_id": number, "received_at": sent["sent_at"] + timedelta(hours=hours_later), **sent}
+
+    lots = [
+        [delivery(2, 1, 1, 0), delivery(1, 1, 1, 0, taxi_out=None), delivery(3, 2, 1, -1), delivery(4, 3, 3, 0)],
+        [delivery(5, 1, 1, 48), delivery(6, 2, 1, 48), delivery(7, 1, 1, 49), delivery(8, 1, 1, 49)],
+        [delivery(9, 3, 3, 48), delivery(10, 3, 9, 0)],
+    ]
+    inbox, output = tmp_path / "in", tmp_path / "output"
+    inbox.mkdir()
+    for number, lot in enumerate(lots):
+        pq.write_table(arrow_table("takeoff_deliveries", lot), inbox / f"{number}.parquet")
+        recent_scoring.score_deliveries(spark, str(inbox), model, str(output))
+        if number == 0:
+            forget_commit(output)
+    scored = recent_scoring.delivery_predictions(spark, str(output)).collect()
+    assert sorted(row.delivery_id for row in scored if row.in_limit) == [1, 4, 6, 10]
+    assert sorted(row.delivery_id for row in scored if not row.in_limit) == [3, 7, 8]
+    assert all(row.prediction is not None for row in scored)
+    assert recent_scoring.remembered_messages(spark, str(output)).collect() == [(3, datetime(2010, 1, 9, 12))]
