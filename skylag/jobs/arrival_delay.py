@@ -1,18 +1,19 @@
 """The arrival-delay job: from raw flights to selected features, a linear model and its test error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.flights.preparation import prepare
 from skylag.flights.recipes import CLASSIC, LEAK_FREE, TIMESTAMPS, prepare_leak_free
 from skylag.jobs.history import open_history
+from skylag.models.export import as_pipeline_model
 from skylag.models.recipe import Recipe, Training, TrainingDataError
 from skylag.operators.sampling import is_held_out, random_split
 from skylag.sources.csv_folder import read_flights
 from skylag.sources.filesystem import child
 from skylag.sources.location import folder_uri
 from skylag.sources.scratch import cached
-from skylag.sources.versions import VersionedTable
+from skylag.sources.versions import VersionedFolder, VersionedTable
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -50,6 +51,14 @@ def train_from_table(
     return recipe.fit(prepared, F.col("is_test")).checked()
 
 
+def export_model(flights: DataFrame, is_test: Column, output: str) -> str:
+    """Fit the classic recipe and publish it as an MLlib model for prepared flights; returns the path to load."""
+    prepared, versions = prepare(flights), VersionedFolder(flights.sparkSession, output)
+    model = CLASSIC.fit(prepared, is_test).checked(needs_test_rows=False).model
+    versions.publish({}, as_pipeline_model(model, prepared.schema).save)
+    return versions.current().path
+
+
 def require_readable_clocks(training: Training) -> Training:
     """Refuse a model for which some timestamps had to be filled, at no further pass over the rows."""
     means = training.model.encoder.imputer.means

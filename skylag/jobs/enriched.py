@@ -1,53 +1,59 @@
 """The best delay model that the data allows: flights plus weather, aircraft, airports and schedule.
 
-Departure delay and taxi time explain most of an arrival delay. A *baseline* model takes out
-that part, and what it leaves unexplained is averaged over earlier days and over other folds by
-carrier, airport, route and service. Those averages and the other features go into a ridge
-regression whose penalty is tuned by cross-validation. Test labels are hidden from every step.
+Departure delay and taxi time explain most of an arrival delay. A *baseline* model takes out that part,
+and what it leaves unexplained is averaged by carrier, airport, route and service. Those averages and
+the other features go into a ridge regression whose penalty is tuned by cross-validation.
+
+Every *split* of that validation leaves one fold out and has a baseline and averages of its own, and
+within a split no row sees its own fold's labels. The split that leaves out the test fold gives the model.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.concurrency import concurrently
 from skylag.flights import features, traffic
 from skylag.flights.preparation import takeoff_view
-from skylag.flights.recipes import LEAK_FREE, LIVE, prepare_leak_free
-from skylag.models.linear import least_squares
-from skylag.models.recipe import Recipe, RegressionModel
-from skylag.models.validation import N_FOLDS, TEST_FOLD, Folds, best_candidate
-from skylag.operators.encoding import target_encode
+from skylag.flights.recipes import LEAK_FREE, prepare_leak_free
+from skylag.models.linear import LinearModel, least_squares
+from skylag.models.recipe import TrainingDataError
+from skylag.models.validation import N_FOLDS, TEST_FOLD, TRAINING_FOLDS, Folds, best_candidate, mean_error
+from skylag.operators.counting import aggregate_values
+from skylag.operators.imputation import MeanImputer
+from skylag.operators.joins import lookup
+from skylag.operators.measured import Measured, measure_parts
+from skylag.operators.moments import Moments, moments_by
 from skylag.operators.sampling import fold_of, is_held_out
-from skylag.schema import CORE_FEATURES, DATE_PARTS, LABEL, WEATHER_READINGS
-from skylag.sources.filesystem import child
+from skylag.schema import CATEGORIES, CORE_FEATURES, DATE_PARTS, LABEL, WEATHER_READINGS
+from skylag.sources.filesystem import child, without_wildcards
+from skylag.sources.scratch import checkpointed
 from skylag.sources.tables import small_table
-from skylag.sources.versions import VersionedTable
+from skylag.sources.versions import VersionedFolder, VersionedTable
 
 PENALTIES = (0.0, 0.0001, 0.001, 0.01, 0.1)
 SMOOTHING_ROWS = 10
 
-_KEY = ("flight_id", "fold")
-_GROUPINGS = ("unique_carrier", "origin", "dest", "route", "service")
-_PLAIN_FEATURES = (
-    *CORE_FEATURES,
-    *WEATHER_READINGS,
-    *(f"{grouping}_enc" for grouping in _GROUPINGS),
-    *("route_mean", "origin_mean", "n_nearby", "dep_hour", "block_minutes"),
-    *("great_circle_miles", "eastward_degrees", "plane_age"),
-)
-# Each feature of the final model and the expression that gives it.
-_FEATURES = {
-    **{name: name for name in _PLAIN_FEATURES},
+_SPLITS = range(N_FOLDS)
+_FLIGHT_INPUTS = (*DATE_PARTS, "crs_dep_time", "crs_arr_time", "flight_num", *CATEGORIES)
+# The groupings whose averages are features, and the features that no label enters, with their expressions.
+_GROUPINGS = {
+    **{name: name for name in ("unique_carrier", "origin", "dest", "route")},
+    "service": "concat(unique_carrier, ' ', flight_num)",
+}
+_PLAIN_FEATURES = {
+    **{name: name for name in (*CORE_FEATURES, *WEATHER_READINGS, "n_nearby", "dep_hour", "block_minutes")},
+    **{name: name for name in ("great_circle_miles", "eastward_degrees", "plane_age")},
     "weekend": "int(is_weekend)",
     "known_carrier": "int(carrier_name IS NOT NULL)",
     "no_planned_time": "int(crs_elapsed_time IS NULL OR crs_elapsed_time <= 0)",
     "recoverable_delay": "least(greatest(dep_delay, 0), 45)",
 }
-_RECIPE = Recipe(label=LABEL, features=tuple(_FEATURES), filled=tuple(_FEATURES))
+_ENCODINGS = tuple(f"{grouping}_enc" for grouping in _GROUPINGS)
+_FEATURES = (*_PLAIN_FEATURES, *_ENCODINGS)
+_AVERAGES_DDL = "column_name string, value string, average double"
 _REPORT_DDL = (
     "model string, n_features int, penalty double, n_train bigint, n_test bigint, "
     "cv_rmse double, test_rmse double, test_r2 double, rmse_gain double"
@@ -63,37 +69,67 @@ class Context(NamedTuple):
     carriers: DataFrame
 
 
+@dataclass(frozen=True)
+class EnrichedModel:
+    """All that was learned from the history: means, a table of averages per grouping, and coefficients."""
+
+    imputer: MeanImputer
+    averages: dict[str, Measured]
+    linear: LinearModel
+
+    def predict(self, flights: DataFrame, context: Context) -> DataFrame:
+        """``flight_id``, the label if it is given, and a ``prediction`` for every flown flight."""
+        carried = [column for column in ("flight_id", LABEL) if column in flights.columns]
+        rows = _with_averages(self.imputer.transform(feature_table(flights, context, carried)), self.averages)
+        return rows.fillna(0.0, list(_FEATURES)).select(*carried, self.linear.prediction().alias("prediction"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        def write(path: str) -> None:
+            for grouping, table in self.averages.items():
+                table.rows.hint("rebalance").write.parquet(child(path, grouping))
+
+        sizes = {grouping: (table.n_rows, table.n_bytes) for grouping, table in self.averages.items()}
+        details = {"imputer": self.imputer.to_json(), "sizes": sizes, "linear": self.linear.to_json()}
+        VersionedFolder(spark, folder).publish(details, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "EnrichedModel":
+        path, details = VersionedFolder(spark, folder).current()
+        averages = {
+            grouping: Measured(
+                spark.read.schema(_AVERAGES_DDL).parquet(without_wildcards(child(path, grouping))), *size
+            )
+            for grouping, size in details["sizes"].items()
+        }
+        return cls(MeanImputer.from_json(details["imputer"]), averages, LinearModel.from_json(details["linear"]))
+
+
+class Tuning(NamedTuple):
+    model: EnrichedModel
+    penalty: float
+    cv_rmse: float | None
+    train: Moments
+    test: Moments
+
+
 def train_enriched(flights: DataFrame, context: Context, output: str) -> DataFrame:
     """Build, tune and save the model in ``output``, and report it beside the basic leak-free job.
 
     Both are tested on the same flights; ``rmse_gain`` is the share of the basic RMSE that is saved.
     """
     spark = flights.sparkSession
-    is_test = is_held_out("flight_id", N_FOLDS)
-    basic, baseline = concurrently(
+    basic, tuned = concurrently(
         spark,
-        lambda: LEAK_FREE.fit(prepare_leak_free(flights), is_test).checked(),
-        lambda: LIVE.fit(takeoff_view(flights).dropna(subset=LABEL), is_test).model,
+        lambda: LEAK_FREE.fit(prepare_leak_free(flights), is_held_out("flight_id", N_FOLDS)).checked(),
+        lambda: tune_enriched(flights, context, fold_of("flight_id", N_FOLDS)),
     )
-
-    table = VersionedTable(spark, child(output, "features"))
-    folded = flights.withColumn("fold", fold_of("flight_id", N_FOLDS))
-    table.replace(feature_table(folded, context, baseline).dropna(subset=LABEL))
-    rows = table.read()
-    encoder = _RECIPE.fit_encoder(rows.where(~is_test))
-    folds = Folds.of(encoder.transform(rows), [*_FEATURES, LABEL], "flight_id")
-    errors = folds.ridge_errors(LABEL, _RECIPE.features, PENALTIES)
-    penalty = best_candidate(errors) or 0.0
-    tuned = least_squares(folds.train, LABEL, _RECIPE.features, penalty)
-
-    baseline.save(spark, child(output, "baseline"))
-    RegressionModel(encoder, tuned).save(spark, child(output, "model"))
+    tuned.model.save(spark, output)
 
     basic_rmse = basic.model.linear.rmse(basic.test)
     report = []
     for name, model, train, test, ridge, cv_rmse in (
         ("basic", basic.model.linear, basic.train, basic.test, 0.0, None),
-        ("enriched", tuned, folds.train, folds.test, penalty, errors[penalty]),
+        ("enriched", tuned.model.linear, tuned.train, tuned.test, tuned.penalty, tuned.cv_rmse),
     ):
         rmse = model.rmse(test)
         gain = 1 - rmse / basic_rmse if basic_rmse else None
@@ -101,48 +137,83 @@ def train_enriched(flights: DataFrame, context: Context, output: str) -> DataFra
     return small_table(spark, report, _REPORT_DDL)
 
 
-def predict_enriched(flights: DataFrame, history: DataFrame, context: Context, output: str) -> DataFrame:
-    """``flight_id`` and ``prediction`` of new flights, from the model saved in ``output``.
+def save_enriched_model(history: DataFrame, context: Context, model_folder: str) -> None:
+    """Tune and fit the model on every labelled flight of the history, with none held out, and save it."""
+    fold = fold_of("flight_id", len(TRAINING_FOLDS)) + TRAINING_FOLDS[0]
+    tune_enriched(history, context, fold).model.save(history.sparkSession, model_folder)
+
+
+def score_with_enriched_model(flights: DataFrame, context: Context, model_folder: str, output: str) -> DataFrame:
+    """Predict new flights from the saved model alone, and return the predictions as stored in ``output``."""
+    predictions = VersionedTable(flights.sparkSession, output)
+    predictions.replace(EnrichedModel.load(flights.sparkSession, model_folder).predict(flights, context))
+    return predictions.read()
 
-    The new flights take the place of the test fold, so their own labels, if any, are never used.
-    """
-    spark = flights.sparkSession
-    known = history.withColumn("fold", F.lit(TEST_FOLD + 1))
-    together = known.unionByName(flights.withColumn("fold", F.lit(TEST_FOLD)), allowMissingColumns=True)
-    rows = feature_table(together, context, RegressionModel.load(spark, child(output, "baseline")))
-    scored = RegressionModel.load(spark, child(output, "model")).predict(rows.where(F.col("fold") == TEST_FOLD))
-    return scored.select("flight_id", "prediction")
 
+def tune_enriched(flights: DataFrame, context: Context, fold: Column) -> Tuning:
+    """Choose the penalty and fit the model; ``fold`` follows from ``flight_id``, and fold 0 is only tested on."""
+    labelled = feature_table(flights, context, ["flight_id", LABEL]).dropna(subset=LABEL)
+    rows = checkpointed(labelled.withColumn("fold", fold))
+    imputer = MeanImputer.fit(rows.where(F.col("fold") != TEST_FOLD), list(_PLAIN_FEATURES))
+    if not imputer.n_rows:
+        raise TrainingDataError("There are no rows to train on")
+    rows = imputer.transform(rows)
+    averages = _averages_by_split(rows)
 
-def feature_table(flights: DataFrame, context: Context, baseline: RegressionModel) -> DataFrame:
-    """``flight_id``, ``fold``, the label and every feature of each flown flight. Fold 0 lends no label.
+    split, own_fold = F.col("split"), F.col("fold")
+    in_splits = _with_averages(rows, averages).withColumn("split", F.explode(F.lit(list(_SPLITS))))
+    chosen = {name: F.coalesce(F.col(name)[split * N_FOLDS + own_fold], F.lit(0.0)) for name in _ENCODINGS}
+    in_splits = in_splits.where((own_fold != TEST_FOLD) | (split == TEST_FOLD)).withColumns(chosen)
+    sides = moments_by(in_splits, [*_FEATURES, LABEL], F.struct(split, (own_fold == split).alias("is_left_out")))
 
-    Each family of features is derived on its own from the few columns that it needs, so its
-    shuffles stay narrow, and the families are then joined on the unique record number.
+    def fit(left_out: int, penalty: float) -> LinearModel:
+        return least_squares(sides[left_out, False], LABEL, _FEATURES, penalty)
+
+    errors = {
+        ridge: mean_error([fit(out, ridge).rmse(sides[out, True]) for out in TRAINING_FOLDS]) for ridge in PENALTIES
+    }
+    penalty = best_candidate(errors) or 0.0
+    final = {name: table.select("column_name", "value", "average[0] AS average") for name, table in averages.items()}
+    model = EnrichedModel(imputer, final, fit(TEST_FOLD, penalty))
+    return Tuning(model, penalty, errors[penalty], sides[TEST_FOLD, False], sides[TEST_FOLD, True])
+
+
+def feature_table(flights: DataFrame, context: Context, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns, the groupings and the label-free features of each flown flight.
+
+    The features are added to one narrow table, which only the two as-of joins have to shuffle.
     """
-    unexplained = F.when(F.col("fold") != TEST_FOLD, F.col(LABEL) - baseline.linear.prediction())
-    flown = features.with_calendar(takeoff_view(flights)).withColumns(
-        {"unexplained": unexplained, "service": F.concat("unique_carrier", F.lit(" "), "flight_num")}
+    rows = takeoff_view(flights).select(*carried, *_FLIGHT_INPUTS, *CORE_FEATURES)
+    rows = features.with_weather(features.with_registration(rows, context.planes), context.weather_reports)
+    rows = traffic.with_congestion(features.with_calendar(rows), schedule=flights)
+    rows = features.with_code_lists(rows, context.airports, context.carriers)
+    rows = features.with_utc_schedule(rows, context.airports)
+    return rows.selectExpr(*carried, *(f"{sql} AS {name}" for name, sql in (_GROUPINGS | _PLAIN_FEATURES).items()))
+
+
+def _averages_by_split(rows: DataFrame) -> dict[str, Measured]:
+    """Per value of each grouping, the shrunken mean unexplained delay that each fold gets to see in each split."""
+    folds = Folds.of(rows, [*CORE_FEATURES, LABEL], "fold")
+    baselines = (least_squares(folds.without(TEST_FOLD, split), LABEL, CORE_FEATURES) for split in _SPLITS)
+    unexplained = (
+        f"{LABEL} - ({baseline.prediction_sql()}) AS miss_{split}" for split, baseline in enumerate(baselines)
     )
+    training = rows.where(F.col("fold") != TEST_FOLD).selectExpr("fold", *_GROUPINGS, *unexplained)
+    sums = (F.sum(f"miss_{split}").alias(f"miss_{split}") for split in _SPLITS)
+    by_fold = aggregate_values(training, list(_GROUPINGS), F.count("*").alias("n"), *sums, by=["fold"])
+
+    def average(split: int, fold: int) -> str:
+        elsewhere = f"FILTER (WHERE fold NOT IN ({split}, {fold}))"
+        return f"sum(miss_{split}) {elsewhere} / (sum(n) {elsewhere} + {SMOOTHING_ROWS})"
 
-    def derive(step: Callable[[DataFrame], DataFrame], *inputs: str) -> Callable[[], DataFrame]:
-        return lambda: step(flown.select(*_KEY, *inputs)).drop(*inputs)
-
-    departure = (*DATE_PARTS, "crs_dep_time", "origin")
-    families = concurrently(
-        flights.sparkSession,
-        lambda: features.with_utc_schedule(
-            features.with_code_lists(flown, context.airports, context.carriers), context.airports
-        ),
-        derive(_out_of_fold_means, "unexplained", *_GROUPINGS),
-        derive(lambda rows: traffic.with_congestion(rows, schedule=flights), *departure),
-        derive(lambda rows: traffic.with_trailing_delay(rows, flown, "unexplained"), *DATE_PARTS, "origin", "dest"),
-        derive(lambda rows: features.with_registration(rows, context.planes), *DATE_PARTS, "tail_num"),
-        derive(lambda rows: features.with_weather(rows, context.weather_reports), *departure),
+    every_case = ", ".join(average(split, fold) for split in _SPLITS for fold in range(N_FOLDS))
+    table = (
+        by_fold.dropna(subset="value").groupBy("column_name", "value").agg(F.expr(f"array({every_case}) AS average"))
     )
-    joined = reduce(lambda left, right: left.join(right.hint("merge"), list(_KEY)), families)
-    return joined.selectExpr(*_KEY, LABEL, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+    return measure_parts(table, "column_name", list(_GROUPINGS))
 
 
-def _out_of_fold_means(flights: DataFrame) -> DataFrame:
-    return target_encode(flights, "unexplained", _GROUPINGS, "fold", SMOOTHING_ROWS)
+def _with_averages(rows: DataFrame, averages: dict[str, Measured]) -> DataFrame:
+    for grouping, table in sorted(averages.items(), key=lambda item: item[1].n_bytes):
+        rows = lookup(rows, table.select(f"value AS {grouping}", f"average AS {grouping}_enc"), [grouping])
+    return rows

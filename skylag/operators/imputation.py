@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
 from skylag.functions.values import quoted
 
@@ -45,21 +45,29 @@ class MeanImputer:
         }
         return cls(means, keep_types)
 
+    @property
+    def n_rows(self) -> int:
+        """The number of rows that the means were learned from."""
+        return max((learned.n_values + learned.n_missing for learned in self.means.values()), default=0)
+
     def transform(self, df: DataFrame, count_as: str | None = None) -> DataFrame:
         """Fill the columns in place; ``count_as`` names a new column for the cells filled in a row."""
-        filled: dict[str, Column] = {}
-        gaps = ["0"]
+        if count_as:
+            fillable = (column for column, learned in self.means.items() if learned.fill is not None)
+            gaps = (f"int({_present_sql(column, df.schema[column].dataType)} IS NULL)" for column in fillable)
+            df = df.withColumn(count_as, F.expr(" + ".join(["0", *gaps])))
+        filled = {column: F.expr(sql) for column, sql in self.fills_sql(df.schema).items()}
+        return df.withColumns(filled) if filled else df
+
+    def fills_sql(self, schema: StructType) -> dict[str, str]:
+        """The SQL expression that fills each column of a table with this schema."""
+        fills = {}
         for column, learned in self.means.items():
-            kind = df.schema[column].dataType
-            present = _present_sql(column, kind)
+            kind = schema[column].dataType
             target = kind.simpleString() if self.keep_types else "double"
             fill = "null" if learned.fill is None else f"{learned.fill!r}D"
-            filled[column] = F.expr(f"coalesce(cast({present} AS {target}), cast({fill} AS {target}))")
-            if learned.fill is not None:
-                gaps.append(f"int({present} IS NULL)")
-        if count_as:
-            df = df.withColumn(count_as, F.expr(" + ".join(gaps)))
-        return df.withColumns(filled) if filled else df
+            fills[column] = f"coalesce(cast({_present_sql(column, kind)} AS {target}), cast({fill} AS {target}))"
+        return fills
 
     def to_json(self) -> dict:
         return asdict(self)

@@ -8,9 +8,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from skylag import settings
 from skylag.cli import main
-from skylag.jobs import arrival_delay, enriched, ingest, revisions, scoring
+from skylag.flights.preparation import prepare
+from skylag.jobs import arrival_delay, enriched, ingest, promotion, revisions, scoring
 from skylag.jobs.history import open_history
 from skylag.models.recipe import RegressionModel, TrainingDataError
 from skylag.models.selection import correlation_p_value
@@ -18,18 +22,20 @@ from skylag.plans import preparation_sql, regression, runs, runs_sql, selection
 from skylag.plans.sql_fragments import FLIGHT_DATE
 from skylag.schema import CATEGORIES, CLOCKS, FLIGHT_COLUMNS, NUMERIC_FEATURES, UNKNOWN_AT_TAKEOFF
 from skylag.sources.tables import read_table, table_path
-from skylag.sources.versions import VersionedTable
+from skylag.sources.versions import VersionedFolder, VersionedTable
 from skylag.streaming.file_ingest import ingest_new_files
 from tests.support import (
     HEADER,
     assert_matches_sql,
     assert_same_rows,
     brute_force_fit,
+    complete_rows,
     csv_line,
     flight,
     records,
     rmse,
     run_sql,
+    session_settings,
     write_files,
     write_tables,
 )
@@ -183,8 +189,8 @@ def test_enriched_model_beats_the_basic_one_and_scores_new_flights(spark, sample
 
     flights = read_table(spark, sample_dir, "flights")
     context = enriched.Context(*(read_table(spark, sample_dir, name) for name in enriched.Context._fields))
-    new, history = flights.where("flight_id % 5 = 0"), flights.where("flight_id % 5 != 0")
-    scored = enriched.predict_enriched(new.drop("arr_delay"), history, context, str(tmp_path)).join(new, "flight_id")
+    saved = enriched.EnrichedModel.load(spark, str(tmp_path))
+    scored = saved.predict(flights.drop("arr_delay"), context).join(flights.where("flight_id % 5 = 0"), "flight_id")
     assert scored.selectExpr("sqrt(avg(pow(prediction - arr_delay, 2)))").first()[0] == pytest.approx(better.test_rmse)
 
 
@@ -195,7 +201,7 @@ def test_test_labels_do_not_reach_the_enriched_model(spark, messy_dir, tmp_path)
     weights = []
     for name, rows in (("plain", flights), ("shifted", shifted)):
         enriched.train_enriched(rows, context, str(tmp_path / name))
-        weights.append(RegressionModel.load(spark, str(tmp_path / name / "model")).linear.weights)
+        weights.append(enriched.EnrichedModel.load(spark, str(tmp_path / name)).linear.weights)
     assert weights[0] == pytest.approx(weights[1], abs=1e-7)
 
 
@@ -228,3 +234,66 @@ def test_command_line(spark, tmp_path, capsys, monkeypatch):
     with pytest.raises(SystemExit, match="1"):
         main(["fit", "--folder", str(tmp_path / "absent"), "--model", str(tmp_path / "model")])
     assert "no folder or file" in capsys.readouterr().err
+
+
+def test_a_lot_of_filings_rewrites_only_its_ranges_of_ids(spark, tmp_path):
+    withdrawal = {"revision_id": 1, "flight_id": 7, "filed_at": datetime(2009, 1, 1), "change_type": "delete"}
+    data_dir = write_tables(tmp_path / "tables", flights=varied_flights(), flight_revisions=[withdrawal])
+    filings, output = read_table(spark, data_dir, "flight_revisions"), str(tmp_path / "merged")
+    with session_settings(spark, {settings.ROWS_PER_TASK: "1"}):
+        revisions.merge_revisions(filings.limit(0), output, read_table(spark, data_dir, "flights"))
+    before = set(revisions.current_flights(spark, output).inputFiles())
+    revisions.merge_revisions(filings, output)
+    after = revisions.current_flights(spark, output)
+    assert after.count() == 199 and len(before) == 4 and len(before & set(after.inputFiles())) == 3
+
+
+def test_labels_of_a_fold_do_not_reach_the_model_that_is_validated_on_it(spark, tmp_path):
+    """A service's flights share a random label and a fold, so no honest model can predict that label."""
+    noise = np.random.default_rng(3).normal(0, 30, 100)
+    flights = [flight(number, flight_num=number % 100, arr_delay=int(noise[number % 100])) for number in range(2000)]
+    data_dir = write_tables(tmp_path, flights=flights)
+    context = enriched.Context(*(read_table(spark, data_dir, name) for name in enriched.Context._fields))
+    tuned = enriched.tune_enriched(read_table(spark, data_dir, "flights"), context, F.col("flight_id") % 5)
+    assert tuned.cv_rmse > 0.9 * noise.std()
+
+
+def test_saved_enriched_model_beats_least_squares_on_later_flights(spark, sample_dir, empty_dir):
+    rows = complete_rows(sample_dir)
+    is_new = (rows.flight_year == 2008) & rows.flight_month.between(10, 12)
+    scored = runs.score_flights_with_enriched_model(spark, sample_dir).toArrow().to_pandas().set_index("flight_id")
+    flown = "SELECT 1 FROM flights WHERE cancelled <> 1 AND flight_year = 2008 AND flight_month BETWEEN 10 AND 12"
+    assert len(scored) == len(run_sql(sample_dir, flown)) and np.isfinite(scored.prediction).all()
+    new = rows[is_new]
+    assert rmse(scored.prediction[new.flight_id], new.arr_delay) < rmse(
+        brute_force_fit(rows[~is_new])(new), new.arr_delay
+    )
+    with pytest.raises(TrainingDataError):
+        runs.score_flights_with_enriched_model(spark, empty_dir)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_exported_model_has_standard_stages_and_predicts_like_the_recipe(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    exported = runs.export_fitted_model(spark, data_dir, str(tmp_path))
+    model = arrival_delay.train_from_table(spark, table_path(data_dir, "flights")).model
+    expected = model.predict(prepare(read_table(spark, data_dir, "flights"))).where("flight_id % 5 = 0")
+    assert_same_rows(exported.collect(), expected.select("flight_id", "prediction").collect())
+    stages = PipelineModel.load(VersionedFolder(spark, str(tmp_path)).current().path).stages
+    assert all(type(stage).__module__ == "pyspark.ml.feature" for stage in stages)
+
+
+@pytest.mark.parametrize(("filed_shift", "tested_shift", "winner"), [(20, 20, "candidate"), (20, 0, "current")])
+def test_a_retrained_model_is_deployed_only_if_it_is_better(spark, tmp_path, filed_shift, tested_shift, winner):
+    data_dir = write_tables(tmp_path / "tables", flights=[flight(n, dep_delay=n, arr_delay=n) for n in range(50)])
+    history, deployed = read_table(spark, data_dir, "flights"), str(tmp_path / "model")
+    scoring.save_live_model(history, deployed)
+    lines = [csv_line(flight_year=None, dep_delay=n, arr_delay=n + filed_shift) for n in range(50)]
+    lines += [csv_line(flight_year=2009, dep_delay=n, arr_delay=n + tested_shift) for n in range(10)]
+    folder = write_files(tmp_path / "in", {"a.csv": [HEADER, *lines]})
+    report = promotion.retrain_and_promote(history, folder, promotion.in_period((2009, 1), (2009, 3)), deployed)
+    expected = [("current", 50, 10, float(tested_shift)), ("candidate", 100, 10, 10.0)]
+    assert_same_rows(report.collect(), [(*row, row[-1], row[0] == winner) for row in expected], tolerance=1e-6)
+    assert RegressionModel.load(spark, deployed).linear.intercept == pytest.approx(
+        10 * (winner == "candidate"), abs=1e-6
+    )
