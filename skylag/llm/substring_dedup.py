@@ -14,33 +14,44 @@ deep and has a leaf in an earlier document. The tree is never built whole:
 Hashes only decide where a suffix goes. Whether two suffixes match is decided on their words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from skylag.llm.batches import byte_slices, map_batches, ranges, runs, scramble, weighted_slices, whole_groups
+from skylag.llm.batches import (
+    byte_slices,
+    map_batches,
+    map_texts,
+    ranges,
+    runs,
+    scramble,
+    weighted_slices,
+    whole_groups,
+)
 from skylag.llm.documents import one_row_per_id, text_bytes
 from skylag.operators.joins import lookup
 from skylag.sources.scratch import checkpointed
 
 _PASSAGES = "doc_id bigint, start int, n_suffixes int, prefix bigint"
+_LEAVES = ["doc_id", "start", "n_suffixes", "words"]
 _MAX_SUFFIXES_PER_PASSAGE = 256
 _WORDS_PER_FOREST = 1 << 19
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, group_suffixes: int = 8192) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, group_words: int = 32_768) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, the remaining ``text`` and the removed ``spans`` of every document.
 
     A word is removed if it lies in a run of ``window`` words that a document with a smaller id has too.
     Runs are judged on the input, so repeats within the first document to have them stay. The remaining
     words are joined by one space, and a span is a maximal range ``start`` to ``end`` of word positions.
-    ``group_suffixes`` bounds the subtree that a task builds at once; it does not change the result.
+    ``group_words`` bounds the subtree that a task builds at once; it does not change the result.
 
     A null text has no words, and texts shorter than a window lose nothing. Rows without an id are ignored,
     rows that share one count once (see :func:`one_row_per_id`), further columns are not read, and an empty
@@ -48,29 +59,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_suffixes:
     """
     unique = one_row_per_id(docs.select("doc_id", "text"))
     texts = unique.select(F.col("doc_id").cast("long"), text_bytes().alias("content"))
-    by_document = _repeated_suffixes(texts, window, group_suffixes).groupBy("doc_id")
+    by_document = _repeated_suffixes(texts, window, group_words).groupBy("doc_id")
     repeats = by_document.agg(F.sort_array(F.collect_list(F.struct("start", "n_suffixes"))).alias("repeats"))
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text binary, spans array<struct<start: int, end: int>>"
-    remaining = map_batches(lookup(texts, repeats, ["doc_id"]), partial(_without_repeats, window), schema)
+    remaining = map_batches(_joined(texts, repeats, "left"), partial(_without_repeats, window), schema)
     return remaining.withColumn("text", F.col("text").cast("string"))
 
 
-def _repeated_suffixes(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
+def _repeated_suffixes(texts: DataFrame, window: int, group_words: int) -> DataFrame:
     """Runs of suffixes (``doc_id``, ``start``, ``n_suffixes``) whose first window an earlier document has."""
-    anchor_words = max(1, window * 2 // 5)
+    anchor_words = max(1, window // 4)
     filed = checkpointed(map_batches(texts, partial(_anchored_passages, window, anchor_words), _PASSAGES))
-    wanted = _in_shared_groups(filed, group_suffixes).groupBy("doc_id")
+    wanted = _in_shared_groups(filed, window, group_words).groupBy("doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("start", "n_suffixes", "prefix")).alias("passages"))
-    passages = map_batches(lookup(texts, wanted, ["doc_id"], "inner"), partial(_with_words, window), f"{_PASSAGES}, words binary")
+    schema = f"{_PASSAGES}, words binary"
+    passages = map_batches(_joined(texts, wanted, "inner"), partial(_with_words, window), schema)
 
     leaves = _subtree_leaves(passages, window)
     repeats = [leaves.where("words IS NULL")]
-    for depth in range(2 * anchor_words, window, anchor_words):
+    for depth in range(3 * anchor_words, window, 2 * anchor_words):
         undecided = leaves.where("words IS NOT NULL")
         if undecided.isEmpty():
             break
         longer = F.xxhash64(F.substring_index(F.col("words").cast("string"), " ", depth))
-        leaves = _subtree_leaves(_in_shared_groups(undecided.withColumn("prefix", longer), group_suffixes), window)
+        refiled = _in_shared_groups(undecided.withColumn("prefix", longer), window, group_words)
+        leaves = _subtree_leaves(refiled, window)
         repeats.append(leaves.where("words IS NULL"))
     undecided = leaves.where("words IS NOT NULL")
     if not undecided.isEmpty():
@@ -80,14 +93,28 @@ def _repeated_suffixes(texts: DataFrame, window: int, group_suffixes: int) -> Da
     return reduce(DataFrame.union, (found.select("doc_id", "start", "n_suffixes") for found in repeats))
 
 
-def _in_shared_groups(passages: DataFrame, group_suffixes: int) -> DataFrame:
+def _joined(texts: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
+    """Bring a table that grows with the corpus to the texts, which cross the network ``compressed``."""
+    compressed = map_texts(texts.sparkSession, F.col("content"), _compressed, "binary")
+    return texts.select("doc_id", compressed.alias("compressed")).join(per_document.hint("merge"), "doc_id", how)
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+
+
+def _split_texts(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
+    return map(bytes.split, map(zstandard.ZstdDecompressor().decompress, batch["compressed"].to_pylist()))
+
+
+def _in_shared_groups(passages: DataFrame, window: int, group_words: int) -> DataFrame:
     """The passages whose prefix several documents have, with oversized groups cut into slices.
 
     The lowest bit of the new ``prefix`` tells whether the group is a mere slice of a subtree.
     """
     groups = passages.groupBy("prefix").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
-        F.ceil(F.sum("n_suffixes") / group_suffixes).alias("n_slices"),
+        F.ceil(F.sum(F.col("n_suffixes") + window - 1) / group_words).alias("n_slices"),
     )
     shared = lookup(passages, groups.where("is_shared").drop("is_shared"), ["prefix"], "inner")
     group = F.xxhash64("prefix", F.pmod(F.xxhash64("doc_id", "start"), F.col("n_slices")))
@@ -104,7 +131,8 @@ def _subtree_leaves(passages: DataFrame, window: int) -> DataFrame:
 def _anchored_passages(window: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in byte_slices(batch["content"]):
-            hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in batch["content"][part].to_pylist()]
+            texts = batch["content"][part].to_pylist()
+            hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
             n_words = np.array([len(words) for words in hashed])
             owner, start = ranges(np.zeros_like(n_words), np.maximum(n_words - window + 1, 0))
             if not len(owner):
@@ -125,7 +153,7 @@ def _anchored_passages(window: int, anchor_words: int, batches: Iterator[pa.Reco
             )
 
 
-def _over_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
+def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """A value for every ``width`` neighbours, by combining two overlapping shorter windows at a time."""
     covered = 1
     while covered < width:
@@ -136,14 +164,16 @@ def _over_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
 
 def _with_words(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for part in byte_slices(whole["content"]):
+        for part in byte_slices(whole["compressed"]):
             batch = whole[part]
             start, n_suffixes, prefix = batch["passages"].flatten().flatten()
             owner = np.arange(batch.num_rows).repeat(pc.list_value_length(batch["passages"]).to_numpy())
-            words = [text.split() for text in batch["content"].to_pylist()]
+            words = list(_split_texts(batch))
             places = zip(owner.tolist(), start.to_pylist(), n_suffixes.to_pylist())
             joined = [b" ".join(words[row][first : first + count + window - 1]) for row, first, count in places]
-            columns = {"doc_id": batch["doc_id"].take(owner), "start": start, "n_suffixes": n_suffixes, "prefix": prefix}
+            columns = {
+                "doc_id": batch["doc_id"].take(owner), "start": start, "n_suffixes": n_suffixes, "prefix": prefix
+            }
             yield pa.record_batch({**columns, "words": pa.array(joined, pa.binary())})
 
 
@@ -169,14 +199,15 @@ def _judge_forest(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBa
 
     first, count = runs(owner * 2 + is_repeat)
     first, count = first[is_repeat[first]], count[is_repeat[first]].astype(np.int32)
-    yield pa.record_batch({"doc_id": doc_id[first], "start": start[first], "n_suffixes": count, "words": pa.nulls(len(first), pa.binary())})
+    yield pa.record_batch([doc_id[first], start[first], count, pa.nulls(len(first), pa.binary())], _LEAVES)
 
     undecided = np.flatnonzero(~is_repeat & (passages["prefix"].to_numpy()[owner] % 2 == 1))
     for part in weighted_slices(np.full(len(undecided), window), _WORDS_PER_FOREST):
         chosen = undecided[part]
-        windows = pa.FixedSizeListArray.from_arrays(words.take((leaf[chosen, None] + np.arange(window)).ravel()), window)
-        joined = pc.binary_join(windows.cast(pa.list_(pa.binary())), pa.scalar(b" "))
-        yield pa.record_batch({"doc_id": doc_id[chosen], "start": start[chosen], "n_suffixes": np.ones(len(chosen), np.int32), "words": joined})
+        places = (leaf[chosen, None] + np.arange(window)).ravel()
+        windows = pa.ListArray.from_arrays(np.arange(len(chosen) + 1, dtype=np.int32) * window, words.take(places))
+        joined = pc.binary_join(windows, pa.scalar(b" "))
+        yield pa.record_batch([doc_id[chosen], start[chosen], np.ones(len(chosen), np.int32), joined], _LEAVES)
 
 
 def _rank_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -187,18 +218,18 @@ def _rank_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _without_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for whole in batches:
-        for part in byte_slices(whole["content"]):
+        for part in byte_slices(whole["compressed"]):
             batch, n_words, n_removed, texts, all_spans = whole[part], [], [], [], []
-            for text, repeats in zip(batch["content"].to_pylist(), batch["repeats"].to_pylist()):
-                words, spans = text.split(), _maximal_spans(repeats or [], window)
+            for words, repeats in zip(_split_texts(batch), batch["repeats"].to_pylist()):
+                spans = _maximal_spans(repeats or [], window)
                 n_words.append(len(words))
                 for start, end in reversed(spans):
                     del words[start:end]
                 n_removed.append(n_words[-1] - len(words))
                 texts.append(b" ".join(words))
                 all_spans.append(spans)
-            columns = {"doc_id": batch["doc_id"], "n_words": n_words, "n_removed": n_removed}
-            yield pa.record_batch({**columns, "text": pa.array(texts, pa.binary()), "spans": pa.array(all_spans, span_type)})
+            counts = {"doc_id": batch["doc_id"], "n_words": n_words, "n_removed": n_removed}
+            yield pa.record_batch({**counts, "text": pa.array(texts), "spans": pa.array(all_spans, span_type)})
 
 
 def _maximal_spans(repeats: list[dict], window: int) -> list[tuple[int, int]]:
