@@ -3,11 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.flights.files import header_report, malformed_lines
-from skylag.jobs import arrival_delay, ingest, revisions, scoring
+from skylag.jobs import arrival_delay, ingest, promotion, revisions, scoring
 from skylag.jobs.history import open_history
 from skylag.plans.catalog import named_queries
 from skylag.session import build_session
@@ -15,7 +16,7 @@ from skylag.sources.csv_folder import list_files, read_flights, read_lines
 from skylag.sources.location import HDFS, LOCAL, folder_uri
 from skylag.sources.tables import open_table
 from skylag.sources.versions import VersionedTable
-from skylag.streaming import file_ingest, origin_windows, prediction_error, refit
+from skylag.streaming import file_ingest, origin_windows, prediction_error, recent_scoring, refit
 from skylag.streaming import scoring as live_scoring
 from skylag.streaming.runner import Pace
 
@@ -26,6 +27,7 @@ _PATHS = {
     "table": "flight table: a catalog name, a Parquet path, or the output of ingest, merge or watch",
     "revisions": "table of filings: a Parquet path or a catalog name",
     "takeoffs": "folder of take-off messages",
+    "deliveries": "folder of logged deliveries of take-off messages",
     "landings": "folder of landing messages",
     "model": "folder of the saved model",
     "output": "folder for the job's results",
@@ -70,6 +72,12 @@ def _score(spark: SparkSession, given: Arguments) -> DataFrame:
     return scoring.score_folder(spark, given.model, _folder(given), given.output)
 
 
+def _promote(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Retrain with a folder's records and replace the saved live model if that does better on the test months."""
+    is_test = promotion.in_period(given.test_from, given.test_to)
+    return promotion.retrain_and_promote(open_history(spark, given.table), _folder(given), is_test, given.model)
+
+
 def _list(spark: SparkSession, given: Arguments) -> DataFrame:
     """List the files of a folder with their sizes."""
     return list_files(spark, _folder(given)).orderBy("file_path")
@@ -106,6 +114,13 @@ def _live_score(spark: SparkSession, given: Arguments) -> DataFrame:
     return live_scoring.takeoff_predictions(spark, given.output)
 
 
+def _live_score_recent(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Predict every delivered take-off, suppressing only the copies that come within a time limit."""
+    limit, pace = timedelta(hours=given.limit_hours), Pace(given.every)
+    recent_scoring.score_deliveries(spark, given.deliveries, given.model, given.output, limit, pace)
+    return recent_scoring.delivery_predictions(spark, given.output)
+
+
 def _live_windows(spark: SparkSession, given: Arguments) -> DataFrame:
     """Keep delay and taxi figures per airport over sliding windows."""
     origin_windows.track_origin_windows(spark, given.takeoffs, given.output, Pace(given.every))
@@ -139,6 +154,11 @@ def _folder(given: Arguments) -> str:
     return folder_uri(given.source, given.folder, given.server)
 
 
+def _month(text: str) -> tuple[int, int]:
+    year, month = map(int, text.split("-"))
+    return year, month
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skylag", description="Predict the arrival delay of flights.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -167,12 +187,17 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--strict-clocks", action="store_true", help="fail on unreadable dates and clocks")
     command("fit", _fit, "history", "model").add_argument("--live", action="store_true", help="fit for live messages")
     command("score", _score, "model", "folder", "output")
+    promote = command("promote", _promote, "table", "folder", "model")
+    for end in ("from", "to"):
+        promote.add_argument(f"--test-{end}", type=_month, required=True, help="a month such as 2009-10")
     command("list", _list, "folder")
     command("audit", _audit, "folder")
     command("ingest", _ingest, "folder", "output")
     command("merge", _merge, "revisions", "output", optional=["table"])
     command("watch", _watch, "folder", "output", is_stream=True)
     command("live-score", _live_score, "takeoffs", "model", "output", is_stream=True)
+    recent = command("live-score-recent", _live_score_recent, "deliveries", "model", "output", is_stream=True)
+    recent.add_argument("--limit-hours", type=float, default=48, help="how long after sending a copy is suppressed")
     command("live-windows", _live_windows, "takeoffs", "output", is_stream=True)
     command("live-errors", _live_errors, "takeoffs", "landings", "model", "output", is_stream=True)
     command("live-refit", _live_refit, "takeoffs", "landings", "output", is_stream=True)

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.sources.filesystem import child
@@ -19,14 +20,14 @@ def is_local(spark: SparkSession) -> bool:
 def scratch_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
-    A local session that names none uses a folder in its warehouse.
+    A local session that names none gets one among its own files, which Spark clears when the session ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = child(spark.conf.get("spark.sql.warehouse.dir"), "_scratch")
+        root = child(f"file://{SparkFiles.getRootDirectory()}", "scratch")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
