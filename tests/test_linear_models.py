@@ -27,7 +27,7 @@ from skylag.operators.sampling import uniform_draw
 from skylag.plans import regression, selection, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CATEGORIES, CORE_FEATURES, NUMERIC_FEATURES
-from tests.support import assert_same_rows, brute_force_fit, complete_rows, records, rmse, run_sql
+from tests.support import assert_same_rows, brute_force_fit, complete_rows, flight, records, rmse, run_sql, write_tables
 
 
 @pytest.fixture(params=["sample", "messy"])
