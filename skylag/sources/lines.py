@@ -1,11 +1,14 @@
 """The lines of chosen text files, read in blocks by Spark's text source."""
 
+import codecs
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,9 +95,11 @@ class TextFiles:
             return nothing
         session = self.spark.newSession()
         for name, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
-            session.conf.set(name, value)
+            # Settings of the cluster cannot be changed per session, and do not bear on reading files.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
         session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-        session.conf.set("spark.sql.files.openCostInBytes", min(block_bytes, _WHOLE_FILE))
+        session.conf.set("spark.sql.files.openCostInBytes", block_bytes)
         session.conf.unset("spark.sql.files.maxPartitionNum")
         parallelism = self.spark.sparkContext.defaultParallelism
         session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism)
@@ -109,12 +114,13 @@ def _positioned(lines: DataFrame) -> DataFrame:
 
 
 def _head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blank_bytes = len("﻿".encode())
+    blank_bytes = len(codecs.BOM_UTF8)
     for batch in batches:
         lines = batch["line_text"]
         first = pc.index(pc.not_equal(pc.ascii_trim(lines, " "), ""), True).as_py()
         blanks = lines if first < 0 else lines[:first]
         blank_bytes += pc.sum(pc.binary_length(blanks), min_count=0).as_py() + len(b"\r\n") * len(blanks)
         if first >= 0:
-            yield pa.record_batch([batch["file_path"][:1], lines[first : first + 1], [blank_bytes]], ["f", "h", "b"])
+            header = lines[first : first + 1]
+            yield pa.record_batch({"file_path": batch["file_path"][:1], "header": header, "blank_bytes": [blank_bytes]})
             return
