@@ -1,13 +1,14 @@
 """Streams of take-off and landing messages, which arrive as Parquet files, late and repeated."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from skylag.schema import TABLE_SCHEMAS
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
+from skylag.sources.scratch import cached
 from skylag.streaming.runner import Pace, file_stream
 
 
@@ -21,15 +22,22 @@ def read_messages(spark: SparkSession, path: str, table: str, pace: Pace) -> Dat
     return file_stream(spark, pace).schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
-def each_once(messages: DataFrame, id_column: str) -> DataFrame:
-    """The first delivery of every id, however much later the copies come.
+def each_once(messages: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands ``take`` the messages that are new in each batch, however much later their copies come.
 
-    Streaming deduplication shuffles every row, so copies are first thinned out where they are
-    read; otherwise a message that is repeated without end would flood one task.
+    Spark's streaming deduplication shuffles every copy, so a message that is repeated without end would flood
+    one task. An aggregation merges copies before the shuffle, and a message is new as long as the first and
+    the last batch that had it are the same.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    return messages.dropna(subset=id_column).mapInArrow(thin, messages.schema).dropDuplicates([id_column])
+    timed = messages.withColumn("_batch", F.current_timestamp())
+    seen = timed.groupBy(*messages.columns).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+
+    def take_all(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Also a batch that turns out to be a repeat must be computed, since that is what advances the state.
+            batch.count()
+            take(batch, batch_id)
+
+    return (
+        seen.where("_first = _last").select(*messages.columns).writeStream.outputMode("update").foreachBatch(take_all)
+    )

@@ -1,10 +1,11 @@
 """Live departure-delay and taxi figures per airport, over sliding windows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.sources.partitions import PartitionedTable
-from skylag.sources.scratch import cached
 from skylag.streaming.messages import each_once, read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 
@@ -13,9 +14,10 @@ SLIDE = "30 minutes"
 # Judged by the message's own two timestamps, so the outcome does not depend on when it is read.
 STALE_AFTER = "6 HOURS"
 
-_WINDOWS_DDL = (
-    "origin string, window_start timestamp_ntz, n_takeoffs bigint, "
-    "mean_dep_delay double, max_dep_delay int, mean_taxi_out double"
+# What is stored of a window: totals, to which later batches can add.
+_TOTALS_DDL = (
+    "origin string, window_start timestamp_ntz, n_takeoffs bigint, n_dep_delay bigint, sum_dep_delay bigint, "
+    "n_taxi_out bigint, sum_taxi_out bigint, max_dep_delay int"
 )
 
 
@@ -26,27 +28,38 @@ def track_origin_windows(spark: SparkSession, takeoffs: str, output: str, pace:
         .where(f"origin IS NOT NULL AND sent_at <= off_at + INTERVAL {STALE_AFTER}")
         .select("takeoff_id", "origin", "off_at", "dep_delay", "taxi_out")
     )
-    windows = (
-        each_once(messages, "takeoff_id")
-        .groupBy("origin", F.window("off_at", WINDOW, SLIDE))
-        .agg(
-            F.count("*").alias("n_takeoffs"),
-            F.avg("dep_delay").alias("mean_dep_delay"),
-            F.max("dep_delay").alias("max_dep_delay"),
-            F.avg("taxi_out").alias("mean_taxi_out"),
-        )
-        .selectExpr("origin", "window.start AS window_start", "* EXCEPT (origin, window)")
-    )
-    table, day = PartitionedTable(spark, table_folder(output)), F.unix_date(F.col("window_start").cast("date"))
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            stored = table.read({number for (number,) in changed.select(day).distinct().collect()}, _WINDOWS_DDL)
-            table.replace_parts(stored.join(changed, ["origin", "window_start"], "left_anti").unionByName(changed), day)
-
-    run(spark, windows.writeStream.outputMode("update").foreachBatch(store), output, pace)
+    add = partial(_add_takeoffs, PartitionedTable(spark, table_folder(output)))
+    run(spark, each_once(messages, add), output, pace)
 
 
 def origin_windows(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of every non-empty window."""
-    return PartitionedTable(spark, table_folder(output)).read(schema=_WINDOWS_DDL)
+    totals = PartitionedTable(spark, table_folder(output)).read(schema=_TOTALS_DDL)
+    return totals.selectExpr(
+        "origin",
+        "window_start",
+        "n_takeoffs",
+        "try_divide(sum_dep_delay, n_dep_delay) AS mean_dep_delay",
+        "max_dep_delay",
+        "try_divide(sum_taxi_out, n_taxi_out) AS mean_taxi_out",
+    )
+
+
+def _add_takeoffs(table: PartitionedTable, takeoffs: DataFrame, batch_id: int) -> None:
+    if table.notes().get("batch_id") == batch_id:
+        return
+    shares = takeoffs.withColumn("window", F.window("off_at", WINDOW, SLIDE)).selectExpr(
+        "origin",
+        "window.start AS window_start",
+        "1L AS n_takeoffs",
+        "bigint(dep_delay IS NOT NULL) AS n_dep_delay",
+        "bigint(dep_delay) AS sum_dep_delay",
+        "bigint(taxi_out IS NOT NULL) AS n_taxi_out",
+        "bigint(taxi_out) AS sum_taxi_out",
+        "dep_delay AS max_dep_delay",
+    )
+    day = F.unix_date(F.col("window_start").cast("date"))
+    stored = table.read({number for (number,) in shares.select(day).distinct().collect()}, _TOTALS_DDL)
+    totals = ((F.max if name.startswith("max_") else F.sum)(name).alias(name) for name in shares.columns[2:])
+    merged = stored.unionByName(shares).groupBy("origin", "window_start").agg(*totals)
+    table.replace_parts(merged, day, notes={"batch_id": batch_id})

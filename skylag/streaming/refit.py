@@ -2,12 +2,14 @@
 
 Each batch adds the moments of its new examples to those published with the last coefficients,
 so the fit is the exact one over all examples so far and no example is read twice.
+
+Messages are paired in a table with one row per take-off: its features once they are known, and the
+count and sum of the labels that still wait for them. The table is stored in ranges of ids, of which a
+batch rewrites those that it touches.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from skylag.functions.values import finite, none_null
 from skylag.models.linear import least_squares
 from skylag.operators.moments import Moments, moments_of
 from skylag.schema import CORE_FEATURES, LABEL
+from skylag.sources.filesystem import child
+from skylag.sources.partitions import PartitionedTable
 from skylag.sources.scratch import cached
 from skylag.sources.tables import small_table
 from skylag.sources.versions import VersionedTable
@@ -22,18 +26,20 @@ from skylag.streaming.messages import each_once, read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 
 _COLUMNS = (*CORE_FEATURES, LABEL)
+_RANGE_BITS = 22
+_N_PARTS = 4096
 
 
 def refit_continuously(spark: SparkSession, takeoffs: str, landings: str, output: str, pace: Pace = CATCH_UP) -> None:
     """Pair every landing report with its take-off, whichever comes first, and publish the refitted model."""
     departures = read_messages(spark, takeoffs, "takeoffs", pace).where(none_null(*CORE_FEATURES))
-    departures = each_once(departures.select("takeoff_id", *CORE_FEATURES), "takeoff_id")
     is_usable = none_null("takeoff_id") & finite(F.col(LABEL)).isNotNull()
     reports = read_messages(spark, landings, "landings", pace).where(is_usable)
-    reports = each_once(reports.select("landing_id", "takeoff_id", LABEL), "landing_id")
-    examples = departures.join(_combined(reports), "takeoff_id")
-    publish = partial(_publish, VersionedTable(spark, table_folder(output)))
-    run(spark, examples.writeStream.foreachBatch(publish), output, pace)
+    messages = departures.select("takeoff_id", *CORE_FEATURES).unionByName(
+        reports.select("takeoff_id", "landing_id", LABEL), allowMissingColumns=True
+    )
+    pairs, published = PartitionedTable(spark, child(output, "pairs")), VersionedTable(spark, table_folder(output))
+    run(spark, each_once(messages, partial(_learn, pairs, published)), output, pace)
 
 
 def current_coefficients(spark: SparkSession, output: str) -> DataFrame:
@@ -41,32 +47,29 @@ def current_coefficients(spark: SparkSession, output: str) -> DataFrame:
     return VersionedTable(spark, table_folder(output)).read(if_missing=_coefficients(spark, Moments.empty(_COLUMNS)))
 
 
-def _combined(reports: DataFrame) -> DataFrame:
-    """Merge neighbouring reports of one take-off into their count and mean label.
-
-    That gives the same coefficients, and keeps a take-off with endless reports from flooding
-    one partition of the join.
-    """
-    label = LABEL
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by("takeoff_id").aggregate([(label, "mean"), (label, "count")])
-            yield from groups.select(["takeoff_id", f"{label}_mean", f"{label}_count"]).to_batches()
-
-    merged = reports.mapInArrow(combine, f"takeoff_id bigint, {label}_mean double, {label}_count bigint")
-    return merged.toDF("takeoff_id", label, "n_reports")
-
-
-def _publish(table: VersionedTable, examples: DataFrame, batch_id: int) -> None:
-    # The batch is consumed even when it is a repeat, since that is what advances the join's state.
-    with cached(examples):
-        new = moments_of(examples, _COLUMNS, weight="n_reports")
-    notes = table.notes()
-    if notes.get("batch_id") != batch_id:
-        moments = Moments.from_json(notes["moments"]) + new if notes else new
-        coefficients = _coefficients(examples.sparkSession, moments)
-        table.replace(coefficients, notes={"batch_id": batch_id, "moments": moments.to_json()})
+def _learn(pairs: PartitionedTable, published: VersionedTable, messages: DataFrame, batch_id: int) -> None:
+    """The moments are noted with the pairs that they came from, so a repeated batch only publishes them again."""
+    if pairs.notes().get("batch_id") != batch_id:
+        _pair_up(pairs, messages, batch_id)
+    published.replace(_coefficients(messages.sparkSession, Moments.from_json(pairs.notes()["moments"])))
+
+
+def _pair_up(pairs: PartitionedTable, messages: DataFrame, batch_id: int) -> None:
+    """Several reports of a take-off count as their mean label with their number as its weight, which fits the same."""
+    part = F.pmod(F.shiftright("takeoff_id", _RANGE_BITS), F.lit(_N_PARTS))
+    waiting = (f"bigint({LABEL} IS NOT NULL) AS n_waiting", f"coalesce({LABEL}, 0) AS sum_waiting")
+    arrived = messages.selectExpr("takeoff_id", *CORE_FEATURES, *waiting)
+    stored = pairs.read({number for (number,) in arrived.select(part).distinct().collect()}, arrived.schema)
+    totals = [F.sum(name).alias(name) for name in ("n_waiting", "sum_waiting")]
+    merged = stored.union(arrived).groupBy("takeoff_id").agg(*(F.max(x).alias(x) for x in CORE_FEATURES), *totals)
+    has_left = none_null(*CORE_FEATURES)
+    with cached(merged):
+        examples = merged.where(has_left).where("n_waiting > 0").withColumn(LABEL, F.expr("sum_waiting / n_waiting"))
+        moments = moments_of(examples, _COLUMNS, weight="n_waiting")
+        if notes := pairs.notes():
+            moments += Moments.from_json(notes["moments"])
+        emptied = {name: F.when(has_left, 0).otherwise(F.col(name)) for name in ("n_waiting", "sum_waiting")}
+        pairs.replace_parts(merged.withColumns(emptied), part, {"batch_id": batch_id, "moments": moments.to_json()})
 
 
 def _coefficients(spark: SparkSession, moments: Moments) -> DataFrame:

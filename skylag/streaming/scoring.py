@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.values import total
 from skylag.models.recipe import RegressionModel
-from skylag.sources.filesystem import without_wildcards
+from skylag.sources.partitions import append_batch, read_batches
 from skylag.streaming.messages import each_once, read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 
@@ -27,10 +27,10 @@ def score_takeoffs(spark: SparkSession, takeoffs: str, model_folder: str, output
     messages = read_messages(spark, takeoffs, "takeoffs", pace).withColumn("n_filled", n_missing)
     filled = model.encoder.imputer.transform(messages)
     scored = filled.select("takeoff_id", "off_at", "n_filled", model.linear.prediction().alias("prediction"))
-    writer = each_once(scored, "takeoff_id").writeStream.format("parquet").option("path", table_folder(output))
+    writer = each_once(scored, lambda batch, batch_id: append_batch(batch, table_folder(output), batch_id))
     run(spark, writer, output, pace)
 
 
 def takeoff_predictions(spark: SparkSession, output: str) -> DataFrame:
     """The predictions made so far, each with the number of features that had to be filled."""
-    return spark.read.schema(_PREDICTIONS_DDL).parquet(without_wildcards(table_folder(output)))
+    return read_batches(spark, table_folder(output), _PREDICTIONS_DDL)

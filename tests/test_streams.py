@@ -75,6 +75,7 @@ def test_prediction_error(spark, messy_dir, model, in_lots):
 def test_refit(spark, messy_dir, in_lots):
     output = in_lots(lambda takeoffs, landings, output: refit.refit_continuously(spark, takeoffs, landings, output))
     assert_matches_sql(refit.current_coefficients(spark, output), messy_dir, runs_sql.STREAM_REFIT_MODEL)
+    assert [path.name for path in Path(output, "checkpoint", "state").iterdir() if path.name.isdigit()] == ["0"]
 
 
 def test_each_file_is_ingested_once_even_if_it_looks_years_old(spark, tmp_path):
