@@ -29,7 +29,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset(("has", "no", "with", "without"))
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that hold text rather than group it, and so only hand their points on.
@@ -65,13 +65,13 @@ def main_text(html: str) -> str:
     density = {element: link_chars[element] / n_chars for element, n_chars in chars.items() if n_chars}
     scores = {element: points * (1 - density[element]) for element, points in _points(blocks).items()}
     best = max(scores, key=scores.get)
+    if not scores[best]:
+        return ""
     tops = _with_siblings(page, best, scores, chars, density)
 
     kept = set()
     for element in page.elements:
-        is_link_list = (
-            element.tag not in HEADINGS and element.tag != "p" and density.get(element, 0) > _MAX_LINK_DENSITY
-        )
+        is_link_list = element.tag not in ("p", *HEADINGS) and density.get(element, 0) > _MAX_LINK_DENSITY
         if element in tops or (element.parent in kept and not is_link_list):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.holder in kept)
@@ -82,10 +82,10 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 
 def _name_words(element: Element) -> list[list[str]]:
-    """The words of each class name and of the id, leaving out names such as ``has-sidebar``."""
+    """The words of each class name and of the id, leaving out names such as ``has-sidebar`` and ``tag-social``."""
     names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
     words = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return [name for name in words if _STATE_WORDS.isdisjoint(name)]
+    return [name for name in words if _DESCRIBING_WORDS.isdisjoint(name)]
 
 
 def _is_furniture(element: Element) -> bool:

@@ -30,6 +30,7 @@ REMARK = "<p>I saw it myself, from the hill, with my dog, and I must say, it was
         f"<div class='part'><p>{FIRST}</p></div><div>{LINKS}</div><div class='part'><p>{SECOND}</p></div>",
         f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}<tr><td>Imprint</table>",
         f"<body class='has-sidebar'><div class='cookie-notice'>{REMARK}</div><main>{STORY}<aside>{REMARK}</main>",
+        f"<div class='post tag-social'>{STORY}</div>",
         f"<form><main>{STORY}</main></form>",
         f"<title>x</title><script>'</p><p>b'</script><![odd]><!-- <p>c --><p hidden>d</p><p><b>{FIRST}<p>{SECOND}</b>",
     ],
@@ -38,6 +39,10 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+def test_a_page_of_furniture_and_links_has_no_text():
+    assert main_text(f"<div><a href='/'>Home</a></div><footer>{REMARK}</footer>") == ""
+
+
 def test_blocks_keep_their_order_and_inline_markup_leaves_no_trace():
     page = """<article><header><h1> Tea &amp;\n caf&eacute;s </h1></header><p>Un<i>believ</i>able, <a href="/">see</a>
         &lt;b&gt; &#x1F600;</p><ul><li>one<li>two</ul><blockquote>No.</blockquote>Last words</article>"""
