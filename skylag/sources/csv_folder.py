@@ -26,7 +26,7 @@ _LISTING_DDL = "file_path string, n_bytes bigint"
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files lying directly in a folder: ``file_path``, ``n_bytes`` and ``is_hidden``.
 
-    An executor lists the folder. Only one that takes Hadoop's own client to reach is listed by the driver.
+    A task lists a folder on a disk or mount; one on a server is listed in bulk through Hadoop's client.
     """
     files = _existing(spark, folder)
     location = files.qualified(folder)

@@ -7,7 +7,9 @@ import pyarrow.fs
 from pyspark.sql import SparkSession
 
 # How Hadoop describes a file or folder as text; a folder has no length.
-_STATUS = re.compile(r"Status\{path=.*?/([^/]*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.S)
+_STATUS = re.compile(
+    r"Status\{path=.*?/([^/]*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.DOTALL
+)
 
 
 class FileEntry(NamedTuple):

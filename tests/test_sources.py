@@ -17,6 +17,7 @@ from skylag.jobs import ingest
 from skylag.plans import quality_sql
 from skylag.schema import FLIGHT_COLUMNS, HEADER_NAMES, INTEGER_COLUMNS
 from skylag.sources.csv_folder import data_files, list_files, read_flights, read_headers, read_lines
+from skylag.sources.filesystem import FileSystem
 from skylag.sources.location import folder_uri
 from skylag.sources.partitions import PartitionedTable
 from skylag.sources.scratch import scratch_folder
@@ -256,3 +257,12 @@ def test_a_partitioned_table_keeps_its_other_parts_and_few_of_its_own_old_ones(s
         table.replace_parts(spark.range(2 * number, 2 * number + 1), F.col("id") % 2)
     assert sorted(row.id for row in table.read().collect()) == [1, 3, 14] and table.read([1]).count() == 2
     assert len(list(tmp_path.rglob("part=0"))) < 8
+
+
+def test_listing_through_hadoop_is_read_from_one_text(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"a; b, {c}.csv": [HEADER], "empty": [], "sub/d.csv": []})
+    monkeypatch.setattr("skylag.sources.filesystem.is_mounted", lambda location: False)
+    monkeypatch.setattr("py4j.java_collections.JavaArray.__getitem__", None)
+    files = FileSystem(spark, folder)
+    assert sorted(entry[:2] for entry in files.files(folder)) == [("a; b, {c}.csv", len(HEADER) + 1), ("empty", 0)]
+    assert files.subfolders(folder) == ["sub"]
