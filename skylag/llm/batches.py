@@ -12,10 +12,14 @@ from skylag.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
+# Spark's own limit lets a batch of long texts grow to tens of megabytes, in the JVM and again in Python.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -23,7 +27,7 @@ def map_texts(
     spark: SparkSession, texts: Column, function: Callable[[pa.Array], pa.Array], kind: str, n_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column of type ``kind`` that ``function`` computes from about ``n_bytes`` of whole texts at a time."""
-    ship_library(spark)
+    _prepare(spark)
 
     def in_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[part]) for part in byte_slices(batch, n_bytes)])
@@ -88,3 +92,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the size of Arrow batches unless the session has a setting of its own."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

@@ -15,10 +15,10 @@ from skylag.llm.documents import text_bytes
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 250_000
 _LONGEST_CACHED_WORD = 32
-_WORDS_PER_CALL = 10_000
-_SLICE_BYTES = 4 << 20
+_WORDS_PER_CALL = 2000
+_SLICE_BYTES = 2 << 20
 
 
 def default_tokenizer_path() -> str:
