@@ -15,6 +15,7 @@ SLICE_BYTES = 1 << 20
 # Spark's own limit lets a batch of long texts grow to tens of megabytes, in the JVM and again in Python.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
+_BYTE_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
@@ -83,10 +84,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight of the ``lengths`` bytes from each start on, as one little-endian integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[starts] & _BYTE_MASKS[np.minimum(lengths, 8)]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit integers, one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

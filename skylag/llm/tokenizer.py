@@ -1,22 +1,22 @@
 """Token ids of whole texts, by a Hugging Face ``tokenizers`` file."""
 
 import os
-from array import array
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from skylag.llm.batches import binary_array, flat_bytes, map_texts
 from skylag.llm.documents import text_bytes
+from skylag.llm.word_cache import WordCache
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 250_000
-_LONGEST_CACHED_WORD = 32
+_CACHED_WORDS = 750_000
 _WORDS_PER_CALL = 2000
 _SLICE_BYTES = 2 << 20
 
@@ -45,26 +45,31 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         cuts = np.sort(np.concatenate([bounds, _word_ends(data)])) if self._by_word else bounds
         words = binary_array(data, cuts).dictionary_encode()
-        ids, ends = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        ids, ends = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return binary_array(ids, ends[np.searchsorted(cuts, bounds)] if self._by_word else ends)
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        ids = list(map(self._known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = ids[place]
-        return pa.array(ids, pa.binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        known = self._known.get(words)
+        is_missing = known.is_null()
+        missing = words.filter(is_missing)
+        if not len(missing):
+            return known
+        starts = range(0, len(missing), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._encoded(missing[start : start + _WORDS_PER_CALL]) for start in starts])
+        self._known.add(missing, ids)
+        return pc.replace_with_mask(known, is_missing, ids)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return binary_array(ids.values.to_numpy().view(np.uint8), ids.offsets.to_numpy() * ID_BYTES)
 
 
 @lru_cache(maxsize=1)
