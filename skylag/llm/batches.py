@@ -21,7 +21,12 @@ _BYTE_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(releasing, schema)
 
 
 def map_texts(
@@ -31,7 +36,9 @@ def map_texts(
     _prepare(spark)
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in byte_slices(batch, n_bytes)])
+        result = pa.concat_arrays([function(batch[part]) for part in byte_slices(batch, n_bytes)])
+        _release_memory()
+        return result
 
     return F.arrow_udf(in_slices, kind)(texts)
 
@@ -101,6 +108,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and Arrow's allocator would hold on to the memory that it has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and bound the size of Arrow batches unless the session has a setting of its own."""
     ship_library(spark)

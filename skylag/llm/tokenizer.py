@@ -17,8 +17,7 @@ ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 2000
-_SLICE_BYTES = 2 << 20
+_WORDS_PER_CALL = 500
 
 
 def default_tokenizer_path() -> str:
@@ -31,9 +30,7 @@ def token_ids(spark: SparkSession, tokenizer_path: str, text: str = "text", spec
     Every executor must be able to open ``tokenizer_path``. With ``specials_as_text``, the name of a
     special token inside a text is encoded like any other characters.
     """
-    return map_texts(
-        spark, text_bytes(text), partial(encode_texts, tokenizer_path, specials_as_text), "binary", _SLICE_BYTES
-    )
+    return map_texts(spark, text_bytes(text), partial(encode_texts, tokenizer_path, specials_as_text), "binary")
 
 
 class WordEncoder:
