@@ -21,17 +21,21 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category closed has no open tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Headings that count or invite reader comments, in English, French, German and Spanish.
+_COMMENTS = "(comments?|replies|reply|responses?|commentaires?|kommentare?|comentarios?)"
+_COMMENTS_HEADING = re.compile(rf"(\d+|readers?'?|leave a) {_COMMENTS}|{_COMMENTS} ?\(\d+\)", re.IGNORECASE)
+
 # Elements that hold text rather than group it, and so only hand their points on.
 _PARAGRAPH_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure li ol p pre tbody th tr ul".split()
@@ -56,8 +60,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", carried: tuple[str,
 def main_text(html: str) -> str:
     """The blocks of a page's article, one per line, with references decoded and white space collapsed."""
     page = parse_page(html, _is_furniture)
-    chars, link_chars = _text_totals(page, page.blocks)
-    left_out = _furniture(page, chars)
+    left_out = _furniture(page)
     blocks = [block for block in page.blocks if block.holder not in left_out]
     if not blocks:
         return ""
@@ -83,6 +86,8 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 def _name_words(element: Element) -> list[list[str]]:
     """The words of each class name and of the id, leaving out names such as ``has-sidebar`` and ``tag-social``."""
+    if not element.attributes:
+        return []
     names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
     words = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
     return [name for name in words if _DESCRIBING_WORDS.isdisjoint(name)]
@@ -115,24 +120,65 @@ def _text_totals(page: Page, blocks: list[Block]) -> tuple[Counter, Counter]:
     return chars, link_chars
 
 
-def _furniture(page: Page, chars: Counter) -> set[Element]:
-    """The elements in or of furniture, except what only looks like it because it wraps the content or its title."""
-    wrappers, total = set(), chars[page.elements[0]]
-    for element in reversed(page.elements[1:]):
-        holds_content = element.tag == "main" or (element.tag == "h1" and element.parent.tag not in ("nav", "aside"))
-        if holds_content or element in wrappers:
-            wrappers.add(element.parent)
-    found, in_article = set(), set()
+def _furniture(page: Page) -> set[Element]:
+    """The elements in or of furniture, except what only looks like it because it wraps the content or its title.
+
+    Names are weaker evidence than a title, so they only count where everything named as content would be lost.
+    """
+    comments = _reader_comments(page)
+    chars, _ = _text_totals(page, [block for block in page.blocks if block.holder not in comments])
+    landmarks = [element for element in page.elements if element.tag in ("main", "h1") and element not in comments]
+    found = _unexcused(page, comments, _wrappers(landmarks), chars)
+    named = [element for element in page.elements if chars[element] and _is_content(element)]
+    if named and found.issuperset(named):
+        return _unexcused(page, comments, _wrappers(landmarks + named), chars)
+    return found
+
+
+def _wrappers(contents: list[Element]) -> set[Element]:
+    """The ancestors of these elements, up to the first that cannot be mere layout."""
+    wrappers = set()
+    for element in contents:
+        while (element := element.parent) and element not in wrappers and element.tag not in ("aside", "footer", "nav"):
+            wrappers.add(element)
+    return wrappers
+
+
+def _unexcused(page: Page, comments: set[Element], wrappers: set[Element], chars: Counter) -> set[Element]:
+    """Comments and furniture, but for the wrappers that hold most of the text or lie in the content."""
+    found, in_content = set(comments), set()
     for element in page.elements[1:]:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        holds_most = chars[element] * 2 > total and element.tag != "header"
-        is_excused = element in wrappers and (holds_most or element in in_article)
+        if element.tag in _CONTENT_TAGS or element.parent in in_content:
+            in_content.add(element)
+        holds_most = chars[element] * 2 > chars[page.elements[0]] and element.tag != "header"
+        is_excused = element in wrappers and (holds_most or element in in_content)
         if element.parent in found or (not is_excused and _is_furniture(element)):
             found.add(element)
     return found
 
 
+def _reader_comments(page: Page) -> set[Element]:
+    """The elements in or of sections that are named as comments or begin with a heading that announces them."""
+    announced, begun = set(), set()
+    for number, block in enumerate(page.blocks):
+        announces = number and block.holder.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+        element = block.holder
+        while element is not None and element not in begun:
+            begun.add(element)
+            if announces:
+                announced.add(element)
+            element = element.parent
+    title = [element for element in page.elements if element.tag == "h1" and element not in announced][:1]
+    spared = _wrappers(title + [element for element in page.elements if element.tag == "main"])
+    found = set()
+    for element in page.elements[1:]:
+        is_named = any(not _COMMENT_WORDS.isdisjoint(name) for name in _name_words(element))
+        is_section = (is_named or element in announced) and element.tag not in ("body", "main")
+        if element.parent in found or (is_section and element not in spared):
+            found.add(element)
+    return found
+
+
 def _points(blocks: list[Block]) -> Counter:
     """What the containers receive from the paragraphs below them."""
     points = Counter()
@@ -158,14 +204,21 @@ def _with_siblings(page: Page, best: Element, scores: dict, chars: Counter, dens
     if enclosing is not None:
         return {enclosing}
     score, kind = scores[best], (best.tag, best.attributes.get("class"))
-    while best.parent is not None and chars[best.parent] == chars[best]:
+    section_titles = Counter()
+    for element in page.elements[1:]:
+        if element.tag in HEADINGS and element.parent.tag == "section":
+            section_titles[element.parent] += chars[element]
+    while best.parent is not None and chars[best.parent] in (chars[best], chars[best] + section_titles[best.parent]):
         best = best.parent
+    least_chars = 1 if best.parent is not None and _is_content(best.parent) else _PARAGRAPH_CHARS
 
     def belongs(sibling: Element) -> bool:
-        if sibling.tag in HEADINGS or (kind[1] and (sibling.tag, sibling.attributes.get("class")) == kind):
+        if sibling.tag in (*HEADINGS, "header") or (section_titles[sibling] and section_titles[best]):
+            return True
+        if kind[1] and (sibling.tag, sibling.attributes.get("class")) == kind:
             return True
         if sibling.tag in _PARAGRAPH_TAGS:
-            return chars[sibling] >= _PARAGRAPH_CHARS and density[sibling] < _MAX_LINK_DENSITY / 2
+            return chars[sibling] >= least_chars and density[sibling] < _MAX_LINK_DENSITY / 2
         return scores.get(sibling, 0) >= _SIBLING_SHARE * score
 
     return {best, *(element for element in page.elements if element.parent is best.parent and belongs(element))}

@@ -32,6 +32,12 @@ REMARK = "<p>I saw it myself, from the hill, with my dog, and I must say, it was
         f"<body class='has-sidebar'><div class='cookie-notice'>{REMARK}</div><main>{STORY}<aside>{REMARK}</main>",
         f"<div class='post tag-social'>{STORY}</div>",
         f"<form><main>{STORY}</main></form>",
+        f"<form><div class='content'>{STORY}</div><div class='footer'>{REMARK}</div></form>",
+        f"<div class='layout sidebar-left'><article>{STORY}</article><aside>{REMARK}</aside></div>",
+        f"<div>{STORY}</div><aside><article>{REMARK * 9}</article></aside>",
+        f"<article class='post comments-open'>{STORY}</article>",
+        f"<article>{STORY}</article><div><h3>9 Comments</h3>{REMARK * 9}</div>",
+        f"<div>{STORY}</div><div id='disqus_thread'>{REMARK * 9}</div>",
         f"<title>x</title><script>'</p><p>b'</script><![odd]><!-- <p>c --><p hidden>d</p><p><b>{FIRST}<p>{SECOND}</b>",
     ],
 )
@@ -39,6 +45,25 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Flood</h1>{STORY}</article><section class='comments'><h1>Your views</h1>{REMARK * 9}</section>",
+        f"<article><h1>Flood</h1>{STORY}<section class='comments'><h1>Your views</h1>{REMARK}</section></article>",
+        f"<div class='story-and-comments'><h1>Flood</h1>{STORY}<div class='comments'>{REMARK * 9}</div></div>",
+        f"<main><header><h1>Flood</h1></header><div class='entry'>{STORY}</div></main>",
+        f"<main><p>Flood</p><div class='entry'>{STORY}</div></main>",
+    ],
+)
+def test_the_title_stays_and_the_titles_of_comments_excuse_nothing(page):
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+def test_short_sections_stay_with_a_long_one():
+    page = f"<section><h2>News</h2><div>{STORY * 9}</div></section><section><h2>Comments</h2><p>None.</p></section>"
+    assert main_text(page).split("\n") == ["News", *[FIRST, SECOND] * 9, "Comments", "None."]
+
+
 def test_a_page_of_furniture_and_links_has_no_text():
     assert main_text(f"<div><a href='/'>Home</a></div><footer>{REMARK}</footer>") == ""
 
