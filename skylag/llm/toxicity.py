@@ -2,12 +2,14 @@
 
 Besides a weight per term, the machine learns how pairs of terms act together, so it can tell an insult
 aimed at a group from either word on its own. Spark counts the terms by class and keeps those that
-say something about the label; the machine is then fitted on that narrow view of the sample.
+say something about the label; the machine is then fitted on that narrow view of the sample. Terms with
+little evidence are scaled down, which penalises them more, as in the adaptive lasso (Zou, 2006).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,27 @@ from skylag.llm.documents import text_bytes
 from skylag.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from skylag.llm.labelled import labelled_sample, sigmoid, with_prediction
 from skylag.llm.terms import hashed_terms
+from skylag.sources.scratch import checkpointed
 
 # The G statistic from which a term's link with the label is significant at 1%.
 _MIN_EVIDENCE = 6.63
+# The G statistic that chance does not reach even among billions of terms. From here on a term counts in full.
+_SURE_EVIDENCE = 50
 # Up to about this many words a term counts in full; in longer texts it takes more of it to matter.
 _FULL_WEIGHT_WORDS = 200
+_UNITS_PER_USE = 1024
+
+
+class KnownTerms(NamedTuple):
+    """The hashes of the terms that a model looks at, and how much each counts, from 0 to 1."""
+
+    hashes: np.ndarray
+    scales: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    terms: np.ndarray
+    terms: KnownTerms
     machine: FactorizationMachine
 
     def probability(self, spark: SparkSession, text: str = "text") -> Column:
@@ -55,7 +68,7 @@ def fit_toxicity_model(
     per_class: int = 12_000,
     max_terms: int = 2048,
     n_factors: int = 4,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most ``per_class`` toxic (1) and clean (0) documents; see :func:`labelled_sample`.
 
@@ -72,21 +85,25 @@ def fit_toxicity_model(
     cells = (pc.list_parent_indices(slots), slots.flatten(), values.flatten())
     rows = SparseRows(len(table), *(column.to_numpy() for column in cells))
     targets, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-    return ToxicityModel(
-        terms, fit_machine(rows, targets, weights, len(terms), n_factors, penalty / max(len(table), 1))
-    )
+    machine = fit_machine(rows, targets, weights, len(terms.hashes), n_factors, penalty / max(len(table), 1))
+    return ToxicityModel(terms, machine)
 
 
-def _features(terms: np.ndarray, texts: pa.Array) -> SparseRows:
+def _features(terms: KnownTerms, texts: pa.Array) -> SparseRows:
     found = hashed_terms(texts)
-    slots = pc.index_in(found.term, pa.array(terms)).fill_null(-1).to_numpy()
-    width = max(len(terms), 1)
+    slots = pc.index_in(found.term, pa.array(terms.hashes)).fill_null(-1).to_numpy()
+    width = max(len(terms.hashes), 1)
     cells, counts = np.unique(found.text[slots >= 0] * width + slots[slots >= 0], return_counts=True)
     row, slot = np.divmod(cells, width)
-    return SparseRows(len(texts), row, slot, np.sqrt(counts / (1 + found.n_words[row] / _FULL_WEIGHT_WORDS)))
+    values = np.log2(1 + counts * np.sqrt(_length_discount(found.n_words))[row]) * terms.scales[slot]
+    return SparseRows(len(texts), row, slot, values)
+
 
+def _length_discount(n_words: np.ndarray) -> np.ndarray:
+    return 1 / (1 + n_words / _FULL_WEIGHT_WORDS)
 
-def _training_rows(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _training_rows(terms: KnownTerms, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in byte_slices(batch["content"]):
             rows = _features(terms, batch["content"][part])
@@ -98,30 +115,52 @@ def _training_rows(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term, how many toxic and clean texts of a slice contain it."""
+    """Per term, how many toxic and clean texts of a slice contain it, and its uses there, discounted by length."""
     for batch in batches:
         for part in byte_slices(batch["content"]):
             found = hashed_terms(batch["content"][part])
             coded = pa.array(found.term).dictionary_encode()
-            n_terms = max(len(coded.dictionary), 1)
-            text, term = np.divmod(pc.unique(found.text * n_terms + coded.indices.to_numpy()).to_numpy(), n_terms)
+            n_terms = len(coded.dictionary)
+            cells = pc.value_counts(found.text * n_terms + coded.indices.to_numpy())
+            text, term = np.divmod(cells.field("values").to_numpy(), max(n_terms, 1))
+            uses = cells.field("counts").to_numpy() * _length_discount(found.n_words)[text]
             is_toxic = batch["label"][part].to_numpy()[text] == 1
-            toxic, clean = (np.bincount(term[side], minlength=len(coded.dictionary)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": coded.dictionary, "toxic": toxic, "clean": clean})
+            columns = {"term": coded.dictionary}
+            for name, side in (("toxic", is_toxic), ("clean", ~is_toxic)):
+                columns[name] = np.bincount(term[side], minlength=n_terms)
+                # Whole units add up to the same sum in any order, so the model does not depend on partitioning.
+                units = np.bincount(term[side], np.rint(uses[side] * _UNITS_PER_USE), n_terms)
+                columns[f"{name}_uses"] = units.astype(np.int64)
+            yield pa.record_batch(columns)
+
 
+def _informative_terms(sample: DataFrame, max_terms: int) -> KnownTerms:
+    """The terms that depend most on the class, by the geometric mean of G-tests on their presence and their uses.
 
-def _informative_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the class, by the G-test."""
+    Presence alone favours the rare words of a few long texts, and uses alone a word that one text repeats.
+    """
     n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not n_toxic or not n_clean:
-        return np.zeros(0, np.int64)
-    counts = map_batches(sample.select("content", "label"), _term_counts, "term bigint, toxic bigint, clean bigint")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    given_term = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
-    evidence = 2 * (_entropy(F.lit(n_toxic), F.lit(n_clean)) - given_term)
-    telling = counts.where((toxic + clean > 1) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return np.array([row.term for row in telling.limit(max_terms).collect()], np.int64)
+        return KnownTerms(np.zeros(0, np.int64), np.zeros(0))
+    names = ("toxic", "toxic_uses", "clean", "clean_uses")
+    schema = ", ".join(f"{name} bigint" for name in ("term", *names))
+    counts = map_batches(sample.select("content", "label"), _term_counts, schema)
+    counts = checkpointed(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)))
+    toxic, toxic_uses, clean, clean_uses = map(F.col, names)
+    all_toxic_uses, all_clean_uses = counts.agg(F.sum(toxic_uses), F.sum(clean_uses)).first()
+    by_presence = _g_statistic(toxic, clean, n_toxic, n_clean)
+    by_uses = _g_statistic(toxic_uses, clean_uses, all_toxic_uses or 0, all_clean_uses or 0) / _UNITS_PER_USE
+    tested = counts.where(toxic + clean > 1).select("term", F.sqrt(by_presence * by_uses).alias("evidence"))
+    telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    best = telling.limit(max_terms).toArrow()
+    return KnownTerms(best["term"].to_numpy(), np.minimum(best["evidence"].to_numpy() / _SURE_EVIDENCE, 1))
+
+
+def _g_statistic(first: Column, second: Column, n_first: int, n_second: int) -> Column:
+    """The evidence that ``first`` of ``n_first`` is another share than ``second`` of ``n_second``."""
+    overall = _entropy(F.lit(n_first).cast("long"), F.lit(n_second).cast("long"))
+    given_term = _entropy(first, second) + _entropy(n_first - first, n_second - second)
+    return F.greatest(2 * (overall - given_term), F.lit(0.0))
 
 
 def _entropy(first: Column, second: Column) -> Column:

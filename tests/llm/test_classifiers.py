@@ -62,6 +62,22 @@ def test_pairs_of_terms_are_learned_where_single_terms_cannot_be(spark):
     assert accuracy(4) > 0.98 and accuracy(0) < 0.9
 
 
+def test_rare_words_of_long_texts_do_not_crowd_out_the_telling_one(spark):
+    rows = [(number, prose(number, 20) + " grubby grubby" * (number < 6)) for number in range(200)]
+    rows += [(200 + number, prose(1000, 5000)) for number in range(3)]
+    labels = spark.createDataFrame([(number, None, int(not 6 <= number < 200)) for number, _ in rows], LABELS)
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    assert set(model.terms.hashes[model.terms.scales > 0.5]) == set(hashed_terms(pa.array([b"grubby"])).term)
+    unseen = documents(spark, [(1, f"{prose(300, 20)} grubby grubby"), (2, prose(301, 20))])
+    assert by_id(model.score(unseen), "predicted") == {1: 1, 2: 0}
+
+
+def test_labelled_texts_without_words_give_a_model_without_terms(spark):
+    docs = documents(spark, [(1, None), (2, "!")])
+    model = fit_toxicity_model(docs, spark.createDataFrame([(1, None, 0), (2, None, 1)], LABELS))
+    assert by_id(model.score(docs), "score") == {1: 0.5, 2: 0.5}
+
+
 def test_machine_equals_the_sum_over_all_pairs():
     draw = np.random.default_rng(0)
     machine = FactorizationMachine(0.5, draw.normal(size=6), draw.normal(size=(6, 3)))
