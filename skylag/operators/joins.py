@@ -19,10 +19,15 @@ def lookup(facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], h
     table = measure(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(keys), how)
+    return shuffled_lookup(facts, table.rows, keys, how)
+
+
+def shuffled_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` for a table that grows with the facts, and so is neither measured nor broadcast."""
     hot = HotGroups.find(facts, keys)
     if not hot:
-        return facts.join(table.rows, list(keys), how)
-    return hot.scatter(facts).join(hot.replicate(table.rows), [*keys, SLICE], how).drop(SLICE)
+        return facts.join(table, list(keys), how)
+    return hot.scatter(facts).join(hot.replicate(table), [*keys, SLICE], how).drop(SLICE)
 
 
 def as_of_join(
