@@ -9,6 +9,7 @@ from skylag.llm.exact_dedup import find_exact_duplicates, normalised_text
 from skylag.llm.html_extraction import extract_main_text
 from skylag.llm.mixing import Mix, plan_mix, rotating_weights
 from skylag.llm.packing import most_pieces, pack_pieces, token_pieces
+from skylag.llm.personal_data import PLAIN_KINDS, find_personal_data, span_listing, spans_of_kinds
 from skylag.llm.quality import fit_quality_model
 from skylag.llm.simhash import find_near_duplicates
 from skylag.llm.substring_dedup import remove_repeated_passages
@@ -74,6 +75,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(digests, most_pieces(docs, 1024), capacity=1024)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document, with counts and a digest of the kinds that need no cue."""
+    spans = F.col("spans")
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(spans_of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in PLAIN_KINDS),
+        F.sha2(span_listing(spans_of_kinds(spans, PLAIN_KINDS)), 256).alias("base_sha256"),
+        span_listing(spans).alias("spans"),
+    )
+
+
 def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of a data folder, fitted without the held-out labels."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
