@@ -1,6 +1,6 @@
-"""Size limits that choose between a small-table plan and a distributed one.
+"""Settings that choose between plans.
 
-Both are ordinary session settings, so a cluster can tune them with ``--conf``.
+They are ordinary session settings, so a cluster can tune them with ``--conf``.
 They change how a result is computed, never the result.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.skylag.broadcastBytes"
 ROWS_PER_TASK = "spark.skylag.rowsPerTask"
+DIRECT_SCHEMES = "spark.skylag.directSchemes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -18,3 +19,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """Number of rows above which a group is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
+def direct_schemes(spark: SparkSession) -> list[str]:
+    """The schemes of the stores that executors can open through PyArrow as well as through Hadoop's client."""
+    return spark.conf.get(DIRECT_SCHEMES, "file").split(",")

@@ -2,11 +2,15 @@
 
 A folder's *data files* are those lying directly in it whose names start with neither ``_``
 nor a dot, whatever their extension. Lines of nothing but spaces are ignored. A file's first other
-line is its *header* and the later ones are its *records*. Large files are split over many tasks,
-files that really are compressed are read transparently, and subfolders are not even listed.
+line is its *header* and the later ones are its *records*. Large files are split over many tasks and
+small ones share tasks, compressed files are known by their content, and subfolders are not even listed.
 """
 
-from collections.abc import Collection, Iterator
+import os
+import zlib
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,23 +20,31 @@ from skylag.functions.cells import split_cells, whole_number_sql
 from skylag.operators.joins import lookup
 from skylag.schema import FLIGHT_COLUMNS, INTEGER_COLUMNS
 from skylag.shipping import ship_library
-from skylag.sources.filesystem import FileEntry, FileSystem, is_mounted, list_mounted
+from skylag.sources.filesystem import FileEntry, FileSystem, is_mounted, open_with_arrow
 from skylag.sources.lines import TextFiles
 from skylag.sources.tables import small_table
 
+# Together these order the records of a file.
+RECORD_ORDER = ("block", "position")
+
 _LISTING_DDL = "file_path string, n_bytes bigint"
+_MAX_LISTING_TASKS = 32
+_LISTED_AT_ONCE = 10_000
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files lying directly in a folder: ``file_path``, ``n_bytes`` and ``is_hidden``.
 
-    A task lists a folder on a disk or mount; one on a server is listed in bulk through Hadoop's client.
+    On a disk or mount, names stream by cheaply but every size costs a call, so tasks share the files by the hash
+    of their names. A server answers with names and sizes in bulk, and is asked through Hadoop's client.
     """
     files = _existing(spark, folder)
-    location = files.qualified(folder)
-    if is_mounted(location):
+    location = files.direct_location(folder)
+    if location and is_mounted(location) and not files.is_file(folder):
         ship_library(spark)
-        listing = small_table(spark, [(location,)], "folder string").mapInArrow(_listed, _LISTING_DDL)
+        n_tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+        shares = spark.range(n_tasks, numPartitions=n_tasks)
+        listing = shares.mapInArrow(partial(_listed, open_with_arrow(location)[1], n_tasks), _LISTING_DDL)
     else:
         listing = small_table(spark, (entry[:2] for entry in files.files(folder)), _LISTING_DDL)
     return listing.withColumn("is_hidden", ~is_data_file(F.col("file_path")))
@@ -57,23 +69,26 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
     surplus cells are dropped, a cell that is no whole number is null in an integer column,
     and ``NA`` stays text in text columns. No record is ever lost.
     """
-    return typed_records(spark, path).drop("file_path")
+    return typed_records(spark, path).select(*FLIGHT_COLUMNS)
+
 
+def typed_records(spark: SparkSession, path: str, files: Sequence[FileEntry] | None = None) -> DataFrame:
+    """:func:`read_flights` with each record's ``file_path`` and :data:`RECORD_ORDER`.
 
-def typed_records(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
-    """:func:`read_flights` with each record's ``file_path``, for all data files or those with these names."""
-    lines = read_record_lines(spark, path, names)
+    Given some of the folder's ``files``, only those are read and the folder is not listed.
+    """
+    origin = ("file_path", *RECORD_ORDER)
+    lines = (_text_files(spark, path) if files is None else TextFiles.of(spark, path, files)).records()
     # A generator keeps later filters from being pushed below it, where each would split the line again.
-    cells = lines.select("file_path", F.explode(F.array(split_cells(F.col("line_text")))).alias("cells"))
-    texts = cells.selectExpr("file_path", *(f"get(cells, {at}) AS {c}" for at, c in enumerate(FLIGHT_COLUMNS)))
+    cells = lines.select(*origin, F.explode(F.array(split_cells(F.col("line_text")))).alias("cells"))
+    texts = cells.selectExpr(*origin, *(f"get(cells, {at}) AS {c}" for at, c in enumerate(FLIGHT_COLUMNS)))
     typed = (whole_number_sql(c) if c in INTEGER_COLUMNS else f"nullif({c}, '')" for c in FLIGHT_COLUMNS)
-    return texts.selectExpr("file_path", *(f"{sql} AS {column}" for sql, column in zip(typed, FLIGHT_COLUMNS)))
+    return texts.selectExpr(*origin, *(f"{sql} AS {column}" for sql, column in zip(typed, FLIGHT_COLUMNS)))
 
 
-def read_record_lines(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
+def read_record_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as unparsed text: ``file_path`` and ``line_text``."""
-    lines = _text_files(spark, folder, names).content_lines()
-    return lines.where("block > 0 OR position > 0").select("file_path", "line_text")
+    return _text_files(spark, folder).records().select("file_path", "line_text")
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +120,14 @@ def _existing(spark: SparkSession, path: str) -> FileSystem:
     return files
 
 
-def _text_files(spark: SparkSession, path: str, names: Collection[str] | None = None) -> TextFiles:
-    folder, entries = data_files(spark, path)
-    return TextFiles.of(spark, folder, [entry for entry in entries if names is None or entry.name in names])
+def _text_files(spark: SparkSession, path: str) -> TextFiles:
+    return TextFiles.of(spark, *data_files(spark, path))
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for location in (location for batch in batches for location in batch["folder"].to_pylist()):
-        files = [entry for entry in list_mounted(location) if entry.is_file]
-        names, sizes = [file.name for file in files], [file.n_bytes for file in files]
-        yield pa.record_batch({"file_path": pa.array(names, pa.string()), "n_bytes": pa.array(sizes, pa.int64())})
+def _listed(folder: str, n_shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shares = {share for batch in batches for share in batch["id"].to_pylist()}
+    with os.scandir(folder) as entries:
+        own = (entry for entry in entries if zlib.crc32(os.fsencode(entry.name)) % n_shares in shares)
+        for files in batched(filter(os.DirEntry.is_file, own), _LISTED_AT_ONCE):
+            sizes = [file.stat().st_size for file in files]
+            yield pa.record_batch({"file_path": [file.name for file in files], "n_bytes": sizes})

@@ -6,6 +6,10 @@ from typing import NamedTuple
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+from skylag import settings
+
+# Spark passes over files with this ending without a word.
+IGNORED_ENDING = "._COPYING_"
 # How Hadoop describes a file or folder as text; a folder has no length.
 _STATUS = re.compile(
     r"Status\{path=.*?/([^/]*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.DOTALL
@@ -15,8 +19,8 @@ _STATUS = re.compile(
 class FileEntry(NamedTuple):
     name: str
     n_bytes: int
-    modified: int
-    is_file: bool
+    modified: int = 0
+    is_file: bool = True
 
 
 def child(folder: str, *names: str) -> str:
@@ -29,6 +33,11 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def spark_can_open(name: str) -> bool:
+    """Whether Spark's readers take a file of this name; Hadoop mistakes what precedes a colon for a scheme."""
+    return ":" not in name and not name.endswith(IGNORED_ENDING)
+
+
 def open_with_arrow(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """PyArrow's file system and path for a qualified location, which Hadoop does not percent-encode."""
     scheme, _, rest = location.partition(":")
@@ -43,21 +52,23 @@ def is_mounted(location: str) -> bool:
 
 
 def list_mounted(location: str) -> list[FileEntry]:
-    """What lies in a folder, or the file itself. Hadoop's checksum files are left out, as in its own listings."""
+    """What lies in a folder, or the file itself."""
     system, path = open_with_arrow(location)
     itself = system.get_file_info(path)
     found = [itself] if itself.is_file else system.get_file_info(pyarrow.fs.FileSelector(path))
-    listed = (item for item in found if not (item.base_name.startswith(".") and item.extension == "crc"))
-    return [FileEntry(item.base_name, item.size or 0, item.mtime_ns, item.is_file) for item in listed]
+    return [FileEntry(item.base_name, item.size or 0, item.mtime_ns, item.is_file) for item in found]
 
 
 class FileSystem:
     """The file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if self._fs.getClass().getName() == "org.apache.hadoop.fs.LocalFileSystem":
+            # Without the checksum files, which would turn up in listings and cannot be named after every file.
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -69,6 +80,11 @@ class FileSystem:
         """The path in its absolute form, with the scheme and the server, if there is one."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def direct_location(self, path: str) -> str | None:
+        """Where executors can open an existing path through PyArrow, if they can; mount tables are seen through."""
+        location = self._fs.resolvePath(self._path(path)).toString()
+        return location if location.partition(":")[0] in settings.direct_schemes(self._spark) else None
+
     def files(self, folder: str) -> list[FileEntry]:
         """The files lying directly in a folder, hidden and empty ones included."""
         return [entry for entry in self._list(folder) if entry.is_file]
@@ -93,19 +109,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def copy(self, source: str, target: str) -> str:
-        """Copy a file to a new path on any file system, and return that path."""
-        settings, copy = self._fs.getConf(), self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(
-            self._fs,
-            self._path(source),
-            self._path(target).getFileSystem(settings),
-            self._path(target),
-            False,
-            settings,
-        )
-        return target
-
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
@@ -113,6 +116,11 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def move(self, source: str, target: str) -> None:
+        """Rename, making the target's folder first if it is missing."""
+        self.make_folder(target.rpartition("/")[0])
+        self.rename(source, target)
+
     def remove(self, path: str) -> None:
         """Delete a file or folder that the caller has just made."""
         self._fs.delete(self._path(path), True)

@@ -1,10 +1,14 @@
-"""The lines of chosen text files, read in blocks by Spark's text source."""
+"""The lines of chosen text files.
+
+Spark's text source is the fastest reader, but it trusts a file's name, and it can only tell a header from a record
+if each block has a task to itself. So it gets the files for which both are fine. All others, namely small files
+that come in numbers and those with an awkward or misleading name, go to :mod:`skylag.sources.ranges`.
+"""
 
 import codecs
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,84 +18,105 @@ from pyspark.sql import functions as F
 
 from skylag.functions.cells import has_content
 from skylag.shipping import ship_library
-from skylag.sources.filesystem import FileEntry, FileSystem, child, without_wildcards
-from skylag.sources.scratch import scratch_folder
+from skylag.sources.compression import BLOCK_EXTENSIONS, SIGNATURE_BYTES, codec_of, name_fits_content
+from skylag.sources.filesystem import FileEntry, FileSystem, child, spark_can_open, without_wildcards
+from skylag.sources.ranges import Selection, read_ranges
 from skylag.sources.tables import small_table
 
-# The extensions that Spark decompresses, and the bytes that such files begin with; framed formats have none.
-_SIGNATURES = {".gz": b"\x1f\x8b", ".bz2": b"BZh", ".zst": b"\x28\xb5\x2f\xfd", ".deflate": b"\x78"}
-_SIGNATURES |= {".gzip": _SIGNATURES[".gz"], ".zstd": _SIGNATURES[".zst"], ".lz4": b"\0", ".snappy": b"\0"}
-# Spark passes over files with this ending without a word.
-IGNORED_ENDING = "._COPYING_"
-_COPY_ENDING = f".{uuid.uuid4().hex}"
-
-_LINES_DDL = "file_path string, block bigint, line_text string"
-_HEADS_DDL = "file_path string, header string, blank_bytes bigint"
+_SCAN_DDL = "file_path string, block bigint, line_text string"
+_HEADS_DDL = "file_path string, line_text string, blank_bytes bigint"
 _MIN_BLOCK_BYTES = 4 << 20
+_SMALL_FILE_BYTES = 16 << 20
+# Up to this many small files get a task each, and their first bytes are looked at without starting a job.
+_FEW_FILES = 48
 _WHOLE_FILE = 1 << 48
 _POSITION_BITS = 33
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """Non-empty files, by the paths under which Spark can read them, with their sizes."""
+    """The non-empty files of a folder: those that Spark's text source reads, and those that are read by ranges."""
 
     spark: SparkSession
-    sizes: dict[str, int]
+    folder: str
     block_bytes: int
+    scanned: Sequence[FileEntry]
+    ranged: Sequence[FileEntry] = ()
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, entries: Sequence[FileEntry]) -> "TextFiles":
-        """A file that Spark would skip, or wrongly take for compressed, is read from a copy in the scratch space."""
-        files, sizes = FileSystem(spark, folder), {}
-        for name, n_bytes, *_ in (entry for entry in entries if entry.n_bytes):
-            path, signature = child(folder, name), _SIGNATURES.get(name[name.rfind(".") :])
-            if name.endswith(IGNORED_ENDING) or (signature and files.first_bytes(path, len(signature)) != signature):
-                path = files.copy(path, child(scratch_folder(spark, "plain"), name + _COPY_ENDING))
-            sizes[path] = n_bytes
+        files = sorted(entry for entry in entries if entry.n_bytes)
         largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism
-        return cls(spark, sizes, min(largest, max(per_core, _MIN_BLOCK_BYTES)))
+        per_core = sum(file.n_bytes for file in files) // spark.sparkContext.defaultParallelism
+        block_bytes = min(largest, max(per_core, _MIN_BLOCK_BYTES))
+        named = cls(spark, folder, block_bytes, [file for file in files if spark_can_open(file.name)])
+        suitable = named._without_unsuitable_small()._without_unsuitable_large()
+        return replace(suitable, ranged=sorted(set(files) - set(suitable.scanned)))
 
     def lines(self) -> DataFrame:
         """``file_path``, ``block`` (its offset in the file), ``position`` within the block, and ``line_text``."""
-        return _positioned(self._scan(list(self.sizes), self.block_bytes))
+        return self._with_ranged(_positioned(self._scan(self.scanned, self.block_bytes)), "lines")
 
-    def content_lines(self) -> DataFrame:
-        """The lines that are not blank. Each file's first has ``block`` and ``position`` 0, and no other has.
-
-        That needs the first line in the first block, so a file that starts with a block of blanks is not split.
-        """
-        late = {row.file_path for row in self._heads().where(F.col("blank_bytes") >= self.block_bytes).collect()}
-        is_late = {path: path.rpartition("/")[2].removesuffix(_COPY_ENDING) in late for path in self.sizes}
-        scan = self._scan([path for path in self.sizes if not is_late[path]], self.block_bytes)
-        whole = self._scan([path for path in self.sizes if is_late[path]], _WHOLE_FILE)
-        first, second = (_positioned(part.where(has_content(F.col("line_text")))) for part in (scan, whole))
-        return first.union(second) if late else first
+    def records(self) -> DataFrame:
+        """The :meth:`lines` after each file's header that are not blank; ``position`` now only gives their order."""
+        return self._with_ranged(self._content(self.scanned).where("block > 0 OR position > 0"), "records")
 
     def headers(self) -> DataFrame:
         """``file_path`` and ``header``, its first line that is not blank, from at most about a block of each file."""
-        small = [path for path, n_bytes in self.sizes.items() if n_bytes <= self.block_bytes]
-        lines = _positioned(self._scan(small, self.block_bytes).where(has_content(F.col("line_text"))))
-        headers = lines.where("position = 0").select("file_path", F.col("line_text").alias("header"))
-        return headers.union(self._heads().select("file_path", "header"))
+        of_small = self._content(self._small()).where("position = 0").select("file_path", "line_text")
+        headers = of_small.union(self._heads().select("file_path", "line_text"))
+        return self._with_ranged(headers, "header").withColumnRenamed("line_text", "header")
+
+    def _small(self) -> list[FileEntry]:
+        return [file for file in self.scanned if file.n_bytes <= min(self.block_bytes, _SMALL_FILE_BYTES)]
+
+    def _without_unsuitable_small(self) -> "TextFiles":
+        system, small = FileSystem(self.spark, self.folder), set(self._small())
+
+        def is_suitable(file: FileEntry) -> bool:
+            if file.name.endswith(BLOCK_EXTENSIONS) or (file in small and len(small) <= _FEW_FILES):
+                return name_fits_content(file.name, system.first_bytes(child(self.folder, file.name), SIGNATURE_BYTES))
+            return file not in small
+
+        return replace(self, scanned=list(filter(is_suitable, self.scanned)))
+
+    def _without_unsuitable_large(self) -> "TextFiles":
+        """A large file suits the text source if that finds a header in its first block, and not a codec's signature."""
+        suitable = {file.name for file in self._small()}
+        if len(suitable) < len(self.scanned):
+            beginning = F.substring(F.col("line_text").cast("binary"), 1, SIGNATURE_BYTES)
+            heads = self._heads().where(F.col("blank_bytes") < self.block_bytes).select("file_path", beginning)
+            suitable |= {name for name, first_bytes in heads.collect() if not codec_of(first_bytes)}
+        return replace(self, scanned=[file for file in self.scanned if file.name in suitable])
+
+    def _with_ranged(self, scanned: DataFrame, selection: Selection) -> DataFrame:
+        if not self.ranged:
+            return scanned
+        ranged = read_ranges(self.spark, self.folder, self.ranged, self.block_bytes, selection)
+        return scanned.union(ranged.select(*scanned.columns))
+
+    def _content(self, files: Sequence[FileEntry]) -> DataFrame:
+        return _positioned(self._scan(files, self.block_bytes).where(has_content(F.col("line_text"))))
 
     def _heads(self) -> DataFrame:
-        """Each large file's header and a bound on the bytes before it; a task stops as soon as it has them."""
-        large = [path for path, n_bytes in self.sizes.items() if n_bytes > self.block_bytes]
+        """Each large file's header and a bound on the bytes before it; a task stops as soon as it has them.
+
+        A file that is not compressed as its name says gives no row.
+        """
+        large = sorted(set(self.scanned) - set(self._small()))
         if not large:
             return small_table(self.spark, [], _HEADS_DDL)
         ship_library(self.spark)
-        return self._scan(large, _WHOLE_FILE).mapInArrow(_head, _HEADS_DDL)
+        return self._scan(large, _WHOLE_FILE, ignoreCorruptFiles="true").mapInArrow(_head, _HEADS_DDL)
 
-    def _scan(self, paths: Sequence[str], block_bytes: int) -> DataFrame:
+    def _scan(self, files: Sequence[FileEntry], block_bytes: int, **options: str) -> DataFrame:
         """One block per task, so that a line's position in its task is its position in its block.
 
         Blocks are cut by the session that opened the files, so they are opened in a copy of the caller's
         in which opening a file counts as much as reading a block.
         """
-        nothing = small_table(self.spark, [], _LINES_DDL)
-        if not paths:
+        nothing = small_table(self.spark, [], _SCAN_DDL)
+        if not files:
             return nothing
         session = self.spark.newSession()
         for name, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
@@ -103,8 +128,9 @@ class TextFiles:
         session.conf.unset("spark.sql.files.maxPartitionNum")
         parallelism = self.spark.sparkContext.defaultParallelism
         session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism)
-        lines = session.read.text([without_wildcards(path) for path in paths], recursiveFileLookup=True)
-        name = F.replace("_metadata.file_name", F.lit(_COPY_ENDING), F.lit(""))
+        paths = [without_wildcards(child(self.folder, file.name)) for file in files]
+        lines = session.read.options(**options).text(paths, recursiveFileLookup=True)
+        name = F.col("_metadata.file_name")
         unescaped = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
         return nothing.union(lines.select(unescaped, "_metadata.file_block_start", "value"))
 
@@ -121,6 +147,6 @@ def _head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blanks = lines if first < 0 else lines[:first]
         blank_bytes += pc.sum(pc.binary_length(blanks), min_count=0).as_py() + len(b"\r\n") * len(blanks)
         if first >= 0:
-            header = lines[first : first + 1]
-            yield pa.record_batch({"file_path": batch["file_path"][:1], "header": header, "blank_bytes": [blank_bytes]})
+            head = batch.select(["file_path", "line_text"]).slice(first, 1)
+            yield head.append_column("blank_bytes", pa.array([blank_bytes]))
             return

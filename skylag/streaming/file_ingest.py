@@ -1,47 +1,54 @@
 """Appending newly arriving CSV files to a flight table, each exactly once."""
 
+import hashlib
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.flights.preparation import is_flown
-from skylag.schema import FLIGHT_DDL, LABEL
-from skylag.sources.csv_folder import data_files, typed_records
-from skylag.sources.filesystem import FileSystem, child, without_wildcards
-from skylag.sources.lines import IGNORED_ENDING
+from skylag.schema import FLIGHT_COLUMNS, FLIGHT_DDL, LABEL
+from skylag.sources.csv_folder import data_files, is_data_file, typed_records
+from skylag.sources.filesystem import IGNORED_ENDING, FileEntry, FileSystem, child, without_wildcards
 from skylag.sources.partitions import append_batch, read_batches
 from skylag.streaming.runner import CATCH_UP, Pace, file_stream, run, table_folder
 
 _FILES_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_BATCH = 20_000
 
 
 def ingest_new_files(spark: SparkSession, folder: str, output: str, pace: Pace = CATCH_UP) -> None:
     """Append the records of the data files that no earlier run has taken in.
 
-    The stream carries the files' names, and each batch reads its files as a batch job would. The checkpoint
-    lists the files taken, and a batch that is cut short is repeated without its first attempt ever being seen.
-    Files that Spark's watcher ignores for their name are announced to it whenever the job starts.
+    The stream carries the names and sizes of a bounded number of new files, and each batch reads just those under
+    the fixed schema. The checkpoint lists the files taken, and a batch that is cut short is repeated without its
+    first attempt ever being seen. Files that Spark's watcher ignores for their name are announced to it whenever
+    the job starts.
     """
     files, announced = FileSystem(spark, output), child(output, "announced")
     files.make_folder(announced)
-    for name, *_ in data_files(spark, folder)[1]:
-        if name.endswith(IGNORED_ENDING) and not files.exists(note := child(announced, f"{name}.txt")):
-            files.write_text(note, name)
+    for name, n_bytes, *_ in data_files(spark, folder)[1]:
+        note = child(announced, hashlib.sha256(name.encode()).hexdigest())
+        if name.endswith(IGNORED_ENDING) and not files.exists(note):
+            files.write_text(note, f"{name}/{n_bytes}")
+    by_count = replace(pace, files_per_batch=pace.files_per_batch or _FILES_PER_BATCH)
 
     def watched(path: str) -> DataFrame:
-        reader = file_stream(spark, pace).format("binaryFile").schema(_FILES_DDL).option("recursiveFileLookup", "true")
-        return reader.load(without_wildcards(path))
+        reader = file_stream(spark, by_count).format("binaryFile").schema(_FILES_DDL)
+        return reader.load(without_wildcards(path), recursiveFileLookup=True)
 
     depth = child(FileSystem(spark, folder).qualified(folder), "file").count("/")
     address = F.replace("path", F.lit(":///"), F.lit(":/"))
     lying_in_folder = watched(folder).where(F.substring_index(address, "/", depth + 1) == address)
-    arrivals = lying_in_folder.select(F.substring_index("path", "/", -1).alias("name"))
-    arrivals = arrivals.union(watched(announced).select(F.col("content").cast("string")))
+    noticed = lying_in_folder.select(F.substring_index("path", "/", -1).alias("name"), "length")
+    noted = F.split(F.col("content").cast("string"), "/")
+    arrivals = noticed.union(watched(announced).select(noted[0], noted[1].cast("long")))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        names = {name for (name,) in batch.collect()}
-        append_batch(typed_records(spark, folder, names), table_folder(output), batch_id)
+        records = typed_records(spark, folder, [FileEntry(*file) for file in batch.collect()])
+        append_batch(records.select("file_path", *FLIGHT_COLUMNS), table_folder(output), batch_id)
 
-    run(spark, arrivals.writeStream.foreachBatch(take_in), output, pace)
+    run(spark, arrivals.where(is_data_file(F.col("name"))).writeStream.foreachBatch(take_in), output, pace)
 
 
 def ingested_flights(spark: SparkSession, output: str) -> DataFrame:

@@ -29,10 +29,12 @@ class Pace:
     :param every: an interval such as ``"1 minute"`` to keep running; without it the stream takes
         in what has arrived and stops.
     :param bytes_per_batch: the most input to take into one micro-batch.
+    :param files_per_batch: a limit on the number of files, which replaces that on their size.
     """
 
     every: str | None = None
     bytes_per_batch: int = 256 * 1024**3
+    files_per_batch: int | None = None
 
 
 CATCH_UP = Pace()
@@ -40,7 +42,10 @@ CATCH_UP = Pace()
 
 def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader that takes in every new file once, however old its timestamp is."""
-    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE).option("maxBytesPerTrigger", pace.bytes_per_batch)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if pace.files_per_batch:
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
 
 
 def table_folder(output: str) -> str:
