@@ -61,6 +61,7 @@ LIVE = Recipe(label=LABEL, features=CORE_FEATURES, filled=CORE_FEATURES, signifi
 
 
 def prepare_leak_free(flights: DataFrame) -> DataFrame:
-    """Labelled take-offs with exact timestamps, and with ``NA`` as null in the categories."""
-    labelled = prepare(flights, exact=True).dropna(subset=LABEL)
+    """Take-offs with exact timestamps and ``NA`` as null in the categories; if they have labels, only the labelled."""
+    prepared = prepare(flights, exact=True)
+    labelled = prepared.dropna(subset=LABEL) if LABEL in prepared.columns else prepared
     return labelled.withColumns({column: F.nullif(column, F.lit(MISSING_TOKEN)) for column in CATEGORIES})

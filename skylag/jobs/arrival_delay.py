@@ -1,18 +1,17 @@
 """The arrival-delay job: from raw flights to selected features, a linear model and its test error."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skylag.flights.pipeline import delay_pipeline
 from skylag.flights.preparation import prepare
-from skylag.flights.recipes import CLASSIC, LEAK_FREE, TIMESTAMPS, prepare_leak_free
+from skylag.flights.recipes import CLASSIC, TIMESTAMPS
 from skylag.jobs.history import open_history
 from skylag.models.export import as_pipeline_model
-from skylag.models.recipe import Recipe, Training, TrainingDataError
+from skylag.models.recipe import Training, TrainingDataError
 from skylag.operators.sampling import is_held_out, random_split
 from skylag.sources.csv_folder import read_flights
 from skylag.sources.filesystem import child
 from skylag.sources.location import folder_uri
-from skylag.sources.scratch import cached
 from skylag.sources.versions import VersionedFolder, VersionedTable
 
 TEST_SHARE = 0.2
@@ -28,11 +27,8 @@ def train_from_folder(
     and a lost part of it is recomputed from its files with the same split.
     """
     flights = random_split(read_flights(spark, folder_uri(kind, folder, server)), TEST_SHARE, seed)
-    recipe, prepared = _recipe_and_rows(flights, leak_free)
-    with cached(prepared):
-        # Filled first, because the recipe's concurrent passes would otherwise each parse the files.
-        prepared.count()
-        return recipe.fit(prepared, F.col("is_test")).checked(needs_test_rows=leak_free)
+    fitted = delay_pipeline(leak_free, testCol="is_test", cacheRows=True).fit(flights)
+    return fitted.stages[-1].summary.checked(needs_test_rows=leak_free)
 
 
 def train_from_table(
@@ -47,8 +43,7 @@ def train_from_table(
         flights = flights.withColumn("is_test", is_held_out(split_key))
     else:
         flights = random_split(flights, TEST_SHARE, SEED)
-    recipe, prepared = _recipe_and_rows(flights, leak_free)
-    return recipe.fit(prepared, F.col("is_test")).checked()
+    return delay_pipeline(leak_free, testCol="is_test").fit(flights).stages[-1].summary.checked()
 
 
 def export_model(flights: DataFrame, is_test: Column, output: str) -> str:
@@ -73,7 +68,3 @@ def write_report(spark: SparkSession, training: Training, output: str) -> DataFr
     report = VersionedTable(spark, child(output, "report"))
     report.replace(training.report(spark))
     return report.read()
-
-
-def _recipe_and_rows(flights: DataFrame, leak_free: bool) -> tuple[Recipe, DataFrame]:
-    return (LEAK_FREE, prepare_leak_free(flights)) if leak_free else (CLASSIC, prepare(flights))

@@ -9,11 +9,13 @@ from skylag.models.recipe import RegressionModel
 from skylag.operators.vocabulary import Vocabulary, index_name
 
 
-def as_pipeline_model(model: RegressionModel, schema: StructType) -> PipelineModel:
+def as_pipeline_model(
+    model: RegressionModel, schema: StructType, max_vocabulary_bytes: int = 64 << 20
+) -> PipelineModel:
     """Stages that fill, index, assemble the selected ``features`` and add the ``prediction``; none reads the label.
 
-    ``schema`` is that of the rows that the model was fitted on. MLlib keeps vocabularies in memory, so
-    those that are too large to broadcast are refused; such a model can only be saved in this library's form.
+    ``schema`` is that of the rows that the model was fitted on. MLlib keeps vocabularies in memory, so one
+    above ``max_vocabulary_bytes`` is refused; such a model can only be saved in this library's form.
     """
     encoder, linear = model.encoder, model.linear
     fills = {column: sql for column, sql in encoder.imputer.fills_sql(schema).items() if column != linear.label}
@@ -22,7 +24,7 @@ def as_pipeline_model(model: RegressionModel, schema: StructType) -> PipelineMod
     present = " AND ".join(["true", *(f"{quoted(column)} IS NOT NULL" for column in encoder.required)])
     stages = [SQLTransformer(statement=f"SELECT * FROM (SELECT {filled} FROM __THIS__) WHERE {present}")]
     if encoder.vocabulary.parts:
-        stages.append(_indexer(encoder.vocabulary, encoder.invalid_categories))
+        stages.append(_indexer(encoder.vocabulary, encoder.invalid_categories, max_vocabulary_bytes))
     if linear.weights:
         stages.append(VectorAssembler(inputCols=list(linear.weights), outputCol="features", handleInvalid="keep"))
     return PipelineModel(
@@ -30,8 +32,8 @@ def as_pipeline_model(model: RegressionModel, schema: StructType) -> PipelineMod
     )
 
 
-def _indexer(vocabulary: Vocabulary, invalid: str) -> StringIndexerModel:
-    if too_large := [column for column, part in vocabulary.parts.items() if not part.fits_broadcast]:
+def _indexer(vocabulary: Vocabulary, invalid: str, max_bytes: int) -> StringIndexerModel:
+    if too_large := [column for column, part in vocabulary.parts.items() if part.n_bytes > max_bytes]:
         raise ValueError(f"The vocabularies of {too_large} are too large for a model that is held in memory")
     columns = list(vocabulary.parts)
     values = [

@@ -5,7 +5,7 @@ the moments of both sides, from which selection, fit and test error all follow.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,10 @@ class Recipe:
         sided = df.withColumn("_is_test", F.lit(False) if is_test is None else is_test.eqNullSafe(True))
         encoder = self.fit_encoder(sided if self.learn_from_test_rows else sided.where(~F.col("_is_test")))
         sides = moments_by(encoder.transform(sided), [*self.slots, self.label], F.col("_is_test"), encoder.centre)
-        train, test = sides[False], sides[True]
+        return self.solve(encoder, sides[False], sides[True])
+
+    def solve(self, encoder: "Encoder", train: Moments, test: Moments) -> "Training":
+        """Select features and fit them from the moments of the encoded rows."""
         selected = list(self.slots)
         if self.significance is not None:
             seen = train + test if self.learn_from_test_rows else train
@@ -99,6 +102,12 @@ class Encoder:
         """Means of the columns that may lie far from zero, cut to whole numbers to keep sums exact."""
         return {column: learned.mean and float(int(learned.mean)) for column, learned in self.imputer.means.items()}
 
+    def without(self, label: str) -> "Encoder":
+        """The encoder for rows that have no label column."""
+        means = {column: learned for column, learned in self.imputer.means.items() if column != label}
+        required = tuple(column for column in self.required if column != label)
+        return replace(self, imputer=replace(self.imputer, means=means), required=required)
+
     def transform(self, df: DataFrame) -> DataFrame:
         filled = self.imputer.transform(df).where(none_null(*self.required))
         return self.vocabulary.encode(filled, self.invalid_categories)
@@ -153,6 +162,10 @@ class Training:
         """Names of the selected features, in slot order."""
         return [self.recipe.slots[column] for column in self.model.linear.weights]
 
+    def at_significance(self, significance: float | None) -> "Training":
+        """The training that the same rows give at another level, without reading them again."""
+        return replace(self.recipe, significance=significance).solve(self.model.encoder, self.train, self.test)
+
     def checked(self, needs_test_rows: bool = True) -> "Training":
         """Raise :class:`TrainingDataError` if a side is empty or a training label is missing."""
         if not self.train.n:
