@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.jobs import ingest, revisions
+from skylag.jobs import ingest, publication, revisions
 from skylag.sources.filesystem import FileSystem
 from skylag.sources.tables import is_path, open_table
 from skylag.sources.versions import VersionedTable
@@ -12,7 +12,7 @@ from skylag.streaming.runner import table_folder
 
 def open_history(spark: SparkSession, location: str) -> DataFrame:
     """The flights in a catalog table, at a Parquet path, or in the output folder of a job that stores flights."""
-    if is_path(location):
+    if is_path(location) and not publication.is_publication(spark, location):
         if VersionedTable(spark, location).exists():
             return ingest.loaded_flights(spark, location)
         if revisions.flight_table(spark, location).exists():

@@ -1,8 +1,8 @@
 """Keeping the flight table current with later filings that replace, add or withdraw records.
 
-The stored table remembers which filing each record came from, and keeps withdrawn records as
-tombstones. So filings may be merged twice, out of order or in several lots with the same result.
-It is stored in ranges of record numbers, and a lot of filings rewrites only the ranges that it touches.
+The table is plain Parquet and holds exactly the current records, each with the filing that it came from.
+Withdrawals are remembered in a table beside it, so filings may be merged twice, out of order or in several lots
+with the same result. Both are stored in ranges of record numbers, and a lot rewrites only the ranges it touches.
 """
 
 import math
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from skylag import settings
 from skylag.operators.joins import lookup
-from skylag.schema import FLIGHT_COLUMNS
+from skylag.operators.measured import measure
+from skylag.schema import FLIGHT_COLUMNS, FLIGHT_DDL
 from skylag.sources.filesystem import child
-from skylag.sources.partitions import PartitionedTable
-from skylag.sources.versions import VersionedTable
+from skylag.sources.partitions import PartitionedTable, append_batch, count_batches, read_batches
+from skylag.sources.scratch import checkpointed
+from skylag.sources.tables import open_table
 
-_STORED_COLUMNS = ("flight_id", *FLIGHT_COLUMNS, "revision_id", "filed_at", "change_type")
+_STORED_DDL = f"flight_id bigint, {FLIGHT_DDL}, revision_id bigint, filed_at timestamp_ntz"
+_STORED_COLUMNS = ("flight_id", *FLIGHT_COLUMNS, "revision_id", "filed_at")
 _TASKS_PER_RANGE = 50
 
 
@@ -30,45 +33,55 @@ def merge_revisions(revisions: DataFrame, output: str, initial: DataFrame | None
     if initial is not None and "flight_id" not in initial.columns:
         raise ValueError("Filings can only be merged into a table that has a flight_id")
     spark = revisions.sparkSession
-    checked = revisions.withColumn("reason", _fault())
-    table = flight_table(spark, output)
-    valid = checked.where(F.col("reason").isNull()).select(*_STORED_COLUMNS)
-    if initial is None or table.exists():
-        ranges = table.notes()
-        if not ranges:
-            raise FileNotFoundError(f"There is no flight table in {output} yet, so one to start from is needed")
-        stored = table.read({number for (number,) in valid.select(_range_of(**ranges)).distinct().collect()})
-    else:
-        ranges, stored = _id_ranges(initial), initial
-    lacking = (field for field in valid.schema if field.name not in stored.columns)
-    stored = stored.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in lacking))
-    stored = stored.select(*_STORED_COLUMNS)
+    table = flight_table(spark, output).recovered()
+    withdrawn = PartitionedTable(spark, child(output, "withdrawn")).recovered()
+    if initial is None and not table.exists():
+        raise FileNotFoundError(f"There is no flight table in {output} yet, so one to start from is needed")
+    valid = set_aside_invalid(revisions, output)
+    ranges = table.notes() or _id_ranges(initial)
+    touched = {number for (number,) in valid.select(_range_of(**ranges)).distinct().collect()}
+    stored = table.read(touched, _STORED_DDL)
+    if not table.exists():
+        stored = stored.unionByName(initial, allowMissingColumns=True).select(*_STORED_COLUMNS)
 
     # Only revised records compete, so the rest of their ranges is copied without being aggregated.
-    never_revised = F.col("revision_id").isNull()
-    latest = F.max_by(F.struct(*_STORED_COLUMNS), F.struct("filed_at", "revision_id")).alias("latest")
-    winners = stored.where(~never_revised).union(valid).groupBy("flight_id").agg(latest).select("latest.*")
-    untouched = lookup(stored.where(never_revised), valid.select("flight_id").distinct(), ["flight_id"], "left_anti")
+    never_revised, is_withdrawal = F.col("revision_id").isNull(), F.col("change_type").eqNullSafe("delete")
+    withdrawals = withdrawn.read(touched, valid.drop(*FLIGHT_COLUMNS).schema)
+    rivals = valid.unionByName(withdrawals, True).unionByName(stored.where(~never_revised), True)
+    latest = F.max_by(F.struct(*rivals.columns), F.struct("filed_at", "revision_id")).alias("latest")
+    winners = checkpointed(rivals.groupBy("flight_id").agg(latest).select("latest.*"))
+    untouched = lookup(stored.where(never_revised), winners.select("flight_id"), ["flight_id"], "left_anti")
+
+    withdrawn.replace_parts(winners.where(is_withdrawal).drop(*FLIGHT_COLUMNS), _range_of(**ranges))
+    current = untouched.unionByName(winners.where(~is_withdrawal).select(*_STORED_COLUMNS))
+    table.replace_parts(current, _range_of(**ranges), ranges, touched)
 
-    rejects = checked.dropna(subset="reason").dropDuplicates(["revision_id"])
-    VersionedTable(spark, child(output, "rejected")).upsert(rejects, ["revision_id"])
-    table.replace_parts(untouched.unionByName(winners), _range_of(**ranges), notes=ranges)
+
+def set_aside_invalid(revisions: DataFrame, output: str) -> DataFrame:
+    """Add the filings that cannot be applied to the rejects in ``output``, each once, and return the others."""
+    spark, folder = revisions.sparkSession, child(output, "rejected")
+    checked = revisions.withColumn("reason", _fault())
+    invalid = checked.dropna(subset="reason").dropDuplicates(["revision_id"])
+    new = measure(invalid.join(read_batches(spark, folder, checked.schema), "revision_id", "left_anti"))
+    n_lots = count_batches(spark, folder)
+    if new.n_rows or not n_lots:
+        append_batch(new.rows, folder, n_lots)
+    return checked.where(F.col("reason").isNull()).select(*_STORED_COLUMNS, "change_type")
 
 
 def flight_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The stored table, tombstones included."""
+    """The stored table, which any Spark job can also read from the subfolder ``flights``."""
     return PartitionedTable(spark, child(output, "flights"))
 
 
 def current_flights(spark: SparkSession, output: str) -> DataFrame:
     """The merged flights, each with the ``revision_id`` it came from, or null if it was never revised."""
-    stored = flight_table(spark, output).read()
-    return stored.where(~F.col("change_type").eqNullSafe("delete")).drop("filed_at", "change_type")
+    return flight_table(spark, output).read().drop("filed_at")
 
 
 def rejected_revisions(spark: SparkSession, output: str) -> DataFrame:
     """Every filing that could not be applied, once, with its ``reason``."""
-    return VersionedTable(spark, child(output, "rejected")).read()
+    return open_table(spark, child(output, "rejected")).drop("batch")
 
 
 def _id_ranges(flights: DataFrame) -> dict:

@@ -1,75 +1,143 @@
-"""Tables that are written a part at a time."""
+"""Changing plain Parquet tables a folder at a time, so that ``spark.read.parquet`` can always open them.
 
+New rows are first written where readers do not look, and then renamed into place. What they replace moves to
+``_superseded``, unless the same writer made it, in which case it is removed.
+"""
+
+import json
 import uuid
-from collections import deque
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
-from skylag.sources.versions import OWN_VERSIONS_KEPT, VersionedFolder
+from skylag.sources.versions import SUPERSEDED, VersionedFolder
+
+# A part's number, or its numbers in a table that is partitioned by several columns.
+Part = int | tuple[int, ...]
 
 _PART = "part"
+_BATCH = "batch"
+_BATCH_NOTES = "_notes.json"
 
 
 class PartitionedTable:
-    """A Parquet table in numbered parts, such as days, of which a write replaces only those that it has rows for.
+    """A Parquet table partitioned by integer columns, of which a write replaces only some parts.
 
-    The published version names the folder that holds each part, so the files of all other parts stay as they are.
+    A write is recorded before its parts are moved. A writer starts with :meth:`recovered`, which completes the
+    moves of one that was stopped midway. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = (_PART,)):
+        self._spark, self._folder, self._by = spark, folder, by
         self._fs = FileSystem(spark, folder)
-        self._versions = VersionedFolder(spark, folder)
+        self._writes = VersionedFolder(spark, folder)
         self._own_parts: set[str] = set()
-        self._own_superseded: deque[set[str]] = deque()
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
+        return self._writes.latest() is not None
 
     def notes(self) -> dict:
-        """What the writer noted with the current version; empty before the first write."""
-        version = self._versions.latest()
-        return version.details["notes"] if version else {}
-
-    def read(self, parts: Collection[int] | None = None, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows of all parts or of these. Before the first write, ``schema`` stands in for the table."""
-        version = self._versions.current() if schema is None else self._versions.latest()
-        if version is None:
+        """What the writer noted with the last write; empty before the first."""
+        last = self._writes.latest()
+        return last.details["notes"] if last else {}
+
+    def recovered(self) -> "PartitionedTable":
+        if last := self._writes.latest():
+            self._move_into_place(last.details["draft"])
+        return self
+
+    def read(self, parts: Collection[Part] | None = None, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of all parts or of these. Before the first write, ``schema`` stands in for the table."""
+        last = self._writes.current() if schema is None else self._writes.latest()
+        if last is None:
             return self._spark.read.schema(schema).parquet()
-        stored = version.details["parts"].items()
-        paths = [child(self._versions.folder, path) for part, path in stored if parts is None or int(part) in parts]
-        reader = self._spark.read.schema(StructType.fromJson(version.details["schema"]))
-        return reader.parquet(*map(without_wildcards, paths))
-
-    def replace_parts(self, rows: DataFrame, part: Column, notes: dict | None = None) -> None:
-        """Make ``rows`` the whole content of the parts that they fall into. Repeating it is harmless."""
-        name, version = f"write-{uuid.uuid4().hex}", self._versions.latest()
-        folder, before = child(self._versions.folder, name), version.details["parts"] if version else {}
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
-        written = {found.removeprefix(f"{_PART}="): child(name, found) for found in self._fs.subfolders(folder)}
-        self._versions.publish({"schema": rows.schema.jsonValue(), "parts": before | written, "notes": notes or {}})
-
-        superseded = self._own_parts & {before.get(part) for part in written}
-        self._own_parts = (self._own_parts - superseded) | set(written.values())
-        self._own_superseded.append(superseded)
-        if len(self._own_superseded) > OWN_VERSIONS_KEPT:
-            for path in self._own_superseded.popleft():
-                self._fs.remove(child(self._versions.folder, path))
-
-
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add a stream's batch to a Parquet table that any reader can open, unless an earlier attempt has done so."""
-    files, target = FileSystem(rows.sparkSession, folder), child(folder, f"batch={batch_id}")
+        paths = [self._folder] if parts is None else [child(self._folder, self._path(part)) for part in parts]
+        stored = StructType.fromJson(last.details["schema"])
+        reader = self._spark.read.schema(stored).option("basePath", self._folder)
+        return reader.parquet(*map(without_wildcards, filter(self._fs.exists, paths))).select(*stored.names)
+
+    def replace_parts(
+        self, rows: DataFrame, part: Column | None = None, notes: dict | None = None, touched: Collection[Part] = ()
+    ) -> None:
+        """Make ``rows`` the whole content of the parts that they fall into, and empty the other ``touched`` parts.
+
+        ``part`` numbers the rows if they lack the partition columns. Repeating a write is harmless.
+        """
+        draft = _draft_name()
+        numbered = rows if part is None else rows.withColumn(_PART, part)
+        numbered.hint("rebalance", *self._by).write.partitionBy(*self._by).parquet(child(self._folder, draft))
+        written = self._parts_in(child(self._folder, draft))
+        if not (written or touched or self.exists()):
+            # Without any file, readers could not tell the table's columns.
+            touched = [(0,) * len(self._by)]
+        for path in set(map(self._path, touched)) - set(written):
+            numbered.drop(*self._by).limit(0).write.parquet(child(self._folder, draft, path))
+        self._writes.publish({"schema": rows.schema.jsonValue(), "draft": draft, "notes": notes or {}})
+        self._move_into_place(draft)
+        self._own_parts.update(written)
+        self._fs.remove(child(self._folder, draft))
+
+    def _path(self, part: Part) -> str:
+        numbers = part if isinstance(part, tuple) else (part,)
+        return "/".join(f"{column}={number}" for column, number in zip(self._by, numbers, strict=True))
+
+    def _parts_in(self, folder: str) -> list[str]:
+        paths = [()] if self._fs.exists(folder) else []
+        for _ in self._by:
+            paths = [(*path, name) for path in paths for name in self._fs.subfolders(child(folder, *path))]
+        return ["/".join(path) for path in paths]
+
+    def _move_into_place(self, draft: str) -> None:
+        for path in self._parts_in(child(self._folder, draft)):
+            place = child(self._folder, path)
+            if path in self._own_parts:
+                self._fs.remove(place)
+            elif self._fs.exists(place):
+                self._fs.move(place, child(self._folder, SUPERSEDED, draft, path))
+            self._fs.move(child(self._folder, draft, path), place)
+
+
+def replace_table(rows: DataFrame, output: str, name: str) -> None:
+    """Make ``rows`` the whole of the Parquet table ``name`` in the folder ``output``."""
+    files, draft = FileSystem(rows.sparkSession, output), _draft_name()
+    rows.write.parquet(child(output, draft))
+    if files.exists(child(output, name)):
+        files.move(child(output, name), child(output, SUPERSEDED, draft))
+    files.move(child(output, draft), child(output, name))
+
+
+def append_batch(
+    rows: DataFrame, folder: str, batch_id: int, notes: dict | None = None, partition_by: Sequence[str] = ()
+) -> None:
+    """Add a numbered batch to a Parquet table in one step, notes included, unless an earlier attempt has done so."""
+    files, target = FileSystem(rows.sparkSession, folder), child(folder, f"{_BATCH}={batch_id}")
     if not files.exists(target):
-        draft = child(folder, f"_draft-{uuid.uuid4().hex}")
-        rows.write.parquet(draft)
+        draft = child(folder, _draft_name())
+        rows.write.parquet(draft, partitionBy=list(partition_by))
+        if notes:
+            files.write_text(child(draft, _BATCH_NOTES), json.dumps(notes))
         files.rename(draft, target)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows that :func:`append_batch` has added so far."""
+def batch_notes(spark: SparkSession, folder: str, batch_id: int) -> dict:
+    """What was noted with a batch; empty if there is no such batch."""
+    files, path = FileSystem(spark, folder), child(folder, f"{_BATCH}={batch_id}", _BATCH_NOTES)
+    return json.loads(files.read_text(path)) if files.exists(path) else {}
+
+
+def count_batches(spark: SparkSession, folder: str) -> int:
+    files = FileSystem(spark, folder)
+    return sum(name.startswith(f"{_BATCH}=") for name in files.subfolders(folder)) if files.exists(folder) else 0
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows that :func:`append_batch` has added so far; ``schema`` may list their ``batch`` too."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     paths = [without_wildcards(folder)] if FileSystem(spark, folder).exists(folder) else []
-    return spark.read.schema(schema).parquet(*paths).drop("batch")
+    return spark.read.schema(columns).parquet(*paths).select(*columns.names)
+
+
+def _draft_name() -> str:
+    return f"_write-{uuid.uuid4().hex}"

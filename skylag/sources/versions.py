@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
 
 _MARKERS = "_published"
-_SUPERSEDED = "_superseded"
+SUPERSEDED = "_superseded"
 # A few superseded versions stay for the readers that may still have them open.
-OWN_VERSIONS_KEPT = 5
+_OWN_VERSIONS_KEPT = 5
 
 
 class Version(NamedTuple):
@@ -60,7 +60,7 @@ class VersionedFolder:
         self._fs.write_text(draft, json.dumps(details))
         self._fs.rename(draft, child(self.folder, _MARKERS, name))
         self._own_versions.append(name)
-        if len(self._own_versions) > OWN_VERSIONS_KEPT:
+        if len(self._own_versions) > _OWN_VERSIONS_KEPT:
             oldest = self._own_versions.pop(0)
             self._fs.remove(child(self.folder, _MARKERS, oldest))
             self._fs.remove(child(self.folder, oldest))
@@ -70,8 +70,8 @@ class VersionedFolder:
         current = self._latest_name()
         for name in self._fs.subfolders(self.folder):
             if name.startswith("version-") and name != current:
-                self._fs.make_folder(child(self.folder, _SUPERSEDED))
-                self._fs.rename(child(self.folder, name), child(self.folder, _SUPERSEDED, name))
+                self._fs.make_folder(child(self.folder, SUPERSEDED))
+                self._fs.rename(child(self.folder, name), child(self.folder, SUPERSEDED, name))
 
     def _latest_name(self) -> str | None:
         markers = child(self.folder, _MARKERS)
@@ -108,13 +108,6 @@ class VersionedTable:
     def set_aside_superseded(self) -> None:
         self._versions.set_aside_superseded()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of all stored rows with the same non-null keys. Repeating it is harmless."""
-        version = self._versions.latest()
-        if version:
-            rows = self._open(version).join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-        self.replace(rows.hint("rebalance"))
-
     def _open(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
         return self._spark.read.schema(schema).parquet(without_wildcards(version.path)).select(*schema.names)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each keeps its progress and its table under one output folder, and can be stopped and started
-again without losing or repeating a message. None uses a watermark, because no message may be
-dropped for coming late.
+again without losing or repeating a message. No message is dropped for coming late, so only the job with a
+stated time limit for copies uses a watermark.
 """

@@ -1,12 +1,15 @@
 """Streams of take-off and landing messages, which arrive as Parquet files, late and repeated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skylag.schema import TABLE_SCHEMAS
+from skylag.shipping import ship_library
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
 from skylag.sources.scratch import cached
 from skylag.streaming.runner import Pace, file_stream
@@ -22,15 +25,14 @@ def read_messages(spark: SparkSession, path: str, table: str, pace: Pace) -> Dat
     return file_stream(spark, pace).schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
-def each_once(messages: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_once(messages: DataFrame, ids: Sequence[str], take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands ``take`` the messages that are new in each batch, however much later their copies come.
 
-    Spark's streaming deduplication shuffles every copy, so a message that is repeated without end would flood
-    one task. An aggregation merges copies before the shuffle, and a message is new as long as the first and
-    the last batch that had it are the same.
+    The state holds nothing but the ``ids``. Spark's streaming deduplication shuffles every copy, so a message
+    that is repeated without end would flood one task; its copies are therefore thinned out where they are read.
     """
-    timed = messages.withColumn("_batch", F.current_timestamp())
-    seen = timed.groupBy(*messages.columns).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    ship_library(messages.sparkSession)
+    thinned = messages.where(F.arrow_udf(_is_first_copy, "boolean").asNondeterministic()(F.struct(*ids)))
 
     def take_all(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -38,6 +40,13 @@ def each_once(messages: DataFrame, take: Callable[[DataFrame, int], None]) -> Da
             batch.count()
             take(batch, batch_id)
 
-    return (
-        seen.where("_first = _last").select(*messages.columns).writeStream.outputMode("update").foreachBatch(take_all)
-    )
+    return thinned.dropDuplicates(list(ids)).writeStream.foreachBatch(take_all)
+
+
+def _is_first_copy(ids: pa.Array) -> pa.Array:
+    """Whether each row is the first of its Arrow batch with these ids."""
+    keys, is_first = pa.Table.from_struct_array(ids), np.zeros(len(ids), bool)
+    numbered = keys.append_column("row", pa.array(np.arange(len(ids))))
+    firsts = numbered.group_by(keys.column_names, use_threads=False).aggregate([("row", "min")])
+    is_first[firsts["row_min"].to_numpy()] = True
+    return pa.array(is_first)

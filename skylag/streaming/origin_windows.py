@@ -28,8 +28,8 @@ def track_origin_windows(spark: SparkSession, takeoffs: str, output: str, pace:
         .where(f"origin IS NOT NULL AND sent_at <= off_at + INTERVAL {STALE_AFTER}")
         .select("takeoff_id", "origin", "off_at", "dep_delay", "taxi_out")
     )
-    add = partial(_add_takeoffs, PartitionedTable(spark, table_folder(output)))
-    run(spark, each_once(messages, add), output, pace)
+    add = partial(_add_takeoffs, PartitionedTable(spark, table_folder(output)).recovered())
+    run(spark, each_once(messages, ["takeoff_id"], add), output, pace)
 
 
 def origin_windows(spark: SparkSession, output: str) -> DataFrame:

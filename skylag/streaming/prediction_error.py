@@ -44,7 +44,7 @@ def track_prediction_error(
     day = F.unix_date(F.coalesce("off_at", "on_at").cast("date"))
     messages = scored.unionByName(reports, allowMissingColumns=True).withColumn("day", day)
     table, log = PartitionedTable(spark, table_folder(output)), PartitionedTable(spark, child(output, "messages"))
-    update = partial(_update_days, table, log)
+    update = partial(_update_days, table.recovered(), log.recovered())
     run(spark, messages.writeStream.foreachBatch(update), output, pace)
 
 

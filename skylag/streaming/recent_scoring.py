@@ -1,31 +1,36 @@
 """Live scoring that suppresses copies only within a time limit, and so can forget old messages.
 
-Deliveries must reach the job in the order in which they were received, from one micro-batch to the
-next; within a batch their order does not matter.
+The stream's state holds the first delivery of each message, and a watermark drops it once no copy can come
+within the limit any more. That rests on the order of receipt: within a micro-batch deliveries may come in any
+order, but each batch must follow the one before. Files are taken in the order of their modification times,
+and the job stops with an error if a batch reaches back.
 """
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.operators.joins import lookup
-from skylag.operators.measured import measure
+from skylag.functions.dates import exact_seconds
 from skylag.sources.filesystem import child
-from skylag.sources.partitions import append_batch, read_batches
+from skylag.sources.partitions import append_batch, batch_notes, read_batches
 from skylag.sources.scratch import cached
-from skylag.sources.versions import VersionedTable
 from skylag.streaming.messages import read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 from skylag.streaming.scoring import load_live_model
 
 COPY_LIMIT = timedelta(hours=48)
 
-_MESSAGE = ["takeoff_id", "sent_at"]
+# Spark drops what lies on the watermark and counts in milliseconds, whereas the limit includes its end.
+_WATERMARK_MARGIN = timedelta(seconds=2)
 _PREDICTIONS_DDL = "delivery_id bigint, takeoff_id bigint, in_limit boolean, prediction double"
 
 
+class DeliveryOrderError(ValueError):
+    """Deliveries reached the job after others that were received later."""
+
+
 def score_deliveries(
     spark: SparkSession,
     deliveries: str,
@@ -39,17 +44,22 @@ def score_deliveries(
     A delivery outside the limit is scored whether it is a copy or not, so no take-off is ever lost.
     """
     model = load_live_model(spark, model_folder)
-    filled = model.encoder.imputer.transform(read_messages(spark, deliveries, "takeoff_deliveries", pace))
     in_limit = F.col("received_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(limit))
-    scored = filled.select(
-        "delivery_id",
-        "received_at",
-        *_MESSAGE,
-        in_limit.alias("in_limit"),
-        model.linear.prediction().alias("prediction"),
+    place = F.struct(_microseconds("received_at").alias("received"), "delivery_id")
+    scored = model.predict(read_messages(spark, deliveries, "takeoff_deliveries", pace)).select(
+        place.alias("place"), "takeoff_id", "sent_at", in_limit.alias("in_limit"), "prediction"
+    )
+    firsts = (
+        scored.where("in_limit")
+        .withColumn("sent", F.timestamp_micros(_microseconds("sent_at")))
+        .withWatermark("sent", f"{(limit + _WATERMARK_MARGIN) // timedelta(seconds=1)} seconds")
+        .groupBy("takeoff_id", "sent_at", "sent")
+        .agg(F.min(F.struct("place", "prediction")).alias("first"))
+        .selectExpr("first.*", "takeoff_id", "true AS in_limit", "true AS is_scored")
     )
-    store = partial(_store, VersionedTable(spark, child(output, "remembered")), table_folder(output), limit)
-    run(spark, scored.writeStream.foreachBatch(store), output, pace)
+    # Every delivery also goes past the state, so that its batch's order can be checked whatever the watermark does.
+    rows = scored.drop("sent_at").withColumn("is_scored", ~F.col("in_limit")).unionByName(firsts)
+    run(spark, rows.writeStream.outputMode("update").foreachBatch(partial(_store, table_folder(output))), output, pace)
 
 
 def delivery_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -59,22 +69,21 @@ def delivery_predictions(spark: SparkSession, output: str) -> DataFrame:
 
 def remembered_messages(spark: SparkSession, output: str) -> DataFrame:
     """The messages of which a copy could still come within the limit."""
-    return VersionedTable(spark, child(output, "remembered")).read()
+    return spark.read.format("statestore").load(child(output, "checkpoint")).select("key.takeoff_id", "key.sent_at")
+
+
+def _microseconds(time: str) -> Column:
+    return (exact_seconds(F.col(time)) * 1_000_000).cast("long")
 
 
-def _store(memory: VersionedTable, table: str, limit: timedelta, batch: DataFrame, batch_id: int) -> None:
-    """The predictions are written before the memory, so a batch that is repeated finds the memory it first had."""
-    if memory.notes().get("batch_id") == batch_id:
-        return
+def _store(table: str, batch: DataFrame, batch_id: int) -> None:
+    """The state reports a message whenever a copy comes; it is new if its first delivery lies in this batch."""
     with cached(batch):
-        remembered = memory.read(if_missing=batch.select(*_MESSAGE).limit(0))
-        first = F.min(F.struct("received_at", "delivery_id", "in_limit", "prediction")).alias("first")
-        messages = batch.where("in_limit").groupBy(*_MESSAGE).agg(first).select(*_MESSAGE, "first.*")
-        new = measure(lookup(messages, remembered, _MESSAGE, "left_anti")).rows
-        rows = new.unionByName(batch.where("NOT in_limit"))
-        append_batch(rows.select("delivery_id", "takeoff_id", "in_limit", "prediction"), table, batch_id)
-
-        (oldest_sending,) = batch.select((F.max("received_at") - F.lit(limit)).cast("string")).first()
-        has_expired = F.coalesce(F.col("sent_at") < F.lit(oldest_sending).cast("timestamp_ntz"), F.lit(False))
-        still_open = remembered.union(new.select(*_MESSAGE)).where(~has_expired)
-        memory.replace(still_open.hint("rebalance"), notes={"batch_id": batch_id})
+        is_delivery = ~(F.col("in_limit") & F.col("is_scored"))
+        first, last = batch.where(is_delivery).agg(F.min("place"), F.max("place")).first()
+        reached = batch_notes(batch.sparkSession, table, batch_id - 1).get("reached")
+        if reached and first and list(first) <= reached:
+            raise DeliveryOrderError(f"Delivery {first.delivery_id} was received before {reached[1]}, which is done")
+        is_new = F.expr(f"place >= struct({first.received}L, {first.delivery_id}L)" if first else "false")
+        rows = batch.where(F.col("is_scored") & is_new).select("place.delivery_id", "takeoff_id", "in_limit", "prediction")
+        append_batch(rows, table, batch_id, {"reached": list(last) if last else reached})

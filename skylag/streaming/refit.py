@@ -1,11 +1,11 @@
 """Keeping the linear model up to date as labelled flights stream in.
 
-Each batch adds the moments of its new examples to those published with the last coefficients,
-so the fit is the exact one over all examples so far and no example is read twice.
+Each batch adds the moments of its new examples to those noted with the batch before, so the fit is
+the exact one over all examples so far and no example is summed twice.
 
-Messages are paired in a table with one row per take-off: its features once they are known, and the
-count and sum of the labels that still wait for them. The table is stored in ranges of ids, of which a
-batch rewrites those that it touches.
+Messages are paired through a log to which each batch appends a row per take-off: its features if they came,
+and the count and sum of its labels. Nothing in the log is ever rewritten, and a batch reads only the stretches
+that lie within the range of its own ids.
 """
 
 from functools import partial
@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 
 from skylag.functions.values import finite, none_null
 from skylag.models.linear import least_squares
+from skylag.operators.joins import lookup
+from skylag.operators.measured import Measured, measure
 from skylag.operators.moments import Moments, moments_of
 from skylag.schema import CORE_FEATURES, LABEL
 from skylag.sources.filesystem import child
-from skylag.sources.partitions import PartitionedTable
-from skylag.sources.scratch import cached
+from skylag.sources.partitions import PartitionedTable, append_batch, batch_notes, read_batches
 from skylag.sources.tables import small_table
-from skylag.sources.versions import VersionedTable
 from skylag.streaming.messages import each_once, read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
 
 _COLUMNS = (*CORE_FEATURES, LABEL)
-_RANGE_BITS = 22
-_N_PARTS = 4096
 
 
 def refit_continuously(spark: SparkSession, takeoffs: str, landings: str, output: str, pace: Pace = CATCH_UP) -> None:
@@ -38,38 +36,46 @@ def refit_continuously(spark: SparkSession, takeoffs: str, landings: str, output
     messages = departures.select("takeoff_id", *CORE_FEATURES).unionByName(
         reports.select("takeoff_id", "landing_id", LABEL), allowMissingColumns=True
     )
-    pairs, published = PartitionedTable(spark, child(output, "pairs")), VersionedTable(spark, table_folder(output))
-    run(spark, each_once(messages, partial(_learn, pairs, published)), output, pace)
+    learn = partial(_learn, child(output, "messages"), PartitionedTable(spark, table_folder(output)).recovered())
+    run(spark, each_once(messages, ["takeoff_id", "landing_id"], learn), output, pace)
 
 
 def current_coefficients(spark: SparkSession, output: str) -> DataFrame:
     """``term``, ``coefficient`` and ``n_examples`` of the latest fit."""
-    return VersionedTable(spark, table_folder(output)).read(if_missing=_coefficients(spark, Moments.empty(_COLUMNS)))
-
-
-def _learn(pairs: PartitionedTable, published: VersionedTable, messages: DataFrame, batch_id: int) -> None:
-    """The moments are noted with the pairs that they came from, so a repeated batch only publishes them again."""
-    if pairs.notes().get("batch_id") != batch_id:
-        _pair_up(pairs, messages, batch_id)
-    published.replace(_coefficients(messages.sparkSession, Moments.from_json(pairs.notes()["moments"])))
-
-
-def _pair_up(pairs: PartitionedTable, messages: DataFrame, batch_id: int) -> None:
-    """Several reports of a take-off count as their mean label with their number as its weight, which fits the same."""
-    part = F.pmod(F.shiftright("takeoff_id", _RANGE_BITS), F.lit(_N_PARTS))
-    waiting = (f"bigint({LABEL} IS NOT NULL) AS n_waiting", f"coalesce({LABEL}, 0) AS sum_waiting")
-    arrived = messages.selectExpr("takeoff_id", *CORE_FEATURES, *waiting)
-    stored = pairs.read({number for (number,) in arrived.select(part).distinct().collect()}, arrived.schema)
-    totals = [F.sum(name).alias(name) for name in ("n_waiting", "sum_waiting")]
-    merged = stored.union(arrived).groupBy("takeoff_id").agg(*(F.max(x).alias(x) for x in CORE_FEATURES), *totals)
-    has_left = none_null(*CORE_FEATURES)
-    with cached(merged):
-        examples = merged.where(has_left).where("n_waiting > 0").withColumn(LABEL, F.expr("sum_waiting / n_waiting"))
-        moments = moments_of(examples, _COLUMNS, weight="n_waiting")
-        if notes := pairs.notes():
-            moments += Moments.from_json(notes["moments"])
-        emptied = {name: F.when(has_left, 0).otherwise(F.col(name)) for name in ("n_waiting", "sum_waiting")}
-        pairs.replace_parts(merged.withColumns(emptied), part, {"batch_id": batch_id, "moments": moments.to_json()})
+    table = PartitionedTable(spark, table_folder(output))
+    return table.read() if table.exists() else _coefficients(spark, Moments.empty(_COLUMNS))
+
+
+def _learn(log: str, published: PartitionedTable, messages: DataFrame, batch_id: int) -> None:
+    """The moments are noted with the messages that they came from, so a repeated batch only publishes them again."""
+    spark = messages.sparkSession
+    if not batch_notes(spark, log, batch_id):
+        labels = (F.count(LABEL).alias("n_labels"), F.zeroifnull(F.sum(LABEL)).alias("label_sum"))
+        arrived = measure(messages.groupBy("takeoff_id").agg(*(F.max(x).alias(x) for x in CORE_FEATURES), *labels))
+        moments = moments_of(_new_examples(arrived, log), _COLUMNS, weight="n_labels")
+        if before := batch_notes(spark, log, batch_id - 1):
+            moments += Moments.from_json(before)
+        append_batch(arrived.rows.sortWithinPartitions("takeoff_id"), log, batch_id, moments.to_json())
+    published.replace_parts(_coefficients(spark, Moments.from_json(batch_notes(spark, log, batch_id))), F.lit(0))
+
+
+def _new_examples(arrived: Measured, log: str) -> DataFrame:
+    """The pairs that a batch completes: all labels of a new take-off, and the new labels of a known one.
+
+    Several labels of a take-off count as their mean with their number as its weight, which fits the same.
+    """
+    low, high = arrived.rows.agg(F.min("takeoff_id"), F.max("takeoff_id")).first()
+    logged = read_batches(arrived.rows.sparkSession, log, arrived.rows.schema)
+    near = logged.where(F.col("takeoff_id").between(F.lit(low), F.lit(high)))
+    earlier = lookup(near, arrived.select("takeoff_id"), ["takeoff_id"], "left_semi")
+    rows = arrived.rows.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    is_new, has_left = F.col("is_new"), none_null(*CORE_FEATURES)
+    completed = (
+        F.when(F.bool_or(is_new & has_left), F.sum(name)).otherwise(F.sum(F.when(is_new, F.col(name)))).alias(name)
+        for name in ("n_labels", "label_sum")
+    )
+    pairs = rows.groupBy("takeoff_id").agg(*(F.max(x).alias(x) for x in CORE_FEATURES), *completed)
+    return pairs.where(has_left).where("n_labels > 0").withColumn(LABEL, F.expr("label_sum / n_labels"))
 
 
 def _coefficients(spark: SparkSession, moments: Moments) -> DataFrame:

@@ -21,14 +21,18 @@ def load_live_model(spark: SparkSession, model_folder: str) -> RegressionModel:
 
 
 def score_takeoffs(spark: SparkSession, takeoffs: str, model_folder: str, output: str, pace: Pace = CATCH_UP) -> None:
-    """Append one prediction per take-off, filling missing features with the model's means."""
+    """Append one prediction per take-off, filling missing features with the model's means.
+
+    A take-off is known by its id alone, so it is not scored again after the model has been replaced.
+    """
     model = load_live_model(spark, model_folder)
     n_missing = total(*(F.col(feature).isNull().cast("int") for feature in model.linear.weights))
-    messages = read_messages(spark, takeoffs, "takeoffs", pace).withColumn("n_filled", n_missing)
-    filled = model.encoder.imputer.transform(messages)
-    scored = filled.select("takeoff_id", "off_at", "n_filled", model.linear.prediction().alias("prediction"))
-    writer = each_once(scored, lambda batch, batch_id: append_batch(batch, table_folder(output), batch_id))
-    run(spark, writer, output, pace)
+
+    def score(new: DataFrame, batch_id: int) -> None:
+        scored = model.predict(new.withColumn("n_filled", n_missing))
+        append_batch(scored.select("takeoff_id", "off_at", "n_filled", "prediction"), table_folder(output), batch_id)
+
+    run(spark, each_once(read_messages(spark, takeoffs, "takeoffs", pace), ["takeoff_id"], score), output, pace)
 
 
 def takeoff_predictions(spark: SparkSession, output: str) -> DataFrame:

@@ -13,6 +13,7 @@ from skylag.plans import runs_sql
 from skylag.sources.csv_folder import read_flights
 from skylag.sources.tables import read_table
 from skylag.streaming import file_ingest, origin_windows, prediction_error, recent_scoring, refit, scoring
+from skylag.streaming.runner import Pace
 from tests.messy_data import csv_files
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, write_files
 
@@ -123,7 +124,9 @@ def test_a_batch_rewrites_only_its_own_days_also_after_a_restart(spark, model, t
         origin_windows.track_origin_windows(spark, str(takeoffs), str(windows))
         prediction_error.track_prediction_error(spark, str(takeoffs), str(landings), model, str(errors))
         stored[lot] = data_files(windows) | data_files(errors)
-    assert stored[0].items() <= stored[1].items()
+    assert {path.parent.name for path, _ in stored[0].items() - stored[1].items()} == {"part=14614"}
+    assert {path.name for path in stored[0]} <= {path.name for path in stored[1]}
+    assert [spark.read.parquet(str(output / "table")).count() for output in (windows, errors)] == [6, 3]
     assert {path.parent.name for path in stored[1].keys() - stored[0].keys()} == {"part=14614"}
     assert sorted(
         row.n_takeoffs for row in origin_windows.origin_windows(spark, str(windows)).collect()
@@ -153,3 +156,62 @@ def test_copies_within_the_limit_are_suppressed_and_then_forgotten(spark, model,
     assert sorted(row.delivery_id for row in scored if not row.in_limit) == [3, 7, 8]
     assert all(row.prediction is not None for row in scored)
     assert recent_scoring.remembered_messages(spark, str(output)).collect() == [(3, datetime(2010, 1, 9, 12))]
+
+
+def test_a_take_off_is_not_scored_again_after_the_model_has_changed(spark, messy_dir, tmp_path):
+    inbox, model, output = tmp_path / "in", str(tmp_path / "model"), str(tmp_path / "output")
+    inbox.mkdir()
+    for lot in (1, 2):
+        history = read_table(spark, messy_dir, "flights")
+        save_live_model(history.withColumn("arr_delay", history.arr_delay + 100 * lot), model)
+        pq.write_table(arrow_table("takeoffs", [takeoff(n, 1) for n in range(3 * lot)] * 2), inbox / f"{lot}.parquet")
+        scoring.score_takeoffs(spark, str(inbox), model, output)
+    scored = sorted(scoring.takeoff_predictions(spark, output).collect())
+    assert [row.takeoff_id for row in scored] == list(range(6))
+    assert scored[3].prediction == pytest.approx(scored[0].prediction + 100)
+
+
+def test_recent_scoring_is_the_same_in_any_batches_and_refuses_disorder(spark, model, tmp_path):
+    draw, log = random.Random(5), []
+    for number in range(600):
+        sent = takeoff(draw.randrange(40), draw.randint(1, 9), taxi_out=draw.choice([None, 9, 20]))
+        wait = timedelta(hours=draw.choice([-1, 0, 0, 24, 47, 48, 48, 49]))
+        log.append({"delivery_id": number, "received_at": sent["sent_at"] + wait, **sent})
+    log.sort(key=lambda row: (row["received_at"], row["delivery_id"]))
+    firsts, inbox = {}, tmp_path / "in"
+    for row in log:
+        in_limit = timedelta(0) <= row["received_at"] - row["sent_at"] <= timedelta(hours=48)
+        firsts.setdefault((row["takeoff_id"], row["sent_at"]) if in_limit else row["delivery_id"], row["delivery_id"])
+    inbox.mkdir()
+    for number in range(4):
+        pq.write_table(arrow_table("takeoff_deliveries", log[150 * number :][:150]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (10**9 + number,) * 2)
+
+    results = []
+    for name, pace in (("whole", Pace()), ("by_file", Pace(bytes_per_batch=1))):
+        output = str(tmp_path / name)
+        recent_scoring.score_deliveries(spark, str(inbox), model, output, pace=pace)
+        results.append(recent_scoring.delivery_predictions(spark, output).collect())
+    assert_same_rows(*results)
+    assert sorted(row.delivery_id for row in results[0]) == sorted(firsts.values())
+
+    pq.write_table(arrow_table("takeoff_deliveries", [{**log[100], "delivery_id": 999}]), inbox / "late.parquet")
+    with pytest.raises(Exception, match="Delivery 999 was received before"):
+        recent_scoring.score_deliveries(spark, str(inbox), model, output)
+
+
+def test_a_small_batch_of_scattered_ids_rewrites_nothing_of_the_refit_history(spark, tmp_path):
+    takeoffs, landings, output = (tmp_path / name for name in ("takeoffs", "landings", "output"))
+    lots = [(range(300), [299, 400]), ([400], [0, 150, 299])]
+    stored = []
+    for lot, (departed, landed) in enumerate(lots):
+        reports = [{"landing_id": 1000 * lot + n, "takeoff_id": n << 40, "arr_delay": 2.0 * n} for n in landed]
+        for folder, rows in ((takeoffs, [takeoff(n << 40, 1, dep_delay=n) for n in departed]), (landings, reports)):
+            folder.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(folder.name, rows), folder / f"{lot}.parquet")
+        refit.refit_continuously(spark, str(takeoffs), str(landings), str(output))
+        stored.append(data_files(output / "messages"))
+    assert stored[0].items() <= stored[1].items()
+    assert sum(pq.read_metadata(path).num_rows for path in stored[1].keys() - stored[0].keys()) == 4
+    slope = spark.read.parquet(str(output / "table")).where("term = 'dep_delay'").collect()
+    assert [(row.coefficient, row.n_examples) for row in slope] == [(pytest.approx(2), 5)]
