@@ -5,17 +5,22 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.flights import point_in_time
 from skylag.flights.files import header_report, malformed_lines
-from skylag.jobs import arrival_delay, ingest, promotion, revisions, scoring
+from skylag.flights.pipeline import delay_pipeline
+from skylag.jobs import arrival_delay, ingest, promotion, publication, recipe_search, revisions, scoring
 from skylag.jobs.history import open_history
 from skylag.plans.catalog import named_queries
 from skylag.session import build_session
 from skylag.sources.csv_folder import list_files, read_flights, read_lines
+from skylag.sources.filesystem import child
 from skylag.sources.location import HDFS, LOCAL, folder_uri
+from skylag.sources.partitions import replace_table
 from skylag.sources.tables import open_table
-from skylag.sources.versions import VersionedTable
+from skylag.sources.versions import VersionedFolder, VersionedTable
 from skylag.streaming import file_ingest, origin_windows, prediction_error, recent_scoring, refit
 from skylag.streaming import scoring as live_scoring
 from skylag.streaming.runner import Pace
@@ -24,7 +29,7 @@ Arguments = argparse.Namespace
 
 _PATHS = {
     "folder": "folder of flight CSV files",
-    "table": "flight table: a catalog name, a Parquet path, or the output of ingest, merge or watch",
+    "table": "flight table: a catalog name, a Parquet path, or the output of ingest, merge, publish or watch",
     "revisions": "table of filings: a Parquet path or a catalog name",
     "takeoffs": "folder of take-off messages",
     "deliveries": "folder of logged deliveries of take-off messages",
@@ -61,6 +66,16 @@ def _train(spark: SparkSession, given: Arguments) -> DataFrame:
     return arrival_delay.write_report(spark, training, given.output) if given.output else training.report(spark)
 
 
+def _tune(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Cross-validate the whole recipe over selection thresholds, and save the winner as an MLlib pipeline."""
+    preparation, regression = delay_pipeline(given.leak_free).getStages()
+    prepared = preparation.transform(open_history(spark, given.table))
+    model, report = recipe_search.tune_threshold(regression, prepared, given.split_key, given.thresholds)
+    if given.model:
+        VersionedFolder(spark, given.model).publish({}, PipelineModel([preparation, model]).save)
+    return report
+
+
 def _fit(spark: SparkSession, given: Arguments) -> None:
     """Fit a model on the whole history and save it."""
     save = scoring.save_live_model if given.live else scoring.save_file_model
@@ -102,6 +117,22 @@ def _merge(spark: SparkSession, given: Arguments) -> DataFrame:
     return revisions.rejected_revisions(spark, given.output).groupBy("reason").count()
 
 
+def _publish(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Consolidate the history, later filings and CSV files into a plain table with one record per flight."""
+    history = open_history(spark, given.table) if given.table else None
+    filings = open_table(spark, given.revisions) if given.revisions else None
+    publication.publish_flights(spark, given.output, given.name, history, filings, given.folder and _folder(given))
+    return spark.table(given.name).groupBy("flight_year", "flight_month").count().orderBy("flight_year", "flight_month")
+
+
+def _examples(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Build a labelled training table from live messages, with features as known at each take-off."""
+    messages = open_table(spark, given.takeoffs), open_table(spark, given.landings)
+    examples = point_in_time.training_table(*messages, timedelta(minutes=given.look_back_minutes))
+    replace_table(examples, given.output, "examples")
+    return open_table(spark, child(given.output, "examples"))
+
+
 def _watch(spark: SparkSession, given: Arguments) -> DataFrame:
     """Append each newly arriving file of a folder to a table, exactly once."""
     file_ingest.ingest_new_files(spark, _folder(given), given.output, Pace(given.every))
@@ -174,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
                 either.add_argument("--table", help=_PATHS["table"])
             else:
                 sub.add_argument(f"--{path}", required=path in paths, help=_PATHS[path])
-        if {"folder", "history"} & set(paths):
+        if {"folder", "history"} & {*paths, *optional}:
             sub.add_argument("--source", type=str.lower, choices=(LOCAL, HDFS), default=LOCAL, help="kind of folder")
             sub.add_argument("--server", help="host:port of the HDFS server")
         if is_stream:
@@ -185,6 +216,10 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "history", optional=["output"])
     train.add_argument("--leak-free", action="store_true", help="fill no label and learn from the training side only")
     train.add_argument("--strict-clocks", action="store_true", help="fail on unreadable dates and clocks")
+    tune = command("tune", _tune, "table", optional=["model"])
+    tune.add_argument("--thresholds", type=float, nargs="+", default=recipe_search.THRESHOLDS, help="p-values to try")
+    tune.add_argument("--split-key", default="flight_id", help="integer column whose remainders by 5 are the folds")
+    tune.add_argument("--leak-free", action="store_true", help="tune the leak-free recipe")
     command("fit", _fit, "history", "model").add_argument("--live", action="store_true", help="fit for live messages")
     command("score", _score, "model", "folder", "output")
     promote = command("promote", _promote, "table", "folder", "model")
@@ -194,6 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, "folder")
     command("ingest", _ingest, "folder", "output")
     command("merge", _merge, "revisions", "output", optional=["table"])
+    publish = command("publish", _publish, "output", optional=["table", "revisions", "folder"])
+    publish.add_argument("--name", default="current_flights", help="name of the table in the catalog")
+    examples = command("examples", _examples, "takeoffs", "landings", "output")
+    examples.add_argument("--look-back-minutes", type=float, default=180, help="how long a landing counts")
     command("watch", _watch, "folder", "output", is_stream=True)
     command("live-score", _live_score, "takeoffs", "model", "output", is_stream=True)
     recent = command("live-score-recent", _live_score_recent, "deliveries", "model", "output", is_stream=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skylag.operators.skew import SLICE, HotGroups
@@ -29,6 +29,32 @@ def sliding_sums(
     )
 
 
+def running_sums(
+    table: DataFrame, keys: Sequence[str], position: str, block: Column, columns: Sequence[str]
+) -> DataFrame:
+    """Replace each of the ``columns`` by its sum over the same keys' rows up to this ``position``; null adds nothing.
+
+    ``table`` has one row per keys and position, and ``block`` numbers stretches of positions in rising order.
+    Each block is summed on its own and then shifted by the totals of the blocks before it.
+    """
+    group, blocks = [*keys, "_block"], table.withColumn("_block", block)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocks.groupBy(*group).agg(*(F.sum(name).alias(name) for name in columns))
+    shifts = totals.select(*group, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns))
+    so_far = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.zeroifnull(F.sum(name).over(so_far)) + F.zeroifnull(f"_before_{name}") for name in columns}
+    return blocks.join(shifts, group).withColumns(sums).select(*table.columns)
+
+
+def with_next(table: DataFrame, keys: Sequence[str], position: str, block: Column, name: str) -> DataFrame:
+    """Add, as ``name``, the next ``position`` of the same keys, or null; the arguments are as in :func:`running_sums`."""
+    group, blocks = [*keys, "_block"], table.withColumn("_block", block)
+    firsts = blocks.groupBy(*group).agg(F.min(position).alias(name))
+    after = firsts.withColumn(name, F.lead(name).over(Window.partitionBy(*keys).orderBy("_block")))
+    within = F.lead(position).over(Window.partitionBy(*group).orderBy(position))
+    return blocks.join(after, group).select(*table.columns, F.coalesce(within, name).alias(name))
+
+
 def along_timeline(
     df: DataFrame,
     keys: Sequence[str],

@@ -53,3 +53,22 @@ SELECT *, (SELECT count(*) FROM examples) AS n_examples
 FROM (SELECT 'intercept' AS term, intercept AS coefficient FROM fit
       UNION ALL {union_of(CORE_FEATURES, "SELECT '{0}', w_{0} FROM fit")})
 """
+
+POINT_IN_TIME_TRAINING_TABLE = f"""
+WITH labels AS (
+    SELECT takeoff_id, arr_delay FROM {_REPORTS}
+    QUALIFY row_number() OVER (PARTITION BY takeoff_id ORDER BY sent_at DESC, landing_id DESC) = 1
+), winners AS (
+    SELECT own.takeoff_id, own.off_at, report.on_at, report.arr_delay
+    FROM {_TAKEOFFS} own
+    JOIN {_TAKEOFFS} other ON other.dest = own.dest AND other.takeoff_id <> own.takeoff_id
+    JOIN {_REPORTS} report ON report.takeoff_id = other.takeoff_id
+    WHERE other.sent_at < own.off_at AND report.sent_at < own.off_at
+    QUALIFY row_number() OVER (
+        PARTITION BY own.takeoff_id, other.takeoff_id ORDER BY report.sent_at DESC, landing_id DESC) = 1
+), features AS (
+    SELECT takeoff_id, count(*) AS n_landed, avg(arr_delay) AS dest_mean_delay FROM winners
+    WHERE on_at BETWEEN off_at - INTERVAL 180 MINUTE AND off_at GROUP BY takeoff_id)
+SELECT takeoff.*, arr_delay, coalesce(n_landed, 0) AS dest_n_landed, dest_mean_delay
+FROM {_TAKEOFFS} takeoff LEFT JOIN labels USING (takeoff_id) LEFT JOIN features USING (takeoff_id)
+"""
