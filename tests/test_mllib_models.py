@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from skylag.jobs.model_search import load_selected_model, select_model, tune_depths
+from skylag.models.trees import task_count
 from skylag.plans import regression, runs, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CORE_FEATURES
@@ -136,3 +137,25 @@ def test_depth_is_tuned_per_family_and_only_winners_are_tested(spark):
     assert report["tree", 4].n_train == 1600 and report["tree", 4].test_rmse == pytest.approx((2 / 3) ** 0.5, rel=0.05)
     without_a_fold = tune_depths(rows.where("id % 5 != 3"), "y", ["x"], "id", grid).collect()
     assert [row[3:] for row in without_a_fold] == [(None, False, None)] * 4
+
+
+def test_the_tuned_depths_of_all_three_families_come_close_to_least_squares(spark, sample_dir):
+    rows = complete_rows(sample_dir)
+    train, test = rows[rows.fold != 0], rows[rows.fold == 0]
+
+    def midway(fitted, scored):
+        linear, constant = brute_force_fit(fitted)(scored), fitted.arr_delay.mean()
+        return (rmse(linear, scored.arr_delay) + rmse(constant, scored.arr_delay)) / 2
+
+    cv_bound = np.mean([midway(train[train.fold != fold], train[train.fold == fold]) for fold in range(1, 5)])
+    report = runs.tune_tree_models(spark, sample_dir).collect()
+    families = ("tree", "forest", "boosted")
+    assert [row[:3] for row in report] == [(family, depth, len(train)) for family in families for depth in (2, 5, 8)]
+    for family in families:
+        winner, *others = sorted((row for row in report if row.family == family), key=lambda row: row.cv_rmse)
+        assert winner.is_best and winner.cv_rmse <= cv_bound and winner.test_rmse <= midway(train, test)
+        assert [row[4:] for row in others] == [(False, None)] * 2
+
+
+def test_training_tasks_grow_with_the_table():
+    assert [task_count(n_rows, 5) for n_rows in (0, 60_000, 10**7, 10**9)] == [1, 3, 16, 537]
