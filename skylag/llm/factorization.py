@@ -14,13 +14,21 @@ _INITIAL_FACTOR = 0.05
 
 
 class SparseRows(NamedTuple):
-    """The non-zero cells of ``n_rows`` rows, ordered by row."""
+    """The non-zero cells of ``n_rows`` rows, ordered by row and then by slot."""
 
     n_rows: int
     row: np.ndarray
     slot: np.ndarray
     value: np.ndarray
 
+    def bounds(self) -> np.ndarray:
+        return np.searchsorted(self.row, np.arange(self.n_rows + 1))
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        bounds = self.bounds()
+        row, cells = ranges(bounds[rows], bounds[rows + 1] - bounds[rows])
+        return SparseRows(len(rows), row, self.slot[cells], self.value[cells])
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -33,12 +41,24 @@ class FactorizationMachine:
     def log_odds(self, rows: SparseRows) -> np.ndarray:
         return self._forward(rows)[0]
 
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds, and per cell the sum of the factors of its row's other cells."""
-        own = self.factors[rows.slot] * rows.value[:, None]
-        others = _sums(rows.row, own, rows.n_rows)[rows.row] - own
-        per_cell = self.weights[rows.slot] * rows.value + 0.5 * np.einsum("ij,ij->i", own, others)
-        return self.bias + np.bincount(rows.row, per_cell, rows.n_rows), others
+    def gradients(self, rows: SparseRows, labels: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The slopes of the log loss, weighted by ``shares``, along the bias, the weights and the factors."""
+        log_odds, sums = self._forward(rows)
+        errors = (sigmoid(log_odds) - labels) * shares
+
+        def per_feature(per_row: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.bincount(rows.slot, per_row[rows.row] * values, len(self.weights))
+
+        of_factors = -self.factors * per_feature(errors, rows.value**2)[:, None]
+        for axis, total in enumerate(sums):
+            of_factors[:, axis] += per_feature(errors * total, rows.value)
+        return errors.sum(keepdims=True), per_feature(errors, rows.value), of_factors
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The log-odds and each row's sums of factors. All pairs are half the square of the sum, less the squares."""
+        sums = [np.bincount(rows.row, axis[rows.slot] * rows.value, rows.n_rows) for axis in self.factors.T]
+        alone = self.weights[rows.slot] - 0.5 * (self.factors**2).sum(axis=1)[rows.slot] * rows.value
+        return self.bias + np.bincount(rows.row, alone * rows.value, rows.n_rows) + sum(s**2 for s in sums) / 2, sums
 
 
 def fit_machine(
@@ -61,30 +81,34 @@ def fit_machine(
     weights, factors = np.zeros(n_features), random.normal(0, _INITIAL_FACTOR, (n_features, n_factors))
     parameters = (bias, weights, factors)
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in parameters]
-    bounds = np.searchsorted(rows.row, np.arange(rows.n_rows + 1))
+    dealt = np.array_split(random.permutation(rows.n_rows), rows.n_rows // _BATCH_ROWS + 1)
+    batches = [(rows.take(drawn), labels[drawn], row_weights[drawn] / row_weights[drawn].sum()) for drawn in dealt]
     for step in range(1, n_steps + 1 if len(rows.row) else 0):
-        drawn = random.choice(rows.n_rows, min(_BATCH_ROWS, rows.n_rows), replace=False)
-        row, cells = ranges(bounds[drawn], bounds[drawn + 1] - bounds[drawn])
-        batch = SparseRows(len(drawn), row, rows.slot[cells], rows.value[cells])
-        log_odds, others = FactorizationMachine(bias[0], weights, factors)._forward(batch)
-        errors = (sigmoid(log_odds) - labels[drawn]) * row_weights[drawn] / row_weights[drawn].sum()
-        pull = errors[row] * batch.value
-        lengths = np.linalg.norm(factors, axis=1, keepdims=True) + 1e-12
-        gradients = (
-            errors.sum(keepdims=True),
-            np.bincount(batch.slot, pull, n_features) + penalty * np.sign(weights),
-            _sums(batch.slot, others * pull[:, None], n_features) + penalty * factors / lengths,
-        )
+        gradients = FactorizationMachine(bias[0], weights, factors).gradients(*batches[step % len(batches)])
+        sizes = (np.inf, np.abs(weights) + 1e-12, np.linalg.norm(factors, axis=1, keepdims=True) + 1e-12)
         rate = _LEARNING_RATE * (1 - (step - 1) / n_steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for part, gradient, (mean, square) in zip(parameters, gradients, moments):
+        for part, gradient, size, (mean, square) in zip(parameters, gradients, sizes, moments):
+            gradient = gradient + penalty * part / size
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-9)
     return FactorizationMachine(float(bias[0]), weights, factors)
 
 
-def _sums(group: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray:
-    sums = np.zeros((n_groups, vectors.shape[1]))
-    for axis, values in enumerate(vectors.T):
-        sums[:, axis] = np.bincount(group, values, n_groups)
-    return sums
+def pair_evidence(rows: SparseRows, errors: np.ndarray, n_features: int, least_variance: float) -> np.ndarray:
+    """For each feature, how far the errors of the rows that it shares with its best partner lean to one side.
+
+    That is the score test for a weight on the pair: the square of their sum, over the sum of their squares plus
+    ``least_variance``. Features are taken one at a time, so the pairs are never held in memory.
+    """
+    best, ends = np.zeros(n_features), rows.bounds()[1:]
+    by_slot = np.argsort(rows.slot, kind="stable")
+    for slot, cells in enumerate(np.split(by_slot, np.cumsum(np.bincount(rows.slot)))[:-1]):
+        holders = rows.row[cells]
+        holder, later = ranges(cells + 1, ends[holders] - cells - 1)
+        partner, error = rows.slot[later], errors[holders][holder]
+        leaning, variance = (np.bincount(partner, power, n_features) for power in (error, error**2))
+        evidence = leaning**2 / (variance + least_variance)
+        evidence[slot] = evidence.max()
+        best = np.maximum(best, evidence)
+    return best

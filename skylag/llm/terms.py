@@ -1,4 +1,4 @@
-"""Hashed terms of texts: their words and the stems of those words, found with array operations."""
+"""Hashed terms of texts: their words, the stems of those words and, in unspaced scripts, pairs of characters."""
 
 from typing import NamedTuple
 
@@ -6,14 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skylag.llm.batches import flat_bytes, scramble
+from skylag.llm.batches import flat_bytes, leading_bytes, ranges, scramble
 
+# Terms are hashed into a space of this many bits.
+TERM_BITS = 28
 # A word's first bytes are terms too, so that a model carries over to inflections that it has not seen.
 _STEM_BYTES = (4, 5, 6)
 _IS_LETTER = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 # The UTF-8 beginnings and lengths of Latin-1 symbols, general punctuation and CJK punctuation.
 _PUNCTUATION = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
-_PADDING = 8
+# The scripts that put no spaces between words have characters of three bytes.
+_WIDE_BYTES = 3
 
 
 class Terms(NamedTuple):
@@ -25,24 +28,35 @@ class Terms(NamedTuple):
 
 
 def hashed_terms(texts: pa.Array) -> Terms:
-    """The 64-bit terms of UTF-8 texts. Words are runs of letters and digits, and case is ignored."""
+    """The terms of UTF-8 texts. Words are runs of letters and digits, and case is ignored."""
     lower = pc.utf8_lower(_valid_strings(texts))
     data, bounds = flat_bytes(pc.binary_join_element_wise(lower, "", " "))
-    data = np.concatenate([data, np.zeros(_PADDING, np.uint8)])
-    edges = np.flatnonzero(np.diff(_letters(data), prepend=False))
+    is_letter = _letters(data)
+    edges = np.flatnonzero(np.diff(is_letter, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     n_words = np.diff(np.searchsorted(starts, bounds))
     owner = np.repeat(np.arange(len(texts)), n_words)
 
-    eight_bytes = np.ndarray(len(data) - _PADDING + 1, "<u8", data, strides=(1,))
-    head = eight_bytes[starts] & (np.uint64(2**64 - 1) >> (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64))
-    tail = np.where(lengths > 8, eight_bytes[np.maximum(starts + lengths - 8, 0)], np.uint64(0))
-    owners, terms = [owner], [scramble(scramble(head) + tail + lengths.astype(np.uint64))]
+    head = leading_bytes(data, starts, lengths)
+    owners, terms = [owner], [_word_hashes(data, starts, lengths, head)]
     for n_bytes in _STEM_BYTES:
         has_stem = lengths >= n_bytes
         owners.append(owner[has_stem])
         terms.append(scramble(head[has_stem] & np.uint64(2 ** (8 * n_bytes) - 1)))
-    return Terms(np.concatenate(owners), np.concatenate(terms).view(np.int64), n_words)
+    wide = np.flatnonzero(is_letter & (data >> 4 == 0xE))
+    pairs = wide[:-1][np.diff(wide) == _WIDE_BYTES]
+    owners.append(np.searchsorted(bounds, pairs, "right") - 1)
+    terms.append(scramble(leading_bytes(data, pairs, np.full(len(pairs), 2 * _WIDE_BYTES))))
+    return Terms(np.concatenate(owners), (np.concatenate(terms) >> 64 - TERM_BITS).view(np.int64), n_words)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """Every byte counts: each further eight of a word add their hash, which also depends on their place."""
+    hashes = scramble(head) + lengths.astype(np.uint64)
+    word, piece = ranges(np.ones_like(lengths), (lengths - 1) // 8)
+    further = leading_bytes(data, starts[word] + 8 * piece, lengths[word] - 8 * piece)
+    np.add.at(hashes, word, scramble(further + scramble(piece.astype(np.uint64))))
+    return scramble(hashes)
 
 
 def _valid_strings(texts: pa.Array) -> pa.Array:

@@ -1,12 +1,16 @@
 """A toxicity classifier: a factorization machine over hashed terms.
 
-Besides a weight per term, the machine learns how pairs of terms act together, so it can tell an insult
-aimed at a group from either word on its own. Spark counts the terms by class and keeps those that
-say something about the label; the machine is then fitted on that narrow view of the sample. Terms with
-little evidence are scaled down, which penalises them more, as in the adaptive lasso (Zou, 2006).
+Besides a weight per term, the machine learns how pairs of terms act together, so it can tell an insult aimed at a
+group from either word on its own. Every term is a candidate, and a penalty on absolute sizes chooses among them.
+It is heavier on terms with little evidence, alone or in a pair, as in the adaptive lasso (Zou, 2006).
+
+The penalty keeps most terms at zero, so the machine is fitted on a working set. A first fit takes the terms that
+are telling by themselves. Spark then holds all terms of the sample against that fit's errors, and the final fit
+adds every one whose slope outweighs its penalty or that is telling together with another.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,18 +23,21 @@ from pyspark.sql import functions as F
 
 from skylag.llm.batches import byte_slices, map_batches, map_texts
 from skylag.llm.documents import text_bytes
-from skylag.llm.factorization import FactorizationMachine, SparseRows, fit_machine
+from skylag.llm.factorization import FactorizationMachine, SparseRows, fit_machine, pair_evidence
 from skylag.llm.labelled import labelled_sample, sigmoid, with_prediction
 from skylag.llm.terms import hashed_terms
 from skylag.sources.scratch import checkpointed
 
-# The G statistic from which a term's link with the label is significant at 1%.
-_MIN_EVIDENCE = 6.63
-# The G statistic that chance does not reach even among billions of terms. From here on a term counts in full.
-_SURE_EVIDENCE = 50
+# The chi-squared statistic from which one term's link with the label is significant at 1%, the one that chance does
+# not reach among a million pairs, and the one that it does not reach among billions, from which a term counts in full.
+_TERM_EVIDENCE, _PAIR_EVIDENCE, _SURE_EVIDENCE = 6.63, 25, 50
+# Added to the variance of a pair's errors, so that a handful of texts is never taken for evidence.
+_LEAST_VARIANCE = 5
 # Up to about this many words a term counts in full; in longer texts it takes more of it to matter.
 _FULL_WEIGHT_WORDS = 200
-_UNITS_PER_USE = 1024
+# Sums are made in whole units, which add up alike in any order, so the model does not depend on partitioning.
+_UNITS = 1 << 16
+_FIRST_STEPS, _FINAL_STEPS = 400, 1200
 
 
 class KnownTerms(NamedTuple):
@@ -39,6 +46,12 @@ class KnownTerms(NamedTuple):
     hashes: np.ndarray
     scales: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.Table) -> "KnownTerms":
+        """From rows of a ``term`` and some ``evidence`` for it, of which the strongest counts."""
+        best = table.group_by("term").aggregate([("evidence", "max")]).sort_by("term")
+        return cls(best["term"].to_numpy(), np.minimum(best["evidence_max"].to_numpy() / _SURE_EVIDENCE, 1))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -47,17 +60,22 @@ class ToxicityModel:
 
     def probability(self, spark: SparkSession, text: str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty text has no terms and gets the bias."""
-        return map_texts(spark, text_bytes(text), self._probabilities, "double")
+        return map_texts(spark, text_bytes(text), self.probabilities, "double")
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """``doc_id``, ``score`` and ``predicted`` for every row, whatever its id and however long its text."""
+        """``doc_id``, ``score`` and ``predicted`` for every row, whatever its id and however long its text.
+
+        Repeated rows score alike, a score on the threshold is toxic, other columns are not read, and an empty
+        table stays empty.
+        """
         return with_prediction(docs, self.probability(docs.sparkSession), threshold)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
         return docs.where(self.probability(docs.sparkSession) < threshold)
 
-    def _probabilities(self, texts: pa.Array) -> pa.Array:
+    def probabilities(self, texts: pa.Array) -> pa.Array:
+        """:meth:`probability` for a batch of UTF-8 texts inside a task."""
         return pa.array(sigmoid(self.machine.log_odds(_features(self.terms, texts))))
 
 
@@ -66,27 +84,42 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     per_class: int = 12_000,
-    max_terms: int = 2048,
     n_factors: int = 4,
     penalty: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from at most ``per_class`` toxic (1) and clean (0) documents; see :func:`labelled_sample`.
+    """Learn from the whole texts of at most ``per_class`` toxic (1) and clean (0) documents.
 
-    What is collected is at most ``max_terms`` numbers per sampled document. ``penalty`` is weighed against
-    the log loss summed over the sample. Without labels of both classes no term is informative, and the
-    model gives every text the smoothed share of toxic ones.
+    See :func:`labelled_sample`; there is no other bound. ``penalty`` is weighed against the log loss summed over
+    the sample. Without labels of both classes no term is informative, and the model gives every text the
+    smoothed share of toxic ones.
     """
     sample = labelled_sample(docs, labels, label, per_class)
-    terms = _informative_terms(sample, max_terms)
-    schema = "doc_id bigint, label int, weight double, slots array<int>, values array<float>"
-    seen = map_batches(sample.withColumn("doc_id", F.xxhash64("doc_id")), partial(_training_rows, terms), schema)
-    table = seen.toArrow().sort_by("doc_id")
-    slots, values = table["slots"].combine_chunks(), table["values"].combine_chunks()
-    cells = (pc.list_parent_indices(slots), slots.flatten(), values.flatten())
-    rows = SparseRows(len(table), *(column.to_numpy() for column in cells))
-    targets, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-    machine = fit_machine(rows, targets, weights, len(terms.hashes), n_factors, penalty / max(len(table), 1))
-    return ToxicityModel(terms, machine)
+    is_toxic = F.col("label") == 1
+    n_toxic, n_clean, mean_weight = sample.agg(F.count_if(is_toxic), F.count_if(~is_toxic), F.avg("weight")).first()
+
+    def fitted(terms: KnownTerms, n_steps: int) -> tuple[ToxicityModel, np.ndarray]:
+        rows, targets, weights = _collected(sample, terms)
+        share = penalty / max(rows.n_rows, 1)
+        machine = fit_machine(rows, targets, weights, len(terms.hashes), n_factors, share, n_steps)
+        errors = (sigmoid(machine.log_odds(rows)) - targets) * weights / (mean_weight or 1)
+        return ToxicityModel(terms, machine), errors
+
+    if not n_toxic or not n_clean:
+        return fitted(KnownTerms(np.zeros(0, np.int64), np.zeros(0)), 0)[0]
+    evidence = _term_evidence(sample, n_toxic, n_clean)
+    telling = evidence.where(F.col("evidence") >= _TERM_EVIDENCE).toArrow()
+    first, errors = fitted(KnownTerms.of(telling), _FIRST_STEPS)
+
+    # The errors of a pair's texts cannot lean further than those of either term, which rules out most pairs unseen.
+    could_pair = F.greatest("missed", "accused") >= math.sqrt(_PAIR_EVIDENCE * _LEAST_VARIANCE) * mean_weight
+    outweighs = F.abs("slope") * F.col("evidence") / _SURE_EVIDENCE > penalty * mean_weight
+    judged = _term_sums(sample, partial(_error_cells, first), ("slope", "missed", "accused")).join(evidence, "term")
+    found = judged.where(could_pair | outweighs).select("term", "evidence", could_pair, outweighs).toArrow()
+    pairable, steep = (found.filter(flags).select(["term", "evidence"]) for flags in found.columns[2:])
+    rows = _collected(sample, KnownTerms(pairable["term"].to_numpy(), np.ones(len(pairable))))[0]
+    in_pairs = pair_evidence(rows, errors, len(pairable), _LEAST_VARIANCE)
+    paired = pa.table({"term": pairable["term"], "evidence": in_pairs}).filter(in_pairs >= _PAIR_EVIDENCE)
+    return fitted(KnownTerms.of(pa.concat_tables([telling, steep, paired], promote_options="default")), _FINAL_STEPS)[0]
 
 
 def _features(terms: KnownTerms, texts: pa.Array) -> SparseRows:
@@ -95,78 +128,100 @@ def _features(terms: KnownTerms, texts: pa.Array) -> SparseRows:
     width = max(len(terms.hashes), 1)
     cells, counts = np.unique(found.text[slots >= 0] * width + slots[slots >= 0], return_counts=True)
     row, slot = np.divmod(cells, width)
-    values = np.log2(1 + counts * np.sqrt(_length_discount(found.n_words))[row]) * terms.scales[slot]
-    return SparseRows(len(texts), row, slot, values)
+    return SparseRows(len(texts), row, slot, _value(counts, _length_discount(found.n_words)[row]) * terms.scales[slot])
+
+
+def _value(count: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return np.log2(1 + count * np.sqrt(discount))
 
 
 def _length_discount(n_words: np.ndarray) -> np.ndarray:
     return 1 / (1 + n_words / _FULL_WEIGHT_WORDS)
 
 
+def _collected(sample: DataFrame, terms: KnownTerms) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """These terms of the sample, its labels and its weights, always in the same order of rows."""
+    schema = "doc_id bigint, label int, weight double, slots array<int>, values array<float>"
+    seen = map_batches(sample.withColumn("doc_id", F.xxhash64("doc_id")), partial(_training_rows, terms), schema)
+    table = seen.toArrow().sort_by("doc_id")
+    slots, values = table["slots"].combine_chunks(), table["values"].combine_chunks()
+    cells = (pc.list_parent_indices(slots), slots.flatten(), values.flatten())
+    rows = SparseRows(len(table), *(column.to_numpy() for column in cells))
+    return rows, table["label"].to_numpy(), table["weight"].to_numpy()
+
+
 def _training_rows(terms: KnownTerms, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in byte_slices(batch["content"]):
             rows = _features(terms, batch["content"][part])
-            bounds = np.searchsorted(rows.row, np.arange(rows.n_rows + 1)).astype(np.int32)
+            bounds = rows.bounds().astype(np.int32)
             slots = pa.ListArray.from_arrays(bounds, rows.slot.astype(np.int32))
             values = pa.ListArray.from_arrays(bounds, rows.value.astype(np.float32))
             known = {name: batch[name][part] for name in ("doc_id", "label", "weight")}
             yield pa.record_batch({**known, "slots": slots, "values": values})
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term, how many toxic and clean texts of a slice contain it, and its uses there, discounted by length."""
-    for batch in batches:
-        for part in byte_slices(batch["content"]):
-            found = hashed_terms(batch["content"][part])
-            coded = pa.array(found.term).dictionary_encode()
-            n_terms = len(coded.dictionary)
-            cells = pc.value_counts(found.text * n_terms + coded.indices.to_numpy())
-            text, term = np.divmod(cells.field("values").to_numpy(), max(n_terms, 1))
-            uses = cells.field("counts").to_numpy() * _length_discount(found.n_words)[text]
-            is_toxic = batch["label"][part].to_numpy()[text] == 1
-            columns = {"term": coded.dictionary}
-            for name, side in (("toxic", is_toxic), ("clean", ~is_toxic)):
-                columns[name] = np.bincount(term[side], minlength=n_terms)
-                # Whole units add up to the same sum in any order, so the model does not depend on partitioning.
-                units = np.bincount(term[side], np.rint(uses[side] * _UNITS_PER_USE), n_terms)
-                columns[f"{name}_uses"] = units.astype(np.int64)
-            yield pa.record_batch(columns)
-
-
-def _informative_terms(sample: DataFrame, max_terms: int) -> KnownTerms:
-    """The terms that depend most on the class, by the geometric mean of G-tests on their presence and their uses.
+class _Cells(NamedTuple):
+    """For every distinct term of every text of a batch: the text, the term's count, and the text's length discount."""
+
+    text: np.ndarray
+    count: np.ndarray
+    discount: np.ndarray
+
+
+def _term_sums(sample: DataFrame, of_cells: Callable, names: tuple[str, ...]) -> DataFrame:
+    """Per ``term``, the sums of the numbers that ``of_cells`` gives for each text that has it."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch[part] for batch in batches for part in byte_slices(batch["content"])):
+            found = hashed_terms(texts["content"])
+            cells, count = np.unique(found.term * len(texts) + found.text, return_counts=True)
+            term, text = np.divmod(cells, len(texts))
+            firsts = np.flatnonzero(np.diff(term, prepend=-1))
+            numbers = of_cells(texts, _Cells(text, count, _length_discount(found.n_words)[text]))
+            sums = (np.add.reduceat(np.rint(number * _UNITS).astype(np.int64), firsts) for number in numbers)
+            yield pa.record_batch([term[firsts], *sums], ["term", *names])
+
+    sums = map_batches(sample, partial_sums, ", ".join(f"{name} bigint" for name in ("term", *names)))
+    return sums.groupBy("term").agg(*((F.sum(name) / _UNITS).alias(name) for name in names))
+
+
+def _class_cells(texts: pa.RecordBatch, cells: _Cells) -> tuple[np.ndarray, ...]:
+    is_toxic, uses = texts["label"].to_numpy()[cells.text], cells.count * cells.discount
+    return is_toxic, is_toxic * uses, 1 - is_toxic, (1 - is_toxic) * uses
+
+
+def _error_cells(model: ToxicityModel, texts: pa.RecordBatch, cells: _Cells) -> tuple[np.ndarray, ...]:
+    errors = model.probabilities(texts["content"]).to_numpy() - texts["label"].to_numpy()
+    error = (errors * texts["weight"].to_numpy())[cells.text]
+    return error * _value(cells.count, cells.discount), np.maximum(-error, 0), np.maximum(error, 0)
+
+
+def _term_evidence(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """How much each term depends on the class: the geometric mean of G-tests on its presence and on its uses.
 
     Presence alone favours the rare words of a few long texts, and uses alone a word that one text repeats.
     """
-    n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if not n_toxic or not n_clean:
-        return KnownTerms(np.zeros(0, np.int64), np.zeros(0))
     names = ("toxic", "toxic_uses", "clean", "clean_uses")
-    schema = ", ".join(f"{name} bigint" for name in ("term", *names))
-    counts = map_batches(sample.select("content", "label"), _term_counts, schema)
-    counts = checkpointed(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)))
+    counts = checkpointed(_term_sums(sample, _class_cells, names))
     toxic, toxic_uses, clean, clean_uses = map(F.col, names)
     all_toxic_uses, all_clean_uses = counts.agg(F.sum(toxic_uses), F.sum(clean_uses)).first()
     by_presence = _g_statistic(toxic, clean, n_toxic, n_clean)
-    by_uses = _g_statistic(toxic_uses, clean_uses, all_toxic_uses or 0, all_clean_uses or 0) / _UNITS_PER_USE
-    tested = counts.where(toxic + clean > 1).select("term", F.sqrt(by_presence * by_uses).alias("evidence"))
-    telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    best = telling.limit(max_terms).toArrow()
-    return KnownTerms(best["term"].to_numpy(), np.minimum(best["evidence"].to_numpy() / _SURE_EVIDENCE, 1))
+    by_uses = _g_statistic(toxic_uses, clean_uses, all_toxic_uses or 0, all_clean_uses or 0)
+    # One text says nothing about a term.
+    return counts.select("term", F.when(toxic + clean > 1, F.sqrt(by_presence * by_uses)).otherwise(0).alias("evidence"))
 
 
-def _g_statistic(first: Column, second: Column, n_first: int, n_second: int) -> Column:
+def _g_statistic(first: Column, second: Column, n_first: float, n_second: float) -> Column:
     """The evidence that ``first`` of ``n_first`` is another share than ``second`` of ``n_second``."""
-    overall = _entropy(F.lit(n_first).cast("long"), F.lit(n_second).cast("long"))
     given_term = _entropy(first, second) + _entropy(n_first - first, n_second - second)
-    return F.greatest(2 * (overall - given_term), F.lit(0.0))
+    return F.greatest(2 * (_entropy(F.lit(n_first), F.lit(n_second)) - given_term), F.lit(0.0))
 
 
 def _entropy(first: Column, second: Column) -> Column:
     """The entropy of two counts, times their sum."""
 
     def times_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
+        return F.zeroifnull(count * F.log(count))
 
     return times_log(first + second) - times_log(first) - times_log(second)
