@@ -24,6 +24,8 @@ _PIECE_BYTES = 256
 _FRAME_BYTES = 9
 _LEVEL = 3
 _N_FOLDS = 4
+# Less text than this is too little to train on, and is its own dictionary.
+_LEAST_TRAINING_BYTES = 16_384
 # Every text gets this many imagined bytes that shrink by half with both dictionaries, so that a byte
 # more or less in a tiny text is not taken for evidence.
 _NEUTRAL_BYTES = 64
@@ -35,9 +37,9 @@ class Dictionaries:
     bad: bytes
 
     @classmethod
-    def train(cls, excerpts: Sequence[tuple[int, bytes]], n_bytes: int) -> "Dictionaries":
+    def train(cls, texts: Sequence[tuple[int, bytes]], n_bytes: int) -> "Dictionaries":
         """From pairs of a label and a text."""
-        return cls(*(_dictionary([text for label, text in excerpts if label == kind], n_bytes) for kind in (1, 0)))
+        return cls(*(_dictionary([text for label, text in texts if label == kind], n_bytes) for kind in (1, 0)))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per byte of each whole text: what the good dictionary saves over the bad one, and what it leaves."""
@@ -62,7 +64,11 @@ class QualityModel:
         return map_texts(spark, text_bytes(text), self._probabilities, "double")
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """``doc_id``, ``score`` and ``predicted`` for every row, whatever its id and however long its text."""
+        """``doc_id``, ``score`` and ``predicted`` for every row, whatever its id and however long its text.
+
+        Repeated rows score alike, a score on the threshold is good, other columns are not read, and an empty
+        table stays empty.
+        """
         return with_prediction(docs, self.probability(docs.sparkSession), threshold)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
@@ -74,24 +80,22 @@ def fit_quality_model(
     labels: DataFrame,
     label: str = "quality",
     per_class: int = 3000,
-    excerpt_bytes: int = 4096,
     dictionary_bytes: int = 110_000,
 ) -> QualityModel:
     """Learn from at most ``per_class`` good (1) and bad (0) documents; see :func:`labelled_sample`.
 
-    The dictionaries are built from one excerpt of ``excerpt_bytes`` per document, which bounds what is
-    collected. The curve is fitted on whole texts, each measured with dictionaries that have not seen it.
+    That is the only bound: the dictionaries are built from the whole texts of the sample, each distinct one
+    once. The curve is fitted on the same texts, each measured with dictionaries that have not seen it.
     Without labels of both classes, the model gives every text the smoothed share of good ones.
     """
     content = F.col("content")
     sample = labelled_sample(docs, labels, label, per_class)
     sample = sample.withColumn("fold", F.pmod(F.xxhash64(content), F.lit(_N_FOLDS)))
-    start = F.pmod(F.xxhash64(content), F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))).cast("int") + 1
-    drawn = sample.select(F.xxhash64(content), "fold", "label", content.substr(start, F.lit(excerpt_bytes)))
-    excerpts = sorted({(order, fold, kind, bytes(text)) for order, fold, kind, text in drawn.collect()})
+    drawn = sample.select(F.xxhash64(content), "fold", "label", content)
+    texts = sorted({(order, fold, kind, bytes(text)) for order, fold, kind, text in drawn.collect()})
 
     def trained_without(left_out: int | None) -> Dictionaries:
-        return Dictionaries.train([row[2:] for row in excerpts if row[1] != left_out], dictionary_bytes)
+        return Dictionaries.train([row[2:] for row in texts if row[1] != left_out], dictionary_bytes)
 
     def measured(fold: int) -> DataFrame:
         evidence = map_texts(docs.sparkSession, content, trained_without(fold).evidence_lists, "array<double>")
@@ -106,13 +110,11 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
 
 
-def _dictionary(excerpts: Sequence[bytes], n_bytes: int) -> bytes:
-    """A trained dictionary, or the plain text itself where there is too little of it to train on."""
-    pieces = [piece for excerpt in excerpts for piece in _pieces(excerpt)]
-    try:
-        return zstandard.train_dictionary(n_bytes, pieces, k=200, d=8, level=_LEVEL, dict_id=1).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(pieces)[:n_bytes]
+def _dictionary(texts: Sequence[bytes], n_bytes: int) -> bytes:
+    if sum(map(len, texts)) < _LEAST_TRAINING_BYTES:
+        return b"".join(texts)
+    pieces = [piece for text in texts for piece in _pieces(text)]
+    return zstandard.train_dictionary(n_bytes, pieces, k=200, d=8, split_point=1, level=_LEVEL, dict_id=1).as_bytes()
 
 
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:

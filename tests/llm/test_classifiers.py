@@ -1,16 +1,19 @@
 """The quality and toxicity classifiers, judged on held-out labels. All texts and labels are made up."""
 
+import math
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from skylag.llm import queries
-from skylag.llm.factorization import FactorizationMachine, SparseRows
+from skylag.llm.factorization import FactorizationMachine, SparseRows, pair_evidence
 from skylag.llm.labelled import labelled_sample
 from skylag.llm.quality import fit_quality_model
 from skylag.llm.terms import hashed_terms
@@ -62,6 +65,87 @@ def test_pairs_of_terms_are_learned_where_single_terms_cannot_be(spark):
     assert accuracy(4) > 0.98 and accuracy(0) < 0.9
 
 
+@pytest.mark.parametrize("others", [("dreary", "trolls"), ("", "")], ids=["four_words", "two_words"])
+def test_pairs_are_learned_when_no_word_says_anything_alone(spark, others):
+    """Long texts, in which each word is exactly as common in one class as in the other."""
+    rows, labels = [], []
+    for number in range(2400):
+        insult, group = divmod(number % 4, 2)
+        rows.append((number, f"{prose(number, 150)} {('grubby', others[0])[insult]} {('gnomes', others[1])[group]}"))
+        labels.append((number, None, int(insult == group)))
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs, spark.createDataFrame(labels[:2000], LABELS))
+    scores = by_id(model.score(docs), "score")
+    assert np.mean([(scores[number] >= 0.5) == toxic for number, _, toxic in labels[2000:]]) > 0.97
+    assert [scores[number] for number, _ in rows[-4:]] == pytest.approx([plain_toxicity(model, t) for _, t in rows[-4:]])
+
+
+def plain_toxicity(model, text):
+    """Word by word and pair by pair."""
+    words, machine = text.split(), model.machine
+    counts = Counter(term for word in words for term in hashed_terms(pa.array([word.encode()])).term)
+    values = {
+        slot: model.terms.scales[slot] * math.log2(1 + counts[term] / math.sqrt(1 + len(words) / 200))
+        for slot, term in enumerate(model.terms.hashes)
+        if term in counts
+    }
+    alone = sum(machine.weights[slot] * value for slot, value in values.items())
+    pairs = sum(machine.factors[a] @ machine.factors[b] * values[a] * values[b] for a, b in combinations(values, 2))
+    return 1 / (1 + math.exp(-machine.bias - alone - pairs))
+
+
+def test_quality_is_learned_from_whole_texts_and_equals_a_plain_recomputation(spark):
+    """The classes differ only in a short stretch of long texts."""
+    filler = prose(0, 1500)
+    rows = [(n, f"{filler} {prose(n, 60, 30).replace('w', ('junk', 'prose')[n % 2])} {filler}") for n in range(100)]
+    docs = documents(spark, [*rows, (100, "")])
+    model = fit_quality_model(docs, spark.createDataFrame([(n, n % 2, None) for n in range(80)], LABELS))
+    scores = by_id(model.score(docs), "score")
+    assert all((scores[n] >= 0.5) == n % 2 for n in range(80, 100))
+
+    def size(dictionary, text):
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(text[at : at + 256].encode())) - 9 for at in range(0, len(text), 256))
+
+    for number, text in [*rows[-2:], (100, "")]:
+        good, bad = size(model.dictionaries.good, text), size(model.dictionaries.bad, text)
+        log_odds = model.curve @ [(bad - good) / (len(text) + 64), (good + 32) / (len(text) + 64), 1]
+        assert scores[number] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_texts_that_only_repeat_themselves_still_give_dictionaries(spark):
+    docs = documents(spark, [(1, "a" * 100_000), (2, "ab " * 6000)])
+    model = fit_quality_model(docs, spark.createDataFrame([(1, 0, 0), (2, 1, 0)], LABELS))
+    assert all(0 <= score <= 1 for score in by_id(model.score(docs), "score").values())
+
+
+def test_gradients_and_pair_evidence_equal_plain_sums():
+    draw = np.random.default_rng(1)
+    dense, labels = draw.normal(size=(30, 5)) * (draw.random((30, 5)) < 0.6), draw.integers(0, 2, 30)
+    rows, shares, point = SparseRows(30, *np.nonzero(dense), dense[dense != 0]), draw.random(30), draw.normal(size=16)
+
+    def machine(at):
+        return FactorizationMachine(at[0], at[1:6], at[6:].reshape(5, 2))
+
+    def loss(at):
+        return shares @ (np.logaddexp(0, machine(at).log_odds(rows)) - labels * machine(at).log_odds(rows))
+
+    slopes = np.concatenate([part.ravel() for part in machine(point).gradients(rows, labels, shares)])
+    assert slopes == pytest.approx([(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(16) * 1e-6])
+
+    errors = draw.normal(size=30)
+    shared = [[errors[dense[:, a] * dense[:, b] != 0] for b in range(5) if b != a] for a in range(5)]
+    expected = [max(part.sum() ** 2 / (part @ part + 2) for part in parts) for parts in shared]
+    assert pair_evidence(rows, errors, 5, 2) == pytest.approx(expected)
+
+
+def test_every_byte_of_a_word_counts_and_unspaced_scripts_share_terms():
+    texts = ["a" * 40, "a" * 20 + "b" + "a" * 19, "a" * 12 + "b" + "a" * 27, "今天他们说地精很脏", "我看到地精"]
+    found = hashed_terms(pa.array([text.encode() for text in texts]))
+    terms = [frozenset(found.term[found.text == number]) for number in range(len(texts))]
+    assert len(set(terms[:3])) == 3 and len(terms[3] & terms[4]) == 1
+
+
 def test_rare_words_of_long_texts_do_not_crowd_out_the_telling_one(spark):
     rows = [(number, prose(number, 20) + " grubby grubby" * (number < 6)) for number in range(200)]
     rows += [(200 + number, prose(1000, 5000)) for number in range(3)]
