@@ -1,21 +1,22 @@
 """Removing passages that an earlier document already has, by prefix-partitioned suffix trees.
 
-A passage is repeated if its words are a path of the corpus's suffix tree that is at least a window
-deep and has a leaf in an earlier document. The tree is never built whole:
-
-1. Each suffix is filed under a prefix, that of its anchor: the short run of words with the smallest
-   hash in its first window. Suffixes with equal windows have equal anchors, and neighbouring suffixes
-   mostly do too, so they travel as one passage rather than as a window each.
-2. A prefix that only one document has cannot lead to a repeat, and its subtree is pruned before any
-   text is moved.
-3. The other subtrees are built inside tasks, as sorted suffixes. One that is too large for memory is
-   built in slices, and the leaves that no slice could decide are filed again under longer prefixes.
+A tree of all suffixes would move the corpus fifty times over, so the tree is sparse. It holds the suffixes that
+start at an *anchor*: the phrase with the smallest hash in a window. Equal windows have their anchor in the same
+place, so every repeat of a window's length passes through a deep node of this tree.
+
+1. The anchors' suffixes are counted by prefix. One whose first phrase only one document has cannot lead to a
+   repeat, and is pruned before any text is moved.
+2. Each other suffix is filed under its shortest prefix whose subtree fits in memory: its first word if that is
+   rare enough, or else its first two, four or more.
+3. Tasks build the subtrees and read the maximal repeats off their deep nodes; see :mod:`suffix_trees`.
+4. A subtree that is too large even under a whole phrase is built in slices. The few windows that no slice could
+   settle are then filed under all their words, where a subtree is a single node.
 
 Hashes only decide where a suffix goes. Whether two suffixes match is decided on their words.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,17 @@ from skylag.llm.batches import (
     whole_groups,
 )
 from skylag.llm.documents import one_row_per_id, text_bytes
+from skylag.llm.suffix_trees import repeated_windows
 from skylag.operators.joins import lookup
 from skylag.sources.scratch import checkpointed
 
-_PASSAGES = "doc_id bigint, start int, n_suffixes int, prefix bigint"
-_LEAVES = ["doc_id", "start", "n_suffixes", "words"]
-_MAX_SUFFIXES_PER_PASSAGE = 256
+# A suffix travels as a passage: the ``n_windows`` windows from ``start`` on, whose anchor is ``anchor`` words in.
+_PASSAGES = "doc_id bigint, start int, n_windows int, anchor int, prefix bigint"
+_FINDINGS = ["doc_id", "start", "n_windows", "words"]
+# A suffix's key starts with some bits of the hash of each of its prefixes of these numbers of words, so that a prefix
+# of the key stands for a prefix of the suffix. The remaining bits are those of its whole first phrase.
+_PREFIX_WORDS, _BITS_PER_PREFIX = (1, 2, 4), 12
+_POSITION_BITS = 30
 _WORDS_PER_FOREST = 1 << 19
 
 
@@ -53,44 +59,49 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_words: int
     words are joined by one space, and a span is a maximal range ``start`` to ``end`` of word positions.
     ``group_words`` bounds the subtree that a task builds at once; it does not change the result.
 
-    A null text has no words, and texts shorter than a window lose nothing. Rows without an id are ignored,
-    rows that share one count once (see :func:`one_row_per_id`), further columns are not read, and an empty
-    table gives an empty result.
+    A null text has no words, and texts shorter than a window lose nothing. A very long text is read whole,
+    and its suffixes spread over the tasks like any others. Rows without an id are ignored, rows that share one count
+    once (see :func:`one_row_per_id`), further columns are not read, and an empty table gives an empty result.
     """
     unique = one_row_per_id(docs.select("doc_id", "text"))
     texts = unique.select(F.col("doc_id").cast("long"), text_bytes().alias("content"))
-    by_document = _repeated_suffixes(texts, window, group_words).groupBy("doc_id")
-    repeats = by_document.agg(F.sort_array(F.collect_list(F.struct("start", "n_suffixes"))).alias("repeats"))
+    by_document = _repeats(texts, window, group_words).groupBy("doc_id")
+    repeats = by_document.agg(F.sort_array(F.collect_list(F.struct("start", "n_windows"))).alias("repeats"))
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text binary, spans array<struct<start: int, end: int>>"
     remaining = map_batches(_joined(texts, repeats, "left"), partial(_without_repeats, window), schema)
     return remaining.withColumn("text", F.col("text").cast("string"))
 
 
-def _repeated_suffixes(texts: DataFrame, window: int, group_words: int) -> DataFrame:
-    """Runs of suffixes (``doc_id``, ``start``, ``n_suffixes``) whose first window an earlier document has."""
-    anchor_words = max(1, window // 4)
-    filed = checkpointed(map_batches(texts, partial(_anchored_passages, window, anchor_words), _PASSAGES))
-    wanted = _in_shared_groups(filed, window, group_words).groupBy("doc_id")
-    wanted = wanted.agg(F.collect_list(F.struct("start", "n_suffixes", "prefix")).alias("passages"))
-    schema = f"{_PASSAGES}, words binary"
-    passages = map_batches(_joined(texts, wanted, "inner"), partial(_with_words, window), schema)
-
-    leaves = _subtree_leaves(passages, window)
-    repeats = [leaves.where("words IS NULL")]
-    for depth in range(3 * anchor_words, window, 2 * anchor_words):
-        undecided = leaves.where("words IS NOT NULL")
-        if undecided.isEmpty():
-            break
-        longer = F.xxhash64(F.substring_index(F.col("words").cast("string"), " ", depth))
-        refiled = _in_shared_groups(undecided.withColumn("prefix", longer), window, group_words)
-        leaves = _subtree_leaves(refiled, window)
-        repeats.append(leaves.where("words IS NULL"))
-    undecided = leaves.where("words IS NOT NULL")
-    if not undecided.isEmpty():
-        # With the whole window as its prefix a subtree is one node, and all that it needs is its first document.
-        nodes = undecided.groupBy("words").agg(F.min("doc_id").alias("first"))
-        repeats.append(lookup(undecided, nodes, ["words"]).where("doc_id > first"))
-    return reduce(DataFrame.union, (found.select("doc_id", "start", "n_suffixes") for found in repeats))
+def _repeats(texts: DataFrame, window: int, group_words: int) -> DataFrame:
+    """Runs of windows (``doc_id``, ``start``, ``n_windows``) that an earlier document has."""
+    suffixes = checkpointed(map_batches(texts, partial(_anchored_suffixes, window), _PASSAGES))
+    filed = lookup(suffixes, _subtrees(suffixes, window, group_words), ["prefix"], "inner")
+    # The lowest bit tells whether a group is a mere slice of a subtree.
+    sliced = F.xxhash64("subtree", F.pmod(F.xxhash64("doc_id", "start"), F.col("n_slices")))
+    group = F.shiftleft(sliced, 1) + (F.col("n_slices") > 1).cast("long")
+    wanted = filed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows", "anchor", group)).alias("passages"))
+    passages = map_batches(_joined(texts, wanted, "inner"), partial(_with_words, window), f"{_PASSAGES}, words binary")
+    gathered = passages.repartition("prefix").sortWithinPartitions("prefix")
+    schema = "doc_id bigint, start int, n_windows int, words binary"
+    findings = checkpointed(map_batches(gathered, partial(_judge_subtrees, window), schema))
+
+    unsettled = findings.where("words IS NOT NULL")
+    nodes = unsettled.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    settled = lookup(unsettled, nodes.where("first < last"), ["words"], "inner").where("doc_id > first")
+    return findings.where("words IS NULL").union(settled.select(_FINDINGS)).drop("words")
+
+
+def _subtrees(suffixes: DataFrame, window: int, group_words: int) -> DataFrame:
+    """For every first phrase that several documents have: the ``subtree`` to file it under, and its ``n_slices``."""
+    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    phrases = suffixes.groupBy("prefix").agg(is_shared, F.sum(F.col("n_windows") + window - 1).alias("n_words"))
+    n_bits = [*range(_BITS_PER_PREFIX, _BITS_PER_PREFIX * len(_PREFIX_WORDS) + 1, _BITS_PER_PREFIX), 64]
+    starts = F.array(*(F.xxhash64(F.shiftrightunsigned("prefix", 64 - bits), F.lit(bits)) for bits in n_bits))
+    paths = checkpointed(phrases.where("is_shared")).select("*", F.posexplode(starts).alias("length", "subtree"))
+    sizes = paths.groupBy("subtree").agg(F.ceil(F.sum("n_words") / group_words).alias("n_slices"))
+    usable = lookup(paths, sizes.where("n_slices > 1"), ["subtree"]).fillna({"n_slices": 1})
+    usable = usable.where((F.col("n_slices") == 1) | (F.col("length") == len(_PREFIX_WORDS)))
+    return usable.groupBy("prefix").agg(*(F.min_by(name, "length").alias(name) for name in ("subtree", "n_slices")))
 
 
 def _joined(texts: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
@@ -107,28 +118,8 @@ def _split_texts(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
     return map(bytes.split, map(zstandard.ZstdDecompressor().decompress, batch["compressed"].to_pylist()))
 
 
-def _in_shared_groups(passages: DataFrame, window: int, group_words: int) -> DataFrame:
-    """The passages whose prefix several documents have, with oversized groups cut into slices.
-
-    The lowest bit of the new ``prefix`` tells whether the group is a mere slice of a subtree.
-    """
-    groups = passages.groupBy("prefix").agg(
-        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
-        F.ceil(F.sum(F.col("n_suffixes") + window - 1) / group_words).alias("n_slices"),
-    )
-    shared = lookup(passages, groups.where("is_shared").drop("is_shared"), ["prefix"], "inner")
-    group = F.xxhash64("prefix", F.pmod(F.xxhash64("doc_id", "start"), F.col("n_slices")))
-    return shared.withColumn("prefix", F.shiftleft(group, 1) + (F.col("n_slices") > 1).cast("long")).drop("n_slices")
-
-
-def _subtree_leaves(passages: DataFrame, window: int) -> DataFrame:
-    """The repeated suffixes, without ``words``, and the undecided ones, each with the words of its window."""
-    gathered = passages.select("doc_id", "start", "n_suffixes", "prefix", "words").repartition("prefix")
-    schema = "doc_id bigint, start int, n_suffixes int, words binary"
-    return checkpointed(map_batches(gathered.sortWithinPartitions("prefix"), partial(_judge_subtrees, window), schema))
-
-
-def _anchored_passages(window: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchored_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    phrase_words = max(1, window // 4)
     for batch in batches:
         for part in byte_slices(batch["content"]):
             texts = batch["content"][part].to_pylist()
@@ -137,22 +128,32 @@ def _anchored_passages(window: int, anchor_words: int, batches: Iterator[pa.Reco
             owner, start = ranges(np.zeros_like(n_words), np.maximum(n_words - window + 1, 0))
             if not len(owner):
                 continue
-            phrases = _over_windows(np.concatenate(hashed), anchor_words, lambda left, right: scramble(left) + right)
-            anchors = _over_windows(scramble(phrases), window - anchor_words + 1, np.minimum)
-            anchor = anchors[(np.cumsum(n_words) - n_words)[owner] + start]
-            is_first = start % _MAX_SUFFIXES_PER_PASSAGE == 0
-            is_first[1:] |= anchor[1:] != anchor[:-1]
-            first = np.flatnonzero(is_first)
+            words, place = np.concatenate(hashed), (np.cumsum(n_words) - n_words)[owner] + start
+            phrases = _phrase_hashes(words, phrase_words)
+            # With its position in the low bits, the smallest hash of a window also says where it first occurs.
+            ranked = phrases << _POSITION_BITS | np.arange(len(phrases), dtype=np.uint64)
+            smallest = _over_windows(ranked, window - phrase_words + 1, np.minimum)[place]
+            first, n_windows = runs(smallest)
+            anchor = (smallest[first] % (1 << _POSITION_BITS)).astype(np.int64)
+            key = phrases[anchor]
+            for length in reversed(_PREFIX_WORDS):
+                leading = _phrase_hashes(words, min(length, phrase_words))[anchor] << 64 - _BITS_PER_PREFIX
+                key = leading | key >> _BITS_PER_PREFIX
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part].to_numpy()[owner[first]],
                     "start": start[first].astype(np.int32),
-                    "n_suffixes": np.diff(first, append=len(start)).astype(np.int32),
-                    "prefix": anchor[first].view(np.int64),
+                    "n_windows": n_windows.astype(np.int32),
+                    "anchor": (anchor - place[first]).astype(np.int32),
+                    "prefix": key.view(np.int64),
                 }
             )
 
 
+def _phrase_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    return scramble(_over_windows(words, length, lambda left, right: scramble(left) + right))
+
+
 def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """A value for every ``width`` neighbours, by combining two overlapping shorter windows at a time."""
     covered = 1
@@ -166,53 +167,43 @@ def _with_words(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for whole in batches:
         for part in byte_slices(whole["compressed"]):
             batch = whole[part]
-            start, n_suffixes, prefix = batch["passages"].flatten().flatten()
+            start, n_windows, anchor, prefix = batch["passages"].flatten().flatten()
             owner = np.arange(batch.num_rows).repeat(pc.list_value_length(batch["passages"]).to_numpy())
             words = list(_split_texts(batch))
-            places = zip(owner.tolist(), start.to_pylist(), n_suffixes.to_pylist())
+            places = zip(owner.tolist(), start.to_pylist(), n_windows.to_pylist())
             joined = [b" ".join(words[row][first : first + count + window - 1]) for row, first, count in places]
-            columns = {
-                "doc_id": batch["doc_id"].take(owner), "start": start, "n_suffixes": n_suffixes, "prefix": prefix
-            }
-            yield pa.record_batch({**columns, "words": pa.array(joined, pa.binary())})
+            columns = {"doc_id": batch["doc_id"].take(owner), "start": start, "n_windows": n_windows, "anchor": anchor}
+            yield pa.record_batch({**columns, "prefix": prefix, "words": pa.array(joined, pa.binary())})
 
 
 def _judge_subtrees(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "prefix"):
         starts, lengths = runs(batch["prefix"].to_numpy())
-        n_words = np.add.reduceat(batch["n_suffixes"].to_numpy().astype(np.int64) + window - 1, starts)
+        n_words = np.add.reduceat(batch["n_windows"].to_numpy().astype(np.int64) + window - 1, starts)
         for groups in weighted_slices(n_words, _WORDS_PER_FOREST):
             yield from _judge_forest(batch.slice(starts[groups][0], lengths[groups].sum()), window)
 
 
 def _judge_forest(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Build some subtrees side by side. Under a node that is a window deep, all but the first document repeat."""
+    """Build some subtrees side by side, and give their repeated windows and, with their words, the unsettled ones."""
     split = pc.split_pattern(passages["words"], b" ")
-    words, n_suffixes = split.flatten(), passages["n_suffixes"].to_numpy()
-    owner, leaf = ranges(split.offsets.to_numpy()[:-1], n_suffixes)
-    node = _over_windows(words.dictionary_encode().indices.to_numpy(), window, _rank_pairs)[leaf]
-    doc_id = passages["doc_id"].to_numpy()[owner]
-    start = (passages["start"].to_numpy()[owner] + leaf - split.offsets.to_numpy()[owner]).astype(np.int32)
-    first_document = np.full(node.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first_document, node, doc_id)
-    is_repeat = doc_id > first_document[node]
+    words, bounds, documents = split.flatten(), split.offsets.to_numpy(), passages["doc_id"].to_numpy()
+    numbers, anchors = words.dictionary_encode().indices.to_numpy() + 1, bounds[:-1] + passages["anchor"].to_numpy()
+    owner, place = ranges(bounds[:-1], passages["n_windows"].to_numpy())
+    is_repeat = repeated_windows(numbers, bounds, anchors, documents, window)[place]
+    doc_id, start = documents[owner], (passages["start"].to_numpy()[owner] + place - bounds[owner]).astype(np.int32)
 
     first, count = runs(owner * 2 + is_repeat)
     first, count = first[is_repeat[first]], count[is_repeat[first]].astype(np.int32)
-    yield pa.record_batch([doc_id[first], start[first], count, pa.nulls(len(first), pa.binary())], _LEAVES)
+    yield pa.record_batch([doc_id[first], start[first], count, pa.nulls(len(first), pa.binary())], _FINDINGS)
 
-    undecided = np.flatnonzero(~is_repeat & (passages["prefix"].to_numpy()[owner] % 2 == 1))
-    for part in weighted_slices(np.full(len(undecided), window), _WORDS_PER_FOREST):
-        chosen = undecided[part]
-        places = (leaf[chosen, None] + np.arange(window)).ravel()
+    unsettled = np.flatnonzero(~is_repeat & (passages["prefix"].to_numpy()[owner] % 2 == 1))
+    for part in weighted_slices(np.full(len(unsettled), window), _WORDS_PER_FOREST):
+        chosen = unsettled[part]
+        places = (place[chosen, None] + np.arange(window)).ravel()
         windows = pa.ListArray.from_arrays(np.arange(len(chosen) + 1, dtype=np.int32) * window, words.take(places))
         joined = pc.binary_join(windows, pa.scalar(b" "))
-        yield pa.record_batch([doc_id[chosen], start[chosen], np.ones(len(chosen), np.int32), joined], _LEAVES)
-
-
-def _rank_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One step of sorting suffixes by prefix doubling: the rank of each among the paths of the new depth."""
-    return np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)[1]
+        yield pa.record_batch([doc_id[chosen], start[chosen], np.ones(len(chosen), np.int32), joined], _FINDINGS)
 
 
 def _without_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +226,6 @@ def _without_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _maximal_spans(repeats: list[dict], window: int) -> list[tuple[int, int]]:
     spans: list[tuple[int, int]] = []
     for repeat in repeats:
-        start, end = repeat["start"], repeat["start"] + repeat["n_suffixes"] + window - 1
+        start, end = repeat["start"], repeat["start"] + repeat["n_windows"] + window - 1
         spans.append((spans.pop()[0], end) if spans and start <= spans[-1][1] else (start, end))
     return spans

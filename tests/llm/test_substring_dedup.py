@@ -1,9 +1,11 @@
 """Repeated passages, against a dictionary of all windows and against SQL."""
 
+import numpy as np
 import pytest
 
-from skylag.llm import queries, queries_sql
+from skylag.llm import queries, queries_sql, substring_dedup
 from skylag.llm.substring_dedup import remove_repeated_passages
+from skylag.llm.suffix_trees import Subtree
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import assert_matches_sql
 
@@ -31,6 +33,25 @@ def test_texts_of_few_distinct_words_at_any_group_size(spark, window, group_word
     assert judged(documents(spark, rows), window=window, group_words=group_words) == brute_force(rows, window)
 
 
+def test_a_node_holds_exactly_the_leaves_that_share_its_path():
+    paths = np.random.default_rng(0).choice([0, 1, 256, 70_000], (300, 5))
+    tree = Subtree.of(paths)
+    assert paths[tree.leaves].tolist() == sorted(paths.tolist())
+    for depth in range(6):
+        nodes = tree.nodes_at(depth)
+        assert np.array_equal(nodes[:, None] == nodes, (paths[:, None, :depth] == paths[:, :depth]).all(axis=2))
+
+
+def test_a_prefix_grows_only_until_its_subtree_fits(spark):
+    """Three hex digits of a key stand for each of its prefixes; the value is the number of documents that have it."""
+    keys = {0x001_001_001_1: 2, 0x001_002_001_1: 2, 0x002_001_001_1: 3, 0x002_001_002_1: 2, 0x002_002_001_1: 12, 0x3: 1}
+    rows = [(doc_id, 1, key << 24) for key, n_documents in keys.items() for doc_id in range(n_documents)]
+    suffixes = spark.createDataFrame(rows, "doc_id bigint, n_windows int, prefix bigint")
+    filed = sorted(substring_dedup._subtrees(suffixes, window=10, group_words=50).collect())
+    subtrees = [row.subtree for row in filed]
+    assert [(subtrees.index(row.subtree), row.n_slices) for row in filed] == [(0, 1), (0, 1), (2, 1), (2, 1), (4, 3)]
+
+
 def test_a_passage_that_most_documents_share(spark, either_plan):
     passage = prose("shared", 70)
     rows = [(number, f"{prose(number, number % 9)} {passage}\n{prose(-number, 30)}") for number in range(1, 200)]
