@@ -1,12 +1,13 @@
 """The main text of web pages, by scoring their trees.
 
 Every paragraph earns points for its length and its commas and passes them to its nearest ancestors.
-A container's points are discounted by the share of its text that is links. The best container is kept,
-together with those of its siblings that look like more of the same.
+A container's points are discounted by the share of its text that is links, and by the weights of
+:mod:`html_weights`. The best container is kept, together with those of its siblings that look like more
+of the same. Parts whose paragraphs score next to nothing are left out.
 """
 
-import re
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,33 +16,17 @@ from pyspark.sql import functions as F
 from skylag.llm.batches import map_texts
 from skylag.llm.documents import text_bytes
 from skylag.llm.html_tree import HEADINGS, Block, Element, Page, parse_page
-
-# Tags, ARIA roles and words in class names and ids that mark the furniture of a page, and its content.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
-)
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_TAGS = frozenset(("article", "main"))
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_DESCRIBING_WORDS = frozenset("category closed has no open tag with without".split())
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-# Headings that count or invite reader comments, in English, French, German and Spanish.
-_COMMENTS = "(comments?|replies|reply|responses?|commentaires?|kommentare?|comentarios?)"
-_COMMENTS_HEADING = re.compile(rf"(\d+|readers?'?|leave a) {_COMMENTS}|{_COMMENTS} ?\(\d+\)", re.IGNORECASE)
+from skylag.llm.html_weights import content_bonus, element_weights, without_comments
 
 # Elements that hold text rather than group it, and so only hand their points on.
 _PARAGRAPH_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure li ol p pre tbody th tr ul".split()
 )
 _ANCESTOR_SHARES = (1.0, 0.5, 0.25)
-_CONTENT_BONUS = 2.0
+# Elements that can be a list of links as a whole; one linked item, cell or paragraph among others is no such list.
+_GROUP_TAGS = frozenset("div dl ol section ul".split())
+# The least that the paragraphs of a part must earn on average, after its weight; any text earns at least 1 before it.
+_LEAST_MEAN_POINTS = 0.44
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
 _PARAGRAPH_CHARS = 80
@@ -59,22 +44,23 @@ def extract_main_text(pages: DataFrame, html: str = "html", carried: tuple[str,
 
 def main_text(html: str) -> str:
     """The blocks of a page's article, one per line, with references decoded and white space collapsed."""
-    page = parse_page(html, _is_furniture)
-    left_out = _furniture(page)
-    blocks = [block for block in page.blocks if block.holder not in left_out]
+    page = parse_page(html)
+    blocks = without_comments(page)
+    weights = element_weights(page, _totals(page, blocks, _length))
+    blocks = _without_poor_parts(page, blocks, weights)
     if not blocks:
         return ""
-    chars, link_chars = _text_totals(page, blocks)
+    chars, link_chars = _totals(page, blocks, _length), _totals(page, blocks, lambda block: block.link_chars)
     density = {element: link_chars[element] / n_chars for element, n_chars in chars.items() if n_chars}
-    scores = {element: points * (1 - density[element]) for element, points in _points(blocks).items()}
+    scores = {element: points * (1 - density[element]) for element, points in _points(blocks, weights).items()}
     best = max(scores, key=scores.get)
     if not scores[best]:
         return ""
-    tops = _with_siblings(page, best, scores, chars, density)
+    tops = {best, *_with_siblings(page, best, scores, chars, density)}
 
     kept = set()
     for element in page.elements:
-        is_link_list = element.tag not in ("p", *HEADINGS) and density.get(element, 0) > _MAX_LINK_DENSITY
+        is_link_list = element.tag in _GROUP_TAGS and density.get(element, 0) > _MAX_LINK_DENSITY
         if element in tops or (element.parent in kept and not is_link_list):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.holder in kept)
@@ -84,116 +70,46 @@ def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(html.decode(errors="replace")) for html in pages.to_pylist()], pa.string())
 
 
-def _name_words(element: Element) -> list[list[str]]:
-    """The words of each class name and of the id, leaving out names such as ``has-sidebar`` and ``tag-social``."""
-    if not element.attributes:
-        return []
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
-    words = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return [name for name in words if _DESCRIBING_WORDS.isdisjoint(name)]
-
-
-def _is_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    return (
-        element.tag not in ("body", "main")
-        and any(not _FURNITURE_WORDS.isdisjoint(name) for name in _name_words(element))
-    )
+def _length(block: Block) -> int:
+    return len(block.text)
 
 
-def _is_content(element: Element) -> bool:
-    if element.tag in _CONTENT_TAGS or element.attributes.get("role") in _CONTENT_TAGS:
-        return True
-    return element.tag != "body" and any(not _CONTENT_WORDS.isdisjoint(name) for name in _name_words(element))
+def _earned(block: Block) -> float:
+    return 1 + block.text.count(",") + min(len(block.text) / 100, 3)
 
 
-def _text_totals(page: Page, blocks: list[Block]) -> tuple[Counter, Counter]:
-    """The characters, and the linked characters, under each element."""
-    chars, link_chars = Counter(), Counter()
+def _totals(page: Page, blocks: list[Block], of_block: Callable[[Block], float]) -> Counter:
+    """The sum over the blocks under each element."""
+    totals = Counter()
     for block in blocks:
-        chars[block.holder] += len(block.text)
-        link_chars[block.holder] += block.link_chars
+        totals[block.holder] += of_block(block)
     for element in reversed(page.elements[1:]):
-        chars[element.parent] += chars[element]
-        link_chars[element.parent] += link_chars[element]
-    return chars, link_chars
+        totals[element.parent] += totals[element]
+    return totals
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements in or of furniture, except what only looks like it because it wraps the content or its title.
-
-    Names are weaker evidence than a title, so they only count where everything named as content would be lost.
-    """
-    comments = _reader_comments(page)
-    chars, _ = _text_totals(page, [block for block in page.blocks if block.holder not in comments])
-    landmarks = [element for element in page.elements if element.tag in ("main", "h1") and element not in comments]
-    found = _unexcused(page, comments, _wrappers(landmarks), chars)
-    named = [element for element in page.elements if chars[element] and _is_content(element)]
-    if named and found.issuperset(named):
-        return _unexcused(page, comments, _wrappers(landmarks + named), chars)
-    return found
-
-
-def _wrappers(contents: list[Element]) -> set[Element]:
-    """The ancestors of these elements, up to the first that cannot be mere layout."""
-    wrappers = set()
-    for element in contents:
-        while (element := element.parent) and element not in wrappers and element.tag not in ("aside", "footer", "nav"):
-            wrappers.add(element)
-    return wrappers
-
-
-def _unexcused(page: Page, comments: set[Element], wrappers: set[Element], chars: Counter) -> set[Element]:
-    """Comments and furniture, but for the wrappers that hold most of the text or lie in the content."""
-    found, in_content = set(comments), set()
-    for element in page.elements[1:]:
-        if element.tag in _CONTENT_TAGS or element.parent in in_content:
-            in_content.add(element)
-        holds_most = chars[element] * 2 > chars[page.elements[0]] and element.tag != "header"
-        is_excused = element in wrappers and (holds_most or element in in_content)
-        if element.parent in found or (not is_excused and _is_furniture(element)):
-            found.add(element)
-    return found
-
-
-def _reader_comments(page: Page) -> set[Element]:
-    """The elements in or of sections that are named as comments or begin with a heading that announces them."""
-    announced, begun = set(), set()
-    for number, block in enumerate(page.blocks):
-        announces = number and block.holder.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
-        element = block.holder
-        while element is not None and element not in begun:
-            begun.add(element)
-            if announces:
-                announced.add(element)
-            element = element.parent
-    title = [element for element in page.elements if element.tag == "h1" and element not in announced][:1]
-    spared = _wrappers(title + [element for element in page.elements if element.tag == "main"])
-    found = set()
-    for element in page.elements[1:]:
-        is_named = any(not _COMMENT_WORDS.isdisjoint(name) for name in _name_words(element))
-        is_section = (is_named or element in announced) and element.tag not in ("body", "main")
-        if element.parent in found or (is_section and element not in spared):
-            found.add(element)
-    return found
+def _without_poor_parts(page: Page, blocks: list[Block], weights: dict[Element, float]) -> list[Block]:
+    """A part that is marked down stays if its own paragraphs still earn enough on average."""
+    part, surplus = {}, Counter()
+    for element in page.elements:
+        part[element] = part[element.parent] if weights[element] == weights.get(element.parent) else element
+    for block in blocks:
+        surplus[part[block.holder]] += _earned(block) * weights[block.holder] - _LEAST_MEAN_POINTS
+    return [block for block in blocks if surplus[part[block.holder]] >= 0]
 
 
-def _points(blocks: list[Block]) -> Counter:
+def _points(blocks: list[Block], weights: dict[Element, float]) -> dict[Element, float]:
     """What the containers receive from the paragraphs below them."""
     points = Counter()
     for block in blocks:
-        earned = 1 + block.text.count(",") + min(len(block.text) / 100, 3)
-        container = block.holder
+        earned, container = _earned(block) * weights[block.holder], block.holder
         while container.tag in _PARAGRAPH_TAGS:
             container = container.parent
         for share in _ANCESTOR_SHARES:
             points[container] += earned * share
             if (container := container.parent) is None:
                 break
-    for container in points:
-        points[container] *= _CONTENT_BONUS if _is_content(container) else 1
-    return points
+    return {container: total * content_bonus(container) for container, total in points.items()}
 
 
 def _with_siblings(page: Page, best: Element, scores: dict, chars: Counter, density: dict) -> set[Element]:
@@ -210,7 +126,7 @@ def _with_siblings(page: Page, best: Element, scores: dict, chars: Counter, dens
             section_titles[element.parent] += chars[element]
     while best.parent is not None and chars[best.parent] in (chars[best], chars[best] + section_titles[best.parent]):
         best = best.parent
-    least_chars = 1 if best.parent is not None and _is_content(best.parent) else _PARAGRAPH_CHARS
+    least_chars = 1 if best.parent is not None and content_bonus(best.parent) > 1 else _PARAGRAPH_CHARS
 
     def belongs(sibling: Element) -> bool:
         if sibling.tag in (*HEADINGS, "header") or (section_titles[sibling] and section_titles[best]):

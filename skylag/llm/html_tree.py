@@ -1,7 +1,6 @@
 """A forgiving HTML tree: the visible elements of a page and its blocks of text, in page order."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,6 +28,8 @@ _IMPLIED_ENDS = {
     "a": (("a",), ()),
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond every character, and Python refuses to convert thousands of them.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -58,25 +59,21 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def parse_page(html: str, is_unwanted: Callable[[Element], bool]) -> Page:
-    """Parse any text as HTML. Unclosed and stray tags are tolerated, and nesting may be of any depth.
-
-    The text of inline elements that are ``is_unwanted`` is left out, as that of hidden ones is.
-    """
-    builder = _Builder(is_unwanted)
-    builder.feed(html)
+def parse_page(html: str) -> Page:
+    """Parse any text as HTML. Unclosed and stray tags are tolerated, and nesting may be of any depth."""
+    builder = _Builder()
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     builder.end_block()
     return builder.page
 
 
 class _Builder(HTMLParser):
-    def __init__(self, is_unwanted: Callable[[Element], bool]):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
         root = Element("html", {}, None)
         root.block = root
         self.page = Page([root])
-        self._is_unwanted = is_unwanted
         self._open = [root]
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
@@ -95,9 +92,7 @@ class _Builder(HTMLParser):
         parent = self._open[-1]
         element = Element(tag, dict(attrs), parent.block)
         element.is_link = parent.is_link or (tag == "a" and "href" in element.attributes)
-        element.is_unseen = (
-            parent.is_unseen or _is_hidden(element) or (tag not in _BLOCKS and self._is_unwanted(element))
-        )
+        element.is_unseen = parent.is_unseen or _is_hidden(element)
         element.block = element if tag in _BLOCKS else parent.block
         if tag in _BLOCKS:
             self.page.elements.append(element)

@@ -38,6 +38,10 @@ REMARK = "<p>I saw it myself, from the hill, with my dog, and I must say, it was
         f"<article class='post comments-open'>{STORY}</article>",
         f"<article>{STORY}</article><div><h3>9 Comments</h3>{REMARK * 9}</div>",
         f"<div>{STORY}</div><div id='disqus_thread'>{REMARK * 9}</div>",
+        f"<section>{STORY}</section><section><h2>Comments</h2>{REMARK * 9}</section>",
+        f"<article><p>{FIRST}<div><header><h2>Comments:</h2></header><h3>Ann</h3>{REMARK}</div><p>{SECOND}",
+        f"<article>{STORY}<h2>Comments</h2>{REMARK * 9}</article>",
+        f"<article>{STORY}<div class='forum-comments'>{REMARK * 9}</div><div class='related'>{REMARK}</article>",
         f"<title>x</title><script>'</p><p>b'</script><![odd]><!-- <p>c --><p hidden>d</p><p><b>{FIRST}<p>{SECOND}</b>",
     ],
 )
@@ -60,8 +64,47 @@ def test_the_title_stays_and_the_titles_of_comments_excuse_nothing(page):
 
 
 def test_short_sections_stay_with_a_long_one():
-    page = f"<section><h2>News</h2><div>{STORY * 9}</div></section><section><h2>Comments</h2><p>None.</p></section>"
-    assert main_text(page).split("\n") == ["News", *[FIRST, SECOND] * 9, "Comments", "None."]
+    page = f"<section><h2>News</h2><div>{STORY * 9}</div></section><section><h2>Notes</h2><p>None.</p></section>"
+    assert main_text(page).split("\n") == ["News", *[FIRST, SECOND] * 9, "Notes", "None."]
+
+
+@pytest.mark.parametrize("name", ["side-effects", "related-work", "discussion", "social-media-tips", "public-comments"])
+def test_a_name_that_is_a_topic_loses_no_text(name):
+    in_article = f"<article><p>{FIRST}</p><section id='{name}'><h2>More</h2><p>{SECOND}</p></section></article>"
+    under_site_heading = f"<header><h1>Daily News</h1></header><article id='{name}'>{STORY}</article>"
+    assert main_text(in_article) == f"{FIRST}\nMore\n{SECOND}" and main_text(under_site_heading) == f"{FIRST}\n{SECOND}"
+
+
+def test_scores_and_not_names_decide():
+    def with_box(text):
+        return main_text(f"<article>{STORY}<div class='shop-promo'>{text}</div></article>").split("\n")[2:]
+
+    assert with_box("Buy now") == [] and with_box(FIRST * 4) == [FIRST * 4]
+
+
+def test_inline_text_and_linked_cells_and_items_stay():
+    page = f"""<article>{STORY}<p>Read the <a class="popup" href="/">full report</a> before
+        <pre>x = 1 <span class="comment"># one</span></pre><table><tr><td>Map<td><a href="/">Download it</a></table>
+        <ul><li>{FIRST}<li><a href="/">Source</a></ul>"""
+    expected = ["Read the full report before", "x = 1 # one", "Map", "Download it", FIRST, "Source"]
+    assert main_text(page).split("\n")[2:] == expected
+
+
+def test_references_of_any_length_are_decoded():
+    assert main_text(f"<p title='&#{'7' * 5000};'>a &#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};") == "a \ufffd A \ufffd"
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(1, 90), st.integers(0, 4), st.integers(0, 9)), min_size=1), min_size=1))
+def test_the_container_that_a_plain_scorer_prefers_is_kept(containers):
+    """Each paragraph is its numbers of words, commas and linked words; containers lie too deep to pool their points."""
+    page, candidates = "", []
+    for paragraphs in containers:
+        parts = [("word " * n_words + "so, " * n_commas, " ".join(["link"] * n)) for n_words, n_commas, n in paragraphs]
+        texts = [(plain + linked).strip() for plain, linked in parts]
+        points = sum(1 + text.count(",") + min(len(text) / 100, 3) for text in texts)
+        candidates.append((points * (1 - sum(len(linked) for _, linked in parts) / len("".join(texts))), texts))
+        page += "<div>" * 4 + "".join(f"<p>{plain}<a href=x>{linked}</a>" for plain, linked in parts) + "</div>" * 4
+    assert main_text(page).split("\n") in [texts for score, texts in candidates if score > max(candidates)[0] - 1e-9]
 
 
 def test_a_page_of_furniture_and_links_has_no_text():
