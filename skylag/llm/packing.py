@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,25 @@ from skylag.llm.batches import map_batches, runs, whole_groups
 from skylag.llm.differencing import fitting_windows
 from skylag.llm.documents import whole_text
 from skylag.llm.tokenizer import ID_BYTES, token_ids
+from skylag.sources.scratch import checkpointed
 
 _TAIL_GRAINS = 8
 _SEQUENCE_BITS = 24
+# Up to this many rows with one id, their pieces are dealt out well enough by that id.
+_FEW_NAMESAKES = 64
+
+
+class Census(NamedTuple):
+    """A bound on the number of pieces, and the greatest number of rows that share an id or lack one."""
+
+    n_pieces: int
+    n_namesakes: int
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """The pieces of :func:`token_pieces`, with their ids, placed in sequences by :func:`pack_pieces`."""
     pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
-    return pack_pieces(pieces, most_pieces(docs, capacity), capacity)
+    return pack_pieces(pieces, take_census(docs, capacity), capacity)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
@@ -51,21 +62,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     return cut.select("doc_id", start.alias("start"), length.alias("length"), "doc_tokens", piece_ids.alias("ids"))
 
 
-def most_pieces(docs: DataFrame, capacity: int = 1024) -> int:
-    """A bound on the number of pieces that needs no tokenising, since a token is at least one byte."""
-    return docs.agg(F.sum(F.ceil((F.octet_length(whole_text()) + 1) / capacity) + 1)).first()[0] or 0
+def take_census(docs: DataFrame, capacity: int = 1024) -> Census:
+    """It needs no tokenising, since a token is at least one byte."""
+    n_pieces = F.sum(F.ceil((F.octet_length(whole_text()) + 1) / capacity) + 1).alias("n_pieces")
+    per_id = docs.groupBy("doc_id").agg(n_pieces, F.count("*").alias("n_rows"))
+    return Census(*(total or 0 for total in per_id.agg(F.sum("n_pieces"), F.max("n_rows")).first()))
 
 
-def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = 1024, group_pieces: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, census: Census, capacity: int = 1024, group_pieces: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``start`` and a ``length`` of at most ``capacity``.
 
-    Pieces are dealt by hash into groups of about ``group_pieces``, reckoned from ``n_pieces``, and each group
-    is packed by multiway differencing. So neither a source nor a long document burdens one task, and the
-    result does not depend on how the input is partitioned. Offsets have no gaps; sequence ids do.
+    Pieces are dealt by hash into groups of about ``group_pieces``, and each group is packed by multiway
+    differencing, with ties in the order of the pieces' columns. So neither a source nor a long document burdens
+    one task, and the result does not depend on how the input is partitioned. Only where ids do not tell the rows
+    apart are pieces stored first and dealt by their place. Offsets have no gaps; sequence ids do.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    identity = F.xxhash64("doc_id", "start", "length")
-    group = F.pmod(identity, F.lit(max(math.ceil(n_pieces / group_pieces), 1)))
+    pieces, identity = pieces.drop("sequence_id", "offset"), F.xxhash64("doc_id", "start", "length")
+    if census.n_namesakes > _FEW_NAMESAKES:
+        pieces, identity = checkpointed(pieces), F.xxhash64(F.monotonically_increasing_id())
+    group = F.pmod(identity, F.lit(max(math.ceil(census.n_pieces / group_pieces), 1)))
     boxed = pieces.select(group.alias("group"), F.col("length").cast("long"), F.struct("*").alias("piece"))
     gathered = boxed.repartition("group").sortWithinPartitions("group", "piece")
     schema = f"piece struct<{pieces.schema.toDDL().replace(' NOT NULL', '')}>, sequence_id bigint, offset bigint"

@@ -8,7 +8,7 @@ from skylag.llm.embedding_dedup import find_similar_embeddings
 from skylag.llm.exact_dedup import find_exact_duplicates, normalised_text
 from skylag.llm.html_extraction import extract_main_text
 from skylag.llm.mixing import Mix, plan_mix, rotating_weights
-from skylag.llm.packing import most_pieces, pack_pieces, token_pieces
+from skylag.llm.packing import pack_pieces, take_census, token_pieces
 from skylag.llm.personal_data import PLAIN_KINDS, find_personal_data, span_listing, spans_of_kinds
 from skylag.llm.quality import fit_quality_model
 from skylag.llm.simhash import find_near_duplicates
@@ -72,7 +72,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = token_pieces(docs, default_tokenizer_path(), capacity=1024, end_id=0)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, most_pieces(docs, 1024), capacity=1024)
+    return pack_pieces(digests, take_census(docs, 1024), capacity=1024)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

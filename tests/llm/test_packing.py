@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skylag.llm import queries
@@ -59,6 +60,17 @@ def test_differencing_gives_the_known_partitions():
         assert sorted(np.bincount(balanced_windows(np.array(lengths), len(loads)), lengths)) == loads
 
 
+@given(st.integers(0, 10**6), st.integers(1, 40), st.integers(1, 8))
+def test_differencing_equals_its_plain_form(seed, n_items, n_windows):
+    """Whole lists of loads, merged heaviest with lightest; lengths are drawn from so many that none tie."""
+    lengths = np.random.default_rng(seed).integers(1, 10**12, n_items)
+    partitions = [[0] * (n_windows - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+        partitions.append(sorted(a + b for a, b in zip(first, reversed(second))))
+    assert sorted(np.bincount(balanced_windows(lengths, n_windows), lengths, n_windows)) == partitions[0]
+
+
 @given(st.lists(st.integers(1, 100), min_size=1, max_size=60))
 def test_the_window_count_rises_until_everything_fits(lengths):
     loads = np.bincount(fitting_windows(np.array(lengths), 100), lengths)
@@ -85,6 +97,13 @@ def test_every_row_comes_back_from_the_sequences(spark, tokenizer, either_plan):
     assert all(piece["length"] == piece["doc_tokens"] for piece in pieces if piece["doc_tokens"] <= 64)
 
 
+def test_equal_rows_without_an_id_are_spread_over_the_groups(spark):
+    docs = spark.range(20_000).selectExpr("bigint(NULL) AS doc_id", "'the same' AS text")
+    groups = pack_documents(docs, default_tokenizer_path()).groupBy(F.shiftright("sequence_id", 24)).count()
+    sizes = [row["count"] for row in groups.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 4096
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), default_tokenizer_path()).count() == 0
 
