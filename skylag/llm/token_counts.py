@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skylag.llm.batches import map_batches
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
-from skylag.sources.filesystem import open_with_arrow, without_wildcards
+from skylag.sources.filesystem import FileSystem, open_with_arrow, without_wildcards
 from skylag.sources.scratch import checkpointed
 
 _BLOCKS_PER_STRETCH = 1024
@@ -32,8 +32,10 @@ def count_tokens(
     bytes after its last whole token are no token. Empty and hidden files have no documents, and neither
     has an empty folder. A document may span any number of blocks.
 
-    Executors read byte ranges through PyArrow's file systems: local and shared mounts, HDFS, S3 and GCS.
+    Executors read byte ranges through PyArrow's file systems: local and shared mounts, HDFS, S3 and GCS, also
+    behind a mount table.
     """
+    folder = FileSystem(spark, folder).direct_location(folder) or folder
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(without_wildcards(folder))
     files = listing.select(
         F.col("path").alias("file"), F.floor(F.col("length") / np.dtype(id_type).itemsize).alias("file_tokens")
