@@ -1,12 +1,18 @@
-"""Near-duplicate embeddings: vectors that share a spherical-cap filter are compared by their exact cosine."""
+"""Near-duplicate embeddings: vectors that share a spherical-cap filter are compared by their exact cosine.
 
+A cluster of near copies would crowd every filter that it passes. So the vectors close to the centre of a crowded
+filter form a *ball*, within which all pairs are linked by the triangle inequality. Those links are counted from the
+ball's size, and its vectors go only to the filters in which they meet a vector from outside it.
+"""
+
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.batches import map_batches, ranges, runs, whole_groups
@@ -15,9 +21,13 @@ from skylag.llm.cells import compare_in_cells, slice_count
 from skylag.llm.components import connected_components, spanning_stars
 from skylag.llm.documents import one_row_per_id
 from skylag.operators.joins import lookup
+from skylag.operators.measured import Measured, measure
 from skylag.sources.scratch import checkpointed
+from skylag.sources.tables import small_table
 
 _DECODED_AT_ONCE = 1024
+# Keeps a ball far enough inside the limit that rounding cannot put a pair of its vectors outside.
+_BALL_MARGIN = 1e-9
 
 
 def find_similar_embeddings(
@@ -71,27 +81,82 @@ def _compare(classes: DataFrame, min_cosine: float, recall: float, slice_rows: i
     passed = checkpointed(
         map_batches(classes.select("id", "embedding"), partial(_passed, designs), "id bigint, bucket bigint")
     )
-    crowded = (
-        passed.groupBy("bucket")
-        .count()
-        .where("count > 1")
-        .select("bucket", slice_count(F.col("count"), slice_rows).alias("slices"))
-    )
+    sizes = measure(passed.groupBy("bucket").count().where("count > 1"))
+    balls = _balls(classes, passed, sizes.where(F.col("count") > slice_rows // 4), min_cosine)
+    placed = lookup(passed, balls, ["id"])
     shared = (
-        lookup(passed, crowded, ["bucket"], "inner")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "slices"))).alias("filters"))
+        lookup(placed, _layouts(placed, sizes, slice_rows), ["bucket"], "inner")
+        .groupBy("id", "ball")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "core", "left_slices", "right_slices"))).alias("filters"))
     )
+    in_core = F.coalesce(F.col("ball") == F.col("filter.core"), F.lit(False))
     members = classes.join(shared, "id").select("*", F.posexplode("filters").alias("n_earlier", "filter")).select(
-        "id",
-        "copies",
-        "embedding",
+        *("id", "copies", "embedding", "filter.bucket", "filter.left_slices", "filter.right_slices"),
+        F.coalesce("ball", "id").alias("ball"),
         F.slice("filters.bucket", 1, F.col("n_earlier")).alias("earlier"),
-        F.col("filter.bucket").alias("bucket"),
-        *(F.lit(True).alias(f"is_{side}") for side in ("left", "right")),
-        *(F.col("filter.slices").alias(f"{side}_slices") for side in ("left", "right")),
+        in_core.alias("in_core"),
+        (~in_core).alias("is_left"),
+        F.lit(True).alias("is_right"),
     )
-    return compare_in_cells(members, partial(_verified, min_cosine), "node bigint, parent bigint, n_links bigint")
+    compared = compare_in_cells(members, partial(_verified, min_cosine), "node bigint, parent bigint, n_links bigint")
+    return compared.union(balls.rows.select("id", F.nullif("ball", "id"), "n_links"))
+
+
+def _homes(in_crowds: DataFrame) -> DataFrame:
+    """A vector votes for the fullest filter that it passes, and lives where most vectors of that filter have voted.
+
+    So a cluster gets one ``home`` although none of the filters holds all of it.
+    """
+    votes = measure(in_crowds.groupBy("id").agg(F.max_by("bucket", F.struct("count", "bucket")).alias("vote")))
+    tallies = lookup(in_crowds, votes, ["id"]).groupBy("bucket", "vote").agg(F.count("*").alias("n_votes"))
+    winners = tallies.groupBy("bucket").agg(F.max_by("vote", F.struct("n_votes", "vote")).alias("home"))
+    return lookup(votes.rows.withColumnRenamed("vote", "bucket"), winners, ["bucket"]).select("id", "home")
+
+
+def _balls(classes: DataFrame, passed: DataFrame, crowded: Measured, min_cosine: float) -> Measured:
+    """``id``, ``ball`` (its smallest id) and ``n_links`` within it, for the vectors that lie in a ball.
+
+    A vector joins its home's ball if it is less than half the limit's angle away from the mean direction
+    of all who live there.
+    """
+    if crowded.rows.isEmpty():
+        return Measured(small_table(classes.sparkSession, [], "id bigint, ball bigint, n_links bigint"), 0, 0)
+    residents = checkpointed(lookup(classes, _homes(lookup(passed, crowded, ["bucket"], "inner")), ["id"], "inner"))
+    residents = residents.withColumn("unit", F.arrow_udf(_unit_lists, "array<double>")("embedding"))
+    components = residents.select("home", F.posexplode("unit").alias("axis", "value"))
+    means = components.groupBy("home", "axis").agg(F.avg("value").alias("value"))
+    centres = means.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    least_cosine = math.cos(math.acos(min_cosine) / 2) + _BALL_MARGIN
+    is_near = _dot("unit", "centre") > least_cosine * F.sqrt(_dot("centre", "centre"))
+    inside = checkpointed(lookup(residents, centres, ["home"]).where(is_near).select("id", "copies", "home"))
+    totals = inside.groupBy("home").agg(F.min("id").alias("ball"), F.sum("copies").alias("n_vectors"))
+    return measure(lookup(inside, totals, ["home"]).selectExpr("id", "ball", "n_vectors - copies AS n_links"))
+
+
+def _layouts(placed: DataFrame, sizes: Measured, slice_rows: int) -> DataFrame:
+    """The filters in which anything is left to compare. The vectors outside the ``core``, their largest ball, meet all."""
+    in_balls = placed.dropna(subset="ball").groupBy("bucket", "ball").agg(F.count("*").alias("n_core"))
+    cores = in_balls.groupBy("bucket").agg(F.max(F.struct("n_core", F.col("ball").alias("core"))).alias("largest"))
+    n_outside = F.col("count") - F.zeroifnull("largest.n_core")
+    return lookup(sizes.rows, cores, ["bucket"]).where(n_outside > 0).select(
+        "bucket",
+        "largest.core",
+        slice_count(n_outside, slice_rows).alias("left_slices"),
+        slice_count(F.col("count"), slice_rows).alias("right_slices"),
+    )
+
+
+def _dot(first: str, second: str) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _unit_lists(embeddings: pa.Array) -> pa.Array:
+    """:func:`_units` for vectors of any lengths."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    bounds, values = np.append(0, np.cumsum(lengths)), embeddings.flatten().to_numpy().astype(np.float64)
+    values /= np.maximum.reduceat(np.abs(values), bounds[:-1]).repeat(lengths)
+    values /= np.sqrt(np.add.reduceat(values**2, bounds[:-1])).repeat(lengths)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
@@ -120,13 +185,16 @@ def _verified(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _verified_cells(batch: pa.RecordBatch, min_cosine: float) -> Iterator[pa.RecordBatch]:
     ids, copies, units = batch["id"].to_numpy(), batch["copies"].to_numpy(), _units(batch["embedding"])
-    is_left, is_right = (batch[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
+    ball, in_core, is_left, is_right = (
+        batch[name].to_numpy(zero_copy_only=False) for name in ("ball", "in_core", "is_left", "is_right")
+    )
     earlier, bounds = batch["earlier"].values.to_numpy(), batch["earlier"].offsets.to_numpy()
     n_links, nodes, parents = np.zeros(len(ids), np.int64), [ids[:0]], [ids[:0]]
     for start, length in zip(*runs(batch["cell"].to_numpy())):
         cell = slice(start, start + length)
         left, right = start + np.flatnonzero(is_left[cell]), start + np.flatnonzero(is_right[cell])
-        linked = (units[left] @ units[right].T >= min_cosine) & (ids[left, None] < ids[right])
+        is_new_pair = (in_core[right] | (ids[left, None] < ids[right])) & (ball[left, None] != ball[right])
+        linked = (units[left] @ units[right].T >= min_cosine) & is_new_pair
         if not linked.any():
             continue
         member, places = ranges(bounds[cell], np.diff(bounds[start : start + length + 1]))

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from skylag.llm import queries
+from skylag.llm import cells, queries
 from skylag.llm.cap_filters import CapFilters
 from skylag.llm.embedding_dedup import find_similar_embeddings
-from skylag.sources.tables import read_table
+from skylag.sources.tables import read_table, small_table
 from tests.llm.corpus import by_id, components
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -28,7 +28,7 @@ def brute_force(vectors):
 
 
 def found_in(spark, rows, **settings):
-    table = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS id", "2 AS bucket", "3 AS n_links")
+    table = small_table(spark, rows, VECTORS).selectExpr("*", "1 AS id", "2 AS bucket", "3 AS n_links")
     return by_id(find_similar_embeddings(table, **settings), "n_links", "component_id", "kept", key="vec_id")
 
 
@@ -60,6 +60,32 @@ def test_hot_clusters_and_copies_are_counted_once_per_pair(spark, either_plan):
     assert found_in(spark, list(enumerate(vectors.tolist())), slice_rows=32) == brute_force(vectors)
 
 
+def test_links_between_a_ball_and_the_vectors_around_it_stay_exact(spark):
+    random = np.random.default_rng(3)
+    centre = units(random.normal(size=(1, 64)))
+    centres = [centre, centre, at_cosine(centre, 0.93, random)]
+    vectors = np.vstack([at_cosine(at.repeat(150, 0), near, random) for at, near in zip(centres, (0.995, 0.95, 0.99))])
+    assert found_in(spark, list(enumerate(vectors.tolist())), slice_rows=64, recall=1 - 1e-7) == brute_force(vectors)
+
+
+def test_near_copies_are_shuffled_in_proportion_to_their_number(spark, monkeypatch):
+    shuffled, map_batches, random = [], cells.map_batches, np.random.default_rng(4)
+    monkeypatch.setattr(cells, "map_batches", lambda rows, *rest: shuffled.append(rows.count()) or map_batches(rows, *rest))
+    others = units(random.normal(size=(500, 64)))
+    for n_copies in (2000, 32_000):
+        vectors = np.vstack([others[1:], at_cosine(others[:1].repeat(n_copies, 0), 0.99, random)])
+        found = found_in(spark, list(enumerate(vectors.tolist())))
+        assert all(found[row][:2] == ((n_copies - 1, 499) if row >= 499 else (0, row)) for row in found)
+        assert shuffled[-1] < 10 * n_copies
+
+
+def test_long_vectors(spark):
+    random = np.random.default_rng(5)
+    base = units(random.normal(size=(20, 768)))
+    vectors = np.vstack([base, at_cosine(base[:10], 0.98, random)])
+    assert found_in(spark, list(enumerate(vectors.tolist()))) == brute_force(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     fine = [
