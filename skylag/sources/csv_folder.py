@@ -39,8 +39,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     of their names. A server answers with names and sizes in bulk, and is asked through Hadoop's client.
     """
     files = _existing(spark, folder)
-    location = files.direct_location(folder)
-    if location and is_mounted(location) and not files.is_file(folder):
+    location = files.resolved(folder)
+    if is_mounted(location) and not files.is_file(folder):
         ship_library(spark)
         n_tasks = min(spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
         shares = spark.range(n_tasks, numPartitions=n_tasks)

@@ -6,8 +6,6 @@ from typing import NamedTuple
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
-from skylag import settings
-
 # Spark passes over files with this ending without a word.
 IGNORED_ENDING = "._COPYING_"
 # How Hadoop describes a file or folder as text; a folder has no length.
@@ -63,7 +61,7 @@ class FileSystem:
     """The file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._jvm = spark, spark._jvm
+        self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         if self._fs.getClass().getName() == "org.apache.hadoop.fs.LocalFileSystem":
@@ -80,10 +78,9 @@ class FileSystem:
         """The path in its absolute form, with the scheme and the server, if there is one."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def direct_location(self, path: str) -> str | None:
-        """Where executors can open an existing path through PyArrow, if they can; mount tables are seen through."""
-        location = self._fs.resolvePath(self._path(path)).toString()
-        return location if location.partition(":")[0] in settings.direct_schemes(self._spark) else None
+    def resolved(self, path: str) -> str:
+        """:meth:`qualified` for an existing path, seen through any mount table."""
+        return self._fs.resolvePath(self._path(path)).toString()
 
     def files(self, folder: str) -> list[FileEntry]:
         """The files lying directly in a folder, hidden and empty ones included."""

@@ -4,14 +4,15 @@ Files are cut into ranges, and ranges are packed into tasks of about equal size,
 tasks and many small files share one. A line belongs to the range in which it starts. A compressed file is known
 by its first bytes and is streamed by the task that has its first range. No name is special.
 
-On a store that only Hadoop's client can reach, Spark fetches whole files, of up to 2 GiB, for the same tasks.
+Executors open files through PyArrow. On a store that is not listed in ``spark.skylag.directSchemes``, Spark fetches
+for them, whole, every file that it can; only the others then need PyArrow's client for that store.
 """
 
 import codecs
 import io
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import BinaryIO, Literal
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag import settings
 from skylag.shipping import ship_library
 from skylag.sources.compression import SIGNATURE_BYTES, codec_of, decompressed
 from skylag.sources.filesystem import FileEntry, FileSystem, child, open_with_arrow, spark_can_open, without_wildcards
@@ -31,6 +33,7 @@ _COLUMNS = ["file_path", "block", "position", "line_text"]
 _LINES_DDL = "file_path string, block bigint, position bigint, line_text string"
 _RANGES_DDL = "task int, file_path string, start bigint, end bigint"
 _FIRST_CHUNK_BYTES, _CHUNK_BYTES = 1 << 14, 1 << 22
+_LARGEST_FETCH_BYTES = 256 << 20
 _LINE_END = re.compile(rb"\r\n?|\n")
 
 
@@ -39,9 +42,14 @@ def read_ranges(
 ) -> DataFrame:
     """``file_path``, ``block`` (the start of its range), ``position`` in the range, and ``line_text``."""
     ship_library(spark)
-    location = FileSystem(spark, folder).direct_location(folder)
-    ranges = _packed_ranges(spark, files, range_bytes) if location else _fetched_files(spark, folder, files)
-    return ranges.mapInArrow(partial(_read_task, location, selection), _LINES_DDL)
+    location = FileSystem(spark, folder).resolved(folder)
+    is_direct = location.partition(":")[0] in settings.direct_schemes(spark)
+    fetched = {f for f in files if not is_direct and spark_can_open(f.name) and f.n_bytes <= _LARGEST_FETCH_BYTES}
+    sources = {None: _fetched_files(spark, folder, sorted(fetched))} if fetched else {}
+    if len(fetched) < len(files):
+        sources[location] = _packed_ranges(spark, sorted(set(files) - fetched), range_bytes)
+    lines = (ranges.mapInArrow(partial(_read_task, where, selection), _LINES_DDL) for where, ranges in sources.items())
+    return reduce(DataFrame.union, lines)
 
 
 def _packed_ranges(spark: SparkSession, files: Sequence[FileEntry], range_bytes: int) -> DataFrame:
@@ -49,7 +57,7 @@ def _packed_ranges(spark: SparkSession, files: Sequence[FileEntry], range_bytes:
     options = spark._jsparkSession.sessionState().conf()
     ranges = [
         (file.name, start, min(start + range_bytes, file.n_bytes))
-        for file in sorted(files)
+        for file in files
         for start in range(0, file.n_bytes, range_bytes)
     ]
     costs = np.array([end - start for _, start, end in ranges], np.int64) + options.filesOpenCostInBytes()
@@ -60,8 +68,6 @@ def _packed_ranges(spark: SparkSession, files: Sequence[FileEntry], range_bytes:
 
 
 def _fetched_files(spark: SparkSession, folder: str, files: Sequence[FileEntry]) -> DataFrame:
-    if unreachable := [file.name for file in files if not spark_can_open(file.name)]:
-        raise ValueError(f"Spark cannot open {unreachable[0]!r} in {folder}; rename it, or let executors open the store")
     paths = [without_wildcards(child(folder, file.name)) for file in files]
     contents = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     return contents.selectExpr("substring_index(path, '/', -1) AS file_path", "0L AS start", "length AS end", "content")

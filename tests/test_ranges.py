@@ -104,10 +104,11 @@ def test_awkward_names_are_read_listed_and_watched_where_they_lie(spark, tmp_pat
     assert listed == [folder]
 
 
-def test_a_name_that_no_reader_can_open_is_an_error_and_not_a_loss(spark, tmp_path):
-    folder = write_files(tmp_path, {"a._COPYING_": [HEADER, csv_line()]})
-    with session_settings(spark, THROUGH_HADOOP), pytest.raises(ValueError, match="a._COPYING_"):
-        read_flights(spark, folder)
+def test_on_another_store_only_what_spark_cannot_fetch_is_opened_directly(spark, tmp_path):
+    write_files(tmp_path / "in", {"a._COPYING_": [HEADER, "2001"], "plain.gz": [HEADER, "2002"], "b": [HEADER, "2003"]})
+    with session_settings(spark, THROUGH_HADOOP | {"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri()}):
+        flights = read_flights(spark, "viewfs://store/data/in").collect()
+    assert sorted(row.flight_year for row in flights) == [2001, 2002, 2003]
 
 
 def test_thousands_of_small_files_share_tasks(spark, tmp_path):
