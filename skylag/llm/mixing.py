@@ -77,7 +77,8 @@ def plan_mix(
 
     A null source is a source of its own, and one without a weight is not taken. A null or empty text has
     size 0 and adds nothing. Every row counts; rows with equal or null ids tie on the hash and go together.
-    Further columns are ignored, and an empty table gives an empty mix.
+    A very long text is counted whole and is taken or left whole. Further columns are ignored, and an empty
+    table gives an empty mix.
     """
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
     sizes = checkpointed(docs.select("doc_id", *_measures(size, seed)))

@@ -35,7 +35,7 @@ def count_tokens(
     Executors read byte ranges through PyArrow's file systems: local and shared mounts, HDFS, S3 and GCS, also
     behind a mount table.
     """
-    folder = FileSystem(spark, folder).direct_location(folder) or folder
+    folder = FileSystem(spark, folder).resolved(folder)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(without_wildcards(folder))
     files = listing.select(
         F.col("path").alias("file"), F.floor(F.col("length") / np.dtype(id_type).itemsize).alias("file_tokens")

@@ -1,6 +1,7 @@
 """Mixing, against targets worked out by hand and thresholds found by sorting."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,28 @@ def test_thresholds_are_those_of_sorting_and_nest(spark, either_plan):
         earlier = expected
 
 
+def plain_top_up(rows, budget):
+    """From rows in the order of their hashes: all that fit, and then whatever comes nearest to closing the gap."""
+
+    def while_they_fit(candidates, room):
+        n_fitting = sum(total <= room for total in accumulate(row.tokens for row in candidates))
+        return candidates[:n_fitting], candidates[n_fitting:], room - sum(row.tokens for row in candidates[:n_fitting])
+
+    taken, rest, gap = while_they_fit(rows, budget)
+    fillers, others, _ = while_they_fit([row for row in rest if row.tokens <= gap], gap)
+    options = (fillers, fillers + others[:1], rest[:1])
+    return taken + min(options, key=lambda more: abs(gap - sum(row.tokens for row in more)))
+
+
+def test_topping_up_is_that_of_a_plain_walk(spark):
+    docs = spark.range(2400).selectExpr("id AS doc_id", "concat('s', id % 40) AS source", "id * id % 97 + 1 AS tokens")
+    in_order = docs.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 4)).collect()
+    sources, budget = {row.source for row in in_order}, round(sum(row.tokens for row in in_order) * 0.3 / 40)
+    walks = (plain_top_up([row for row in in_order if row.source == source], budget) for source in sources)
+    mix = plan_mix(docs, weights(spark, **dict.fromkeys(sources, 1)), 0.3, size=F.col("tokens"))
+    assert {row.doc_id for row in mix.apply(docs).collect()} == {row.doc_id for walk in walks for row in walk}
+
+
 def test_a_huge_document_at_the_threshold_leaves_no_large_gap(spark):
     docs = documents(spark, [(0, prose(0, 200_000)), *((number, prose(number, 10)) for number in range(1, 1000))])
     report = records(plan_mix(docs, weights(spark, web=1), share=0.04).report())
