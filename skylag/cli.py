@@ -18,9 +18,9 @@ from skylag.session import build_session
 from skylag.sources.csv_folder import list_files, read_flights, read_lines
 from skylag.sources.filesystem import child
 from skylag.sources.location import HDFS, LOCAL, folder_uri
-from skylag.sources.partitions import replace_table
+from skylag.sources.partitions import WholeTable, replace_table
 from skylag.sources.tables import open_table
-from skylag.sources.versions import VersionedFolder, VersionedTable
+from skylag.sources.versions import VersionedFolder
 from skylag.streaming import file_ingest, origin_windows, prediction_error, recent_scoring, refit
 from skylag.streaming import scoring as live_scoring
 from skylag.streaming.runner import Pace
@@ -176,7 +176,7 @@ def _query(spark: SparkSession, given: Arguments) -> DataFrame:
     result = named_queries()[given.name](spark, given.data)
     if not given.output:
         return result
-    table = VersionedTable(spark, given.output)
+    table = WholeTable(spark, given.output)
     table.replace(result)
     return table.read()
 

@@ -12,7 +12,8 @@ from skylag.operators.sampling import is_held_out, random_split
 from skylag.sources.csv_folder import read_flights
 from skylag.sources.filesystem import child
 from skylag.sources.location import folder_uri
-from skylag.sources.versions import VersionedFolder, VersionedTable
+from skylag.sources.partitions import WholeTable
+from skylag.sources.versions import VersionedFolder
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -65,6 +66,6 @@ def require_readable_clocks(training: Training) -> Training:
 
 def write_report(spark: SparkSession, training: Training, output: str) -> DataFrame:
     """Publish the one-row report as the table ``report`` in ``output`` and return it as stored."""
-    report = VersionedTable(spark, child(output, "report"))
+    report = WholeTable(spark, child(output, "report"))
     report.replace(training.report(spark))
     return report.read()

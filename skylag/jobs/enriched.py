@@ -29,9 +29,10 @@ from skylag.operators.moments import Moments, moments_by
 from skylag.operators.sampling import fold_of, is_held_out
 from skylag.schema import CATEGORIES, CORE_FEATURES, DATE_PARTS, LABEL, WEATHER_READINGS
 from skylag.sources.filesystem import child, without_wildcards
+from skylag.sources.partitions import WholeTable
 from skylag.sources.scratch import checkpointed
 from skylag.sources.tables import small_table
-from skylag.sources.versions import VersionedFolder, VersionedTable
+from skylag.sources.versions import VersionedFolder
 
 PENALTIES = (0.0, 0.0001, 0.001, 0.01, 0.1)
 SMOOTHING_ROWS = 10
@@ -145,7 +146,7 @@ def save_enriched_model(history: DataFrame, context: Context, model_folder: str)
 
 def score_with_enriched_model(flights: DataFrame, context: Context, model_folder: str, output: str) -> DataFrame:
     """Predict new flights from the saved model alone, and return the predictions as stored in ``output``."""
-    predictions = VersionedTable(flights.sparkSession, output)
+    predictions = WholeTable(flights.sparkSession, output)
     predictions.replace(EnrichedModel.load(flights.sparkSession, model_folder).predict(flights, context))
     return predictions.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skylag.flights.files import bind_by_header, validate_records
 from skylag.schema import FLIGHT_COLUMNS, LABEL
 from skylag.sources.csv_folder import data_files, read_headers, read_record_lines
-from skylag.sources.versions import VersionedTable
+from skylag.sources.partitions import WholeTable
 
 _PARTITIONS = ("outcome", "flight_year", "flight_month")
 
@@ -28,12 +28,11 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> None:
     A rerun on unchanged files writes nothing. After any other, the earlier output lies in ``_superseded``,
     so that ``output`` can always be read as one plain Parquet table.
     """
-    table = VersionedTable(spark, output)
+    table = WholeTable(spark, output).recovered()
     location, files = data_files(spark, folder)
     notes = {"input": hashlib.sha256(repr((location, sorted(files))).encode()).hexdigest()}
     if table.notes() != notes:
         table.replace(_routed(spark, folder).hint("rebalance", *_PARTITIONS), partition_by=_PARTITIONS, notes=notes)
-    table.set_aside_superseded()
 
 
 def _routed(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +48,12 @@ def _routed(spark: SparkSession, folder: str) -> DataFrame:
 
 def loaded_flights(spark: SparkSession, output: str) -> DataFrame:
     """The good records: ``file_path`` and the 29 columns."""
-    return VersionedTable(spark, output).read().where("outcome = 'loaded'").select("file_path", *FLIGHT_COLUMNS)
+    return WholeTable(spark, output).read().where("outcome = 'loaded'").select("file_path", *FLIGHT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """The rejected records: ``file_path``, ``line_text`` and ``reason``."""
-    stored = VersionedTable(spark, output).read()
+    stored = WholeTable(spark, output).read()
     return stored.where("outcome = 'quarantined'").select("file_path", "line_text", "reason")
 
 

@@ -8,7 +8,7 @@ from skylag.functions.values import none_null
 from skylag.models.recipe import RegressionModel
 from skylag.schema import DATE_PARTS, LABEL
 from skylag.sources.csv_folder import read_flights
-from skylag.sources.versions import VersionedTable
+from skylag.sources.partitions import WholeTable
 
 # What identifies a flight in the predictions.
 FLIGHT_DESCRIPTION = (*DATE_PARTS, "unique_carrier", "flight_num", "origin", "dest")
@@ -33,6 +33,6 @@ def score_folder(spark: SparkSession, model_folder: str, folder: str, output: st
     """
     flights = takeoff_view(read_flights(spark, folder)).drop(LABEL)
     scored = RegressionModel.load(spark, model_folder).predict(flights)
-    predictions = VersionedTable(spark, output)
+    predictions = WholeTable(spark, output)
     predictions.replace(scored.select(*FLIGHT_DESCRIPTION, "prediction"))
     return predictions.read()

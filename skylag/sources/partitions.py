@@ -7,17 +7,19 @@ New rows are first written where readers do not look, and then renamed into plac
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skylag.sources.filesystem import FileSystem, child, without_wildcards
-from skylag.sources.versions import SUPERSEDED, VersionedFolder
+from skylag.sources.versions import VersionedFolder
 
 # A part's number, or its numbers in a table that is partitioned by several columns.
 Part = int | tuple[int, ...]
 
 _PART = "part"
+_SUPERSEDED = "_superseded"
 _BATCH = "batch"
 _BATCH_NOTES = "_notes.json"
 
@@ -43,7 +45,7 @@ class PartitionedTable:
         last = self._writes.latest()
         return last.details["notes"] if last else {}
 
-    def recovered(self) -> "PartitionedTable":
+    def recovered(self) -> Self:
         if last := self._writes.latest():
             self._move_into_place(last.details["draft"])
         return self
@@ -74,7 +76,10 @@ class PartitionedTable:
             touched = [(0,) * len(self._by)]
         for path in set(map(self._path, touched)) - set(written):
             numbered.drop(*self._by).limit(0).write.parquet(child(self._folder, draft, path))
-        self._writes.publish({"schema": rows.schema.jsonValue(), "draft": draft, "notes": notes or {}})
+        self._commit(draft, rows.schema, written, notes)
+
+    def _commit(self, draft: str, schema: StructType, written: Collection[str], notes: dict | None) -> None:
+        self._writes.publish({"schema": schema.jsonValue(), "draft": draft, "notes": notes or {}})
         self._move_into_place(draft)
         self._own_parts.update(written)
         self._fs.remove(child(self._folder, draft))
@@ -95,16 +100,25 @@ class PartitionedTable:
             if path in self._own_parts:
                 self._fs.remove(place)
             elif self._fs.exists(place):
-                self._fs.move(place, child(self._folder, SUPERSEDED, draft, path))
+                self._fs.move(place, child(self._folder, _SUPERSEDED, draft, path))
             self._fs.move(child(self._folder, draft, path), place)
 
 
+class WholeTable(PartitionedTable):
+    """A table of one part, which every write replaces."""
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None) -> None:
+        draft = _draft_name()
+        rows.write.parquet(child(self._folder, draft, self._path(0)), partitionBy=list(partition_by))
+        self._commit(draft, rows.schema, [self._path(0)], notes)
+
+
 def replace_table(rows: DataFrame, output: str, name: str) -> None:
     """Make ``rows`` the whole of the Parquet table ``name`` in the folder ``output``."""
     files, draft = FileSystem(rows.sparkSession, output), _draft_name()
     rows.write.parquet(child(output, draft))
     if files.exists(child(output, name)):
-        files.move(child(output, name), child(output, SUPERSEDED, draft))
+        files.move(child(output, name), child(output, _SUPERSEDED, draft))
     files.move(child(output, draft), child(output, name))
 
 

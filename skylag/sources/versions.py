@@ -1,7 +1,7 @@
-"""Outputs that are replaced atomically.
+"""Saved models and other small outputs that are replaced atomically.
 
 Every write goes to a new subfolder and becomes current only when its marker file appears.
-Readers never see half a result, a job may read the table that it is replacing, and a run that
+Readers never see half a result, a job may read the version that it is replacing, and a run that
 dies leaves the previous version in place. A writer that publishes again and again, as a stream
 does, removes its own older versions; those of other runs are left to the storage's retention
 rules. A folder has one writer at a time.
@@ -9,16 +9,14 @@ rules. A folder has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from skylag.sources.filesystem import FileSystem, child, without_wildcards
+from skylag.sources.filesystem import FileSystem, child
 
 _MARKERS = "_published"
-SUPERSEDED = "_superseded"
 # A few superseded versions stay for the readers that may still have them open.
 _OWN_VERSIONS_KEPT = 5
 
@@ -65,49 +63,8 @@ class VersionedFolder:
             self._fs.remove(child(self.folder, _MARKERS, oldest))
             self._fs.remove(child(self.folder, oldest))
 
-    def set_aside_superseded(self) -> None:
-        """Move all versions but the current one to ``_superseded``, where plain readers of the folder do not look."""
-        current = self._latest_name()
-        for name in self._fs.subfolders(self.folder):
-            if name.startswith("version-") and name != current:
-                self._fs.make_folder(child(self.folder, SUPERSEDED))
-                self._fs.rename(child(self.folder, name), child(self.folder, SUPERSEDED, name))
-
     def _latest_name(self) -> str | None:
         markers = child(self.folder, _MARKERS)
         if not self._fs.exists(markers):
             return None
         return max((file.name for file in self._fs.files(markers) if file.name.startswith("version-")), default=None)
-
-
-class VersionedTable:
-    """A Parquet table in a :class:`VersionedFolder`."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._versions = VersionedFolder(spark, folder)
-
-    def exists(self) -> bool:
-        return self._versions.latest() is not None
-
-    def read(self, if_missing: DataFrame | None = None) -> DataFrame:
-        """The current rows. Before the first write that is ``if_missing``, or else an error."""
-        version = self._versions.current() if if_missing is None else self._versions.latest()
-        return self._open(version) if version else if_missing
-
-    def notes(self) -> dict:
-        """What the writer noted with the current version; empty before the first write."""
-        version = self._versions.latest()
-        return version.details["notes"] if version else {}
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None) -> None:
-        """Make ``rows`` the table's whole content; ``notes`` are published together with them."""
-        details = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
-        self._versions.publish(details, lambda path: rows.write.parquet(path, partitionBy=list(partition_by)))
-
-    def set_aside_superseded(self) -> None:
-        self._versions.set_aside_superseded()
-
-    def _open(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.details["schema"])
-        return self._spark.read.schema(schema).parquet(without_wildcards(version.path)).select(*schema.names)

@@ -20,7 +20,7 @@ from skylag.operators.measured import Measured, measure
 from skylag.operators.moments import Moments, moments_of
 from skylag.schema import CORE_FEATURES, LABEL
 from skylag.sources.filesystem import child
-from skylag.sources.partitions import PartitionedTable, append_batch, batch_notes, read_batches
+from skylag.sources.partitions import WholeTable, append_batch, batch_notes, read_batches
 from skylag.sources.tables import small_table
 from skylag.streaming.messages import each_once, read_messages
 from skylag.streaming.runner import CATCH_UP, Pace, run, table_folder
@@ -36,17 +36,17 @@ def refit_continuously(spark: SparkSession, takeoffs: str, landings: str, output
     messages = departures.select("takeoff_id", *CORE_FEATURES).unionByName(
         reports.select("takeoff_id", "landing_id", LABEL), allowMissingColumns=True
     )
-    learn = partial(_learn, child(output, "messages"), PartitionedTable(spark, table_folder(output)).recovered())
+    learn = partial(_learn, child(output, "messages"), WholeTable(spark, table_folder(output)).recovered())
     run(spark, each_once(messages, ["takeoff_id", "landing_id"], learn), output, pace)
 
 
 def current_coefficients(spark: SparkSession, output: str) -> DataFrame:
     """``term``, ``coefficient`` and ``n_examples`` of the latest fit."""
-    table = PartitionedTable(spark, table_folder(output))
+    table = WholeTable(spark, table_folder(output))
     return table.read() if table.exists() else _coefficients(spark, Moments.empty(_COLUMNS))
 
 
-def _learn(log: str, published: PartitionedTable, messages: DataFrame, batch_id: int) -> None:
+def _learn(log: str, published: WholeTable, messages: DataFrame, batch_id: int) -> None:
     """The moments are noted with the messages that they came from, so a repeated batch only publishes them again."""
     spark = messages.sparkSession
     if not batch_notes(spark, log, batch_id):
@@ -56,7 +56,7 @@ def _learn(log: str, published: PartitionedTable, messages: DataFrame, batch_id:
         if before := batch_notes(spark, log, batch_id - 1):
             moments += Moments.from_json(before)
         append_batch(arrived.rows.sortWithinPartitions("takeoff_id"), log, batch_id, moments.to_json())
-    published.replace_parts(_coefficients(spark, Moments.from_json(batch_notes(spark, log, batch_id))), F.lit(0))
+    published.replace(_coefficients(spark, Moments.from_json(batch_notes(spark, log, batch_id))))
 
 
 def _new_examples(arrived: Measured, log: str) -> DataFrame:

@@ -21,8 +21,9 @@ from skylag.models.selection import correlation_p_value
 from skylag.plans import preparation_sql, regression, runs, runs_sql, selection
 from skylag.plans.sql_fragments import FLIGHT_DATE
 from skylag.schema import CATEGORIES, CLOCKS, FLIGHT_COLUMNS, NUMERIC_FEATURES, UNKNOWN_AT_TAKEOFF
+from skylag.sources.partitions import WholeTable
 from skylag.sources.tables import read_table, table_path
-from skylag.sources.versions import VersionedFolder, VersionedTable
+from skylag.sources.versions import VersionedFolder
 from skylag.streaming.file_ingest import ingest_new_files
 from tests.support import (
     HEADER,
@@ -74,7 +75,7 @@ def test_classic_job(spark, filled_dir, tmp_path):
     features = list(rows.columns[2:])
     expected = expected_report(rows, rows.flight_id % 5 == 0, features, "arr_delay", rows)
     assert_same_rows(runs.arrival_delay_job_from_table(spark, filled_dir, str(tmp_path)).collect(), [expected])
-    assert_same_rows(VersionedTable(spark, str(tmp_path / "report")).read().collect(), [expected])
+    assert_same_rows(WholeTable(spark, str(tmp_path / "report")).read().collect(), [expected])
 
     slots = [(slot, name) for slot, name in enumerate(features) if name in expected[0].split(",")]
     assert sorted(selection.select_features_fpr(spark, filled_dir).collect()) == [
@@ -227,7 +228,7 @@ def test_command_line(spark, tmp_path, capsys, monkeypatch):
     main(["train", "--table", table_path(data_dir, "flights"), "--leak-free"])
     assert "|dep_delay|200" in capsys.readouterr().out
     main(["query", "arrival_delay_histogram", "--data", data_dir, "--output", str(tmp_path / "bins")])
-    assert sum(row["n_flights"] for row in records(VersionedTable(spark, str(tmp_path / "bins")).read())) == 200
+    assert sum(row["n_flights"] for row in records(WholeTable(spark, str(tmp_path / "bins")).read())) == 200
     with pytest.raises(SystemExit, match="1"):
         main(["train", "--folder", write_files(tmp_path / "nothing", {})])
     assert "no rows to train on" in capsys.readouterr().err

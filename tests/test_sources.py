@@ -19,10 +19,10 @@ from skylag.schema import FLIGHT_COLUMNS, HEADER_NAMES, INTEGER_COLUMNS
 from skylag.sources.csv_folder import data_files, list_files, read_flights, read_headers, read_lines
 from skylag.sources.filesystem import FileSystem
 from skylag.sources.location import folder_uri
-from skylag.sources.partitions import PartitionedTable
+from skylag.sources.partitions import PartitionedTable, WholeTable
 from skylag.sources.scratch import scratch_folder
 from skylag.sources.tables import open_table, union_sources
-from skylag.sources.versions import VersionedFolder, VersionedTable
+from skylag.sources.versions import VersionedFolder
 from skylag.streaming.file_ingest import ingest_new_files, ingested_flights
 from tests.messy_data import csv_files
 from tests.support import (
@@ -169,7 +169,7 @@ def test_union_lines_up_by_position_and_keeps_repeats(spark):
 
 
 def test_failed_write_leaves_the_previous_version_current(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = WholeTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3), notes={"run": 1})
@@ -177,7 +177,7 @@ def test_failed_write_leaves_the_previous_version_current(spark, tmp_path):
         table.replace(spark.range(9).where("id < 8 OR raise_error('stopped halfway') IS NULL"), notes={"run": 2})
     assert (table.read().count(), table.notes()) == (3, {"run": 1})
     table.replace(table.read().where("id > 0"))
-    assert table.read().count() == 2
+    assert table.read().count() == spark.read.parquet(str(tmp_path)).count() == 2
 
 
 def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
