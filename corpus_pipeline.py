@@ -20,6 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the model of the folder's labelled documents does not find toxic.
 
     Every row is judged on its whole text alone, so ids may be null or repeated; a null text is an empty one.
+    No text is too long, and an empty table stays empty.
     """
     return corpus_toxicity_model(spark, sf_dir).drop_toxic(docs, threshold=0.5)
 
@@ -28,6 +29,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Of texts that differ in white space only, the longest, and of those the one with the smallest id.
 
     Null and empty texts are copies of each other. Rows without an id go, and rows that share one count once.
+    Texts are compared whole at any length, and an empty table stays empty.
     """
     return drop_exact_duplicates(docs)
 
@@ -36,6 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Of documents whose fingerprints of 3-word shingles are linked at up to 3 bits, the one with the smallest id.
 
     Null and empty texts are copies of each other. Rows without an id go, and rows that share one count once.
+    Texts are compared whole at any length, and an empty table stays empty.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document none to three times, under its own id, so that the sources reach their target weights.
 
     A null source is a source of its own. A null or empty text weighs nothing, and every row counts.
+    A very long text is taken or left whole, and an empty table stays empty.
     """
     return corpus_mix(docs).apply(docs)
 
@@ -52,6 +56,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, in pieces that are placed in sequences of at most 1024 tokens.
 
     A document that the mix repeats is packed as often as it occurs, and a null text is the end id alone.
+    A very long text fills as many sequences as it needs, and an empty table gives no pieces.
     """
     return pack_documents(docs, default_tokenizer_path(), capacity=1024, end_id=0)
 

@@ -46,17 +46,21 @@ def with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_running_totals(
-    table: DataFrame | Measured, keys: Sequence[str], order: Sequence[Column | str], weight: Column | str = "n_rows"
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    weight: Column | str = "n_rows",
+    least_ranges: int = 1,
 ) -> DataFrame:
     """Add ``n_before``, the weight of the group's earlier rows, and ``n_total``, the group's weight.
 
     ``order`` must not tie within a group. A table that is too large for one task is cut into
-    ranges, each summed on its own and shifted by the totals of the ranges before it.
+    ranges, ``least_ranges`` in any case, each summed on its own and shifted by the totals of the ranges before it.
     """
     table = measure(table)
-    if table.fits_one_task:
+    if table.fits_one_task and least_ranges == 1:
         return table.rows.withColumns(_totals_within(keys, order, weight))
-    n_ranges = math.ceil(table.n_rows / settings.rows_per_task(table.rows.sparkSession))
+    n_ranges = max(math.ceil(table.n_rows / settings.rows_per_task(table.rows.sparkSession)), least_ranges)
     # The checkpoint pins the sampled range boundaries, which the two uses below must share.
     ranged = checkpointed(
         table.rows.repartitionByRange(n_ranges, *keys, *order).withColumn(
