@@ -125,7 +125,8 @@ def _balls(classes: DataFrame, passed: DataFrame, crowded: Measured, min_cosine:
     residents = residents.withColumn("unit", F.arrow_udf(_unit_lists, "array<double>")("embedding"))
     components = residents.select("home", F.posexplode("unit").alias("axis", "value"))
     means = components.groupBy("home", "axis").agg(F.avg("value").alias("value"))
-    centres = means.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    by_axis = F.sort_array(F.collect_list(F.struct("axis", "value")))
+    centres = means.groupBy("home").agg(by_axis["value"].alias("centre"))
     least_cosine = math.cos(math.acos(min_cosine) / 2) + _BALL_MARGIN
     is_near = _dot("unit", "centre") > least_cosine * F.sqrt(_dot("centre", "centre"))
     inside = checkpointed(lookup(residents, centres, ["home"]).where(is_near).select("id", "copies", "home"))
@@ -134,7 +135,7 @@ def _balls(classes: DataFrame, passed: DataFrame, crowded: Measured, min_cosine:
 
 
 def _layouts(placed: DataFrame, sizes: Measured, slice_rows: int) -> DataFrame:
-    """The filters in which anything is left to compare. The vectors outside the ``core``, their largest ball, meet all."""
+    """The filters with anything left to compare: vectors outside the ``core``, their largest ball, meet all others."""
     in_balls = placed.dropna(subset="ball").groupBy("bucket", "ball").agg(F.count("*").alias("n_core"))
     cores = in_balls.groupBy("bucket").agg(F.max(F.struct("n_core", F.col("ball").alias("core"))).alias("largest"))
     n_outside = F.col("count") - F.zeroifnull("largest.n_core")

@@ -21,7 +21,9 @@ _BOX_WORDS = _COMMENT_WORDS | frozenset(
     "masthead menu modal nav navbar navigation newsletter pager pagination popup promo sidebar signup sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
-_FURNITURE_WORDS = _BOX_WORDS | frozenset("discussion foot notice recommended related share sharing side social".split())
+_FURNITURE_WORDS = _BOX_WORDS | frozenset(
+    "discussion foot notice recommended related share sharing side social".split()
+)
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Words that say where or what kind of box something is. With any other, a name may well be a topic: ``side-effects``.

@@ -79,7 +79,8 @@ def _repeats(texts: DataFrame, window: int, group_words: int) -> DataFrame:
     # The lowest bit tells whether a group is a mere slice of a subtree.
     sliced = F.xxhash64("subtree", F.pmod(F.xxhash64("doc_id", "start"), F.col("n_slices")))
     group = F.shiftleft(sliced, 1) + (F.col("n_slices") > 1).cast("long")
-    wanted = filed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows", "anchor", group)).alias("passages"))
+    passage = F.struct("start", "n_windows", "anchor", group)
+    wanted = filed.groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
     passages = map_batches(_joined(texts, wanted, "inner"), partial(_with_words, window), f"{_PASSAGES}, words binary")
     gathered = passages.repartition("prefix").sortWithinPartitions("prefix")
     schema = "doc_id bigint, start int, n_windows int, words binary"

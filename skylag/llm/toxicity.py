@@ -209,7 +209,8 @@ def _term_evidence(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
     by_presence = _g_statistic(toxic, clean, n_toxic, n_clean)
     by_uses = _g_statistic(toxic_uses, clean_uses, all_toxic_uses or 0, all_clean_uses or 0)
     # One text says nothing about a term.
-    return counts.select("term", F.when(toxic + clean > 1, F.sqrt(by_presence * by_uses)).otherwise(0).alias("evidence"))
+    evidence = F.when(toxic + clean > 1, F.sqrt(by_presence * by_uses)).otherwise(0)
+    return counts.select("term", evidence.alias("evidence"))
 
 
 def _g_statistic(first: Column, second: Column, n_first: float, n_second: float) -> Column:

@@ -77,7 +77,7 @@ def test_pairs_are_learned_when_no_word_says_anything_alone(spark, others):
     model = fit_toxicity_model(docs, spark.createDataFrame(labels[:2000], LABELS))
     scores = by_id(model.score(docs), "score")
     assert np.mean([(scores[number] >= 0.5) == toxic for number, _, toxic in labels[2000:]]) > 0.97
-    assert [scores[number] for number, _ in rows[-4:]] == pytest.approx([plain_toxicity(model, t) for _, t in rows[-4:]])
+    assert all(scores[number] == pytest.approx(plain_toxicity(model, text)) for number, text in rows[-4:])
 
 
 def plain_toxicity(model, text):

@@ -70,7 +70,7 @@ def test_links_between_a_ball_and_the_vectors_around_it_stay_exact(spark):
 
 def test_near_copies_are_shuffled_in_proportion_to_their_number(spark, monkeypatch):
     shuffled, map_batches, random = [], cells.map_batches, np.random.default_rng(4)
-    monkeypatch.setattr(cells, "map_batches", lambda rows, *rest: shuffled.append(rows.count()) or map_batches(rows, *rest))
+    monkeypatch.setattr(cells, "map_batches", lambda df, *rest: shuffled.append(df.count()) or map_batches(df, *rest))
     others = units(random.normal(size=(500, 64)))
     for n_copies in (2000, 32_000):
         vectors = np.vstack([others[1:], at_cosine(others[:1].repeat(n_copies, 0), 0.99, random)])

@@ -28,7 +28,7 @@ def plain_search(rows, every, scale=256):
         ranked = sorted(usable.keys() - {anchor}, key=lambda number: (-scores[number], number))
         for positive in [number for number in ranked if usable[number][0] == label][:5]:
             others = (number for number in ranked if usable[number][0] != label)
-            hard = [number for number in others if 50 * scores[positive] <= 100 * scores[number] <= 95 * scores[positive]]
+            hard = [other for other in others if 50 * scores[positive] <= 100 * scores[other] <= 95 * scores[positive]]
             for rank, negative in enumerate(hard[:3], 1):
                 triples.append((anchor, positive, rank, negative, scores[positive], scores[negative]))
     return triples

@@ -91,7 +91,8 @@ def test_inline_text_and_linked_cells_and_items_stay():
 
 
 def test_references_of_any_length_are_decoded():
-    assert main_text(f"<p title='&#{'7' * 5000};'>a &#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};") == "a \ufffd A \ufffd"
+    page = f"<p title='&#{'7' * 5000};'>a &#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};"
+    assert main_text(page) == "a \ufffd A \ufffd"
 
 
 @given(st.lists(st.lists(st.tuples(st.integers(1, 90), st.integers(0, 4), st.integers(0, 9)), min_size=1), min_size=1))

@@ -82,7 +82,8 @@ def test_a_very_common_row_and_many_partitions_are_spread(spark, as_if_large):
 
 
 def test_an_audit_names_exactly_the_changed_and_the_missing_rows(spark):
-    changed = {3: (3, "web", "en", 3, "edited"), 5: (5, "web", "fr", *ODD_ROWS[8][3:]), 100: (100, "book", "de", None, "")}
+    edits = [(3, "web", "en", 3, "edited"), (5, "web", "fr", *ODD_ROWS[8][3:]), (100, "book", "de", None, "")]
+    changed = {row[0]: row for row in edits}
     now = [*(changed.get(row[0], row) for row in ODD_ROWS if row[0] != 9), (7, "web", "en", 0, "one more")]
     audit = build_manifest(table(spark, ODD_ROWS)).audit(table(spark, now)).collect()
     assert len(audit) == len(ODD_ROWS)

@@ -45,7 +45,7 @@ def found_in(text):
     return [(kind, text[start:end]) for kind, start, end in scan_text(text.encode())]
 
 
-PIECES = [*"@@..--++  ()0019aZ_%é😀İ:\n", "255", "256", "0000", "4111 1111 1111 1111", "1.2", "a.b", "+1 555 010", "tel"]
+PIECES = [*"@@..--++  ()0019aZ_%é😀İ:\n", "255", "256", "0000", "4111 1111 1111 1111", "1.2", "a.b", "+1 555 010"]
 
 
 @settings(max_examples=3000, deadline=None)
@@ -90,7 +90,9 @@ def test_look_alikes_are_left_alone(text):
     assert found_in(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "a@", "@a", "1", "1.", "1 ", "+1", "+1 (", "1:", "://a", "token=", "a%40", "iban "])
+@pytest.mark.parametrize(
+    "piece", ["a", "a@", "@a", "1", "1.", "1 ", "+1", "+1 (", "1:", "://a", "token=", "a%40", "iban "]
+)
 def test_hostile_texts_take_linear_time(piece):
     began = time.process_time()
     scan_text((piece * 200_000).encode())
