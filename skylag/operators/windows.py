@@ -47,7 +47,7 @@ def running_sums(
 
 
 def with_next(table: DataFrame, keys: Sequence[str], position: str, block: Column, name: str) -> DataFrame:
-    """Add, as ``name``, the next ``position`` of the same keys, or null; the arguments are as in :func:`running_sums`."""
+    """Add, as ``name``, the next ``position`` of the same keys, or null; in blocks, like :func:`running_sums`."""
     group, blocks = [*keys, "_block"], table.withColumn("_block", block)
     firsts = blocks.groupBy(*group).agg(F.min(position).alias(name))
     after = firsts.withColumn(name, F.lead(name).over(Window.partitionBy(*keys).orderBy("_block")))

@@ -85,5 +85,6 @@ def _store(table: str, batch: DataFrame, batch_id: int) -> None:
         if reached and first and list(first) <= reached:
             raise DeliveryOrderError(f"Delivery {first.delivery_id} was received before {reached[1]}, which is done")
         is_new = F.expr(f"place >= struct({first.received}L, {first.delivery_id}L)" if first else "false")
-        rows = batch.where(F.col("is_scored") & is_new).select("place.delivery_id", "takeoff_id", "in_limit", "prediction")
+        new = batch.where(F.col("is_scored") & is_new)
+        rows = new.select("place.delivery_id", "takeoff_id", "in_limit", "prediction")
         append_batch(rows, table, batch_id, {"reached": list(last) if last else reached})

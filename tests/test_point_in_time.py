@@ -71,7 +71,8 @@ def test_a_hot_destination_moment_and_take_off(spark, tmp_path, as_if_large):
 def test_the_command_takes_the_look_back_and_writes_plain_parquet(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("skylag.cli.build_session", lambda: spark)
     takeoffs = [takeoff(1, "AAA", 0), takeoff(2, "AAA", -300), takeoff(3, "AAA", -300)]
-    data_dir = write_tables(tmp_path, takeoffs=takeoffs, landings=[landing(1, 2, -9, -8, 4.0), landing(2, 3, -11, -8, 9.0)])
+    landings = [landing(1, 2, -9, -8, 4.0), landing(2, 3, -11, -8, 9.0)]
+    data_dir = write_tables(tmp_path, takeoffs=takeoffs, landings=landings)
     inputs = [f"--{name}={table_path(data_dir, name)}" for name in ("takeoffs", "landings")]
     main(["examples", *inputs, "--output", str(tmp_path / "out"), "--look-back-minutes", "10"])
     assert spark.read.parquet(str(tmp_path / "out" / "examples")).where("takeoff_id = 1").first()[-2:] == (1, 4.0)
