@@ -1,5 +1,7 @@
 """Near-duplicate documents by their 64-bit SimHash fingerprints."""
 
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
@@ -18,6 +20,7 @@ from skylag.operators.measured import measure
 from skylag.sources.scratch import checkpointed
 
 _SEED = 42
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def fingerprint(spark: SparkSession, shingle_words: int = 3, text: str = "text") -> Column:
@@ -64,9 +67,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     majorities = np.zeros((len(texts), N_BITS), bool)
     for row, text in enumerate(texts.to_pylist()):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, N_BITS)
-        majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+        n_set, n_shingles = np.zeros(N_BITS, np.int64), 0
+        for hashes in _shingle_hashes(text, shingle_words):
+            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, N_BITS)
+            n_set, n_shingles = n_set + bits.sum(axis=0, dtype=np.uint32), n_shingles + len(hashes)
+        majorities[row] = n_set > n_shingles // 2
     return pa.array(np.packbits(majorities, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of a text's shingles, a stretch of whole words at a time so that a long text takes no more memory."""
+
+    def hashed(n_words: int) -> np.ndarray:
+        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(n_words))))
+        return np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        is_short = is_short and len(words) < shingle_words
+        yield hashed(shingle_words)
+    if is_short:
+        yield hashed(len(words))
