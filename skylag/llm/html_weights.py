@@ -43,7 +43,7 @@ _COMMENTS_HEADING = re.compile(
 )
 
 # The weights of a name that says nothing but furniture, and of one that merely has such a word in it.
-_FURNITURE_WEIGHT, _DOUBTFUL_WEIGHT = 0.045, 0.5
+_FURNITURE_WEIGHT, _DOUBTFUL_WEIGHT = 0.03, 0.5
 _CONTENT_BONUS = 2.0
 
 
@@ -63,7 +63,7 @@ def without_comments(page: Page) -> list[Block]:
 
 
 def element_weights(page: Page, chars: Counter) -> dict[Element, float]:
-    """The weight of every element, which includes those of its ancestors; ``chars`` counts the text below each.
+    """The weight of every element, which is never above its parent's; ``chars`` counts the text below each.
 
     What only looks like furniture because it wraps the content or its title is excused. Names are weaker
     evidence than a title, so they excuse their wrappers only where everything named as content would be lost.

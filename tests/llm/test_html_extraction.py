@@ -79,7 +79,7 @@ def test_scores_and_not_names_decide():
     def with_box(text):
         return main_text(f"<article>{STORY}<div class='shop-promo'>{text}</div></article>").split("\n")[2:]
 
-    assert with_box("Buy now") == [] and with_box(FIRST * 4) == [FIRST * 4]
+    assert with_box("Buy now") == [] and with_box(FIRST * 8) == [FIRST * 8]
 
 
 def test_inline_text_and_linked_cells_and_items_stay():
