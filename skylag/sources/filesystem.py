@@ -4,6 +4,7 @@ import re
 from typing import NamedTuple
 
 import pyarrow.fs
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # Spark passes over files with this ending without a word.
@@ -64,7 +65,7 @@ class FileSystem:
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        if self._fs.getClass().getName() == "org.apache.hadoop.fs.LocalFileSystem":
+        if is_instance_of(spark.sparkContext._gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem"):
             # Without the checksum files, which would turn up in listings and cannot be named after every file.
             self._fs = self._fs.getRawFileSystem()
 

@@ -24,6 +24,8 @@ COPY_LIMIT = timedelta(hours=48)
 
 # Spark drops what lies on the watermark and counts in milliseconds, whereas the limit includes its end.
 _WATERMARK_MARGIN = timedelta(seconds=2)
+# The watermark starts in 1970, so times are moved some 2,000 years on, or earlier ones would be late from the start.
+_SHIFT_MICROSECONDS = 1 << 56
 _PREDICTIONS_DDL = "delivery_id bigint, takeoff_id bigint, in_limit boolean, prediction double"
 
 
@@ -51,7 +53,7 @@ def score_deliveries(
     )
     firsts = (
         scored.where("in_limit")
-        .withColumn("sent", F.timestamp_micros(_microseconds("sent_at")))
+        .withColumn("sent", F.timestamp_micros(F.greatest(_microseconds("sent_at") + _SHIFT_MICROSECONDS, F.lit(1))))
         .withWatermark("sent", f"{(limit + _WATERMARK_MARGIN) // timedelta(seconds=1)} seconds")
         .groupBy("takeoff_id", "sent_at", "sent")
         .agg(F.min(F.struct("place", "prediction")).alias("first"))

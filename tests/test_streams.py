@@ -175,6 +175,7 @@ def test_recent_scoring_is_the_same_in_any_batches_and_refuses_disorder(spark, m
     draw, log = random.Random(5), []
     for number in range(600):
         sent = takeoff(draw.randrange(40), draw.randint(1, 9), taxi_out=draw.choice([None, 9, 20]))
+        sent["sent_at"] = sent["sent_at"].replace(year=draw.choice([2010] * 9 + [2, 1969, 9999]))
         wait = timedelta(hours=draw.choice([-1, 0, 0, 24, 47, 48, 48, 49]))
         log.append({"delivery_id": number, "received_at": sent["sent_at"] + wait, **sent})
     log.sort(key=lambda row: (row["received_at"], row["delivery_id"]))
