@@ -14,10 +14,10 @@ SLIDE = "30 minutes"
 # Judged by the message's own two timestamps, so the outcome does not depend on when it is read.
 STALE_AFTER = "6 HOURS"
 
-# What is stored of a window: totals, to which later batches can add.
+# What is stored of a window: totals, to which later batches can add, and the means that readers want.
 _TOTALS_DDL = (
     "origin string, window_start timestamp_ntz, n_takeoffs bigint, n_dep_delay bigint, sum_dep_delay bigint, "
-    "n_taxi_out bigint, sum_taxi_out bigint, max_dep_delay int"
+    "n_taxi_out bigint, sum_taxi_out bigint, max_dep_delay int, mean_dep_delay double, mean_taxi_out double"
 )
 
 
@@ -35,14 +35,7 @@ def track_origin_windows(spark: SparkSession, takeoffs: str, output: str, pace:
 def origin_windows(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of every non-empty window."""
     totals = PartitionedTable(spark, table_folder(output)).read(schema=_TOTALS_DDL)
-    return totals.selectExpr(
-        "origin",
-        "window_start",
-        "n_takeoffs",
-        "try_divide(sum_dep_delay, n_dep_delay) AS mean_dep_delay",
-        "max_dep_delay",
-        "try_divide(sum_taxi_out, n_taxi_out) AS mean_taxi_out",
-    )
+    return totals.select("origin", "window_start", "n_takeoffs", "mean_dep_delay", "max_dep_delay", "mean_taxi_out")
 
 
 def _add_takeoffs(table: PartitionedTable, takeoffs: DataFrame, batch_id: int) -> None:
@@ -61,5 +54,6 @@ def _add_takeoffs(table: PartitionedTable, takeoffs: DataFrame, batch_id: int) -
     day = F.unix_date(F.col("window_start").cast("date"))
     stored = table.read({number for (number,) in shares.select(day).distinct().collect()}, _TOTALS_DDL)
     totals = ((F.max if name.startswith("max_") else F.sum)(name).alias(name) for name in shares.columns[2:])
-    merged = stored.unionByName(shares).groupBy("origin", "window_start").agg(*totals)
-    table.replace_parts(merged, day, notes={"batch_id": batch_id})
+    merged = stored.select(shares.columns).union(shares).groupBy("origin", "window_start").agg(*totals)
+    means = {f"mean_{name}": F.try_divide(f"sum_{name}", f"n_{name}") for name in ("dep_delay", "taxi_out")}
+    table.replace_parts(merged.withColumns(means), day, notes={"batch_id": batch_id})
