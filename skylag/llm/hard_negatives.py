@@ -13,6 +13,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from skylag.sources.scratch import checkpointed
 # By Cauchy-Schwarz, vectors whose squared length is below this have inner products that are below it too.
 _SCORE_LIMIT = 1 << 62
 _NO_SCORE = np.iinfo(np.int64).min
+_MAX_TASKS = 100_000
 _TILE_ROWS = 256
 _TILE_VALUES = 1 << 21
 # What a row costs besides its components, counted in components.
@@ -152,9 +154,10 @@ def _sweep(
         F.explode(F.sequence("block", F.lit(n_cells - 1), F.lit(n_blocks))).alias("cell"),
         F.col("rows").alias("candidates"),
     )
-    # Cells are small for the work that they hold, so Spark must not merge their tasks by size.
-    n_tasks = min(2 * n_cells, max(int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * n_blocks))
-    cells = left.repartition(n_tasks, "cell").join(right.repartition(n_tasks, "cell").hint("merge"), "cell")
+    # Cells are small for the work that they hold, so they are dealt out in turn and not merged by size.
+    n_tasks = min(n_cells, _MAX_TASKS)
+    dealt = left.unionByName(right, True).repartitionById(n_tasks, (F.col("cell") % n_tasks).cast("int"))
+    cells = dealt.sortWithinPartitions("cell", F.col("anchors").isNull())
     schema = "anchor_id bigint, window_id bigint, found_id bigint, score bigint"
     kept = map_batches(cells, partial(_search_cells, same_label, size), schema)
     merged = Window.partitionBy("anchor_id", "window_id").orderBy(F.desc("score"), "found_id")
@@ -162,11 +165,12 @@ def _sweep(
 
 
 def _search_cells(same_label: bool, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for anchors, candidates in zip(batch["anchors"], batch["candidates"]):
+    """A cell is a row of anchors followed by a row of candidates; it lacks the row of a block that is empty."""
+    rows = (row for batch in batches for row in zip(batch["cell"], batch["anchors"], batch["candidates"]))
+    for (cell, anchors, _), (next_cell, _, candidates) in pairwise(rows):
+        if cell == next_cell:
             tiles = list(_tiles(candidates.values))
-            for anchor_tile in _tiles(anchors.values):
-                yield _search(anchor_tile, tiles, same_label, size)
+            yield from (_search(anchor_tile, tiles, same_label, size) for anchor_tile in _tiles(anchors.values))
 
 
 class _Tile:
