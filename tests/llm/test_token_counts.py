@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from skylag.llm.token_counts import count_tokens
+from tests.support import session_settings
 
 END = 0x0101
 
@@ -31,5 +32,12 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_to
     assert sorted((row.file.rpartition("/")[2], *row[1:]) for row in found) == sorted(expected)
 
 
+def test_folder_behind_a_mount_table(spark, tmp_path):
+    write(tmp_path / "tokens" / "a.bin", [3, 0, 5], "<u2")
+    with session_settings(spark, {"fs.viewfs.mounttable.tokens.link./data": tmp_path.as_uri()}):
+        found = count_tokens(spark, "viewfs://tokens/data/tokens", END).orderBy("document").collect()
+    assert [row.n_tokens for row in found] == [3, 0, 5]
+
+
 def test_folder_without_files(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), END).count() == 0
