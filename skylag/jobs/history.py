@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.jobs import ingest, publication, revisions
+from skylag.jobs import ingest, revisions
 from skylag.sources.filesystem import FileSystem
-from skylag.sources.partitions import WholeTable
 from skylag.sources.tables import is_path, open_table
 from skylag.streaming import file_ingest
 from skylag.streaming.runner import table_folder
@@ -12,8 +11,8 @@ from skylag.streaming.runner import table_folder
 
 def open_history(spark: SparkSession, location: str) -> DataFrame:
     """The flights in a catalog table, at a Parquet path, or in the output folder of a job that stores flights."""
-    if is_path(location) and not publication.is_publication(spark, location):
-        if WholeTable(spark, location).exists():
+    if is_path(location):
+        if ingest.is_ingested(spark, location):
             return ingest.loaded_flights(spark, location)
         if revisions.flight_table(spark, location).exists():
             return revisions.current_flights(spark, location)

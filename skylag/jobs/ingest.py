@@ -46,6 +46,10 @@ def _routed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def is_ingested(spark: SparkSession, output: str) -> bool:
+    return "input" in WholeTable(spark, output).notes()
+
+
 def loaded_flights(spark: SparkSession, output: str) -> DataFrame:
     """The good records: ``file_path`` and the 29 columns."""
     return WholeTable(spark, output).read().where("outcome = 'loaded'").select("file_path", *FLIGHT_COLUMNS)

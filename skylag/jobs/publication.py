@@ -72,10 +72,6 @@ def publish_flights(
     spark.catalog.recoverPartitions(table_name)
 
 
-def is_publication(spark: SparkSession, output: str) -> bool:
-    return FileSystem(spark, output).exists(_work(output))
-
-
 def quarantined_records(spark: SparkSession, output: str) -> DataFrame:
     """The current records that belong to no flight, with their ``reason``."""
     return open_table(spark, _work(output, "quarantine"))

@@ -36,7 +36,7 @@ def tune_threshold(
     """Cross-validate the thresholds on four folds of ``split_key``, and test the winner once on the fifth.
 
     Test rows reach no fit and no choice. ``n_scored`` counts the validation rows that the recipe kept.
-    A fit or a scoring without rows stops the search with an error.
+    Rows without a key take no part. A fit or a scoring without rows stops the search with an error.
     """
     label, prediction = regression.getLabelCol(), regression.getPredictionCol()
     fold, thresholds = fold_of(split_key, N_FOLDS), sorted(set(map(float, thresholds)))
