@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs come back to the same few hundred generated classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes every plan again after each of its stages, at length unless told otherwise.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

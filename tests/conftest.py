@@ -54,6 +54,20 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, messy_dir, empty_dir):
+    """Sessions and data folders for :func:`check_side_by_side`."""
+    as_if_large = spark.newSession()
+    for name, value in LARGE_TABLE_PLANS.items():
+        as_if_large.conf.set(name, value)
+    return {
+        "sample": (spark.newSession(), sample_dir),
+        "messy": (spark.newSession(), messy_dir),
+        "messy, with the plans for large tables": (as_if_large, messy_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
+
+
 @pytest.fixture(params=["sample", "messy", "messy_as_if_large", "empty"])
 def data_dir(request):
     """Each data folder in turn; the messy one both with the small-table plans and without."""

@@ -1,12 +1,10 @@
 """Every query that has an SQL statement returns what DuckDB makes of that statement."""
 
-from functools import partial
 from importlib import import_module
 
 import pytest
 
-from skylag.concurrency import concurrently
-from tests.support import LARGE_TABLE_PLANS, assert_matches_sql
+from tests.support import check_side_by_side
 
 DESCRIPTIVE_MODULES = ("preparation", "categories", "quality", "exploration", "features")
 MODELLING_MODULES = ("selection", "regression", "validation", "runs")
@@ -21,33 +19,6 @@ def stated_queries(module_names):
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-def check_side_by_side(query, sql, cases):
-    """Check each named case, a session and a data folder; small jobs leave most cores idle on their own."""
-
-    def check(name, session, data_dir):
-        try:
-            assert_matches_sql(query(session, data_dir), data_dir, sql)
-        except Exception as error:
-            error.add_note(f"Case: {name}")
-            raise
-
-    sessions = [session for session, _ in cases.values()]
-    concurrently(sessions[0], *(partial(check, name, *case) for name, case in cases.items()))
-
-
-@pytest.fixture(scope="module")
-def cases(spark, sample_dir, messy_dir, empty_dir):
-    as_if_large = spark.newSession()
-    for name, value in LARGE_TABLE_PLANS.items():
-        as_if_large.conf.set(name, value)
-    return {
-        "sample": (spark.newSession(), sample_dir),
-        "messy": (spark.newSession(), messy_dir),
-        "messy, with the plans for large tables": (as_if_large, messy_dir),
-        "empty": (spark.newSession(), empty_dir),
-    }
-
-
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries(DESCRIPTIVE_MODULES)))
 def test_descriptive_query_matches_its_sql(spark, cases, extreme_dir, query, sql):
     check_side_by_side(query, sql, {**cases, "extreme integers": (spark, extreme_dir)})
