@@ -155,7 +155,8 @@ def build_manifest(
     hashed = rows.select(
         F.struct(quoted(partition)).alias("tree"), F.struct(quoted(key)).alias("key"), leaf_digest(fields).alias("leaf")
     )
-    ranked = with_running_totals(hashed.groupBy("tree", "key", "leaf").count(), ["tree"], ["key", "leaf"], "count")
+    counted, n_cores = hashed.groupBy("tree", "key", "leaf").count(), rows.sparkSession.sparkContext.defaultParallelism
+    ranked = with_running_totals(counted, ["tree"], ["key", "leaf"], "count", least_ranges=n_cores)
     leaves = measure(_each_copy(ranked))
     tiling = _Tiling.of(leaves.n_rows, fanout, tile_nodes)
     tile_proofs = tiling.tile_proofs(_as_nodes(leaves.rows), partial(_subroot_proofs, fanout, tile_nodes))
@@ -198,7 +199,8 @@ def _parents(children: DataFrame, position: str, ancestors: Sequence[str], fanou
     digests = [f"digest_{slot}" for slot in slots]
     steps = (", ".join([*digests[:slot], "'*'", *digests[slot + 1 :]]) for slot in slots)
     extended = (
-        f"transform(coalesce(members_{slot}, array()), m -> struct(m.row, concat_ws('', m.proof, '/', {step}) AS proof))"
+        f"transform(coalesce(members_{slot}, array()), "
+        f"member -> struct(member.row, concat_ws('', member.proof, '/', {step}) AS proof))"
         for slot, step in enumerate(steps)
     )
     # A first node without a neighbour is the top of a tree that is lower than others, and stays as it is.
