@@ -1,11 +1,16 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from skylag.session import build_session
 from tests import messy_data
 from tests.support import LARGE_TABLE_PLANS, session_settings, write_tables
 
+# Spark's threads share the machine, so how long an example takes says nothing about the code.
+settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
