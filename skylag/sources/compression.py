@@ -1,5 +1,6 @@
 """Telling a file's compression from its first bytes, whatever its name says."""
 
+import io
 import lzma
 import re
 from typing import BinaryIO
@@ -17,25 +18,67 @@ _SIGNATURES = {
     "lz4": re.compile(rb"\x04\x22\x4d\x18"),
     "xz": re.compile(rb"\xfd7zXZ\x00"),
 }
+# Hadoop's own block formats have no signature. They are known by the extension and the high byte of a block's length.
+BLOCK_FORMATS = {".lz4": "lz4_blocks", ".snappy": "snappy_blocks"}
 # The extensions by which Spark's readers choose a format.
 _EXTENSIONS = {".gz": "gzip", ".gzip": "gzip", ".deflate": "zlib", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
-# Hadoop's own block formats have no signature; they begin with the high byte of a block's length.
-BLOCK_EXTENSIONS = (".lz4", ".snappy")
+# What precedes and follows the blocks of an LZ4 frame without checksums.
+_LZ4_FRAME_START, _LZ4_FRAME_END = b"\x04\x22\x4d\x18\x60\x70\x73", bytes(4)
 
 
-def codec_of(first_bytes: bytes) -> str | None:
+def extension(name: str) -> str:
+    return name[name.rfind(".") :]
+
+
+def codec_of(first_bytes: bytes, name: str = "") -> str | None:
     """The format of a file that begins like this, or ``None`` for plain text."""
+    if first_bytes.startswith(b"\0"):
+        return BLOCK_FORMATS.get(extension(name))
     return next((codec for codec, signature in _SIGNATURES.items() if signature.match(first_bytes)), None)
 
 
 def name_fits_content(name: str, first_bytes: bytes) -> bool:
     """Whether a reader that goes by the extension would decompress the file rightly, or rightly leave it alone."""
-    if name.endswith(BLOCK_EXTENSIONS):
-        return first_bytes.startswith(b"\0")
-    return _EXTENSIONS.get(name[name.rfind(".") :]) == codec_of(first_bytes)
+    return (_EXTENSIONS | BLOCK_FORMATS).get(extension(name)) == codec_of(first_bytes, name)
 
 
 def decompressed(stream: pa.NativeFile, codec: str) -> BinaryIO:
+    if codec in BLOCK_FORMATS.values():
+        return io.BufferedReader(_Blocks(stream, codec))
     if codec == "xz":
         return lzma.open(stream)
     return pa.CompressedInputStream(stream, "gzip" if codec == "zlib" else codec)
+
+
+class _Blocks(io.RawIOBase):
+    """A block is its plain length followed by compressed chunks, each after its own length."""
+
+    def __init__(self, stream: pa.NativeFile, codec: str):
+        self._stream, self._expand = stream, _lz4_chunk if codec == "lz4_blocks" else _snappy_chunk
+        self._chunk, self._left_in_block = io.BytesIO(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_bytes := self._chunk.readinto(buffer)) and (length := self._stream.read(4)):
+            if self._left_in_block:
+                plain = self._expand(self._stream.read(int.from_bytes(length)))
+                self._chunk, self._left_in_block = io.BytesIO(plain), self._left_in_block - len(plain)
+            else:
+                self._left_in_block = int.from_bytes(length)
+        if self._left_in_block and not n_bytes:
+            raise EOFError("A compressed file ends in the middle of a block")
+        return n_bytes
+
+
+def _lz4_chunk(chunk: bytes) -> bytes:
+    frame = _LZ4_FRAME_START + len(chunk).to_bytes(4, "little") + chunk + _LZ4_FRAME_END
+    return pa.CompressedInputStream(pa.BufferReader(frame), "lz4").read()
+
+
+def _snappy_chunk(chunk: bytes) -> bytes:
+    """The chunk begins with its plain length, seven bits to a byte."""
+    width = next(at for at, byte in enumerate(chunk, 1) if byte < 0x80)
+    n_bytes = sum((byte & 0x7F) << 7 * at for at, byte in enumerate(chunk[:width]))
+    return pa.decompress(chunk, n_bytes, "snappy", asbytes=True)

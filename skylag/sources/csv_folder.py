@@ -77,8 +77,12 @@ def typed_records(spark: SparkSession, path: str, files: Sequence[FileEntry] | N
 
     Given some of the folder's ``files``, only those are read and the folder is not listed.
     """
+    return as_typed((_text_files(spark, path) if files is None else TextFiles.of(spark, path, files)).records())
+
+
+def as_typed(lines: DataFrame) -> DataFrame:
+    """Turn the ``line_text`` of a table or a stream of records into the 29 flight columns."""
     origin = ("file_path", *RECORD_ORDER)
-    lines = (_text_files(spark, path) if files is None else TextFiles.of(spark, path, files)).records()
     # A generator keeps later filters from being pushed below it, where each would split the line again.
     cells = lines.select(*origin, F.explode(F.array(split_cells(F.col("line_text")))).alias("cells"))
     texts = cells.selectExpr(*origin, *(f"get(cells, {at}) AS {c}" for at, c in enumerate(FLIGHT_COLUMNS)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.cells import has_content
 from skylag.shipping import ship_library
-from skylag.sources.compression import BLOCK_EXTENSIONS, SIGNATURE_BYTES, codec_of, name_fits_content
+from skylag.sources.compression import BLOCK_FORMATS, SIGNATURE_BYTES, codec_of, extension, name_fits_content
 from skylag.sources.filesystem import FileEntry, FileSystem, child, spark_can_open, without_wildcards
 from skylag.sources.ranges import Selection, read_ranges
 from skylag.sources.tables import small_table
@@ -73,10 +73,14 @@ class TextFiles:
     def _without_unsuitable_small(self) -> "TextFiles":
         system, small = FileSystem(self.spark, self.folder), set(self._small())
 
+        def fits(file: FileEntry) -> bool:
+            return name_fits_content(file.name, system.first_bytes(child(self.folder, file.name), SIGNATURE_BYTES))
+
         def is_suitable(file: FileEntry) -> bool:
-            if file.name.endswith(BLOCK_EXTENSIONS) or (file in small and len(small) <= _FEW_FILES):
-                return name_fits_content(file.name, system.first_bytes(child(self.folder, file.name), SIGNATURE_BYTES))
-            return file not in small
+            if file in small:
+                return len(small) <= _FEW_FILES and fits(file)
+            # Trying a misnamed file would make Spark take its text for the length of a block, and run out of memory.
+            return extension(file.name) not in BLOCK_FORMATS or fits(file)
 
         return replace(self, scanned=list(filter(is_suitable, self.scanned)))
 

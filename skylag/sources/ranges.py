@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag import settings
 from skylag.shipping import ship_library
@@ -37,14 +38,18 @@ _LARGEST_FETCH_BYTES = 256 << 20
 _LINE_END = re.compile(rb"\r\n?|\n")
 
 
+def is_direct(spark: SparkSession, folder: str) -> bool:
+    """Whether executors are to open the files of this folder themselves."""
+    return FileSystem(spark, folder).resolved(folder).partition(":")[0] in settings.direct_schemes(spark)
+
+
 def read_ranges(
     spark: SparkSession, folder: str, files: Sequence[FileEntry], range_bytes: int, selection: Selection
 ) -> DataFrame:
     """``file_path``, ``block`` (the start of its range), ``position`` in the range, and ``line_text``."""
     ship_library(spark)
-    location = FileSystem(spark, folder).resolved(folder)
-    is_direct = location.partition(":")[0] in settings.direct_schemes(spark)
-    fetched = {f for f in files if not is_direct and spark_can_open(f.name) and f.n_bytes <= _LARGEST_FETCH_BYTES}
+    location, may_fetch = FileSystem(spark, folder).resolved(folder), not is_direct(spark, folder)
+    fetched = {f for f in files if may_fetch and spark_can_open(f.name) and f.n_bytes <= _LARGEST_FETCH_BYTES}
     sources = {None: _fetched_files(spark, folder, sorted(fetched))} if fetched else {}
     if len(fetched) < len(files):
         sources[location] = _packed_ranges(spark, sorted(set(files) - fetched), range_bytes)
@@ -52,6 +57,16 @@ def read_ranges(
     return reduce(DataFrame.union, lines)
 
 
+def stream_records(folder: str, files: DataFrame) -> DataFrame:
+    """:func:`read_ranges` for the records of a stream of ``file_path`` and ``n_bytes``, which is never collected."""
+    spark = files.sparkSession
+    ship_library(spark)
+    range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    ranges = files.where("n_bytes > 0").selectExpr("*", f"explode(sequence(0, n_bytes - 1, {range_bytes}L)) AS start")
+    dealt = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "n_bytes")).repartition("file_path", "start")
+    return dealt.mapInArrow(partial(_read_task, FileSystem(spark, folder).resolved(folder), "records"), _LINES_DDL)
+
+
 def _packed_ranges(spark: SparkSession, files: Sequence[FileEntry], range_bytes: int) -> DataFrame:
     """Tasks are sized by Spark's own settings for files. Their rows come in the same order on every attempt."""
     options = spark._jsparkSession.sessionState().conf()
@@ -79,7 +94,8 @@ def _read_task(
     """The lines of small files leave together, since every batch has a fixed cost."""
     held, n_bytes = [], 0
     for source, name, start, end in _opened(location, ranges):
-        for positions, lines in _selected_lines(source, start, end, selection):
+        codec = codec_of(source.read_at(SIGNATURE_BYTES, 0), name)
+        for positions, lines in _selected_lines(source, start, end, selection, codec):
             names, blocks = pa.repeat(name, len(lines)), pa.repeat(start, len(lines))
             held.append(pa.record_batch([names, blocks, positions, lines], _COLUMNS))
             if (n_bytes := n_bytes + held[-1].nbytes) >= _CHUNK_BYTES:
@@ -98,12 +114,12 @@ def _opened(location: str | None, ranges: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _selected_lines(
-    source: pa.NativeFile, start: int, end: int, selection: Selection
+    source: pa.NativeFile, start: int, end: int, selection: Selection, codec: str | None = None
 ) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """A range finds out for itself whether the header lies before it, nearly always from the file's first bytes."""
-    is_past_header = selection != "lines" and any(_has_content(lines).any() for lines in _lines_in(source, 0, start))
-    n_before = 0
-    for lines in _lines_in(source, start, end):
+    earlier, n_before = _lines_in(source, 0, start, codec), 0
+    is_past_header = selection != "lines" and not codec and any(_has_content(lines).any() for lines in earlier)
+    for lines in _lines_in(source, start, end, codec):
         if is_past_header and selection == "header":
             return
         chosen = np.arange(len(lines)) if selection == "lines" else np.flatnonzero(_has_content(lines))
@@ -117,11 +133,11 @@ def _has_content(lines: pa.Array) -> np.ndarray:
     return pc.binary_length(pc.ascii_ltrim(lines, " ")).to_numpy() > 0
 
 
-def _lines_in(source: pa.NativeFile, start: int, end: int) -> Iterator[pa.Array]:
+def _lines_in(source: pa.NativeFile, start: int, end: int, codec: str | None) -> Iterator[pa.Array]:
     """The lines that start in a range, in chunks; all lines of a compressed file start at its first byte."""
     if start == end:
         return
-    if codec := codec_of(source.read_at(SIGNATURE_BYTES, 0)):
+    if codec:
         yield from () if start else _split(decompressed(source.get_stream(0, source.size()), codec), True)
     else:
         first, last = _next_line_start(source, start), _next_line_start(source, end)

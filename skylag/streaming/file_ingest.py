@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from skylag.flights.preparation import is_flown
 from skylag.schema import FLIGHT_COLUMNS, FLIGHT_DDL, LABEL
-from skylag.sources.csv_folder import data_files, is_data_file, typed_records
+from skylag.sources.csv_folder import as_typed, data_files, is_data_file, typed_records
 from skylag.sources.filesystem import IGNORED_ENDING, FileEntry, FileSystem, child, without_wildcards
 from skylag.sources.partitions import append_batch, read_batches
+from skylag.sources.ranges import is_direct, stream_records
 from skylag.streaming.runner import CATCH_UP, Pace, file_stream, run, table_folder
 
 _FILES_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -20,35 +21,25 @@ _FILES_PER_BATCH = 20_000
 def ingest_new_files(spark: SparkSession, folder: str, output: str, pace: Pace = CATCH_UP) -> None:
     """Append the records of the data files that no earlier run has taken in.
 
-    The stream carries the names and sizes of a bounded number of new files, and each batch reads just those under
-    the fixed schema. The checkpoint lists the files taken, and a batch that is cut short is repeated without its
-    first attempt ever being seen. Files that Spark's watcher ignores for their name are announced to it whenever
-    the job starts.
+    The records are a stream under the fixed schema. The checkpoint lists the files taken, and a batch that is cut
+    short is repeated without its first attempt ever being seen. On a store that executors do not open themselves,
+    each batch instead hands a bounded list of its files to Spark's readers.
     """
-    files, announced = FileSystem(spark, output), child(output, "announced")
-    files.make_folder(announced)
-    for name, n_bytes, *_ in data_files(spark, folder)[1]:
-        note = child(announced, hashlib.sha256(name.encode()).hexdigest())
-        if name.endswith(IGNORED_ENDING) and not files.exists(note):
-            files.write_text(note, f"{name}/{n_bytes}")
-    by_count = replace(pace, files_per_batch=pace.files_per_batch or _FILES_PER_BATCH)
-
-    def watched(path: str) -> DataFrame:
-        reader = file_stream(spark, by_count).format("binaryFile").schema(_FILES_DDL)
-        return reader.load(without_wildcards(path), recursiveFileLookup=True)
 
-    depth = child(FileSystem(spark, folder).qualified(folder), "file").count("/")
-    address = F.replace("path", F.lit(":///"), F.lit(":/"))
-    lying_in_folder = watched(folder).where(F.substring_index(address, "/", depth + 1) == address)
-    noticed = lying_in_folder.select(F.substring_index("path", "/", -1).alias("name"), "length")
-    noted = F.split(F.col("content").cast("string"), "/")
-    arrivals = noticed.union(watched(announced).select(noted[0], noted[1].cast("long")))
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        records = typed_records(spark, folder, [FileEntry(*file) for file in batch.collect()])
+    def append(records: DataFrame, batch_id: int) -> None:
         append_batch(records.select("file_path", *FLIGHT_COLUMNS), table_folder(output), batch_id)
 
-    run(spark, arrivals.where(is_data_file(F.col("name"))).writeStream.foreachBatch(take_in), output, pace)
+    def read_and_append(files: DataFrame, batch_id: int) -> None:
+        append(typed_records(spark, folder, [FileEntry(*file) for file in files.collect()]), batch_id)
+
+    announced = _announce_ignored(spark, folder, output)
+    if is_direct(spark, folder):
+        records = as_typed(stream_records(folder, _arrivals(spark, folder, announced, pace)))
+        writer = records.writeStream.foreachBatch(append)
+    else:
+        by_count = replace(pace, files_per_batch=pace.files_per_batch or _FILES_PER_BATCH)
+        writer = _arrivals(spark, folder, announced, by_count).writeStream.foreachBatch(read_and_append)
+    run(spark, writer, output, pace)
 
 
 def ingested_flights(spark: SparkSession, output: str) -> DataFrame:
@@ -64,3 +55,30 @@ def file_totals(ingested: DataFrame) -> DataFrame:
         F.count(LABEL).alias("n_labelled"),
         F.sum(LABEL).alias("sum_arr_delay"),
     )
+
+
+def _announce_ignored(spark: SparkSession, folder: str, output: str) -> str:
+    """Spark's watcher ignores some names. Whenever the job starts, such files get a note in the folder returned."""
+    files, announced = FileSystem(spark, output), child(output, "announced")
+    files.make_folder(announced)
+    for name, n_bytes, *_ in data_files(spark, folder)[1]:
+        note = child(announced, hashlib.sha256(name.encode()).hexdigest())
+        if name.endswith(IGNORED_ENDING) and not files.exists(note):
+            files.write_text(note, f"{name}/{n_bytes}")
+    return announced
+
+
+def _arrivals(spark: SparkSession, folder: str, announced: str, pace: Pace) -> DataFrame:
+    """``file_path`` and ``n_bytes`` of each new data file."""
+
+    def watched(path: str) -> DataFrame:
+        reader = file_stream(spark, pace).format("binaryFile").schema(_FILES_DDL)
+        return reader.load(without_wildcards(path), recursiveFileLookup=True)
+
+    depth = child(FileSystem(spark, folder).qualified(folder), "file").count("/")
+    address = F.replace("path", F.lit(":///"), F.lit(":/"))
+    lying_in_folder = watched(folder).where(F.substring_index(address, "/", depth + 1) == address)
+    noticed = lying_in_folder.select(F.substring_index("path", "/", -1).alias("file_path"), "length")
+    noted = F.split(F.col("content").cast("string"), "/")
+    arrivals = noticed.union(watched(announced).select(noted[0], noted[1].cast("long")))
+    return arrivals.where(is_data_file(F.col("file_path"))).withColumnRenamed("length", "n_bytes")

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from skylag.settings import DIRECT_SCHEMES
 from skylag.sources import ranges
+from skylag.sources.compression import BLOCK_FORMATS, decompressed
 from skylag.sources.csv_folder import list_files, read_flights, read_headers, read_lines, typed_records
 from skylag.sources.filesystem import FileSystem
 from skylag.streaming.file_ingest import ingest_new_files, ingested_flights
@@ -78,15 +79,21 @@ def test_the_content_picks_the_codec_whatever_the_name(spark, tmp_path, options,
     assert found == {path.name: (len(years), sum(years)) for path in tmp_path.iterdir()}
 
 
-def test_files_in_the_block_formats_that_spark_writes(spark, tmp_path):
-    lines = spark.range(4, numPartitions=1).selectExpr("string(2000 + id)")
+def test_both_readers_take_the_block_formats_that_spark_writes(spark, tmp_path):
+    """There are many blocks, and one line is so long that its block has several chunks."""
+    folder, years = tmp_path / "in", range(1, 3000)
+    lines = spark.range(3000, numPartitions=1).selectExpr("concat(id, ',', repeat('x', if(id = 9, 700000, 300)))")
     for codec in ("snappy", "lz4"):
-        lines.write.mode("append").text(str(tmp_path / "in"), compression=codec)
-    years = Counter(row.flight_year for row in read_flights(spark, str(tmp_path / "in")).collect())
-    assert years == dict.fromkeys([2001, 2002, 2003], 2)
+        lines.write.mode("append").text(str(folder), compression=codec)
+    for path in list(folder.glob("part-*")):
+        (folder / f"copy:{path.suffix}").write_bytes(path.read_bytes())
+        with pytest.raises((EOFError, OSError)):
+            decompressed(pa.BufferReader(path.read_bytes()[:-9]), BLOCK_FORMATS[path.suffix]).read()
+    assert Counter(row.flight_year for row in read_flights(spark, str(folder)).collect()) == dict.fromkeys(years, 4)
 
 
-def test_awkward_names_are_read_listed_and_watched_where_they_lie(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("options", [{}, THROUGH_HADOOP], ids=["ranges", "fetched_by_spark"])
+def test_awkward_names_are_read_listed_and_watched_where_they_lie(spark, tmp_path, monkeypatch, options):
     names = ["f-10:00.csv", "a._COPYING_", "b:c._COPYING_", "100% [x] {y}.csv", "plain.gz"]
     files = {name: [HEADER, csv_line()] for name in [*names, ".c.crc"]}
     folder, output = write_files(tmp_path / "in", files), str(tmp_path / "watched")
@@ -99,7 +106,8 @@ def test_awkward_names_are_read_listed_and_watched_where_they_lie(spark, tmp_pat
 
     listed, list_folder = [], FileSystem.files
     monkeypatch.setattr(FileSystem, "files", lambda system, path: listed.append(path) or list_folder(system, path))
-    ingest_new_files(spark, folder, output, Pace(files_per_batch=2))
+    with session_settings(spark, options | {"spark.sql.files.maxPartitionBytes": "100"}):
+        ingest_new_files(spark, folder, output, Pace(files_per_batch=2))
     assert sorted(row.file_path for row in ingested_flights(spark, output).collect()) == sorted(names)
     assert listed == [folder]
 
