@@ -108,11 +108,17 @@ def with_registration(flights: DataFrame, planes: DataFrame) -> DataFrame:
     ).drop("_day", "_plane")
 
 
-def with_weather(flights: DataFrame, reports: DataFrame, max_age_minutes: int = MAX_WEATHER_AGE_MINUTES) -> DataFrame:
+def with_weather(
+    flights: DataFrame,
+    reports: DataFrame,
+    max_age_minutes: int = MAX_WEATHER_AGE_MINUTES,
+    schedule: DataFrame | None = None,
+) -> DataFrame:
     """Add the origin's latest report up to the scheduled departure: ``report_id``, ``age_seconds`` and its readings.
 
     Reports older than ``max_age_minutes`` do not count, and of simultaneous ones the greatest id
     wins. Departures fall on whole minutes, so only the last report before each minute is kept.
+    Busy airports are found in ``schedule`` if it is given, so that ``flights`` is computed only once.
     """
     seconds = exact_seconds(F.col("observed_at"))
     observations = reports.withColumn("_second", F.ceil(seconds).cast("long")).select(
@@ -121,7 +127,8 @@ def with_weather(flights: DataFrame, reports: DataFrame, max_age_minutes: int =
         F.struct("observed_at", "report_id", "_second", *WEATHER_READINGS).alias("_report"),
     )
     departures = flights.withColumn("_minute", scheduled_minute())
-    matched = as_of_join(departures, observations, ["origin"], "_minute", "_report", max_age_minutes)
+    like = None if schedule is None else schedule.withColumn("_minute", scheduled_minute())
+    matched = as_of_join(departures, observations, ["origin"], "_minute", "_report", max_age_minutes, like)
     report, minute = F.col("_report"), F.col("_minute")
     is_recent = report["observed_at"] >= timestamp_at(minute - max_age_minutes)
     return (

@@ -24,13 +24,13 @@ def with_congestion(flights: DataFrame, schedule: DataFrame, minutes: int = NEAR
     ``schedule`` holds all departures, those of ``flights`` among them. They are counted per airport
     and minute first, so the busiest airport costs no more than one row a minute.
     """
-    slot = ["origin", "_minute"]
-    slots = schedule.withColumn("_minute", scheduled_minute()).groupBy(*slot).count().dropna()
+    slot, departures = ["origin", "_minute"], schedule.withColumn("_minute", scheduled_minute())
+    slots = departures.groupBy(*slot).count().dropna()
     same_day = Window.partitionBy("origin", F.floor(F.col("_minute") / MINUTES_PER_DAY))
     counts = sliding_sums(slots, ["origin"], "_minute", {"_nearby": "count"}, -minutes, minutes).select(
         *slot, (F.col("_nearby") - 1).alias("n_nearby"), (F.sum("count").over(same_day) - 1).alias("n_same_day")
     )
-    return lookup(flights.withColumn("_minute", scheduled_minute()), counts, slot).drop("_minute")
+    return lookup(flights.withColumn("_minute", scheduled_minute()), counts, slot, like=departures).drop("_minute")
 
 
 def with_trailing_delay(
@@ -45,12 +45,12 @@ def with_trailing_delay(
         history.groupBy("origin", "dest", day.alias("_day")).agg(F.count(delay).alias("n"), F.sum(delay).alias("delay"))
     )
     origin_days = route_days.groupBy("origin", "_day").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
-    flights = flights.withColumn("_day", day)
+    flights = dated = flights.withColumn("_day", day)
     for name, keys, daily in (("origin", ["origin"], origin_days), ("route", ["origin", "dest"], route_days)):
         known = daily.dropna(subset=[*keys, "_day"])
         sums = sliding_sums(known, keys, "_day", {"_n": "n", "_delay": "delay"}, -days, -1)
         trailing = sums.where("_n > 0").selectExpr(*keys, "_day", f"_n AS {name}_n", f"_delay / _n AS {name}_mean")
-        flights = lookup(flights, trailing, [*keys, "_day"]).fillna(0, f"{name}_n")
+        flights = lookup(flights, trailing, [*keys, "_day"], like=dated).fillna(0, f"{name}_n")
     return flights.drop("_day")
 
 

@@ -81,7 +81,9 @@ class EnrichedModel:
     def predict(self, flights: DataFrame, context: Context) -> DataFrame:
         """``flight_id``, the label if it is given, and a ``prediction`` for every flown flight."""
         carried = [column for column in ("flight_id", LABEL) if column in flights.columns]
-        rows = _with_averages(self.imputer.transform(feature_table(flights, context, carried)), self.averages)
+        groupings = features.with_calendar(takeoff_view(flights)).selectExpr(*_as_named(_GROUPINGS))
+        rows = self.imputer.transform(feature_table(flights, context, carried))
+        rows = _with_averages(rows, self.averages, groupings)
         return rows.fillna(0.0, list(_FEATURES)).select(*carried, self.linear.prediction().alias("prediction"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -162,7 +164,7 @@ def tune_enriched(flights: DataFrame, context: Context, fold: Column) -> Tuning:
     averages = _averages_by_split(rows)
 
     split, own_fold = F.col("split"), F.col("fold")
-    in_splits = _with_averages(rows, averages).withColumn("split", F.explode(F.lit(list(_SPLITS))))
+    in_splits = _with_averages(rows, averages, rows).withColumn("split", F.explode(F.lit(list(_SPLITS))))
     chosen = {name: F.coalesce(F.col(name)[split * N_FOLDS + own_fold], F.lit(0.0)) for name in _ENCODINGS}
     in_splits = in_splits.where((own_fold != TEST_FOLD) | (split == TEST_FOLD)).withColumns(chosen)
     sides = moments_by(in_splits, [*_FEATURES, LABEL], F.struct(split, (own_fold == split).alias("is_left_out")))
@@ -183,13 +185,19 @@ def feature_table(flights: DataFrame, context: Context, carried: list[str]) -> D
     """The ``carried`` columns, the groupings and the label-free features of each flown flight.
 
     The features are added to one narrow table, which only the two as-of joins have to shuffle.
+    Busy aircraft and airports are found among the plain flights, so no join is run just to find them.
     """
     rows = takeoff_view(flights).select(*carried, *_FLIGHT_INPUTS, *CORE_FEATURES)
-    rows = features.with_weather(features.with_registration(rows, context.planes), context.weather_reports)
+    rows = features.with_registration(rows, context.planes)
+    rows = features.with_weather(rows, context.weather_reports, schedule=flights)
     rows = traffic.with_congestion(features.with_calendar(rows), schedule=flights)
     rows = features.with_code_lists(rows, context.airports, context.carriers)
     rows = features.with_utc_schedule(rows, context.airports)
-    return rows.selectExpr(*carried, *(f"{sql} AS {name}" for name, sql in (_GROUPINGS | _PLAIN_FEATURES).items()))
+    return rows.selectExpr(*carried, *_as_named(_GROUPINGS | _PLAIN_FEATURES))
+
+
+def _as_named(expressions: dict[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
 
 
 def _averages_by_split(rows: DataFrame) -> dict[str, Measured]:
@@ -214,7 +222,9 @@ def _averages_by_split(rows: DataFrame) -> dict[str, Measured]:
     return measure_parts(table, "column_name", list(_GROUPINGS))
 
 
-def _with_averages(rows: DataFrame, averages: dict[str, Measured]) -> DataFrame:
+def _with_averages(rows: DataFrame, averages: dict[str, Measured], groupings: DataFrame) -> DataFrame:
+    """Look up each grouping's average; hot values are found in ``groupings``, which is cheap to read."""
     for grouping, table in sorted(averages.items(), key=lambda item: item[1].n_bytes):
-        rows = lookup(rows, table.select(f"value AS {grouping}", f"average AS {grouping}_enc"), [grouping])
+        encodings = table.select(f"value AS {grouping}", f"average AS {grouping}_enc")
+        rows = lookup(rows, encodings, [grouping], like=groupings)
     return rows

@@ -45,6 +45,6 @@ def target_encode(df: DataFrame, label: str, columns: Sequence[str], fold: str,
     smoothed = (F.col("_label_sum") + smoothing * F.col("_prior")) / (F.col("_n") + smoothing)
     for column, part in sorted(parts.items(), key=lambda item: item[1].n_bytes):
         table = part.select(f"value AS {quoted(column)}", quoted(fold), "n AS _n", "label_sum AS _label_sum")
-        encoded = lookup(encoded, table, [column, fold])
+        encoded = lookup(encoded, table, [column, fold], like=df)
         encoded = encoded.withColumn(f"{column}_enc", F.coalesce(smoothed, "_prior")).drop("_n", "_label_sum")
     return encoded.select(*df.columns, *(f"{column}_enc" for column in columns))

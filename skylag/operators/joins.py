@@ -2,52 +2,67 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.measured import Measured, measure
 from skylag.operators.skew import SLICE, HotGroups
 
 
-def lookup(facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a table that has one row per key.
 
     The table is measured first. If it is small it is broadcast and the facts stay where they
     are; otherwise both are shuffled, with hot keys of the facts spread over several tasks.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    Finding hot keys takes a pass over the facts. Where these are costly, such as the result of other joins,
+    ``like`` names a cheaper table with about the same keys to read instead. It never changes the result.
     """
     table = measure(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(keys), how)
-    return shuffled_lookup(facts, table.rows, keys, how)
+    return shuffled_lookup(facts, table.rows, keys, how, like)
 
 
-def shuffled_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def shuffled_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """:func:`lookup` for a table that grows with the facts, and so is neither measured nor broadcast."""
-    hot = HotGroups.find(facts, keys)
+    hot = HotGroups.find(facts if like is None else like, keys)
     if not hot:
         return facts.join(table, list(keys), how)
     return hot.scatter(facts).join(hot.replicate(table), [*keys, SLICE], how).drop(SLICE)
 
 
 def as_of_join(
-    facts: DataFrame, history: DataFrame, keys: Sequence[str], time: str, payload: str, horizon: int | None = None
+    facts: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    payload: str,
+    horizon: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each fact the ``payload`` of the latest history row at or before its ``time``.
 
     ``time`` is an integer column of both tables. Of history rows with equal keys and time the
     greatest payload wins. With a ``horizon``, older history does not match. Null keys and
-    times match nothing, and every fact is returned once.
+    times match nothing, and every fact is returned once. ``like`` is as in :func:`lookup`, with a ``time`` too.
 
     No pairs are formed: both tables go through one sort, in which a running ``last`` carries
     history forward to the facts. A horizon also cuts each key's timeline into blocks.
     """
     history = history.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(F.max(payload).alias(payload))
-    group = list(keys)
+    group, like = list(keys), facts if like is None else like
     if horizon is not None:
-        facts, history = _in_blocks(facts, history, time, horizon)
+        own, reached = _blocks(time, horizon)
+        facts, like = facts.withColumn("_block", own), like.withColumn("_block", own)
+        history = history.withColumn("_block", F.explode(reached))
         group.append("_block")
-    hot = HotGroups.find(facts, group)
+    hot = HotGroups.find(like, group)
     events = hot.replicate(history).select(*group, SLICE, time, F.struct(time, payload).alias("_event"))
     timeline = Window.partitionBy(*group, SLICE).orderBy(time, F.col("_event").isNull())
     latest = F.last("_event", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
@@ -58,8 +73,8 @@ def as_of_join(
     return matched.where(F.col("_event").isNull()).withColumn(payload, found).drop("_event", "_latest", "_block", SLICE)
 
 
-def _in_blocks(facts: DataFrame, history: DataFrame, time: str, horizon: int) -> tuple[DataFrame, DataFrame]:
-    """Number the blocks of time; history near the end of a block is also copied into the next."""
+def _blocks(time: str, horizon: int) -> tuple[Column, Column]:
+    """A row's own block of time, and all that it reaches as history: near the end of one, also the next."""
     width = 8 * max(horizon, 1)
     first, last = F.floor(F.col(time) / width), F.floor((F.col(time) + horizon) / width)
-    return facts.withColumn("_block", first), history.withColumn("_block", F.explode(F.sequence(first, last)))
+    return first, F.sequence(first, last)

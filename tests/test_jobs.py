@@ -18,6 +18,7 @@ from skylag.jobs import arrival_delay, enriched, ingest, promotion, revisions, s
 from skylag.jobs.history import open_history
 from skylag.models.recipe import RegressionModel, TrainingDataError
 from skylag.models.selection import correlation_p_value
+from skylag.operators.skew import HotGroups
 from skylag.plans import preparation_sql, regression, runs, runs_sql, selection
 from skylag.plans.sql_fragments import FLIGHT_DATE
 from skylag.schema import CATEGORIES, CLOCKS, FLIGHT_COLUMNS, NUMERIC_FEATURES, UNKNOWN_AT_TAKEOFF
@@ -33,6 +34,7 @@ from tests.support import (
     complete_rows,
     csv_line,
     flight,
+    physical_plan,
     records,
     rmse,
     run_sql,
@@ -195,6 +197,18 @@ def test_enriched_model_beats_the_basic_one_and_scores_new_flights(spark, sample
     assert scored.selectExpr("sqrt(avg(pow(prediction - arr_delay, 2)))").first()[0] == pytest.approx(better.test_rmse)
 
 
+def test_enriched_features_find_hot_keys_without_running_a_join(spark, sample_dir, monkeypatch):
+    flights = read_table(spark, sample_dir, "flights")
+    context = enriched.Context(*(read_table(spark, sample_dir, name) for name in enriched.Context._fields))
+    expected = enriched.feature_table(flights, context, ["flight_id"]).collect()
+    searched, find = [], HotGroups.find
+    monkeypatch.setattr(HotGroups, "find", lambda df, keys: searched.append(physical_plan(df)) or find(df, keys))
+    # Only the code lists stay small enough to broadcast, as on a cluster.
+    with session_settings(spark, {settings.BROADCAST_BYTES: "100000", settings.ROWS_PER_TASK: "5"}):
+        assert_same_rows(enriched.feature_table(flights, context, ["flight_id"]).collect(), expected)
+    assert len(searched) == 3 and not any("Exchange" in plan for plan in searched)
+
+
 def test_test_labels_do_not_reach_the_enriched_model(spark, messy_dir, tmp_path):
     flights = read_table(spark, messy_dir, "flights")
     context = enriched.Context(*(read_table(spark, messy_dir, name) for name in enriched.Context._fields))

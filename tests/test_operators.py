@@ -73,6 +73,20 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(joined.collect(), facts.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize("like_key", ["5L", "id"], ids=["same hot key", "no hot key"])
+def test_hot_keys_from_a_stand_in_spare_the_facts_and_change_no_row(spark, as_if_large, like_key):
+    facts = spark.range(300).selectExpr("id", "if(id % 3 = 0, id % 20, 5L) AS key", "id % 4 AS time")
+    like = spark.range(300).selectExpr(f"{like_key} AS key", "id % 4 AS time")
+    table = spark.range(20).selectExpr("id AS key", "id * id AS square")
+    joins = (
+        lambda rows: lookup(rows, table, ["key"], like=like),
+        lambda rows: as_of_join(rows, table.selectExpr("*", "0L AS time"), ["key"], "time", "square", 3, like),
+    )
+    for join in joins:
+        join(facts.where("raise_error('The facts were read') IS NULL"))
+        assert_same_rows(join(facts).select("id", "square").collect(), facts.selectExpr("id", "key * key").collect())
+
+
 @pytest.mark.parametrize("horizon", [None, 0, 3])
 def test_as_of_join_takes_the_latest_row_within_the_horizon(spark, either_plan, horizon):
     rng = random.Random(1)
