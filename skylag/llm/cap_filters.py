@@ -61,22 +61,27 @@ class CapFilters:
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a row of ``units`` and a filter that it passes, ordered by filter's code."""
-        found = [self._decode_one(units.astype(np.float32), code) for code in range(self.n_codes)]
+        columns = np.ascontiguousarray(units.T, np.float32)
+        found = [self._decode_one(columns, code) for code in range(self.n_codes)]
         return np.concatenate([rows for rows, _ in found]), np.concatenate([filters for _, filters in found])
 
-    def _decode_one(self, units: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
-        """List decoding: extend a choice of codewords only while the best of the other blocks can still save it."""
-        scores = units @ self.codewords(code)[:, :, : units.shape[1]].transpose(0, 2, 1)
-        best = scores.max(axis=2)
+    def _decode_one(self, columns: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
+        """List decoding: extend a choice of codewords only while the best of the other blocks can still save it.
+
+        The vectors come as columns, so that maxima and comparisons run along long rows of memory.
+        """
+        scores = self.codewords(code)[:, :, : len(columns)] @ columns
+        best = scores.max(axis=1)
         spare = best.sum(axis=0) - np.float32(self.height)
-        rows = np.flatnonzero(spare >= 0)
+        rows = hopeful = np.flatnonzero(spare >= 0)
         filters, left = np.full(len(rows), code), spare[rows]
         for block_scores, block_best in zip(scores, best):
-            usable_row, usable_word = np.nonzero(block_scores >= (block_best - spare)[:, None])
-            first = np.searchsorted(usable_row, rows)
-            choice, usable = ranges(first, np.searchsorted(usable_row, rows, "right") - first)
+            is_usable = (block_scores >= block_best - spare).T[hopeful]
+            usable_row, usable_word = np.divmod(np.flatnonzero(is_usable), self.n_codewords)
+            n_usable = np.bincount(hopeful[usable_row], minlength=len(spare))
+            choice, usable = ranges((np.cumsum(n_usable) - n_usable)[rows], n_usable[rows])
             rows, words = rows[choice], usable_word[usable]
-            left = left[choice] - (block_best[rows] - block_scores[rows, words])
+            left = left[choice] - (block_best[rows] - block_scores[words, rows])
             alive = left >= 0
             rows, filters, left = rows[alive], (filters[choice] * self.n_codewords + words)[alive], left[alive]
         return rows, filters

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.batches import map_batches, ranges, runs, whole_groups
+from skylag.llm.batches import map_batches, ranges, runs, weighted_slices, whole_groups
 from skylag.llm.cap_filters import CapFilters
 from skylag.llm.cells import compare_in_cells, slice_count
 from skylag.llm.components import connected_components, spanning_stars
@@ -26,6 +26,8 @@ from skylag.sources.scratch import checkpointed
 from skylag.sources.tables import small_table
 
 _DECODED_AT_ONCE = 1024
+_SMALL_CELL_ROWS = 16
+_PAIRS_PER_STEP, _VALUES_PER_STEP = 1 << 13, 1 << 20
 # Keeps a ball far enough inside the limit that rounding cannot put a pair of its vectors outside.
 _BALL_MARGIN = 1e-9
 
@@ -185,28 +187,12 @@ def _verified(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _verified_cells(batch: pa.RecordBatch, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    ids, copies, units = batch["id"].to_numpy(), batch["copies"].to_numpy(), _units(batch["embedding"])
-    ball, in_core, is_left, is_right = (
-        batch[name].to_numpy(zero_copy_only=False) for name in ("ball", "in_core", "is_left", "is_right")
-    )
-    earlier, bounds = batch["earlier"].values.to_numpy(), batch["earlier"].offsets.to_numpy()
+    ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
     n_links, nodes, parents = np.zeros(len(ids), np.int64), [ids[:0]], [ids[:0]]
-    for start, length in zip(*runs(batch["cell"].to_numpy())):
-        cell = slice(start, start + length)
-        left, right = start + np.flatnonzero(is_left[cell]), start + np.flatnonzero(is_right[cell])
-        is_new_pair = (in_core[right] | (ids[left, None] < ids[right])) & (ball[left, None] != ball[right])
-        linked = (units[left] @ units[right].T >= min_cosine) & is_new_pair
-        if not linked.any():
-            continue
-        member, places = ranges(bounds[cell], np.diff(bounds[start : start + length + 1]))
-        filters, column = np.unique(earlier[places], return_inverse=True)
-        was_in = np.zeros((length, len(filters)), np.float32)
-        was_in[member, column] = 1
-        linked &= was_in[left - start] @ was_in[right - start].T == 0
-        n_links[left] += linked @ copies[right]
-        n_links[right] += copies[left] @ linked
-        from_left, from_right = np.nonzero(linked)
-        node, parent = spanning_stars(ids[left[from_left]], ids[right[from_right]])
+    for left, right in _Cells(batch, min_cosine).links():
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        node, parent = spanning_stars(ids[left], ids[right])
         nodes.append(node)
         parents.append(parent)
     node, parent = spanning_stars(np.concatenate(nodes), np.concatenate(parents))
@@ -215,3 +201,64 @@ def _verified_cells(batch: pa.RecordBatch, min_cosine: float) -> Iterator[pa.Rec
     yield pa.record_batch(
         {"node": ids[counted], "parent": pa.nulls(len(counted), pa.int64()), "n_links": n_links[counted]}
     )
+
+
+class _Cells:
+    """Whole cells of vectors of one length.
+
+    Most cells hold two or three vectors, so the pairs of all small cells are compared together.
+    Only a larger cell is worth a matrix product of its own.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, min_cosine: float):
+        self._min_cosine, self._units = min_cosine, _units(batch["embedding"])
+        self._ids, self._ball, self._in_core, self._is_left, self._is_right = (
+            batch[name].to_numpy(zero_copy_only=False) for name in ("id", "ball", "in_core", "is_left", "is_right")
+        )
+        self._starts, self._lengths = runs(batch["cell"].to_numpy())
+        self._earlier, self._bounds = batch["earlier"].values.to_numpy(), batch["earlier"].offsets.to_numpy()
+
+    def links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The left and right rows of the links that neither a ball nor an earlier filter accounts for."""
+        is_small = self._lengths <= _SMALL_CELL_ROWS
+        yield from self._small_links(is_small)
+        for start, length in zip(self._starts[~is_small], self._lengths[~is_small]):
+            yield self._large_links(np.arange(start, start + length))
+
+    def _small_links(self, is_small: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        probes = np.flatnonzero(self._is_left & is_small.repeat(self._lengths))
+        n_right = np.add.reduceat(self._is_right.astype(np.int64), self._starts).repeat(self._lengths)[probes]
+        first_right = (self._starts + self._lengths).repeat(self._lengths)[probes] - n_right
+        for step in weighted_slices(n_right, min(_PAIRS_PER_STEP, _VALUES_PER_STEP // self._units.shape[1] + 1)):
+            owner, right = ranges(first_right[step], n_right[step])
+            pairs = np.stack([probes[step][owner], right])
+            pairs = pairs[:, self._is_new_pair(*pairs)]
+            left, right = pairs[:, np.einsum("ij,ij->i", *self._units[pairs]) >= self._min_cosine]
+            member, column, n_filters = self._earlier_filters(np.append(left, right))
+            # A pair has met before if one filter is listed for both of its vectors.
+            listed = np.sort(np.tile(np.arange(len(left)), 2)[member] * n_filters + column)
+            have_met = listed[1:][listed[1:] == listed[:-1]] // max(n_filters, 1)
+            yield np.delete(left, have_met), np.delete(right, have_met)
+
+    def _large_links(self, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_left, is_right = self._is_left[cell], self._is_right[cell]
+        left, right = cell[is_left], cell[is_right]
+        linked = self._units[left] @ self._units[right].T >= self._min_cosine
+        linked &= self._is_new_pair(left[:, None], right)
+        if linked.any():
+            member, column, n_filters = self._earlier_filters(cell)
+            was_in = np.zeros((len(cell), n_filters), np.float32)
+            was_in[member, column] = 1
+            linked &= was_in[is_left] @ was_in[is_right].T == 0
+        from_left, from_right = np.nonzero(linked)
+        return left[from_left], right[from_right]
+
+    def _is_new_pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        is_in_order = self._in_core[right] | (self._ids[left] < self._ids[right])
+        return is_in_order & (self._ball[left] != self._ball[right])
+
+    def _earlier_filters(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """For each earlier filter of each row, the row's place and the filter's number; and how many there are."""
+        member, places = ranges(self._bounds[rows], self._bounds[rows + 1] - self._bounds[rows])
+        filters, column = np.unique(self._earlier[places], return_inverse=True)
+        return member, column, len(filters)

@@ -60,6 +60,14 @@ def test_hot_clusters_and_copies_are_counted_once_per_pair(spark, either_plan):
     assert found_in(spark, list(enumerate(vectors.tolist())), slice_rows=32) == brute_force(vectors)
 
 
+def test_a_pair_that_meets_in_small_and_in_large_cells_is_counted_once(spark):
+    random = np.random.default_rng(6)
+    centres = units(random.normal(size=(9, 64))).repeat([2, 3, 5, 9, 17, 30, 50, 80, 110], axis=0)
+    vectors = at_cosine(centres, random.uniform(0.92, 0.999, (len(centres), 1)), random)
+    vectors = random.permutation(np.vstack([vectors, vectors[::7]]))
+    assert found_in(spark, list(enumerate(vectors.tolist())), recall=1 - 1e-7) == brute_force(vectors)
+
+
 def test_links_between_a_ball_and_the_vectors_around_it_stay_exact(spark):
     random = np.random.default_rng(3)
     centre = units(random.normal(size=(1, 64)))
