@@ -29,15 +29,19 @@ def normalised_text() -> Column:
     return F.regexp_replace(whole_text(), WHITE_SPACE, "")
 
 
-def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024, with_digest: bool = False) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``identity`` for every document.
 
     Texts are equal if they are the same without their white space; a null text equals an empty one.
     Of equal texts the one with the most characters stays, and of those the smallest ``doc_id``.
     Rows without an id are ignored, rows that share one count once (see :func:`one_row_per_id`), further
     columns are not read, and an empty table gives an empty result. Texts may be of any length.
+
+    ``with_digest`` adds ``text_sha256``, the hex digest of the text without its white space. It is taken
+    while the text is cut into blocks, and plays no part in deciding which texts are equal.
     """
-    named = document_identities(one_row_per_id(docs.select("doc_id", "text")), block_bytes)
+    named = document_identities(one_row_per_id(docs.select("doc_id", "text")), block_bytes, with_digest)
+    digest = [F.lower(F.hex("digest")).alias("text_sha256")] if with_digest else []
     best = F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"]
     groups = named.groupBy("identity").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
     keep_id = F.coalesce("keep_id", "doc_id")
@@ -47,6 +51,7 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keep_id == F.col("doc_id")).alias("kept"),
         "identity",
+        *digest,
     )
 
 
@@ -56,28 +61,32 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame
     return without_documents(docs, find_exact_duplicates(docs, block_bytes).where("NOT kept"))
 
 
-def document_identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
-    """``doc_id``, ``n_chars`` and an integer ``identity`` that exactly the equal texts share; ids must be unique."""
-    levels = [_named(_blocks(docs, block_bytes), 0)]
+def document_identities(docs: DataFrame, block_bytes: int = 1024, with_digest: bool = False) -> DataFrame:
+    """``doc_id``, ``n_chars`` and an integer ``identity`` that exactly the equal texts share; ids must be unique.
+
+    ``with_digest`` adds the SHA-256 of the compared text as the binary ``digest``.
+    """
+    levels = [_named(_blocks(docs, block_bytes, with_digest), 0)]
     most_blocks = levels[0].agg(F.max("n_parts")).first()[0] or 1
     for level in range(1, (most_blocks - 1).bit_length() + 1):
         levels.append(_named(_pairs(levels[-1].where("n_parts > 1")), level))
     finished = levels[0]
     for names in levels[1:]:
         finished = finished.union(names)
-    return finished.where("n_parts = 1").select("doc_id", "n_chars", F.col("name").alias("identity"))
+    return finished.where("n_parts = 1").drop("n_parts", "position").withColumnRenamed("name", "identity")
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per block; an empty text is one empty block."""
+def _blocks(docs: DataFrame, block_bytes: int, with_digest: bool) -> DataFrame:
+    """One row per block, each with what is known of its document; an empty text is one empty block."""
     content = F.col("content")
     n_parts = F.greatest(F.ceil(F.length(content) / block_bytes), F.lit(1)).cast("int")
     texts = docs.select(
         "doc_id", F.length(whole_text()).alias("n_chars"), normalised_text().cast("binary").alias("content")
     )
+    if with_digest:
+        texts = texts.withColumn("digest", F.unhex(F.sha2(content, 256)))
     return texts.select("*", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("position")).select(
-        "doc_id",
-        "n_chars",
+        *texts.drop("content").columns,
         n_parts.alias("n_parts"),
         "position",
         content.substr(F.col("position") * block_bytes + 1, F.lit(block_bytes)).alias("value"),
@@ -88,8 +97,7 @@ def _pairs(names: DataFrame) -> DataFrame:
     """One row per pair of neighbours; the last of an odd number is paired with -1, which is no name."""
     sides = [F.max(F.when(F.col("position") % 2 == side, F.col("name")).otherwise(-1)) for side in (0, 1)]
     return names.groupBy(
-        "doc_id",
-        "n_chars",
+        *names.drop("n_parts", "position", "name").columns,
         F.shiftright(F.col("n_parts") + 1, 1).alias("n_parts"),
         F.shiftright("position", 1).alias("position"),
     ).agg(F.struct(sides[0].alias("left"), sides[1].alias("right")).alias("value"))
@@ -111,7 +119,7 @@ def _named(parts: DataFrame, level: int) -> DataFrame:
         F.col("common_rank") + (_N_BUCKETS << _RANK_BITS), F.shiftleft("bucket", _RANK_BITS) + rank
     )
     name = within_level + (level << (_BUCKET_BITS + _RANK_BITS))
-    return checkpointed(spread.select("doc_id", "n_chars", "n_parts", "position", name.alias("name")))
+    return checkpointed(spread.select(*parts.drop("value").columns, name.alias("name")))
 
 
 def _common_values(parts: DataFrame) -> DataFrame:

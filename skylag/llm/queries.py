@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.documents import one_row_per_id
 from skylag.llm.embedding_dedup import find_similar_embeddings
-from skylag.llm.exact_dedup import find_exact_duplicates, normalised_text
+from skylag.llm.exact_dedup import find_exact_duplicates
 from skylag.llm.html_extraction import extract_main_text
 from skylag.llm.mixing import Mix, plan_mix, rotating_weights
 from skylag.llm.packing import pack_pieces, take_census, token_pieces
@@ -35,9 +34,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text apart from white space."""
-    docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digests = docs.select("doc_id", F.sha2(normalised_text(), 256).alias("text_sha256"))
-    return find_exact_duplicates(docs).drop("identity").join(digests, "doc_id")
+    return find_exact_duplicates(read_table(spark, data_dir, "documents"), with_digest=True).drop("identity")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 from skylag.llm import queries, queries_sql
 from skylag.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
@@ -33,6 +34,14 @@ def test_long_texts_that_differ_in_their_last_character_stay_apart(spark):
     assert by_id(find_exact_duplicates(documents(spark, rows), 16_384), "keep_id") == {1: 3, 2: 2, 3: 3}
 
 
+def test_the_digest_is_that_of_the_whole_text_however_many_blocks_it_has(spark):
+    rows = list(enumerate([None, "", " \t", "ab", "é é é", "abcd efgh ijk", "abcdefghijk"]))
+    found = find_exact_duplicates(documents(spark, rows), block_bytes=4, with_digest=True)
+    expected = {doc_id: sha256(b"".join((text or "").encode().split())).hexdigest() for doc_id, text in rows}
+    assert by_id(found, "text_sha256") == expected
+    assert "regexp_replace" not in physical_plan(found)
+
+
 def test_rows_without_an_id_go_and_repeated_rows_count_once(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a "), (None, "b"), (3, "c"), (3, "d"), (4, "c")])
     assert by_id(find_exact_duplicates(docs), "keep_id", "group_size") == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (4, 1)}
