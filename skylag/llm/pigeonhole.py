@@ -22,6 +22,7 @@ from skylag.llm.cells import compare_in_cells, slice_count
 from skylag.llm.components import LINKS, spanning_stars
 from skylag.operators.joins import lookup
 from skylag.operators.measured import Measured
+from skylag.sources.scratch import checkpointed
 
 N_BITS = 64
 # Shuffling a probe costs about as much as verifying this many candidates.
@@ -71,7 +72,7 @@ def close_links(fingerprints: Measured, distance: int, n_parts: int | None = Non
     groups = correlated_groups(_bit_correlations(rows), n_parts or _cheapest_part_count(n_rows, distance))
     parts = _with_histograms(rows, groups, distance)
     schema = "bucket bigint, id bigint, fingerprint bigint, is_left boolean, is_right boolean"
-    entries = map_batches(rows, partial(_entries, parts, n_rows, distance), schema)
+    entries = checkpointed(map_batches(rows, partial(_entries, parts, n_rows, distance), schema))
     sides = {f"{side}_slices": slice_count(F.count_if(f"is_{side}"), slice_rows) for side in ("left", "right")}
     sizes = entries.groupBy("bucket").agg(*(count.alias(name) for name, count in sides.items()))
     hot = sizes.where("left_slices > 1 OR right_slices > 1")
