@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from skylag.jobs.model_search import load_selected_model, select_model, tune_depths
-from skylag.models.trees import task_count
+from skylag.jobs.model_search import TreeSearch, load_selected_model, select_model, tune_depths
+from skylag.models.trees import Examples, task_count
 from skylag.plans import regression, runs, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CORE_FEATURES
@@ -159,3 +159,15 @@ def test_the_tuned_depths_of_all_three_families_come_close_to_least_squares(spar
 
 def test_training_tasks_grow_with_the_table():
     assert [task_count(n_rows, 5) for n_rows in (0, 60_000, 10**7, 10**9)] == [1, 3, 16, 537]
+
+
+def test_one_fit_per_fold_gives_the_errors_of_separate_fits_at_every_depth(spark, monkeypatch):
+    rows = spark.range(1500).selectExpr("id", "id % 37 AS a", "id % 11 AS b", "a * b + hash(id) % 20 AS y")
+    grid, fitted, fit = {"tree": (4, 0, 2), "forest": (1, 3)}, [], Examples.fit
+    monkeypatch.setattr(Examples, "fit", lambda *given, **changes: fitted.append(given[1]) or fit(*given, **changes))
+    shared = {row[:2]: row.cv_rmse for row in tune_depths(rows, "y", ["a", "b"], "id", grid).collect()}
+    assert sorted(fitted) == ["forest"] * 5 + ["tree"] * 5
+
+    search = TreeSearch(rows, "y", ["a", "b"], "id")
+    separate = search.cross_validate({"tree": [2], "forest": [1]}) | search.cross_validate({"tree": [0]})
+    assert {name: shared[name] for name in separate} == pytest.approx(separate, rel=1e-12)
