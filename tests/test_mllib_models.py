@@ -1,5 +1,7 @@
 """Trees, the classifier and the search over families, judged on held-out flights."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from skylag.models.trees import Examples, task_count
 from skylag.plans import regression, runs, validation
 from skylag.plans.inputs import complete_flights
 from skylag.schema import CORE_FEATURES
-from tests.support import brute_force_fit, complete_rows, flight, records, rmse, run_sql, write_tables
+from tests.support import brute_force_fit, complete_rows, flight, physical_plan, records, rmse, run_sql, write_tables
 
 TREE_QUERIES = [regression.decision_tree_model, regression.random_forest_model, regression.boosted_trees_model]
 
@@ -171,3 +173,18 @@ def test_one_fit_per_fold_gives_the_errors_of_separate_fits_at_every_depth(spark
     search = TreeSearch(rows, "y", ["a", "b"], "id")
     separate = search.cross_validate({"tree": [2], "forest": [1]}) | search.cross_validate({"tree": [0]})
     assert {name: shared[name] for name in separate} == pytest.approx(separate, rel=1e-12)
+
+
+def test_fits_read_cached_rows_and_take_turns_when_memory_is_short(spark, monkeypatch):
+    search = TreeSearch(spark.range(1000).selectExpr("id", "id % 7 AS x", "id % 3 AS y"), "y", ["x"], "id")
+    assert search.train.fits_at_once() == 6
+    seen, fit = [], Examples.fit
+
+    def watched(examples, family, **changes):
+        seen.append((threading.get_ident(), "InMemoryTableScan" in physical_plan(examples.rows)))
+        return fit(examples, family, **changes)
+
+    monkeypatch.setattr(Examples, "fit", watched)
+    monkeypatch.setattr("skylag.models.trees.storage_bytes", lambda _: 300_000)
+    search.cross_validate({"tree": [1]})
+    assert seen == [(seen[0][0], True)] * 4 and not search.train.rows.is_cached
