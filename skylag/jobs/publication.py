@@ -6,6 +6,8 @@ where Spark's readers do not look.
 A run first appends what is new among its inputs to a *ledger* of all records ever filed, which is never rewritten.
 It then recomputes the months that the ledger's unpublished lots can have changed. So the table depends on the
 ledger alone, whatever the order and the lots, and a run that stops anywhere is completed by the next.
+
+The ledger is stored by month too. A record that has no rival and no filing is copied from there without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from skylag.functions.values import none_null
 from skylag.jobs import revisions
 from skylag.operators.joins import lookup
 from skylag.operators.measured import measure
+from skylag.operators.sieve import Sieve, key_hash
 from skylag.schema import DATE_PARTS, FLIGHT_COLUMNS, FLIGHT_DDL
 from skylag.sources.csv_folder import RECORD_ORDER, data_files, typed_records
 from skylag.sources.filesystem import FileSystem, child
@@ -40,6 +43,7 @@ FLIGHT_KEY = (*DATE_PARTS, "unique_carrier", "flight_num", "origin")
 _FILE, _HISTORY, _REVISION = 0, 1, 2
 # The ledger's month for records that belong to no flight, and for withdrawals, which carry no record.
 _NO_FLIGHT, _NO_RECORD = 0, -1
+_TABLE_PARTS = ("flight_year", "flight_month")
 _RECORD = (*FLIGHT_COLUMNS, "flight_id", "file_path")
 _LEDGER_DDL = (
     f"{FLIGHT_DDL}, flight_id bigint, file_path string, block bigint, position bigint, "
@@ -119,20 +123,23 @@ def _take_in(
 
 def _update_table(spark: SparkSession, output: str) -> None:
     """The quarantine is written first, because the table's notes declare the lots done."""
-    table = PartitionedTable(spark, output, by=("flight_year", "flight_month")).recovered()
+    table = PartitionedTable(spark, output, by=_TABLE_PARTS).recovered()
     n_lots, n_published = count_batches(spark, _work(output, "ledger")), table.notes().get("n_lots")
     if n_published == n_lots:
         return
     ledger = read_batches(spark, _work(output, "ledger"), _LEDGER_DDL)
     months = _touched_months(ledger, ledger.where(F.col("batch") >= (n_published or 0)))
-    records = _current_records(ledger)
+    filed = ledger.where(F.col("kind") == _REVISION)
     if _NO_FLIGHT in months or n_published is None:
         reason = F.when(flight_date().isNull(), "no_real_date").otherwise("no_carrier_number_or_origin")
-        unidentified = records.where(F.col("month") == _NO_FLIGHT).select(*_RECORD, reason.alias("reason"))
-        replace_table(unidentified, _work(output), "quarantine")
+        unidentified = _current_records(ledger.where(F.col("month") == _NO_FLIGHT), filed)
+        replace_table(unidentified.select(*_RECORD, reason.alias("reason")), _work(output), "quarantine")
     months = sorted(months - {_NO_FLIGHT, _NO_RECORD})
-    flights = _one_per_flight(records.where(F.col("month").isin(months)))
-    table.replace_parts(flights, notes={"n_lots": n_lots}, touched=[divmod(month, 100) for month in months])
+    settled, contested = _split_off_contested(ledger.where(F.col("month").isin(months)), filed)
+    decided = _one_per_flight(_current_records(contested, filed)).hint("rebalance", *_TABLE_PARTS)
+    flights = settled.select(*_RECORD, F.lit(1).cast("long").alias("n_records")).unionByName(decided)
+    touched = [divmod(month, 100) for month in months]
+    table.replace_parts(flights, notes={"n_lots": n_lots}, touched=touched, is_clustered=True)
 
 
 def _month() -> Column:
@@ -148,12 +155,22 @@ def _touched_months(ledger: DataFrame, fresh: DataFrame) -> set[int]:
     return {month for (month,) in months.distinct().collect()}
 
 
-def _current_records(ledger: DataFrame) -> DataFrame:
+def _split_off_contested(entries: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries that are surely their flight's only one and named by no filing, and all the others."""
+    flight, record = key_hash(FLIGHT_KEY), key_hash(["flight_id"])
+    repeated = entries.groupBy(flight.alias("hashed")).count().where("count > 1").select("hashed")
+    sieve = Sieve.of(repeated.union(filed.select(record)), F.col("hashed"))
+    marked = sieve.mark(sieve.mark(entries, flight, "_has_rival"), record, "_has_filing")
+    is_contested = F.col("_has_rival") | (F.col("_has_filing") & (F.col("kind") != _FILE))
+    return marked.where(~is_contested).select(*entries.columns), marked.where(is_contested).select(*entries.columns)
+
+
+def _current_records(entries: DataFrame, filed: DataFrame) -> DataFrame:
     """All records from files, and of the stored ones those that no later filing has replaced or withdrawn."""
     latest = F.max_by("revision_id", F.struct("filed_at", "revision_id")).alias("latest")
-    winners = ledger.where(F.col("kind") == _REVISION).groupBy("flight_id").agg(latest)
-    stored = lookup(ledger.where(F.col("kind") != _FILE), winners, ["flight_id"]).where("revision_id <=> latest")
-    return stored.drop("latest").unionByName(ledger.where(F.col("kind") == _FILE))
+    winners = filed.groupBy("flight_id").agg(latest)
+    stored = lookup(entries.where(F.col("kind") != _FILE), winners, ["flight_id"]).where("revision_id <=> latest")
+    return stored.drop("latest").unionByName(entries.where(F.col("kind") == _FILE))
 
 
 def _one_per_flight(records: DataFrame) -> DataFrame:

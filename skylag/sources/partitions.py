@@ -6,7 +6,8 @@ New rows are first written where readers do not look, and then renamed into plac
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ _PART = "part"
 _SUPERSEDED = "_superseded"
 _BATCH = "batch"
 _BATCH_NOTES = "_notes.json"
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
 
 
 class PartitionedTable:
@@ -61,15 +63,23 @@ class PartitionedTable:
         return reader.parquet(*map(without_wildcards, filter(self._fs.exists, paths))).select(*stored.names)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column | None = None, notes: dict | None = None, touched: Collection[Part] = ()
+        self,
+        rows: DataFrame,
+        part: Column | None = None,
+        notes: dict | None = None,
+        touched: Collection[Part] = (),
+        is_clustered: bool = False,
     ) -> None:
         """Make ``rows`` the whole content of the parts that they fall into, and empty the other ``touched`` parts.
 
         ``part`` numbers the rows if they lack the partition columns. Repeating a write is harmless.
+        Rows that are clustered, so that each task holds few parts, are written without a shuffle or a sort.
         """
         draft = _draft_name()
         numbered = rows if part is None else rows.withColumn(_PART, part)
-        numbered.hint("rebalance", *self._by).write.partitionBy(*self._by).parquet(child(self._folder, draft))
+        with _files_side_by_side(self._spark) if is_clustered else nullcontext():
+            laid_out = numbered if is_clustered else numbered.hint("rebalance", *self._by)
+            laid_out.write.partitionBy(*self._by).parquet(child(self._folder, draft))
         written = self._parts_in(child(self._folder, draft))
         if not (written or touched or self.exists()):
             # Without any file, readers could not tell the table's columns.
@@ -153,5 +163,16 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(columns).parquet(*paths).select(*columns.names)
 
 
+@contextmanager
+def _files_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Within the block a task keeps a file open per part, and sorts its rows only if it meets too many parts."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _draft_name() -> str:
     return f"_write-{uuid.uuid4().hex}"

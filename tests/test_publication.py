@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from skylag.cli import main
 from skylag.jobs import publication, revisions
 from skylag.jobs.history import open_history
+from skylag.operators.sieve import Sieve, key_hash
 from skylag.sources.filesystem import FileSystem
 from skylag.sources.partitions import PartitionedTable, replace_table
 from skylag.sources.tables import table_path
-from tests.support import HEADER, arrow_table, assert_same_rows, csv_line, flight, write_files, write_tables
+from tests.support import (
+    HEADER,
+    arrow_table,
+    assert_same_rows,
+    csv_line,
+    flight,
+    session_settings,
+    write_files,
+    write_tables,
+)
 
 
 def table(spark, name, rows):
@@ -112,3 +122,28 @@ def test_replacing_a_table_sets_the_earlier_one_aside(spark, tmp_path):
         replace_table(spark.range(n_rows), str(tmp_path), "numbers")
         assert spark.read.parquet(str(tmp_path / "numbers")).count() == n_rows
     assert len(list(tmp_path.glob("_superseded/*"))) == 2
+
+
+def test_only_records_with_a_rival_or_a_filing_are_aggregated(spark, tmp_path, monkeypatch):
+    history = [flight(number, flight_num=number) for number in range(1, 201)] + [flight(201, flight_num=1)]
+    filings = [filing(1, 2, 5, flight_num=900, flight_month=2), filing(2, 3, 5, "delete")]
+    aggregated, one_per_flight = [], publication._one_per_flight
+    monkeypatch.setattr(
+        publication, "_one_per_flight", lambda rows: aggregated.extend(rows.collect()) or one_per_flight(rows)
+    )
+    inputs = table(spark, "flights", history), table(spark, "flight_revisions", filings)
+    publication.publish_flights(spark, str(tmp_path), "mostly_settled_flights", *inputs)
+    assert sorted(row.flight_id for row in aggregated) == [1, 2, 201]
+    untouched = [(1, number, 10, number, None, 1) for number in range(4, 201)]
+    expected = [(1, 1, 10, 201, None, 2), (2, 900, 10, 2, None, 1), *untouched]
+    assert_same_rows(published(spark.read.parquet(str(tmp_path))), expected)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_caught"), [(0, 10_000), (64 * 200, 1_500), (64 << 20, 1_001)])
+def test_a_sieve_of_any_size_catches_all_its_keys(spark, broadcast_bytes, most_caught):
+    with session_settings(spark, {"spark.skylag.broadcastBytes": str(broadcast_bytes)}):
+        sieve = Sieve.of(spark.range(1000), key_hash(["id"]))
+    marked = sieve.mark(spark.range(10_000), key_hash(["id"]), "is_caught").collect()
+    caught = {row.id for row in marked if row.is_caught}
+    assert len(marked) == 10_000 and caught >= set(range(1000)) and len(caught) <= most_caught
