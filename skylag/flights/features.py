@@ -113,12 +113,14 @@ def with_weather(
     reports: DataFrame,
     max_age_minutes: int = MAX_WEATHER_AGE_MINUTES,
     schedule: DataFrame | None = None,
+    departure: Column | None = None,
 ) -> DataFrame:
     """Add the origin's latest report up to the scheduled departure: ``report_id``, ``age_seconds`` and its readings.
 
     Reports older than ``max_age_minutes`` do not count, and of simultaneous ones the greatest id
     wins. Departures fall on whole minutes, so only the last report before each minute is kept.
     Busy airports are found in ``schedule`` if it is given, so that ``flights`` is computed only once.
+    ``departure`` gives the scheduled minute of rows that have no date and clock of their own.
     """
     seconds = exact_seconds(F.col("observed_at"))
     observations = reports.withColumn("_second", F.ceil(seconds).cast("long")).select(
@@ -126,7 +128,7 @@ def with_weather(
         F.ceil(F.col("_second") / 60).alias("_minute"),
         F.struct("observed_at", "report_id", "_second", *WEATHER_READINGS).alias("_report"),
     )
-    departures = flights.withColumn("_minute", scheduled_minute())
+    departures = flights.withColumn("_minute", scheduled_minute() if departure is None else departure)
     like = None if schedule is None else schedule.withColumn("_minute", scheduled_minute())
     matched = as_of_join(departures, observations, ["origin"], "_minute", "_report", max_age_minutes, like)
     report, minute = F.col("_report"), F.col("_minute")

@@ -1,5 +1,7 @@
 """Features that a flight gets from other flights: its neighbours, its route's past and its aircraft's day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from skylag.schema import LABEL, LATE_MINUTES
 from skylag.sources.scratch import checkpointed
 
 NEARBY_MINUTES = 30
+SLOT_MINUTE = "_slot_minute"
 TRAILING_DAYS = 28
 # Placeholders such as NA and 000000 stand for many aircraft, so only registrations like these are followed.
 REGISTERED_TAIL = "^N[0-9]"
@@ -18,19 +21,28 @@ REGISTERED_TAIL = "^N[0-9]"
 _AIRCRAFT_DAY = ("tail_num", "_day")
 
 
-def with_congestion(flights: DataFrame, schedule: DataFrame, minutes: int = NEARBY_MINUTES) -> DataFrame:
+def with_congestion(
+    flights: DataFrame,
+    schedule: DataFrame,
+    minutes: int = NEARBY_MINUTES,
+    extend: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add ``n_nearby`` and ``n_same_day``: the other departures from the origin within ``minutes`` and that day.
 
     ``schedule`` holds all departures, those of ``flights`` among them. They are counted per airport
     and minute first, so the busiest airport costs no more than one row a minute.
+
+    ``extend`` gets those rows, keyed by ``origin`` and :data:`SLOT_MINUTE`, and returns them with the columns
+    that the flights are to get. So whatever else follows from airport and minute needs no join of its own.
     """
-    slot, departures = ["origin", "_minute"], schedule.withColumn("_minute", scheduled_minute())
+    slot, departures = ["origin", SLOT_MINUTE], schedule.withColumn(SLOT_MINUTE, scheduled_minute())
     slots = departures.groupBy(*slot).count().dropna()
-    same_day = Window.partitionBy("origin", F.floor(F.col("_minute") / MINUTES_PER_DAY))
-    counts = sliding_sums(slots, ["origin"], "_minute", {"_nearby": "count"}, -minutes, minutes).select(
+    same_day = Window.partitionBy("origin", F.floor(F.col(SLOT_MINUTE) / MINUTES_PER_DAY))
+    counts = sliding_sums(slots, ["origin"], SLOT_MINUTE, {"_nearby": "count"}, -minutes, minutes).select(
         *slot, (F.col("_nearby") - 1).alias("n_nearby"), (F.sum("count").over(same_day) - 1).alias("n_same_day")
     )
-    return lookup(flights.withColumn("_minute", scheduled_minute()), counts, slot, like=departures).drop("_minute")
+    timed = flights.withColumn(SLOT_MINUTE, scheduled_minute())
+    return lookup(timed, extend(counts) if extend else counts, slot, like=departures).drop(SLOT_MINUTE)
 
 
 def with_trailing_delay(

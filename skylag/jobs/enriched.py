@@ -184,13 +184,18 @@ def tune_enriched(flights: DataFrame, context: Context, fold: Column) -> Tuning:
 def feature_table(flights: DataFrame, context: Context, carried: list[str]) -> DataFrame:
     """The ``carried`` columns, the groupings and the label-free features of each flown flight.
 
-    The features are added to one narrow table, which only the two as-of joins have to shuffle.
+    The flights are shuffled at most twice: by aircraft, and by airport and minute, for weather and congestion at once.
     Busy aircraft and airports are found among the plain flights, so no join is run just to find them.
     """
+
+    def with_readings(slots: DataFrame) -> DataFrame:
+        minute = F.col(traffic.SLOT_MINUTE)
+        observed = features.with_weather(slots, context.weather_reports, schedule=flights, departure=minute)
+        return observed.select("origin", minute, "n_nearby", *WEATHER_READINGS)
+
     rows = takeoff_view(flights).select(*carried, *_FLIGHT_INPUTS, *CORE_FEATURES)
     rows = features.with_registration(rows, context.planes)
-    rows = features.with_weather(rows, context.weather_reports, schedule=flights)
-    rows = traffic.with_congestion(features.with_calendar(rows), schedule=flights)
+    rows = features.with_calendar(traffic.with_congestion(rows, schedule=flights, extend=with_readings))
     rows = features.with_code_lists(rows, context.airports, context.carriers)
     rows = features.with_utc_schedule(rows, context.airports)
     return rows.selectExpr(*carried, *_as_named(_GROUPINGS | _PLAIN_FEATURES))

@@ -127,6 +127,17 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(df):
+    """The names of the columns that each shuffle of the plan moves."""
+    found, pending = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
 def complete_rows(data_dir, features=CORE_FEATURES):
     """The flown flights with the label and these features, and their fold, as a pandas frame."""
     present = " AND ".join(f"{column} IS NOT NULL" for column in ("arr_delay", *features))
