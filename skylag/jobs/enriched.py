@@ -8,6 +8,7 @@ Every *split* of that validation leaves one fold out and has a baseline and aver
 within a split no row sees its own fold's labels. The split that leaves out the test fold gives the model.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -164,8 +165,9 @@ def tune_enriched(flights: DataFrame, context: Context, fold: Column) -> Tuning:
     averages = _averages_by_split(rows)
 
     split, own_fold = F.col("split"), F.col("fold")
-    in_splits = _with_averages(rows, averages, rows).withColumn("split", F.explode(F.lit(list(_SPLITS))))
-    chosen = {name: F.coalesce(F.col(name)[split * N_FOLDS + own_fold], F.lit(0.0)) for name in _ENCODINGS}
+    encoded = _with_averages(rows, averages, rows, lambda cases: F.slice(cases, own_fold * N_FOLDS + 1, N_FOLDS))
+    in_splits = encoded.withColumn("split", F.explode(F.lit(list(_SPLITS))))
+    chosen = {name: F.coalesce(F.col(name)[split], F.lit(0.0)) for name in _ENCODINGS}
     in_splits = in_splits.where((own_fold != TEST_FOLD) | (split == TEST_FOLD)).withColumns(chosen)
     sides = moments_by(in_splits, [*_FEATURES, LABEL], F.struct(split, (own_fold == split).alias("is_left_out")))
 
@@ -220,16 +222,28 @@ def _averages_by_split(rows: DataFrame) -> dict[str, Measured]:
         elsewhere = f"FILTER (WHERE fold NOT IN ({split}, {fold}))"
         return f"sum(miss_{split}) {elsewhere} / (sum(n) {elsewhere} + {SMOOTHING_ROWS})"
 
-    every_case = ", ".join(average(split, fold) for split in _SPLITS for fold in range(N_FOLDS))
-    table = (
-        by_fold.dropna(subset="value").groupBy("column_name", "value").agg(F.expr(f"array({every_case}) AS average"))
-    )
-    return measure_parts(table, "column_name", list(_GROUPINGS))
+    # As columns the cases are measured at their true size; an array would count as its much longer text.
+    cases = {f"case_{fold}_{split}": average(split, fold) for fold in range(N_FOLDS) for split in _SPLITS}
+    table = by_fold.dropna(subset="value").groupBy("column_name", "value").agg(*map(F.expr, _as_named(cases)))
+    return {
+        grouping: part.select("column_name", "value", f"array({', '.join(cases)}) AS average")
+        for grouping, part in measure_parts(table, "column_name", list(_GROUPINGS)).items()
+    }
 
 
-def _with_averages(rows: DataFrame, averages: dict[str, Measured], groupings: DataFrame) -> DataFrame:
-    """Look up each grouping's average; hot values are found in ``groupings``, which is cheap to read."""
-    for grouping, table in sorted(averages.items(), key=lambda item: item[1].n_bytes):
-        encodings = table.select(f"value AS {grouping}", f"average AS {grouping}_enc")
-        rows = lookup(rows, encodings, [grouping], like=groupings)
+def _with_averages(
+    rows: DataFrame,
+    averages: dict[str, Measured],
+    groupings: DataFrame,
+    narrow: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Look up each grouping's average; hot values are found in ``groupings``, which is cheap to read.
+
+    The largest tables come first and ``narrow`` keeps only what a row needs of each, so that a table
+    too large to broadcast does not drag the other groupings' averages through its shuffle.
+    """
+    for grouping, table in sorted(averages.items(), key=lambda item: -item[1].n_bytes):
+        name = f"{grouping}_enc"
+        rows = lookup(rows, table.select(f"value AS {grouping}", f"average AS {name}"), [grouping], like=groupings)
+        rows = (rows.withColumn(name, narrow(F.col(name))) if narrow else rows).drop(grouping)
     return rows

@@ -1,5 +1,9 @@
 """What the enriched model moves between executors once its tables are too large to broadcast."""
 
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
 from skylag.flights import features, traffic
 from skylag.flights.preparation import takeoff_view
 from skylag.jobs import enriched
@@ -23,3 +27,18 @@ def test_weather_and_congestion_reach_the_flights_in_one_shuffle(spark, sample_d
     separate = traffic.with_congestion(features.with_weather(takeoff_view(flights), context.weather_reports), flights)
     compared = ["flight_id", "n_nearby", *WEATHER_READINGS]
     assert_same_rows(rows.select(compared).collect(), separate.select(compared).collect())
+
+
+def test_no_averages_travel_through_the_shuffle_of_the_largest_grouping(spark, sample_dir, monkeypatch):
+    moved, moments_by, averages_by_split = [], enriched.moments_by, enriched._averages_by_split
+
+    def with_many_services(rows):
+        averages = averages_by_split(rows)
+        return averages | {"service": replace(averages["service"], n_bytes=1 << 40)}
+
+    monkeypatch.setattr(enriched, "_averages_by_split", with_many_services)
+    monkeypatch.setattr(enriched, "moments_by", lambda df, *rest: moved.extend(shuffles(df)) or moments_by(df, *rest))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        enriched.tune_enriched(*tables(spark, sample_dir), F.col("flight_id") % 5)
+    (flight_columns,) = [columns for columns in moved if "arr_delay" in columns]
+    assert not [column for column in flight_columns if column.endswith("_enc")]
